@@ -21,7 +21,7 @@ from curbline.operators.box_tree import BoxTree, haversine_mm, unit_vectors
 from curbline.operators.nearest import Load, Search, TickWindow, measure_load, nearest_lists
 from curbline.operators.ordered import numbered
 from curbline.operators.skew import lookup_join
-from curbline.session import TaskLimits, materialize
+from curbline.session import TaskLimits, materialize, write_out
 
 NEVER_TAKEN = np.iinfo(np.int64).max
 SHORTLIST = 16
@@ -87,14 +87,14 @@ def _walk_until_verified(
             return checked.withColumns({name: nearest[name] for name in ("cab_id", "dist_mm")})
 
         found = checked.select(*scope, BLOCK, F.inline("hits")).select(*offers.columns)
-        offers = materialize(offers.unionByName(found).distinct())
+        offers = write_out(offers.unionByName(found).distinct())
         # A block's own claims are about to be made afresh, so only those of others bind it.
         taken_elsewhere = F.when(F.col("_taken_by") != F.col(BLOCK), F.col("_taken_at"))
         open_offers = lookup_join(offers, claims, cab, "ping_id").select(
             *offers.columns, F.coalesce(taken_elsewhere, F.lit(NEVER_TAKEN)).alias("_free_until")
         )
         requests = _with_next_depth(checked, scope, deepest).select(*blocks.columns, "_depth")
-        choices = materialize(_walk_blocks(requests, open_offers, scope))
+        choices = write_out(_walk_blocks(requests, open_offers, scope))
 
 
 def _with_next_depth(checked: DataFrame, scope: Sequence[str], deepest: int) -> DataFrame:

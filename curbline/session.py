@@ -110,6 +110,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose true size the optimizer can see.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins its own results
+    those estimates multiply pass after pass until planning stalls, so such loops use this.
+    """
+    folder = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as threads:
