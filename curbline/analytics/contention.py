@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import NEARBY_MM
-from curbline.operators.components import connected_components, local_stars
+from curbline.operators.components import linked_components
 from curbline.operators.matching import match_lists
 from curbline.operators.nearest import CANDIDATES, Search, measure_load, nearest_lists
 from curbline.operators.radius import radius_join
 from curbline.operators.skew import lookup_join
-from curbline.session import materialize
+from curbline.session import materialize, materialize_all
 
 SWEEP_DEPTHS = (1, 3, 5, 10, 20)
 
@@ -62,42 +62,45 @@ def depth_sweep(
     )
 
 
-def contention_groups(requests: DataFrame, pings: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
+def contention_groups(
+    requests: DataFrame, pings: DataFrame, radius_mm: int = NEARBY_MM
+) -> DataFrame:
     """Group a round's requests that reach a common cab, directly or through other requests.
 
-    The groups are the components of a graph of pickup sites, ping sites and cabs, where a site is
-    all rows of a round on one point. Requests are never paired with each other. A group is named
-    by its lowest ``request_id``.
+    A group is named by its lowest ``request_id``. Requests are never paired with each other, and
+    all rows of a round on one point are searched for, or found, as one site.
     """
     site = ["round_id", "lat", "lon"]
-    requests = materialize(requests.select(*site, "request_id").distinct())
-    pickups = requests.groupBy(*site).agg(F.min("request_id").alias("pickup"))
-    stops = materialize(pings.groupBy(*site).agg(F.min("ping_id").alias("stop")))
-
-    in_reach = radius_join(pickups, stops, radius_mm, ("pickup", "stop"), ["round_id"])
-    reach_edges = materialize(local_stars(_edges(in_reach, _node("pickup"), _node("stop"))))
-    # A site that nobody reaches must not tie together the cabs that stand on it.
-    reached = stops.join(reach_edges, _node("stop") == F.col("node"), "left_semi")
-    parked = lookup_join(pings, reached, site, "ping_id", "inner")
-    cab_edges = _edges(parked, _node("stop"), F.concat_ws(":", F.lit("cab"), "round_id", "cab_id"))
-    components = connected_components(reach_edges.unionByName(cab_edges))
-
-    linked = pickups.join(components, _node("pickup") == F.col("node")).select(*site, "component")
-    alone = F.col("request_id").cast("string")
-    members = materialize(
-        lookup_join(requests, linked, site, "request_id").select(
-            "request_id", "round_id", F.coalesce("component", alone).alias("component")
-        )
+    requests = requests.select(*site, "request_id").distinct()
+    pickups, stops = materialize_all(
+        requests.groupBy(*site).agg(F.min("request_id").alias("node"), F.count("*").alias("n")),
+        pings.groupBy(*site).agg(
+            F.min("ping_id").alias("stop"),
+            F.min("cab_id").alias("cab_id"),
+            (F.min("cab_id") != F.max("cab_id")).alias("shared"),
+        ),
     )
-    groups = members.groupBy("component").agg(
-        F.min("request_id").alias("group_id"), F.count("*").alias("group_size")
+    reach = radius_join(pickups, stops, radius_mm, ("node", "stop"), ["round_id"])
+    reach = materialize(reach.select("round_id", "node", "cab_id", "stop", "shared"))
+    # The other cabs of a shared stop only need a tie to one of the pickups that reach it.
+    shared_stops = (
+        reach.where("shared")
+        .groupBy("stop")
+        .agg(F.min("node").alias("node"))
+        .join(stops.where("shared").select("stop", *site), "stop")
     )
-    return lookup_join(members, groups, ["component"], "request_id").drop("component")
-
-
-def _node(kind: str) -> Column:
-    return F.concat_ws(":", F.lit(kind), kind)
+    link = ["round_id", "node", "cab_id"]
+    parked = materialize(lookup_join(pings, shared_stops, site, "ping_id", "inner").select(*link))
+    components = linked_components(reach.select(*link).union(parked), "cab_id", ["round_id"])
 
-
-def _edges(rows: DataFrame, node: Column, other: Column) -> DataFrame:
-    return rows.select(node.alias("node"), other.alias("other"))
+    labelled = materialize(pickups.join(components, "node"))
+    groups = labelled.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.sum("n").alias("group_size")
+    )
+    sites = lookup_join(labelled, groups, ["component"], "node")
+    return lookup_join(requests, sites, site, "request_id").select(
+        "request_id",
+        "round_id",
+        F.coalesce("group_id", "request_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )

@@ -1,13 +1,14 @@
 """What the booking map asks for: the cabs near a marker, and a ride from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.dispatch import records
 from curbline.dispatch.dispatcher import Dispatcher
 from curbline.dispatch.reservations import confirm
+from curbline.functions.barrier import computed_once
 from curbline.functions.clock import ROUND_SECONDS
-from curbline.functions.geo import is_valid_point, point
+from curbline.functions.geo import is_valid_point
 from curbline.functions.text import PLAIN_DECIMAL, trimmed
 from curbline.operators.nearest import CANDIDATES, Search, nearest_lists
 from curbline.session import run_together
@@ -34,16 +35,17 @@ def with_checked_point(calls: DataFrame) -> DataFrame:
     applies. Both numbers are null unless it is ``ok``.
     """
     lat_text, lon_text = trimmed("lat_text"), trimmed("lon_text")
-    lat, lon = lat_text.try_cast("double"), lon_text.try_cast("double")
+    numbers = {"lat": lat_text.try_cast("double"), "lon": lon_text.try_cast("double")}
     status = (
         F.when(lat_text.isNull() | lon_text.isNull(), "missing")
         .when(~(lat_text.rlike(PLAIN_DECIMAL) & lon_text.rlike(PLAIN_DECIMAL)), "not_numeric")
-        .when(~is_valid_point(lat, lon), "out_of_range")
+        .when(~is_valid_point(), "out_of_range")
         .otherwise("ok")
     )
-    usable = F.col("status") == "ok"
-    return calls.withColumn("status", status).withColumns(
-        {"lat": F.when(usable, lat), "lon": F.when(usable, lon)}
+    return (
+        calls.withColumns(numbers)
+        .withColumn("status", computed_once(status))
+        .withColumns({axis: F.when(F.col("status") == "ok", F.col(axis)) for axis in numbers})
     )
 
 
@@ -53,23 +55,23 @@ def split_by_point(calls: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("status") == "ok"), checked.where(F.col("status") != "ok")
 
 
+def hits_json() -> Column:
+    """A list of ``hits`` as the map shows it: a JSON array of ``cab_id`` and ``cab_location``."""
+    locations = F.arrays_zip("hits.lat", "hits.lon").alias("cab_location")
+    return F.to_json(F.arrays_zip("hits.cab_id", locations))
+
+
 def answer_lookups(calls: DataFrame, pool: DataFrame, k: int = CANDIDATES) -> DataFrame:
     """Answer each lookup with its nearest pool rows as a JSON list; null for an unusable point."""
     usable, unusable = split_by_point(calls, LOOKUP)
     lists = nearest_lists(
         usable.select("call_id", "lat", "lon"), records.pool_positions(pool), Search(k, "call_id")
     )
-    shown = F.transform(
-        "hits",
-        lambda hit: F.struct(
-            hit["cab_id"].alias("cab_id"), point(hit["lat"], hit["lon"]).alias("cab_location")
-        ),
-    )
     answers = lists.select(
         "call_id",
         F.size("hits").alias("n_hits"),
         F.array_join(F.col("hits.ping_id").cast("array<string>"), ",").alias("ping_ids"),
-        F.to_json(shown).alias("response_json"),
+        hits_json().alias("response_json"),
     )
     return answers.unionByName(unusable.select("call_id"), allowMissingColumns=True)
 

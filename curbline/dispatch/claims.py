@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from curbline.operators.skew import lookup_join
 from curbline.session import materialize
-from curbline.sources.search_responses import explode_hits
 
 
 def claimed_cabs(assignments: DataFrame) -> DataFrame:
@@ -13,22 +12,21 @@ def claimed_cabs(assignments: DataFrame) -> DataFrame:
     return assignments.select("round_id", "cab_id").distinct()
 
 
-def free_candidates(lists: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per hit of ``lists`` whose cab is known and not claimed in the list's round."""
-    candidates = materialize(explode_hits(lists).dropna(subset=["cab_id"]))
-    return lookup_join(candidates, claims, ["round_id", "cab_id"], "request_id", "left_anti")
+def free_candidates(candidates: DataFrame, claims: DataFrame) -> DataFrame:
+    """The candidates, one row per request and hit, whose cab is known and free in their round."""
+    known = materialize(candidates.dropna(subset=["cab_id"]))
+    return lookup_join(known, claims, ["round_id", "cab_id"], "request_id", "left_anti")
 
 
-def first_free_candidate(lists: DataFrame, claims: DataFrame) -> DataFrame:
+def first_free_candidate(requests: DataFrame, candidates: DataFrame, claims: DataFrame) -> DataFrame:
     """Each request's best hit that the claims leave free; ``hit_index`` is -1 without one.
 
     A pick claims nothing, so two requests may pick the same cab.
     """
-    hit_fields = lists.schema["hits"].dataType.elementType.names
+    hit_fields = [name for name in candidates.columns if name not in requests.columns]
     firsts = (
-        free_candidates(lists, claims)
+        free_candidates(candidates, claims)
         .groupBy("request_id")
-        .agg(F.min(F.struct("hit_index", *hit_fields)).alias("_first"))
-        .select("request_id", "_first.*")
+        .agg(*(F.min_by(name, "hit_index").alias(name) for name in hit_fields))
     )
-    return lists.drop("hits").join(firsts, "request_id", "left").fillna(-1, "hit_index")
+    return requests.join(firsts, "request_id", "left").fillna(-1, "hit_index")

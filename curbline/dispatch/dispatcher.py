@@ -4,11 +4,14 @@ A round adds its pings to the pool, lists the nearest pool rows for each of its
 the requests in order of arrival, giving out no cab twice. Only the rows that were taken leave the
 pool; a request that gets nothing is recorded and not retried.
 
-The folder holds ``pool``, ``assignments``, ``unmatched``, ``reservations`` and ``progress``. A
-round's outputs follow from stored input alone and are each written at most once, and its progress
-mark comes last. A round that was cut short is therefore simply run again.
+The folder holds ``inbox``, ``pool``, ``assignments``, ``unmatched``, ``reservations`` and
+``progress``. A round's outputs follow from stored input alone and are each written at most once,
+and its progress mark comes after them. A round that was cut short is therefore simply run again.
 """
 
+import math
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +21,10 @@ from curbline.dispatch import records
 from curbline.dispatch.reservations import latest_reservations
 from curbline.operators.matching import assign_nearest
 from curbline.operators.nearest import CANDIDATES, Load
-from curbline.session import materialize, run_together
+from curbline.operators.tiling import Tiling
+from curbline.session import TaskLimits
 from curbline.sources.pool import PoolTable, nest_location
-from curbline.sources.store import PartLog
+from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts
 from curbline.sources.wire import CAB, RIDER
 
 
@@ -37,25 +41,21 @@ class Dispatcher:
 
     def __init__(self, spark: SparkSession, folder: str, candidates: int = CANDIDATES):
         self.spark, self.folder, self._candidates = spark, folder, candidates
-        self._pool = PoolTable(spark, f"{folder}/pool")
         self._inbox = PartLog(spark, f"{folder}/inbox", records.EVENT_SCHEMA)
         self._assignments = self._by_round("assignments", records.ASSIGNMENT_SCHEMA)
-        self._unmatched = self._by_round("unmatched", records.REQUEST_SCHEMA)
+        self._unmatched = self._by_round("unmatched", records.UNMATCHED_SCHEMA)
         self._reservations = self._by_round(
             "reservations", "cust_id string, cab_id string, request_id long"
         )
         self._progress = self._by_round("progress", "")
-
-        finished = self._progress.numbers()
-        self.last_round = finished[-1] if finished else None
-        # Version 0 of the pool is what it started with, and every round adds one version.
-        self._pool_version = len(finished)
+        self._pool = PoolTable(spark, f"{folder}/pool", retired=self._assignments)
         self._most_pool_rows = None
+        self.last_round = max(self._progress.numbers(), default=None)
 
     def start_from(self, pool: DataFrame) -> None:
         """Store the pool that the first round starts with; without one it starts empty."""
         if self.last_round is None:
-            self._pool.write_added(0, pool)
+            self._pool.start_from(pool)
             self._most_pool_rows = None
 
     def receive(self, events: DataFrame, load: int) -> None:
@@ -65,21 +65,23 @@ class Dispatcher:
         together with what still waited, so the latest holds the whole queue. Events of finished
         rounds are left out.
         """
-        queue = self._waiting().unionByName(self._unfinished(events)).distinct()
+        queue = self._waiting().unionByName(events.where(~self.has_finished())).distinct()
         self._inbox.append(load, queue.hint("rebalance", "round_id"), partition_by=["round_id"])
 
     def waiting_rounds(self) -> list[Round]:
         """The rounds that have queued events, in order."""
-        counts = self._waiting().groupBy("round_id").agg(
-            F.count_if(F.col("role") == CAB), F.count_if(F.col("role") == RIDER)
-        )
+        per_role = [F.count_if(F.col("role") == role) for role in (CAB, RIDER)]
+        counts = self._waiting().groupBy("round_id").agg(*per_role)
         return sorted(Round(*row) for row in counts.collect())
 
-    def run(self, rounds: list[Round] | None = None) -> None:
+    def run(self, rounds: Sequence[Round] | None = None) -> None:
         """Run the first few of :meth:`waiting_rounds`, or all of them."""
-        events = self._waiting()
-        for each in self.waiting_rounds() if rounds is None else rounds:
-            self._run_round(each, events.where(F.col("round_id") == each.round_id))
+        self._store_reservations()
+        for stretch in batched(self.waiting_rounds() if rounds is None else rounds, COMPACT_EVERY):
+            self._run_stretch(stretch)
+            self._store_reservations()
+            if self._pool.compact_if_due(self.last_round):
+                self._most_pool_rows = None
 
     def has_finished(self) -> Column:
         """True for rows whose ``round_id`` is no later than the last finished round."""
@@ -87,19 +89,19 @@ class Dispatcher:
 
     def pool(self) -> DataFrame:
         """The pool after the last finished round."""
-        return self._pool.read(self._pool_version)
+        return self._pool.read(-math.inf if self.last_round is None else self.last_round)
 
     def assignments(self) -> DataFrame:
         """The assignment log."""
-        return self._finished(self._assignments.read())
+        return self._assignments.read().where(self.has_finished())
 
     def unmatched(self) -> DataFrame:
         """The requests that got no cab."""
-        return self._finished(self._unmatched.read())
+        return self._unmatched.read().where(self.has_finished())
 
     def reservations(self) -> DataFrame:
         """Each rider's last cab of every round."""
-        return self._finished(self._reservations.read())
+        return self._reservations.read()
 
     def outcomes(self) -> DataFrame:
         """Every dispatched request with its ping, cab and distance, all null if it got none."""
@@ -109,53 +111,47 @@ class Dispatcher:
         stranded = self.unmatched().select("request_id", "round_id", "cust_id")
         return served.unionByName(stranded, allowMissingColumns=True)
 
-    def _run_round(self, current: Round, events: DataFrame) -> None:
-        version = self._pool_version + 1
-        pool = self.pool()
+    def _run_stretch(self, rounds: Sequence[Round]) -> None:
+        """Run consecutive rounds. What does not depend on their matches is done once for all."""
+        round_ids = [each.round_id for each in rounds]
+        events = self._waiting().where(F.col("round_id") <= round_ids[-1])
         if self._most_pool_rows is None:
-            self._most_pool_rows = pool.count()
-        load = Load(current.n_requests, self._most_pool_rows + current.n_pings)
-
-        steps = []
-        if current.n_pings:
-            arrivals = nest_location(records.as_pings(events.where(F.col("role") == CAB)))
-            pool = pool.unionByName(arrivals)
-            steps.append(lambda: self._pool.write_added(version, arrivals))
-        if current.n_requests:
-            requests = records.as_requests(events.where(F.col("role") == RIDER))
-            steps.append(lambda: self._serve(current.round_id, version, requests, pool, load))
-        run_together(self.spark, *steps)
-
-        compacted = self._pool.compact_if_due(version)
-        self._progress.mark(current.round_id)
-        self.last_round, self._pool_version = current.round_id, version
-        self._most_pool_rows = None if compacted else load.targets
-
-    def _serve(
-        self, round_id: int, version: int, requests: DataFrame, pool: DataFrame, load: Load
-    ) -> None:
-        picks = materialize(
-            assign_nearest(requests, records.pool_positions(pool), self._candidates, load=load)
-        )
-        served = records.as_assignments(picks)
-        stranded = picks.where(F.col("hit").isNull()).select(*requests.columns)
-        reserved = latest_reservations(served.withColumn("round_id", F.lit(round_id)))
-        run_together(
-            self.spark,
-            lambda: self._assignments.append(round_id, served),
-            lambda: self._unmatched.append(round_id, stranded),
-            lambda: self._reservations.append(round_id, reserved.drop("round_id", "ts")),
-            lambda: self._pool.write_retired(version, served),
+            self._most_pool_rows = self.pool().count()
+        pings = records.as_pings(events.where(F.col("role") == CAB), "round_id")
+        self._pool.write_all_added(round_ids, nest_location(pings, "round_id"), "round_id")
+
+        tiling, tile_rows = None, TaskLimits.of(self.spark).tile_rows
+        riders = events.where(F.col("role") == RIDER)
+        for round_id, n_pings, n_requests in rounds:
+            self._most_pool_rows += n_pings
+            if n_requests:
+                if tiling is None and self._most_pool_rows > tile_rows:
+                    tiling = Tiling(records.pool_positions(self._pool.read_offered(round_id, round_ids[-1])))
+                requests = records.as_requests(riders.where(F.col("round_id") == round_id))
+                self._serve(round_id, requests, Load(n_requests, self._most_pool_rows, tiling))
+            self._progress.adopt(round_id)
+            self.last_round = round_id
+
+    def _serve(self, round_id: int, requests: DataFrame, load: Load) -> None:
+        positions = records.pool_positions(self._pool.read_offered(round_id, round_id))
+        picks = assign_nearest(requests, positions, self._candidates, load=load)
+        append_parts(
+            records.as_assignments(picks).withColumn("served", F.col("ping_id").isNotNull()),
+            "served",
+            {"false": (self._unmatched, round_id), "true": (self._assignments, round_id)},
         )
 
+    def _store_reservations(self) -> None:
+        """Derive the reservations of all finished rounds that lack them."""
+        stored = max(self._reservations.numbers(), default=-math.inf)
+        due = [number for number in self._assignments.numbers(stored) if self._progress.has(number)]
+        if due:
+            latest = latest_reservations(self._assignments.read(due)).drop("ts")
+            parts = {number: (self._reservations, number) for number in due}
+            append_parts(latest, "round_id", parts)
+
     def _by_round(self, name: str, schema: str) -> PartLog:
         return PartLog(self.spark, f"{self.folder}/{name}", schema, "round_id")
 
     def _waiting(self) -> DataFrame:
-        return self._unfinished(self._inbox.read_parts(*self._inbox.numbers()[-1:]))
-
-    def _unfinished(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~self.has_finished())
-
-    def _finished(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.has_finished())
+        return self._inbox.read_parts(*self._inbox.numbers()[-1:]).where(~self.has_finished())

@@ -18,10 +18,12 @@ REQUEST_SCHEMA = (
     "request_id long, ts timestamp, cust_id string, lat double, lon double, "
     "dropoff_lat double, dropoff_lon double"
 )
-ASSIGNMENT_SCHEMA = (
+UNMATCHED_SCHEMA = (
     f"request_id long, ts timestamp, cust_id string, cust_pickup_location {POINT}, "
-    f"cust_dropoff_location {POINT}, ping_id long, cab_id string, cab_location {POINT}, "
-    "dist_mm long"
+    f"cust_dropoff_location {POINT}"
+)
+ASSIGNMENT_SCHEMA = (
+    f"{UNMATCHED_SCHEMA}, ping_id long, cab_id string, cab_location {POINT}, dist_mm long"
 )
 
 PING_COLUMNS = ("ping_id", "ts", "cab_id", "lat", "lon")
@@ -76,9 +78,9 @@ def message_events(screened: DataFrame) -> DataFrame:
     return renamed.drop("msg_key", "payload", "verdict")
 
 
-def as_pings(events: DataFrame) -> DataFrame:
+def as_pings(events: DataFrame, *others: str) -> DataFrame:
     """Events of the cab side under their own column names."""
-    return events.select(*_EVENT_COLUMNS[: len(PING_COLUMNS)]).toDF(*PING_COLUMNS)
+    return events.select(*_EVENT_COLUMNS[: len(PING_COLUMNS)], *others).toDF(*PING_COLUMNS, *others)
 
 
 def as_requests(events: DataFrame) -> DataFrame:
@@ -87,8 +89,8 @@ def as_requests(events: DataFrame) -> DataFrame:
 
 
 def as_assignments(picks: DataFrame) -> DataFrame:
-    """The requests that were given a ``hit``, as log entries with three nested points."""
-    return picks.where(F.col("hit").isNotNull()).select(
+    """Requests and their ``hit`` as log entries with three nested points."""
+    return picks.select(
         "request_id",
         "ts",
         "cust_id",

@@ -12,11 +12,12 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
-def round_id(ts: Column | str = "ts", seconds: int = ROUND_SECONDS) -> Column:
+def round_id(ts: str = "ts", seconds: int = ROUND_SECONDS) -> Column:
     """The number of the epoch-aligned round in which a timestamp falls."""
     if seconds < 1:
         raise ValueError(f"a round lasts at least one second, got {seconds}")
-    return floor_div(F.unix_micros(ts), seconds * MICROS_PER_SECOND).alias("round_id")
+    micros, length = f"unix_micros({ts})", seconds * MICROS_PER_SECOND
+    return F.expr(f"({micros} - pmod({micros}, {length})) div {length}").alias("round_id")
 
 
 def millis_between(start: Column | str, end: Column | str) -> Column:

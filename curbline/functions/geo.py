@@ -1,4 +1,7 @@
-"""Points, great-circle distances and map grids."""
+"""Points, great-circle distances and map grids.
+
+A coordinate is given as the name of a column or nested field, or as a number.
+"""
 
 import math
 
@@ -13,32 +16,35 @@ ANTIPODE_MM = round(math.pi * EARTH_RADIUS_MM)
 # The radius within which a cab counts as nearby.
 NEARBY_MM = 400_000
 
-Coordinate = Column | str | float
+Coordinate = str | float
 
 
-def _column(value: Coordinate) -> Column:
-    return F.col(value) if isinstance(value, str) else F.lit(value)
+def _sql(value: Coordinate) -> str:
+    return value if isinstance(value, str) else f"({float(value)!r}D)"
 
 
 def point(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
     """Nest two coordinates into a ``struct<lat, lon>``."""
-    return F.struct(_column(lat).alias("lat"), _column(lon).alias("lon"))
+    return F.expr(f"named_struct('lat', {_sql(lat)}, 'lon', {_sql(lon)})")
 
 
 def is_valid_point(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
     """True for a point within ±90 and ±180; false, never null, for anything else."""
-    lat, lon = _column(lat), _column(lon)
+    lat, lon = _sql(lat), _sql(lon)
     # Spark sorts NaN above every number, so the upper bounds exclude it.
-    return lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
+    return F.expr(
+        f"{lat} IS NOT NULL AND {lat} >= -90 AND {lat} <= 90 "
+        f"AND {lon} IS NOT NULL AND {lon} >= -180 AND {lon} <= 180"
+    )
 
 
 def distance_mm(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate) -> Column:
     """Haversine distance between two valid points, in millimetres rounded half up."""
-    lat1, lon1, lat2, lon2 = map(_column, (lat1, lon1, lat2, lon2))
-    north = F.sin(F.radians(lat2 - lat1) / 2)
-    east = F.sin(F.radians(lon2 - lon1) / 2)
-    haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * (east * east)
-    return F.floor(F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_MM) + 0.5)
+    lat1, lon1, lat2, lon2 = map(_sql, (lat1, lon1, lat2, lon2))
+    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    haversine = f"least({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}, 1)"
+    return F.expr(f"floor(asin(sqrt({haversine})) * {_sql(2 * EARTH_RADIUS_MM)} + 0.5D)")
 
 
 def checked_distance_mm(
@@ -51,8 +57,9 @@ def checked_distance_mm(
 
 def unit_vector(lat: Coordinate = "lat", lon: Coordinate = "lon") -> list[Column]:
     """The point's x, y and z on the unit sphere, which has no seam at the poles or at ±180."""
-    lat, lon = F.radians(_column(lat)), F.radians(_column(lon))
-    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    lat, lon = f"radians({_sql(lat)})", f"radians({_sql(lon)})"
+    axes = f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})"
+    return [F.expr(axis) for axis in axes]
 
 
 def map_cell(
@@ -60,7 +67,7 @@ def map_cell(
 ) -> list[Column]:
     """Row ``<name>_y`` and column ``<name>_x`` of a valid point in a plain grid for reports."""
     return [
-        F.floor(_column(degrees) * per_degree).cast("int").alias(f"{name}_{axis}")
+        F.expr(f"int(floor({_sql(degrees)} * {per_degree}))").alias(f"{name}_{axis}")
         for degrees, axis in ((lat, "y"), (lon, "x"))
     ]
 
@@ -73,12 +80,11 @@ def map_area(lat: Coordinate = "lat", lon: Coordinate = "lon") -> list[Column]:
 def z_order(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
     """Position of a valid point on a Z-shaped curve; sorting by it keeps neighbours together."""
 
-    def spaced_bits(degrees: Column) -> Column:
-        steps = F.floor(degrees * (2**20 / 360))
+    def spaced_bits(degrees: str) -> str:
         # Reading binary digits in base four puts a zero bit between every two of them.
-        return F.conv(F.bin(steps), 4, 10).cast("long")
+        return f"bigint(conv(bin(floor(({degrees}) * {_sql(2**20 / 360)})), 4, 10))"
 
-    return spaced_bits(_column(lat) + 90) * 2 + spaced_bits(_column(lon) + 180)
+    return F.expr(f"{spaced_bits(f'{_sql(lat)} + 90')} * 2 + {spaced_bits(f'{_sql(lon)} + 180')}")
 
 
 def padded_angle(radius_mm: int) -> float:
@@ -115,27 +121,23 @@ class SearchGrid:
             raise ValueError(f"the radius must not be negative, got {radius_mm}")
         # Cells of at least two metres keep band and column numbers within 32 bits.
         self._angle = padded_angle(max(radius_mm, 1_000))
-        self._height = 2 * math.degrees(self._angle)
 
-    def cell(self, lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
-        """The cell that holds a valid point."""
-        return self._cells(_column(lat), _column(lon), shifts=[0.0])[0]
+    def cell(
+        self, lat: Coordinate = "lat", lon: Coordinate = "lon", north: float = 0, east: float = 0
+    ) -> Column:
+        """The cell that holds a valid point, or that point moved by some part of a cell."""
+        band = f"floor({_sql(lat)} / {_sql(2 * math.degrees(self._angle))} + {_sql(north)})"
+        columns = self._columns_in(band)
+        column = f"pmod(floor(({_sql(lon)} + 180) / 360 * {columns} + {_sql(east)}), {columns})"
+        return F.expr(f"{band} * {2**32} + {column}")
 
     def covering_cells(self, lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
         """An array of distinct cells that together hold the circle around a valid point."""
-        return F.array_distinct(F.array(*self._cells(_column(lat), _column(lon), [-0.5, 0.5])))
-
-    def _cells(self, lat: Column, lon: Column, shifts: list[float]) -> list[Column]:
-        cells = []
-        for band_shift in shifts:
-            band = F.floor(lat / self._height + band_shift)
-            columns = self._columns_in(band)
-            position = (lon + 180) / 360 * columns
-            cells += [band * 2**32 + F.pmod(F.floor(position + shift), columns) for shift in shifts]
-        return cells
-
-    def _columns_in(self, band: Column) -> Column:
-        poleward_edge = (F.abs(band + 0.5) + 0.5) * (2 * self._angle)
-        reach = F.asin(math.sin(self._angle) / F.cos(poleward_edge))
-        clear_of_pole = poleward_edge + self._angle < math.pi / 2
-        return F.when(clear_of_pole, F.floor(math.pi / reach)).otherwise(1)
+        halves = (-0.5, 0.5)
+        corners = [self.cell(lat, lon, north, east) for north in halves for east in halves]
+        return F.array_distinct(F.array(*corners))
+
+    def _columns_in(self, band: str) -> str:
+        """No path within the radius of a band gets farther poleward than one radius beyond it."""
+        farthest = f"least((abs({band} + 0.5D) + 1) * {_sql(2 * self._angle)}, {_sql(math.pi / 2)})"
+        return f"greatest(floor(cos({farthest}) * {_sql(math.pi / self._angle)}), 1)"

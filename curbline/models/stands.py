@@ -6,18 +6,19 @@ then fitted side by side to those weighted cells, so the busiest area costs no m
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.geo import distance_mm, map_area, map_cell
+from curbline.functions.geo import distance_mm, map_area, map_cell, point
 
 AREA = ["area_y", "area_x"]
+STANDS = 8
 CELLS_PER_DEGREE = 256
 RESTARTS = 4
 MAX_ITERATIONS = 30
 
 
-def place_stands(pickups: DataFrame, per_area: int = 8, seed: int = 0) -> DataFrame:
+def place_stands(pickups: DataFrame, per_area: int = STANDS, seed: int = 0) -> DataFrame:
     """Up to ``per_area`` stands in each area: ``stand_no``, ``stand_lat`` and ``stand_lon``."""
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
@@ -44,23 +45,29 @@ def place_stands(pickups: DataFrame, per_area: int = 8, seed: int = 0) -> DataFr
     )
 
 
-def with_nearest_stand(pickups: DataFrame, stands: DataFrame) -> DataFrame:
+def with_nearest_stand(pickups: DataFrame, stands: DataFrame, per_area: int = STANDS) -> DataFrame:
     """Add the area, its nearest stand and ``dist_mm`` to it; ties go to the lower stand."""
-    stand = F.struct("stand_no", "stand_lat", "stand_lon")
+    places = F.map_from_entries(F.collect_list(F.struct("stand_no", point("stand_lat", "stand_lon"))))
+
+    def measured(number: int) -> Column:
+        place = f"stands[{number}]"
+        dist_mm = distance_mm("lat", "lon", f"{place}.lat", f"{place}.lon").alias("dist_mm")
+        stand = F.struct(dist_mm, F.lit(number).alias("no"), F.expr(place).alias("place"))
+        return F.when(F.expr(place).isNotNull(), stand)
+
     # The globe has 65,341 one-degree areas, which bounds the broadcast.
-    per_area = F.broadcast(stands.groupBy(*AREA).agg(F.collect_list(stand).alias("stands")))
-    measured = F.transform(
-        "stands",
-        lambda each: F.struct(
-            distance_mm("lat", "lon", each["stand_lat"], each["stand_lon"]).alias("dist_mm"),
-            each.alias("stand"),
-        ),
-    )
     return (
         pickups.select("*", *map_area())
-        .join(per_area, AREA)
-        .withColumn("nearest", F.array_min(measured))
-        .select(*pickups.columns, *AREA, "nearest.stand.*", "nearest.dist_mm")
+        .join(F.broadcast(stands.groupBy(*AREA).agg(places.alias("stands"))), AREA)
+        .withColumn("nearest", F.array_min(F.array(*map(measured, range(per_area)))))
+        .select(
+            *pickups.columns,
+            *AREA,
+            F.col("nearest.no").alias("stand_no"),
+            F.col("nearest.place.lat").alias("stand_lat"),
+            F.col("nearest.place.lon").alias("stand_lon"),
+            "nearest.dist_mm",
+        )
     )
 
 

@@ -1,12 +1,44 @@
-"""Small helpers for the Arrow tables that Spark hands to a task."""
+"""Hand groups of bounded size to tasks as Arrow tables, and small helpers for those tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbline.session import shuffle_partitions
+
+
+def apply_to_groups(
+    left: DataFrame,
+    right: DataFrame,
+    scope: Sequence[str],
+    parts: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``function`` with the rows of both sides that agree in ``scope`` and ``parts``.
+
+    ``parts`` are integer columns that number the pieces of a scope. The pieces are equally
+    costly, so they are dealt to tasks in turn; a hash would give some tasks several and others
+    none.
+    """
+    tasks = shuffle_partitions(left.sparkSession) if scope or parts else 1
+    first_task = f"bigint(hash({', '.join(scope)}))" if scope else "0"
+    task = F.expr(f"int(pmod({' + '.join([first_task, *parts])}, {tasks}))")
+
+    def dealt(rows: DataFrame) -> GroupedData:
+        # Fresh column identities let both sides stem from the same table.
+        numbered = rows.toDF(*rows.columns).withColumn("_task", task)
+        return numbered.repartitionById(tasks, "_task").groupBy("_task", *scope, *parts)
+
+    # Spark would count a bound method's ``self`` as a parameter and pass it the key as well.
+    groups = dealt(left).cogroup(dealt(right))
+    return groups.applyInArrow(lambda lefts, rights: function(lefts, rights), schema)
+
 
 def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column without nulls as a NumPy array; timestamps become microseconds."""

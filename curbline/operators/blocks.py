@@ -1,66 +1,51 @@
-"""What the matchers share: blocks of neighbouring requests and their candidate edges.
+"""Run a matching rule over scopes of any size.
 
 Matching is sequential by nature, but a request only competes with requests near it. A scope that
-is too large for one task is therefore cut into blocks of neighbours. Blocks decide side by side,
-and only the cabs that two blocks want have to be settled between them.
+is too large for one task is therefore cut into blocks of neighbours. Every block decides on its own
+and reports its claims. The best claim on each cab is passed to all blocks that list the cab, and
+those that were outbid decide again, until none is.
 """
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from curbline.operators.arrow import as_result, codes, numbers
+from curbline.operators.arrow import apply_to_groups, as_result, codes, numbers
 from curbline.session import materialize
 
 BLOCK = "_block"
+CLAIM_FIELDS = "cab_id string, priority long, tie long, spare long"
 
 
-def fullest_scope(rows: DataFrame, scope: Sequence[str]) -> int:
-    """The number of rows in the largest scope."""
-    return rows.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
+class Block:
+    """One task's candidate lists laid end to end: an edge joins a request to one of its hits.
 
-
-def cut_into_blocks(
-    requests: DataFrame, scope: Sequence[str], locality: Column, block_requests: int
-) -> DataFrame:
-    """Number blocks of about ``block_requests`` rows that are adjacent in scope and ``locality``.
-
-    The request id ends the sort order, so a crowd on a single point is cut like anything else.
+    Attributes:
+        request, cab: each edge's request and cab, as numbers; the cab is -1 if the hit has none.
+        shared, ours, theirs: per cab, whether other blocks list it too, and who has the best claim.
+        priority, tie: per cab, that best claim. The lowest pair wins.
     """
-    blocks = max(1, math.ceil(requests.count() / block_requests))
-    ranged = requests.withColumn("_locality", locality).repartitionByRange(
-        blocks, *scope, "_locality", "request_id"
-    )
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()).drop("_locality"))
 
-
-def picks_schema(lists: DataFrame) -> StructType:
-    """The schema of candidate lists once ``hits`` has given way to ``hit_index`` and ``hit``."""
-    kept = [field for field in lists.schema if field.name not in ("hits", BLOCK)]
-    hit = StructField("hit", lists.schema["hits"].dataType.elementType)
-    return StructType([*kept, StructField("hit_index", IntegerType()), hit]).toNullable()
-
-
-class Edges:
-    """One block's candidate lists laid end to end: an edge joins a request to one of its hits."""
-
-    def __init__(self, lists: pa.Table):
+    def __init__(self, lists: pa.Table, standing: pa.Table | None = None):
         hits = lists["hits"].combine_chunks()
-        self.lists = lists
-        self.hits = hits.flatten()
+        self.lists, self.hits = lists, hits.flatten()
         self.request = numbers(pc.list_parent_indices(hits))
         self.cab, self.cab_ids = codes(self.hits.field("cab_id"))
 
-    def rows_of_cabs(self, cabs: pa.Table) -> np.ndarray:
-        """For each edge the row of ``cabs`` that has its ``cab_id``, or -1."""
-        rows = numbers(pc.index_in(self.cab_ids, cabs["cab_id"].combine_chunks()).fill_null(-1))
-        return np.append(rows, -1)[self.cab]
+        self.shared, self.ours, self.theirs = np.zeros((3, len(self.cab_ids)), bool)
+        self.priority, self.tie = np.zeros((2, len(self.cab_ids)), np.int64)
+        if standing:
+            self.shared[numbers(pc.index_in(standing["cab_id"], self.cab_ids))] = True
+            claims = standing.drop_null()
+            cabs, ours = numbers(pc.index_in(claims["cab_id"], self.cab_ids)), numbers(claims["ours"])
+            self.ours[cabs], self.theirs[cabs] = ours, ~ours
+            self.priority[cabs], self.tie[cabs] = numbers(claims["priority"]), numbers(claims["tie"])
 
     def picks(self, chosen: np.ndarray, schema: StructType) -> pa.Table:
         """The requests, each with the hit of its ``chosen`` edge; -1 stands for none."""
@@ -69,7 +54,90 @@ class Edges:
         hit = self.hits.take(pa.array(chosen, mask=chosen < 0))
         return as_result([*self.lists.select(schema.names[:-2]).columns, hit_index, hit], schema)
 
-    def per_cab(self, keys: Sequence[str], values: Sequence, schema: StructType) -> pa.Table:
-        """One row per listed cab: the block's ``keys``, the ``cab_id`` and the given columns."""
-        block = self.lists.select(keys).take(np.zeros(len(self.cab_ids), np.int64))
-        return as_result([*block.columns, self.cab_ids, *values], schema)
+
+class Claims(NamedTuple):
+    """Per cab, whether a block claims it and how strongly; and how many claims it can spare."""
+
+    claimed: np.ndarray
+    priority: np.ndarray
+    tie: np.ndarray
+    spare: int = 0
+
+
+class Rule(Protocol):
+    """Decides who gets which cab within one block."""
+
+    def choose(self, block: Block) -> np.ndarray:
+        """The edge that each request takes, or -1, once all claims are final."""
+
+    def claim(self, block: Block) -> Claims:
+        """The block's claims, given those that stand so far."""
+
+
+def picks_schema(lists: StructType) -> StructType:
+    """The schema of candidate lists once ``hits`` has given way to ``hit_index`` and ``hit``."""
+    kept = [field for field in lists if field.name != "hits"]
+    hit = StructField("hit", lists["hits"].dataType.elementType)
+    return StructType([*kept, StructField("hit_index", IntegerType()), hit]).toNullable()
+
+
+def cut_into_blocks(
+    requests: DataFrame, count: int, scope: Sequence[str], locality: Column
+) -> DataFrame:
+    """Number ``count`` equal blocks of requests that are adjacent in scope and ``locality``.
+
+    The request id ends the sort order, so a crowd on a single point is cut like anything else.
+    """
+    ranged = requests.withColumn("_locality", locality).repartitionByRange(
+        count, *scope, "_locality", "request_id"
+    )
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()).drop("_locality"))
+
+
+def settle_claims(
+    blocks: DataFrame, scope: Sequence[str], rule: Rule, passes: float
+) -> DataFrame | None:
+    """For each block and cab that it shares with others, the final claim and whose it is.
+
+    Returns nothing if the claims have not settled after the given number of ``passes``.
+    """
+    keys = [*scope, BLOCK]
+    schema = StructType([*blocks.select(*keys).schema, *StructType.fromDDL(CLAIM_FIELDS)])
+    schema, blocks = schema.toNullable(), _what_rules_read(blocks, keys)
+
+    def claim(lists: pa.Table, standing: pa.Table | None) -> pa.Table:
+        block = Block(lists, standing)
+        claimed, *strength, spare = rule.claim(block)
+        key = lists.select(keys).take(np.zeros(len(claimed), np.int64))
+        strength = [pa.array(part, mask=~claimed) for part in strength]
+        spare = np.full(len(claimed), spare)
+        return as_result([*key.columns, block.cab_ids, *strength, spare], schema)
+
+    same_cab = Window.partitionBy(*scope, "cab_id")
+    claimed, ours = F.col("priority").isNotNull(), F.col(f"_best.{BLOCK}") == F.col(BLOCK)
+    best_claim = F.min(F.when(claimed, F.struct("priority", "tie", BLOCK))).over(same_cab)
+    ranking = {"_best": best_claim, "_listers": F.count("*").over(same_cab)}
+
+    # The ledger has one row per block and listed cab, so even a cab that every request lists is
+    # no hot key. Cabs that a single block lists drop out of it.
+    claims = blocks.groupBy(*keys).applyInArrow(lambda lists: claim(lists, None), schema)
+    while passes > 0:
+        ledger = materialize(claims.withColumns(ranking).where(F.col("_listers") > 1))
+        standing = ledger.select(*keys, "cab_id", "_best.priority", "_best.tie", ours.alias("ours"))
+        losses = ledger.where(claimed & ~ours).groupBy(*keys, "spare").count()
+        outbid = losses.where("count > spare").agg(F.collect_set(BLOCK)).first()[0]
+        if not outbid:
+            return standing
+        again = F.col(BLOCK).isin(outbid)
+        claims = apply_to_groups(
+            blocks.where(again), standing.where(again), scope, [BLOCK], claim, schema
+        ).unionByName(ledger.where(~again).select(*schema.names))
+        passes -= 1
+    return None
+
+
+def _what_rules_read(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    hit_fields = blocks.schema["hits"].dataType.elementType.names
+    hits = F.arrays_zip(*(f"hits.{name}" for name in ("cab_id", "dist_mm") if name in hit_fields))
+    request = [name for name in ("request_id", "ts") if name in blocks.columns]
+    return blocks.select(*keys, *request, hits.alias("hits"))

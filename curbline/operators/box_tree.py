@@ -8,6 +8,9 @@ from curbline.functions.geo import EARTH_RADIUS_MM
 
 LEAF_ITEMS = 16
 
+# For lists longer than this, measuring every item is cheaper than merging leaf after leaf.
+LONGEST_WALKED_LIST = 128
+
 # A hit is one integer, distance above item number, so that sorting hits also breaks their ties.
 ITEM_BITS = 27
 ITEM_MASK = (1 << ITEM_BITS) - 1
@@ -39,6 +42,10 @@ def _box_distance_mm(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> n
     return _arc_mm((np.sqrt(np.einsum("...i,...i", gap, gap)) - CHORD_SLACK) / 2)
 
 
+def _unpacked(hits: np.ndarray, ceiling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.where(hits < ceiling, hits & ITEM_MASK, -1), hits >> ITEM_BITS
+
+
 def halve(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split points ``depth`` times over at the median of their widest axis.
 
@@ -51,7 +58,7 @@ def halve(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.nd
     axes, cuts = np.zeros(1 << depth, np.int64), np.zeros(1 << depth)
     for level in range(depth):
         nodes = np.arange(1 << level)
-        blocks = coordinates.reshape(3, len(nodes), -1)
+        blocks = coordinates.reshape(len(coordinates), len(nodes), -1)
         size = blocks.shape[2]
         axis = np.ptp(blocks, axis=2).argmax(axis=0)
         values = blocks[axis, nodes]
@@ -103,14 +110,23 @@ class BoxTree:
         reach_mm: np.ndarray,
         measure: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
         window: tuple[np.ndarray, np.ndarray] | None = None,
+        recall: float = 1.0,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each point's ``k`` nearest items within its reach, -1 where they run out, and distances.
 
         All points walk the tree depth first in lockstep, each with its own stack of nodes.
         ``measure(point numbers, item numbers)`` gives exact distances in place of box distances.
+        Once the share ``recall`` of the walks has ended, the rest stop as soon as they have ``k``.
         """
         ceiling = ((reach_mm + 1) << ITEM_BITS)[:, None]
         best = np.repeat(ceiling, min(k, len(self._low)), axis=1)
+        if k > LONGEST_WALKED_LIST:
+            leaves = np.arange(len(self._items))
+            for row in np.arange(len(points))[:, None]:
+                hits, allowed = self._scan(points, row.repeat(len(leaves)), leaves, measure, window)
+                best[row] = self._keep_best(best[row], hits[allowed][None], ceiling[row])
+            return _unpacked(best, ceiling)
+
         nodes = np.ones((len(points), self._depth + 1), np.int64)
         bounds = np.zeros_like(nodes)
         top = np.zeros(len(points), np.int64)
@@ -136,7 +152,9 @@ class BoxTree:
                 nodes[rows, slot + 1], bounds[rows, slot + 1] = nearer, np.minimum(left, right)
                 top[rows] = slot + 1
             walking = walking[top[walking] >= 0]
-        return np.where(best < ceiling, best & ITEM_MASK, -1), best >> ITEM_BITS
+            if walking.size <= (1 - recall) * len(points):
+                walking = walking[best[walking, -1] == ceiling[walking, 0]]
+        return _unpacked(best, ceiling)
 
     def _bound(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
         low, high = self._node_low.take(node, axis=0), self._node_high.take(node, axis=0)

@@ -1,45 +1,44 @@
-"""Connected components of a graph of any size and diameter."""
+"""Connected components of a graph of any size and diameter. Nodes are longs."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.operators.arrow import codes, numbers
-from curbline.operators.skew import lookup_join
-from curbline.session import TaskLimits, materialize
+from curbline.operators.skew import LargeScopes, lookup_join
+from curbline.session import TaskLimits, materialize_with, shuffle_partitions, write_out
+
+EDGE_SCHEMA = "node long, other long"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(node, other)`` with its ``component``.
 
     The label is one of the component's nodes. Every task collapses the edges it holds into stars.
-    Stars that share a node are the edges of a much smaller graph, which is treated the same way,
-    and the labels are joined back down. No task ever gathers a component or a node's neighbours.
+    Stars that share a node are the edges of a much smaller graph, which is treated the same way
+    until it fits one task, and the labels are joined back down.
     """
     task_edges = TaskLimits.of(edges.sparkSession).graph_edges
     levels = []
     while True:
-        stars = materialize(local_stars(edges, seed=len(levels)))
-        chosen_centre = F.min_by("other", _shuffled_rank("other", len(levels)))
-        parents = stars.groupBy("node").agg(chosen_centre.alias("component"))
-        levels.append(materialize(parents))
-        edges = materialize(
+        stars, seen = materialize_with(_local_stars(edges, len(levels)), edges=F.count("*"))
+        if seen.edges <= task_edges:
+            break
+        levels.append(write_out(stars.groupBy("node").agg(F.min("other").alias("component"))))
+        edges = write_out(
             stars.join(levels[-1], "node")
             .where(F.col("other") != F.col("component"))
             .select(F.col("other").alias("node"), F.col("component").alias("other"))
             .distinct()
         )
-        count = edges.count()
-        if count == 0:
-            break
-        edges = edges.repartitionByRange(math.ceil(count / task_edges), "other", "node")
+        tasks = max(1, math.ceil(edges.count() / task_edges))
+        edges = edges.repartitionByRange(tasks, "other", "node")
 
-    labels = levels.pop()
+    labels = _local_stars(stars.coalesce(1), len(levels)).toDF("node", "component")
     while levels:
         coarser = labels.toDF("component", "_merged")
         labels = lookup_join(levels.pop(), coarser, ["component"], "node").select(
@@ -48,14 +47,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def local_stars(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """Replace each task's edges by one edge per node, to a centre, without any shuffle.
+def linked_components(links: DataFrame, link: str, scope: Sequence[str]) -> DataFrame:
+    """Like :func:`connected_components`, for nodes that are tied by sharing a ``link`` value.
 
-    The result connects the same nodes. Centres are chosen by a seeded hash, so that a long chain
-    shrinks by a constant factor each time, whatever the order of its ids.
+    Each ``node`` belongs to one scope, and links only count within it. The nodes of a link are
+    never paired up; each is tied to one of them.
     """
+    spark = links.sparkSession
+    sizes = links.groupBy(*scope).agg(F.count("*").alias("n_left"))
+    large = LargeScopes(sizes.where(F.col("n_left") > TaskLimits.of(spark).graph_edges), scope)
+    few, many = large.split(links)
+
+    def label(rows: pa.Table) -> pa.Table:
+        nodes, (link_of, values) = numbers(rows["node"]), codes(rows[link])
+        anchor = np.empty(len(values), np.int64)
+        anchor[link_of] = nodes
+        return pa.Table.from_batches([_stars(nodes, anchor[link_of], seed=0)])
+
+    scopes = few.repartition(shuffle_partitions(spark), *scope).groupBy(*scope)
+    labels = scopes.applyInArrow(label, EDGE_SCHEMA).toDF("node", "component")
+    if not large.n_scopes:
+        return labels
+    anchors = many.groupBy(*scope, link).agg(F.min("node").alias("other"))
+    return labels.union(connected_components(lookup_join(many, anchors, [*scope, link], "node")))
+
+
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each task's edges by one edge per node, to a centre, without any shuffle."""
     task_edges = TaskLimits.of(edges.sparkSession).graph_edges
-    edges = edges.select("node", "other")
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -63,30 +82,26 @@ def local_stars(edges: DataFrame, seed: int = 0) -> DataFrame:
             held.append(batch)
             size += batch.num_rows
             if size >= task_edges:
-                yield _stars(pa.Table.from_batches(held))
+                yield _stars(*map(numbers, pa.Table.from_batches(held).columns), seed)
                 held, size = [], 0
         if size:
-            yield _stars(pa.Table.from_batches(held))
+            yield _stars(*map(numbers, pa.Table.from_batches(held).columns), seed)
 
-    hashed = edges.withColumns(
-        {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
-    )
-    return hashed.mapInArrow(collapse, edges.schema.toNullable())
+    return edges.select("node", "other").mapInArrow(collapse, EDGE_SCHEMA)
 
 
-def _shuffled_rank(node: str, seed: int):
-    return F.struct(F.xxhash64(node, F.lit(seed)), node)
+def _stars(node: np.ndarray, other: np.ndarray, seed: int) -> pa.RecordBatch:
+    """Centres are the lowest nodes in a scrambled order that all tasks share.
 
-
-def _stars(edges: pa.Table) -> pa.RecordBatch:
-    ends, nodes = codes(pa.chunked_array([*edges["node"].chunks, *edges["other"].chunks]))
-    hashes = np.empty(len(nodes), np.int64)
-    hashes[ends] = np.concatenate([numbers(edges["node_hash"]), numbers(edges["other_hash"])])
-    by_rank = pc.sort_indices(
-        pa.table({"hash": hashes, "node": nodes}), [("hash", "ascending"), ("node", "ascending")]
-    )
+    That shrinks a long chain by a constant factor each time, whatever the order of its ids.
+    """
+    ends, nodes = codes(pa.array(np.concatenate([node, other])))
+    scrambled = numbers(nodes).view(np.uint64)
+    for odd in np.random.default_rng(seed).integers(2**64, size=2, dtype=np.uint64) | 1:
+        scrambled = (scrambled ^ scrambled >> 32) * odd
+    by_rank = np.argsort(scrambled)
     nodes = nodes.take(by_rank)
-    left, right = np.argsort(numbers(by_rank))[ends].reshape(2, -1)
+    left, right = np.argsort(by_rank)[ends].reshape(2, -1)
 
     # Hook the higher root of every edge onto a lower one, flatten the trees, and repeat.
     root = np.arange(len(nodes))

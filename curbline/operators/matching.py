@@ -1,33 +1,86 @@
-"""Greedy one-to-one matching of requests to the cabs on their candidate lists.
-
-The result is that of one walk through all candidates in priority order, however the work is split.
-Every block walks its own candidates and reports its claims. The best claim on each cab is passed to
-the other blocks that list it, and blocks that were outbid walk again. A cab's best claim can only
-improve, so this is deferred acceptance (Gale and Shapley, 1962) with blocks as the proposers, and
-it ends in the one stable matching, which is the greedy one.
-"""
+"""One-to-one matching of requests to the cabs on their candidate lists."""
 
+import math
 from collections.abc import Sequence
-from enum import Enum
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curbline.functions.geo import z_order
-from curbline.operators.arrow import numbers
-from curbline.operators.blocks import BLOCK, Edges, cut_into_blocks, fullest_scope, picks_schema
-from curbline.operators.nearest import CANDIDATES, Load, Search, measure_load, nearest_lists
+from curbline.operators.arrow import apply_to_groups, numbers
+from curbline.operators.blocks import (
+    BLOCK,
+    Block,
+    Claims,
+    Rule,
+    cut_into_blocks,
+    picks_schema,
+    settle_claims,
+)
+from curbline.operators.nearest import (
+    CANDIDATES,
+    MIN_TASK_PROBES,
+    Load,
+    Search,
+    TileSearch,
+    measure_load,
+    nearest_lists,
+)
+from curbline.operators.skew import LargeScopes
 from curbline.session import TaskLimits, materialize
 
+# How many times the usual size the blocks are, and how many passes they get to settle. Blocks that
+# keep outbidding each other are cut once more, larger and so with less border.
+ATTEMPTS = ((1, 16), (8, math.inf))
+
+
+@dataclass(frozen=True)
+class Greedy:
+    """Go through all candidates in priority order and accept each whose request and cab are free.
+
+    Priority is the request's ``ts`` or else the hit's ``dist_mm``; ties go to the lower request id.
+    Between blocks a cab's best claim can only improve, so settling them is deferred acceptance
+    (Gale and Shapley, 1962) and ends in the one stable matching, which is that of a single walk.
+    """
+
+    by_distance: bool
+
+    def choose(self, block: Block) -> np.ndarray:
+        """The edge that each request takes, or -1, given the claims of other blocks."""
+        priority, tie = self._priorities(block)
+        # The sort is stable, so a request's equal edges stay in the order of its list.
+        order = np.lexsort((tie, priority))
+        order = order[block.cab[order] >= 0]
+        cabs, priority, tie = block.cab[order], priority[order], tie[order]
+        wins_tie = (priority == block.priority[cabs]) & (tie < block.tie[cabs])
+        order = order[~block.theirs[cabs] | (priority < block.priority[cabs]) | wins_tie]
 
-class Rule(Enum):
-    """Who gets a cab that two requests want. Ties go to the lower request id."""
+        chosen, taken = [-1] * block.lists.num_rows, [False] * len(block.cab_ids)
+        steps = zip(order.tolist(), block.request[order].tolist(), block.cab[order].tolist())
+        for edge, request, cab in steps:
+            if chosen[request] < 0 and not taken[cab]:
+                chosen[request], taken[cab] = edge, True
+        return np.array(chosen, np.int64)
 
-    FIRST_COME = "the earlier request"
-    CLOSEST_FIRST = "the nearer request"
+    def claim(self, block: Block) -> Claims:
+        """Each taken cab is claimed with the priority of the edge that took it."""
+        chosen, holder = self.choose(block), np.full(len(block.cab_ids), -1)
+        holder[block.cab[chosen[chosen >= 0]]] = chosen[chosen >= 0]
+        priority, tie = self._priorities(block)
+        return Claims(holder >= 0, priority[holder], tie[holder])
+
+    def _priorities(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        request_id = numbers(block.lists["request_id"])[block.request]
+        if self.by_distance:
+            return numbers(block.hits.field("dist_mm")), request_id
+        return numbers(block.lists["ts"])[block.request], request_id
+
+
+FIRST_COME = Greedy(by_distance=False)
+CLOSEST_FIRST = Greedy(by_distance=True)
 
 
 def assign_nearest(
@@ -35,19 +88,32 @@ def assign_nearest(
     pings: DataFrame,
     k: int = CANDIDATES,
     scope: Sequence[str] = (),
-    rule: Rule = Rule.FIRST_COME,
+    rule: Rule = FIRST_COME,
     load: Load | None = None,
 ) -> DataFrame:
     """List each request's ``k`` nearest pings and match them; see :func:`match_lists`."""
+    limits, search = TaskLimits.of(requests.sparkSession), Search(k, scope=scope)
     load = load or measure_load(requests, pings, scope)
-    lists = nearest_lists(requests, pings, Search(k, scope=scope), load)
-    return match_lists(lists, scope, rule, most_requests=load.probes)
+    worth_slicing = not scope and load.probes > 2 * MIN_TASK_PROBES
+    if load.targets > limits.tile_rows or load.probes > limits.block_requests or worth_slicing:
+        lists = nearest_lists(requests, pings, search, load)
+        return match_lists(lists, scope, rule, most_requests=load.probes)
+
+    # Every scope is small, so the task that searches it also matches it and no list is shuffled.
+    search_tile = TileSearch(requests, pings, search)
+    schema = picks_schema(search_tile.schema)
+
+    def search_and_pick(probes: pa.Table, targets: pa.Table) -> pa.Table:
+        block = Block(search_tile.lists(probes, targets))
+        return block.picks(rule.choose(block), schema)
+
+    return apply_to_groups(requests, pings, scope, [], search_and_pick, schema)
 
 
 def match_lists(
     lists: DataFrame,
     scope: Sequence[str] = (),
-    rule: Rule = Rule.FIRST_COME,
+    rule: Rule = FIRST_COME,
     locality: Column | None = None,
     most_requests: int | None = None,
 ) -> DataFrame:
@@ -57,7 +123,7 @@ def match_lists(
 
     Args:
         lists: one row per ``request_id`` with ``hits``, an array of structs with a ``cab_id``,
-            best first. ``FIRST_COME`` also needs the request's ``ts`` and ``CLOSEST_FIRST`` the
+            best first. ``FIRST_COME`` also needs the request's ``ts``, and the other rules the
             hit's ``dist_mm``. Hits without a cab are passed over.
         scope: non-null columns whose values are matched independently of each other.
         rule: who wins a contested cab.
@@ -69,95 +135,31 @@ def match_lists(
         The requests with ``hit_index`` (from 0, or -1) and ``hit`` (or null) in place of ``hits``.
     """
     block_requests = TaskLimits.of(lists.sparkSession).block_requests
-    schema = picks_schema(lists)
-    if most_requests is None or most_requests > block_requests:
-        lists = materialize(lists)
-        most_requests = fullest_scope(lists, scope)
-
-    def pick(block: pa.Table, rivals: pa.Table) -> pa.Table:
-        edges = Edges(block)
-        return edges.picks(_walk(edges, rivals, rule), schema)
-
-    def pick_unrivalled(block: pa.Table) -> pa.Table:
-        return pick(block, pa.table({}))
-
-    keys = [*scope, BLOCK]
-    if most_requests <= block_requests:
-        return lists.withColumn(BLOCK, F.lit(0)).groupBy(*keys).applyInArrow(pick_unrivalled, schema)
-
-    blocks = cut_into_blocks(lists, scope, z_order() if locality is None else locality, block_requests)
-    rivals = _settle_claims(blocks, scope, rule)
-    return blocks.groupBy(*keys).cogroup(rivals.groupBy(*keys)).applyInArrow(pick, schema)
-
-
-def _settle_claims(blocks: DataFrame, scope: Sequence[str], rule: Rule) -> DataFrame:
-    """For each block, the final claims that other blocks hold on the cabs it lists."""
-    keys = [*scope, BLOCK]
-    claim_fields = StructType.fromDDL("cab_id string, priority long, request_id long")
-    schema = StructType([*blocks.select(*keys).schema, *claim_fields]).toNullable()
-
-    def claim(block: pa.Table, rivals: pa.Table) -> pa.Table:
-        edges = Edges(block)
-        chosen = _walk(edges, rivals, rule)
-        holder = np.full(len(edges.cab_ids), -1)
-        holder[edges.cab[chosen[chosen >= 0]]] = chosen[chosen >= 0]
-        claims = [pa.array(part[holder], mask=holder < 0) for part in _priorities(edges, rule)]
-        return edges.per_cab(keys, claims, schema)
-
-    same_cab = Window.partitionBy(*scope, "cab_id")
-    claimed = F.col("request_id").isNotNull()
-    best_claim = F.min(F.when(claimed, F.struct("priority", "request_id", BLOCK))).over(same_cab)
-    held_elsewhere = F.col(f"_best.{BLOCK}") != F.col(BLOCK)
-
-    # The ledger has one row per block and listed cab, so even a cab that every request lists is
-    # no hot key. Cabs that a single block lists drop out of it.
-    ledger = rivals = blocks.sparkSession.createDataFrame([], schema).limit(0)
-    walks_again = F.lit(True)
-    while True:
-        claims = (
-            blocks.where(walks_again)
-            .groupBy(*keys)
-            .cogroup(rivals.where(walks_again).groupBy(*keys))
-            .applyInArrow(claim, schema)
-        )
-        ledger = materialize(
-            claims.unionByName(ledger.where(~walks_again).select(*schema.names))
-            .withColumns({"_best": best_claim, "_listers": F.count("*").over(same_cab)})
-            .where(F.col("_listers") > 1)
-        )
-        rivals = ledger.where(held_elsewhere).select(
-            *keys, "cab_id", "_best.priority", "_best.request_id"
-        )
-        outbid = ledger.where(claimed & held_elsewhere).agg(F.collect_set(BLOCK)).first()[0]
-        if not outbid:
-            return rivals
-        walks_again = F.col(BLOCK).isin(outbid)
-
-
-def _priorities(edges: Edges, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """Each edge's priority, lowest first, and the request id that breaks ties."""
-    request_id = numbers(edges.lists["request_id"])[edges.request]
-    if rule is Rule.CLOSEST_FIRST:
-        return numbers(edges.hits.field("dist_mm")), request_id
-    return numbers(edges.lists["ts"])[edges.request], request_id
-
-
-def _walk(edges: Edges, rivals: pa.Table, rule: Rule) -> np.ndarray:
-    """The edge that each request of a block takes, or -1, given other blocks' claims."""
-    priority, request_id = _priorities(edges, rule)
-    usable = edges.cab >= 0
-    if rivals.num_rows:
-        rival = edges.rows_of_cabs(rivals)
-        their_priority = numbers(rivals["priority"])[rival]
-        wins_tie = request_id < numbers(rivals["request_id"])[rival]
-        usable &= (rival < 0) | (priority < their_priority) | (priority == their_priority) & wins_tie
-
-    # The sort is stable, so a request's equal edges stay in the order of its list.
-    order = np.lexsort((request_id, priority))
-    order = order[usable[order]]
-    chosen, taken = [-1] * edges.lists.num_rows, [False] * len(edges.cab_ids)
-    steps = zip(order.tolist(), edges.request[order].tolist(), edges.cab[order].tolist())
-    for edge, request, cab in steps:
-        if chosen[request] < 0 and not taken[cab]:
-            chosen[request], taken[cab] = edge, True
-    return np.array(chosen, np.int64)
+    schema = picks_schema(lists.schema)
+
+    def pick(rows: pa.Table, standing: pa.Table | None) -> pa.Table:
+        block = Block(rows, standing)
+        return block.picks(rule.choose(block), schema)
+
+    def one_block_each(rows: DataFrame) -> DataFrame:
+        scopes = rows.withColumn(BLOCK, F.lit(0)).groupBy(*scope, BLOCK)
+        return scopes.applyInArrow(lambda block: pick(block, None), schema)
+
+    if most_requests is not None and most_requests <= block_requests:
+        return one_block_each(lists)
+
+    lists = materialize(lists)
+    sizes = lists.groupBy(*scope).agg(F.count("*").alias("n_left"))
+    locality = z_order() if locality is None else locality
+    for growth, passes in ATTEMPTS:
+        size = growth * block_requests
+        large = LargeScopes(sizes.where(F.col("n_left") > size), scope)
+        if not large.n_scopes:
+            return one_block_each(lists)
+        few, many = large.split(lists)
+        blocks = cut_into_blocks(many, math.ceil(large.n_rows / size), scope, locality)
+        standing = settle_claims(blocks, scope, rule, passes)
+        if standing is not None:
+            break
+    picks = apply_to_groups(blocks, standing, scope, [BLOCK], pick, schema)
+    return picks.union(one_block_each(few))

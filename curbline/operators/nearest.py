@@ -15,23 +15,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from curbline.functions.geo import ANTIPODE_MM, distance_mm
-from curbline.operators.arrow import as_result, codes, numbers, one_per_id, ragged
+from curbline.operators.arrow import apply_to_groups, as_result, codes, numbers, one_per_id, ragged
 from curbline.operators.box_tree import BoxTree, haversine_mm, unit_vectors
 from curbline.operators.ordered import top_rows
 from curbline.operators.skew import (
-    broadcast_if_small,
+    SLICE,
+    Sliced,
     every_slice,
     group_sizes,
     own_slice,
     slice_groups,
 )
-from curbline.operators.tiling import TileDirectory, TileLayout, level_for
-from curbline.session import TaskLimits, materialize
+from curbline.operators.tiling import LEVEL, TILE, Tiling
+from curbline.session import TaskLimits, materialize, materialize_with
 
 # The length of a candidate list unless a caller asks for another.
 CANDIDATES = 10
@@ -64,7 +65,7 @@ class Search:
         depth: an int probe column with that probe's own number of hits, from 1 to ``k``.
         max_mm: the greatest distance of a hit.
         recall: the share of probes whose lists must be proven exact. Below 1, the search stops
-            crossing tile borders once that share is reached and all lists are full.
+            once that share is reached and all lists are full, which spares it the costliest probes.
     """
 
     k: int = CANDIDATES
@@ -85,10 +86,11 @@ class Search:
 
 
 class Load(NamedTuple):
-    """Upper bounds on the probes and targets of any one scope."""
+    """Upper bounds on the probes and targets of any one scope, and tiles if some are at hand."""
 
     probes: int
     targets: int
+    tiling: Tiling | None = None
 
 
 def measure_load(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> Load:
@@ -108,18 +110,25 @@ def nearest_lists(
     spark = probes.sparkSession
     limits = TaskLimits.of(spark)
     load = load or measure_load(probes, targets, search.scope)
-    if load.targets > limits.tile_rows or (search.scope and load.probes > limits.probe_rows):
-        return _search_in_waves(probes, targets, search, limits)
+    many_probes = load.probes > limits.probe_rows
+    if many_probes:
+        # Copies of a probe share a task, so a flood of them has to go before the shuffle.
+        probes = probes.distinct()
+    if load.targets > limits.tile_rows or (search.scope and many_probes):
+        return _WaveSearch(targets, search, load.tiling).run(probes, load.probes)
 
     # Each scope is one tile. Scopes run side by side; a lone tile is copied to several tasks.
     busy_cores = min(spark.sparkContext.defaultParallelism, load.probes // MIN_TASK_PROBES)
     slices = 1 if search.scope else max(1, busy_cores, math.ceil(load.probes / limits.probe_rows))
-    visits = probes.withColumns(
-        {"_slice": own_slice(search.probe_id, F.lit(slices)), "_reach": _long(search.max_mm)}
+    search_tile = TileSearch(probes, targets, search, search.recall)
+    return apply_to_groups(
+        probes.withColumn(SLICE, own_slice(search.probe_id, F.lit(slices))),
+        targets.withColumn(SLICE, every_slice(F.lit(slices))),
+        search.scope,
+        [SLICE],
+        search_tile.lists,
+        search_tile.schema,
     )
-    tiles = targets.withColumn("_slice", every_slice(F.lit(slices)))
-    schema = _lists_schema(probes, targets, search)
-    return _search_tiles(visits, tiles, [*search.scope, "_slice"], search, schema)
 
 
 def nearest_join(probes: DataFrame, targets: DataFrame, search: Search = Search()) -> DataFrame:
@@ -136,186 +145,166 @@ def nearest_to_point(
     return top_rows(measured, k, "dist_mm", target_id)
 
 
-def _long(value: int) -> Column:
-    return F.lit(value).cast("long")
+class TileSearch:
+    """The search that one task runs on the probes and targets of one tile."""
 
+    def __init__(self, probes: DataFrame, targets: DataFrame, search: Search, recall: float = 1.0):
+        self._search, self._recall = search, recall
+        rest = [name for name in targets.columns if name not in (search.target_id, *search.scope)]
+        self._target_columns = [search.target_id, *rest]
+        # A hit starts with its distance and id, so sorting hits puts them in search order.
+        hit = [StructField("dist_mm", LongType()), *map(targets.schema.__getitem__, self._target_columns)]
+        hits = StructField("hits", ArrayType(StructType(hit)))
+        self.schema = StructType([*probes.schema, hits]).toNullable()
 
-def _lists_schema(probes: DataFrame, targets: DataFrame, search: Search) -> StructType:
-    """A hit starts with its distance and id, so sorting hits puts them in search order."""
-    rest = [f for f in targets.schema if f.name not in (search.target_id, *search.scope)]
-    hit = StructType([StructField("dist_mm", LongType()), targets.schema[search.target_id], *rest])
-    return StructType([*probes.schema, StructField("hits", ArrayType(hit))]).toNullable()
-
-
-def _search_in_waves(
-    probes: DataFrame, targets: DataFrame, search: Search, limits: TaskLimits
-) -> DataFrame:
-    scope = list(search.scope)
-    result_columns = [*probes.columns, "hits"]
-    sizes = targets.groupBy(*scope).count()
-    sizes = materialize(sizes.withColumn("_level", level_for(F.col("count"), limits.tile_rows)))
-    total, finest, n_tiled = sizes.agg(
-        F.sum("count"), F.max("_level"), F.count_if(F.col("_level") > 0)
-    ).first()
-    if not total:
-        hits_type = _lists_schema(probes, targets, search)["hits"].dataType
-        return probes.distinct().withColumn("hits", F.array().cast(hits_type))
-
-    def with_level(rows: DataFrame) -> DataFrame:
-        if not scope:
-            return rows.withColumn("_level", F.lit(finest))
-        tiled = broadcast_if_small(sizes.where(F.col("_level") > 0).drop("count"), n_tiled)
-        return rows.join(tiled, scope, "left").fillna(0, "_level")
-
-    layout = TileLayout(targets, total, finest)
-    placed = _thin_crowded_points(targets, layout.may_be_crowded(), search)
-    placed = materialize(placed.withColumn("_tile", layout.finest_tile()))
-    directory = TileDirectory(placed, "_tile", finest)
-    tiles = with_level(placed).withColumn("_tile", F.expr(f"shiftright(_tile, {finest} - _level)"))
-
-    lists = with_level(probes)
-    schema = _lists_schema(lists, targets, search)
-    settled, visited, reach = [], 0, _long(ANTIPODE_MM)
-    while visited < len(directory):
-        width = max(1, visited * WAVE_GROWTH)
-        next_tiles = directory.nearest_tiles(F.col("_level"), reach, visited, width)
-        lists = materialize(lists.withColumn("_tiles", next_tiles))
-        goes_on = F.size("_tiles") > 0
-        if visited == 1 and search.recall < 1:
-            goes_on = _spend_error_budget(lists, goes_on, search)
-        if lists.where(goes_on).isEmpty():
-            break
-        if visited:
-            settled.append(lists.where(~goes_on))
-        lists = _run_wave(lists.where(goes_on), tiles, search, schema, limits)
-        visited, reach = visited + width, _remaining_reach(search)
-    if not visited:
-        return probes.limit(0).withColumn("hits", F.array().cast(schema["hits"].dataType))
-    return reduce(DataFrame.union, (part.select(*result_columns) for part in [*settled, lists]))
-
-
-def _run_wave(
-    lists: DataFrame, tiles: DataFrame, search: Search, schema: StructType, limits: TaskLimits
-) -> DataFrame:
-    """Search the ``_tiles`` of every probe and merge what is found with the hits it had."""
-    has_hits = "hits" in lists.columns
-    reach = _remaining_reach(search) if has_hits else _long(search.max_mm)
-    visits = lists.select(
-        *schema.names[:-1], reach.alias("_reach"), F.explode("_tiles").alias("_tile")
-    )
-    sliced = slice_groups(
-        visits,
-        tiles,
-        [*search.scope, "_tile"],
-        (search.probe_id, search.target_id),
-        (limits.probe_rows, limits.tile_rows),
-    )
-    found = _search_tiles(sliced.left, sliced.right, sliced.keys, search, schema)
-    if has_hits:
-        return _merge_lists(found.unionByName(lists.drop("_tiles")), search)
-    return _merge_lists(found, search) if sliced.left_repeated else found
-
-
-def _wanted_hits(search: Search) -> Column:
-    return F.col(search.depth) if search.depth else F.lit(search.k)
-
-
-def _remaining_reach(search: Search) -> Column:
-    """A full list can only be improved by a target no farther than its last hit."""
-    last_hit = F.get("hits", _wanted_hits(search) - 1)
-    return F.coalesce(last_hit["dist_mm"], _long(search.max_mm))
-
-
-def _spend_error_budget(lists: DataFrame, unproven: Column, search: Search) -> Column:
-    """If few enough lists are unproven, only those that are not yet full need to go on."""
-    n_unproven, n_lists = lists.agg(F.count_if(unproven), F.count("*")).first()
-    if n_unproven > (1 - search.recall) * n_lists:
-        return unproven
-    return unproven & (F.size("hits") < _wanted_hits(search))
-
-
-def _merge_lists(partial: DataFrame, search: Search) -> DataFrame:
-    """Fold a probe's lists, one from each tile it visited, into one."""
-    gathered = partial.groupBy(*(name for name in partial.columns if name != "hits")).agg(
-        F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits")
-    )
-    hits = F.col("hits")
-    if search.distinct:
-        labels = hits[search.distinct]
-        hits = F.filter(hits, lambda hit, i: F.array_position(labels, hit[search.distinct]) > i)
-    return gathered.withColumn("hits", F.slice(hits, 1, _wanted_hits(search)))
-
-
-def _thin_crowded_points(targets: DataFrame, crowded: Column | None, search: Search) -> DataFrame:
-    """Of the targets on one exact point only the ``k`` lowest ids can ever be hits.
-
-    No cut can separate such rows, so they are reduced before the shuffle instead.
-    """
-    if crowded is None:
-        return targets
-    place = [*search.scope, "lat", "lon", *([search.window.tick] if search.window else [])]
-    lowest_id = F.min_by(F.struct(*targets.columns), search.target_id).alias("_target")
-    position = F.row_number().over(Window.partitionBy(*place).orderBy(search.target_id))
-    contenders = (
-        targets.where(crowded)
-        .groupBy(*place, search.distinct or search.target_id)
-        .agg(lowest_id)
-        .select("_target.*")
-        .withColumn("_position", position)
-        .where(F.col("_position") <= search.k)
-        .drop("_position")
-    )
-    return targets.where(~crowded).unionByName(contenders)
-
-
-def _search_tiles(
-    visits: DataFrame, tiles: DataFrame, keys: list[str], search: Search, schema: StructType
-) -> DataFrame:
-    """Bring together the probes and targets of each tile and search there."""
-    probe_columns = schema.names[:-1]
-    target_columns = schema["hits"].dataType.elementType.names[1:]
-
-    def search_tile(probes: pa.Table, targets: pa.Table) -> pa.Table:
+    def lists(self, probes: pa.Table, targets: pa.Table) -> pa.Table:
+        """The probes with their hits. A ``_reach`` column, if any, limits each one's distance."""
+        search = self._search
         probes = one_per_id(probes, search.probe_id)
         if search.depth:
             probes = probes.sort_by(search.depth)
+        if "_reach" not in probes.column_names:
+            probes = probes.append_column("_reach", pa.array(np.full(len(probes), search.max_mm)))
         if probes.num_rows and targets.num_rows:
-            targets = one_per_id(targets.select(target_columns), search.target_id)
-            hits = _find_hits(probes, targets, search)
+            targets = one_per_id(targets.select(self._target_columns), search.target_id)
+            hits = self._find_hits(probes, targets)
         else:
             hits = pa.array([[]] * probes.num_rows, pa.list_(pa.null()))
-        return as_result([*probes.select(probe_columns).columns, hits], schema)
-
-    # Fresh column identities let both sides stem from the same table.
-    tiles = tiles.toDF(*tiles.columns)
-    return visits.groupBy(*keys).cogroup(tiles.groupBy(*keys)).applyInArrow(search_tile, schema)
-
-
-def _find_hits(probes: pa.Table, targets: pa.Table, search: Search) -> pa.ChunkedArray:
-    """The hit lists of probes sorted by depth, among targets sorted by id."""
-    lat, lon = numbers(targets["lat"]), numbers(targets["lon"])
-    vectors = unit_vectors(lat, lon)
-    tree = BoxTree(
-        vectors,
-        vectors,
-        ticks=numbers(targets[search.window.tick]) if search.window else None,
-        labels=codes(targets[search.distinct])[0] if search.distinct else None,
-    )
+        return as_result([*probes.select(self.schema.names[:-1]).columns, hits], self.schema)
+
+    def _find_hits(self, probes: pa.Table, targets: pa.Table) -> pa.ChunkedArray:
+        """The hit lists of probes sorted by depth, among targets sorted by id."""
+        search = self._search
+        lat, lon = numbers(targets["lat"]), numbers(targets["lon"])
+        vectors = unit_vectors(lat, lon)
+        tree = BoxTree(
+            vectors,
+            vectors,
+            ticks=numbers(targets[search.window.tick]) if search.window else None,
+            labels=codes(targets[search.distinct])[0] if search.distinct else None,
+        )
 
-    def lists_for(batch: pa.Table, k: int) -> pa.ListArray:
-        from_lat, from_lon = numbers(batch["lat"]), numbers(batch["lon"])
-        items, distances = tree.nearest(
-            unit_vectors(from_lat, from_lon),
-            k,
-            numbers(batch["_reach"]),
-            lambda rows, to: haversine_mm(from_lat[rows], from_lon[rows], lat[to], lon[to]),
-            search.window and tuple(numbers(batch[bound]) for bound in search.window[1:]),
+        def lists_for(batch: pa.Table, k: int) -> pa.ListArray:
+            from_lat, from_lon = numbers(batch["lat"]), numbers(batch["lon"])
+            items, distances = tree.nearest(
+                unit_vectors(from_lat, from_lon),
+                k,
+                numbers(batch["_reach"]),
+                lambda rows, to: haversine_mm(from_lat[rows], from_lon[rows], lat[to], lon[to]),
+                search.window and tuple(numbers(batch[bound]) for bound in search.window[1:]),
+                self._recall,
+            )
+            found = items >= 0
+            hits = targets.take(items[found]).add_column(0, "dist_mm", pa.array(distances[found]))
+            fields = [column.combine_chunks() for column in hits.columns]
+            return ragged(found, pa.StructArray.from_arrays(fields, hits.column_names))
+
+        depths = numbers(probes[search.depth]) if search.depth else np.full(len(probes), search.k)
+        runs = zip(*np.unique(depths, return_index=True, return_counts=True))
+        return pa.chunked_array([lists_for(probes.slice(at, size), int(k)) for k, at, size in runs])
+
+
+class _WaveSearch:
+    """A search of targets that are spread over many tiles."""
+
+    def __init__(self, targets: DataFrame, search: Search, tiling: Tiling | None):
+        self._targets, self._search = targets, search
+        self._limits = TaskLimits.of(targets.sparkSession)
+        self._tiling = tiling or Tiling(targets, search.scope)
+        self._tiles = self._tiling.place(self._without_surplus(targets)).drop(LEVEL)
+        self._tiles_fit = self._tiling.tiles_fit
+        self._wanted = F.col(search.depth) if search.depth else F.lit(search.k)
+
+    def run(self, probes: DataFrame, most_probes: int) -> DataFrame:
+        """The probes with their ``hits``."""
+        at_home = self._tiling.place(probes).withColumn("_home", F.col(TILE))
+        search_tile = TileSearch(at_home.drop(TILE), self._targets, self._search)
+        lists, partial = self._visit(at_home, most_probes, self._tiles, search_tile)
+        self._tiles_fit = not partial
+        if partial:
+            lists = self._merge(lists)
+
+        # A full list can only be improved by a target no farther than its last hit.
+        last_hit = F.get("hits", self._wanted - 1)
+        reach = F.coalesce(last_hit["dist_mm"], F.lit(self._search.max_mm))
+        unvisited = F.array_remove("_tiles", F.col("_home"))
+        settled, passed, width = [], 0, WAVE_GROWTH
+        while passed < self._tiling.n_tiles:
+            lists, seen = materialize_with(
+                lists.withColumn("_tiles", self._tiling.nearest_tiles(reach, passed, width)),
+                lists=F.count("*"),
+                unproven=F.count_if(F.size(unvisited) > 0),
+                short=F.count_if(F.size("hits") < self._wanted),
+                widest=F.max(F.size("_tiles")),
+            )
+            goes_on, n_going = F.size(unvisited) > 0, seen.unproven
+            if not passed and seen.unproven <= (1 - self._search.recall) * seen.lists:
+                goes_on, n_going = goes_on & (F.size("hits") < self._wanted), min(n_going, seen.short)
+            if not n_going:
+                break
+            settled.append(lists.where(~goes_on))
+            lists = lists.where(goes_on)
+            visits = lists.withColumns({"_reach": reach, TILE: F.explode(unvisited)})
+            visits, n_visits = visits.drop("hits", "_tiles"), n_going * seen.widest
+            found, _ = self._visit(visits, n_going, self._visited_tiles(visits, n_visits), search_tile)
+            lists = self._merge(found.unionByName(lists.drop("_tiles")))
+            if seen.widest < width:
+                break
+            passed, width = passed + width, width * WAVE_GROWTH
+        return reduce(DataFrame.union, (part.select(*probes.columns, "hits") for part in [*settled, lists]))
+
+    def _visit(
+        self, visits: DataFrame, most_probes: int, tiles: DataFrame, search_tile: TileSearch
+    ) -> tuple[DataFrame, bool]:
+        """Search the tile of every visit, and tell whether any tile was searched in pieces."""
+        search, limits = self._search, self._limits
+        sliced = Sliced(visits, tiles)
+        if most_probes > limits.probe_rows or not self._tiles_fit:
+            sliced = slice_groups(
+                visits,
+                tiles,
+                [*search.scope, TILE],
+                (search.probe_id, search.target_id),
+                (limits.probe_rows, limits.tile_rows),
+            )
+        parts = [TILE, *sliced.extra_keys]
+        found = apply_to_groups(
+            sliced.left, sliced.right, search.scope, parts, search_tile.lists, search_tile.schema
         )
-        found = items >= 0
-        hits = targets.take(items[found]).add_column(0, "dist_mm", pa.array(distances[found]))
-        fields = [column.combine_chunks() for column in hits.columns]
-        return ragged(found, pa.StructArray.from_arrays(fields, hits.column_names))
-
-    depths = numbers(probes[search.depth]) if search.depth else np.full(len(probes), search.k)
-    runs = zip(*np.unique(depths, return_index=True, return_counts=True))
-    return pa.chunked_array([lists_for(probes.slice(at, size), int(k)) for k, at, size in runs])
+        return found, sliced.left_repeated
+
+    def _visited_tiles(self, visits: DataFrame, most_visits: int) -> DataFrame:
+        """The targets, less the tiles that nobody visits if the visits are few enough to tell."""
+        if most_visits > self._limits.broadcast_rows:
+            return self._tiles
+        keys = [*self._search.scope, TILE]
+        return self._tiles.join(F.broadcast(visits.select(*keys)), keys, "left_semi")
+
+    def _merge(self, partial: DataFrame) -> DataFrame:
+        """Fold a probe's lists, one from each tile it visited, into one."""
+        gathered = partial.groupBy(*(name for name in partial.columns if name != "hits")).agg(
+            F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits")
+        )
+        hits, label = F.col("hits"), self._search.distinct
+        if label:
+            hits = F.filter(hits, lambda hit, i: F.array_position(f"hits.{label}", hit[label]) > i)
+        return gathered.withColumn("hits", F.slice(hits, 1, self._wanted))
+
+    def _without_surplus(self, targets: DataFrame) -> DataFrame:
+        """Of the targets on one exact point only the ``k`` lowest ids can ever be hits.
+
+        No cut can separate such rows, so they are reduced before the shuffle instead.
+        """
+        search, crowded = self._search, self._tiling.may_be_crowded()
+        if crowded is None:
+            return targets
+        place = [*search.scope, "lat", "lon", *([search.window.tick] if search.window else [])]
+        position = F.row_number().over(Window.partitionBy(*place).orderBy(search.target_id))
+        rivals = targets.where(crowded)
+        if search.distinct:
+            lowest_id = F.min_by(F.struct(*targets.columns), search.target_id).alias("_target")
+            rivals = rivals.groupBy(*place, search.distinct).agg(lowest_id).select("_target.*")
+        else:
+            rivals = rivals.distinct()
+        contenders = rivals.withColumn("_position", position).where(F.col("_position") <= search.k)
+        return targets.where(~crowded).unionByName(materialize(contenders.drop("_position")))

@@ -6,6 +6,7 @@ at that request's turn. What the search finds is offered to the block for its ne
 choice passes, the matching is the sequential one, by induction over the turns.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,19 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.geo import ANTIPODE_MM, EARTH_RADIUS_MM, map_cell, z_order
-from curbline.operators.arrow import as_result, codes, numbers, one_per_id
+from curbline.operators.arrow import apply_to_groups, as_result, codes, numbers, one_per_id
 from curbline.operators.blocks import BLOCK, cut_into_blocks
-from curbline.operators.box_tree import BoxTree, haversine_mm, unit_vectors
-from curbline.operators.nearest import Load, Search, TickWindow, measure_load, nearest_lists
+from curbline.operators.box_tree import BoxTree, halve, haversine_mm, unit_vectors
+from curbline.operators.nearest import Search, TickWindow, measure_load, nearest_lists
 from curbline.operators.ordered import numbered
-from curbline.operators.skew import lookup_join
-from curbline.session import TaskLimits, materialize, write_out
+from curbline.operators.skew import LargeScopes, group_sizes, lookup_join
+from curbline.operators.tiling import Tiling
+from curbline.session import TaskLimits, materialize, materialize_with, write_out
 
 NEVER_TAKEN = np.iinfo(np.int64).max
 SHORTLIST = 16
+CROWDS = 16
 OFFERS_PER_REQUEST = 8
 CHOICE_FIELDS = "ping_id long, cab_id string, dist_mm long"
 
+# Patches thin out as their cabs are taken, so they are cut afresh after this many searches.
+SEARCHES_PER_CUT = 2_000
+PATCH_PINGS = 192
+
+# Cosines that differ by more than this belong to distances at least two millimetres apart.
+COSINE_SLACK = 2 / EARTH_RADIUS_MM
+
 
 def assign_nearest_free(
     requests: DataFrame, pings: DataFrame, scope: Sequence[str] = ()
@@ -41,25 +51,29 @@ def assign_nearest_free(
     limits = TaskLimits.of(requests.sparkSession)
     requests = requests.select(*scope, "request_id", "ts", "lat", "lon")
     pings = pings.select(*scope, "ping_id", "cab_id", "lat", "lon")
-    load = measure_load(requests, pings, scope)
-    if load.probes <= limits.block_requests and load.targets <= limits.tile_rows:
-        choices = _walk_blocks(
-            requests.withColumns({BLOCK: F.lit(0), "_turn": F.unix_micros("ts")}),
-            pings.withColumns({BLOCK: F.lit(0), "_free_until": F.lit(NEVER_TAKEN)}),
-            scope,
-        )
-    else:
-        in_turn = materialize(numbered(requests.distinct(), scope, ["ts", "request_id"], "_turn"))
-        blocks = cut_into_blocks(in_turn.drop("ts"), scope, z_order(), limits.block_requests)
-        choices = _walk_until_verified(blocks, materialize(pings), scope, load, limits)
-    return choices.select(*scope, "request_id", "ping_id", "cab_id", "dist_mm")
-
-
-def _walk_until_verified(
-    blocks: DataFrame, pings: DataFrame, scope: Sequence[str], load: Load, limits: TaskLimits
-) -> DataFrame:
+    too_large = F.col("n_left") + F.col("n_right") > limits.walk_rows
+    large = LargeScopes(group_sizes(requests, pings, scope).where(too_large), scope)
+    (few_requests, many_requests), (few_pings, many_pings) = map(large.split, (requests, pings))
+
+    columns = [*scope, "request_id", "ping_id", "cab_id", "dist_mm"]
+    choices = _walk_blocks(
+        few_requests.withColumns({BLOCK: F.lit(0), "_turn": F.unix_micros("ts")}),
+        few_pings.withColumns({BLOCK: F.lit(0), "_free_until": F.lit(NEVER_TAKEN)}),
+        scope,
+    ).select(*columns)
+    if not large.n_rows:
+        return choices
+
+    in_turn = materialize(numbered(many_requests.distinct(), scope, ["ts", "request_id"], "_turn"))
+    count = math.ceil(large.n_rows / limits.block_requests)
+    blocks = cut_into_blocks(in_turn.drop("ts"), count, scope, z_order())
+    return choices.union(_walk_until_verified(blocks, materialize(many_pings), scope).select(*columns))
+
+
+def _walk_until_verified(blocks: DataFrame, pings: DataFrame, scope: Sequence[str]) -> DataFrame:
     cab = [*scope, "cab_id"]
-    deepest = max(OFFERS_PER_REQUEST, 2 * limits.block_requests)
+    load = measure_load(blocks, pings, scope)._replace(tiling=Tiling(pings, scope))
+    deepest = max(OFFERS_PER_REQUEST, 2 * TaskLimits.of(pings.sparkSession).block_requests)
     free_at_turn = TickWindow("_free_until", "_turn", "_end")
     search = Search(deepest, scope=scope, distinct="cab_id", window=free_at_turn, depth="_depth")
 
@@ -67,6 +81,7 @@ def _walk_until_verified(
         {"ping_id": F.lit(None).cast("long"), "cab_id": F.lit(None).cast("string")}
     ).withColumn("_depth", F.lit(OFFERS_PER_REQUEST))
     offers = pings.withColumn(BLOCK, F.lit(0)).limit(0)
+    nearest = F.get("hits", 0)
     while True:
         claims = (
             choices.dropna(subset=["cab_id"])
@@ -77,13 +92,12 @@ def _walk_until_verified(
             *pings.columns, F.coalesce("_taken_at", F.lit(NEVER_TAKEN)).alias("_free_until")
         )
         probes = choices.drop("cab_id", "dist_mm").withColumn("_end", F.lit(NEVER_TAKEN))
-        checked = materialize(
-            nearest_lists(probes, materialize(stamped), search, load).withColumn(
-                "_wrong", ~F.col("ping_id").eqNullSafe(F.get("hits", 0)["ping_id"])
-            )
+        lists = nearest_lists(probes, materialize(stamped), search, load)
+        checked, seen = materialize_with(
+            lists.withColumn("_wrong", ~F.col("ping_id").eqNullSafe(nearest["ping_id"])),
+            wrong=F.count_if("_wrong"),
         )
-        if checked.where("_wrong").isEmpty():
-            nearest = F.get("hits", 0)
+        if not seen.wrong:
             return checked.withColumns({name: nearest[name] for name in ("cab_id", "dist_mm")})
 
         found = checked.select(*scope, BLOCK, F.inline("hits")).select(*offers.columns)
@@ -98,11 +112,12 @@ def _walk_until_verified(
 
 
 def _with_next_depth(checked: DataFrame, scope: Sequence[str], deepest: int) -> DataFrame:
-    """Let one request search deep for all the wrong ones around it.
+    """Let one request search deep for all the wrong ones whose nearest cab is in the same cell.
 
-    A crowd wants the same cabs, so this fetches enough for all of them without a long list each.
+    They want the same cabs, so this fetches enough for all of them without a long list each.
     """
-    crowd = Window.partitionBy(*scope, BLOCK, *map_cell())
+    wanted_cell = map_cell("get(hits, 0).lat", "get(hits, 0).lon")
+    crowd = Window.partitionBy(*scope, BLOCK, *wanted_cell)
     first_wrong = F.min(F.when(F.col("_wrong"), F.col("_turn"))).over(crowd)
     wanted = 4 * F.count_if("_wrong").over(crowd) + OFFERS_PER_REQUEST
     depth = F.least(F.pow(2, F.ceil(F.log2(wanted))), F.lit(deepest)).cast("int")
@@ -112,20 +127,19 @@ def _with_next_depth(checked: DataFrame, scope: Sequence[str], deepest: int) ->
 
 
 def _walk_blocks(requests: DataFrame, offers: DataFrame, scope: Sequence[str]) -> DataFrame:
-    keys = [*scope, BLOCK]
+    columns = requests.columns
     schema = StructType([*requests.schema, *StructType.fromDDL(CHOICE_FIELDS)]).toNullable()
 
     def walk(block: pa.Table, pings: pa.Table) -> pa.Table:
-        block = one_per_id(block, "request_id").sort_by("_turn")
+        block = one_per_id(block.select(columns), "request_id").sort_by("_turn")
         pings = one_per_id(pings, "ping_id")
         chosen = _take_turns(block, pings) if len(pings) else np.full(len(block), -1)
         taken = pings.take(pa.array(chosen, mask=chosen < 0))
-        ends = [numbers(side[axis].fill_null(0)) for side in (block, taken) for axis in ("lat", "lon")]
-        distances = pa.array(haversine_mm(*ends), mask=chosen < 0)
+        ends = [side[axis].fill_null(0) for side in (block, taken) for axis in ("lat", "lon")]
+        distances = pa.array(haversine_mm(*map(numbers, ends)), mask=chosen < 0)
         return as_result([*block.columns, taken["ping_id"], taken["cab_id"], distances], schema)
 
-    offers = offers.toDF(*offers.columns)
-    return requests.groupBy(*keys).cogroup(offers.groupBy(*keys)).applyInArrow(walk, schema)
+    return apply_to_groups(requests, offers, scope, [BLOCK], walk, schema)
 
 
 def _take_turns(requests: pa.Table, pings: pa.Table) -> np.ndarray:
@@ -140,18 +154,63 @@ def _take_turns(requests: pa.Table, pings: pa.Table) -> np.ndarray:
     def measure(rows, items):
         return haversine_mm(from_lat[rows], from_lon[rows], lat[items], lon[items])
 
-    def nearest_of_all(row: int, turn: int) -> int:
-        cosines = np.where(free_until[cab_of] >= turn, cabs @ riders[row], -np.inf)
-        # Cosines narrow the field to within two millimetres; exact distances decide.
-        close = np.flatnonzero(cosines > cosines.max() - 2 / EARTH_RADIUS_MM)
-        return close[measure(row, close).argmin()] if close.size else -1
-
     reach = np.full(len(requests), ANTIPODE_MM)
-    shortlists, _ = BoxTree(cabs, cabs).nearest(riders, SHORTLIST, reach, measure)
-    chosen = np.full(len(requests), -1)
+    shortlists = list(BoxTree(cabs, cabs).nearest(riders, SHORTLIST, reach, measure)[0])
+    for crowd in _largest_crowds(from_lat, from_lon, at_least=math.isqrt(len(cabs))):
+        # Everyone on one point goes down the same list, each from where the last one stopped.
+        everything = iter(np.argsort(measure(crowd[0], slice(None)), kind="stable"))
+        for row in crowd:
+            shortlists[row] = everything
+
+    patches, chosen = None, np.full(len(requests), -1)
     for row, turn in enumerate(numbers(requests["_turn"]).tolist()):
-        free = shortlists[row][free_until[cab_of[shortlists[row]]] >= turn]
-        chosen[row] = free[0] if free.size else nearest_of_all(row, turn)
-        if chosen[row] >= 0:
-            free_until[cab_of[chosen[row]]] = turn - 1
+        ping = next((each for each in shortlists[row] if free_until[cab_of[each]] >= turn), None)
+        if ping is None:
+            if patches is None or patches.searches == SEARCHES_PER_CUT:
+                free = np.flatnonzero(free_until[cab_of] >= turn)
+                patches = _Patches(free, cabs, cab_of) if free.size else None
+            close = patches.nearest_free(riders[row], free_until, turn) if patches else ()
+            if not len(close):
+                break
+            ping = close[measure(row, close).argmin()] if len(close) > 1 else close[0]
+        chosen[row], free_until[cab_of[ping]] = ping, turn - 1
     return chosen
+
+
+def _largest_crowds(lat: np.ndarray, lon: np.ndarray, at_least: int) -> list[np.ndarray]:
+    _, site, sizes = np.unique(lat + 1j * lon, return_inverse=True, return_counts=True)
+    largest = np.argsort(-sizes)[:CROWDS]
+    return [np.flatnonzero(site == each) for each in largest if sizes[each] >= at_least]
+
+
+class _Patches:
+    """Free pings in compact patches, for the requests whose shortlist is all taken."""
+
+    def __init__(self, pings: np.ndarray, cabs: np.ndarray, cab_of: np.ndarray):
+        slots, _, _ = halve(cabs[pings], (len(pings) // PATCH_PINGS).bit_length())
+        self._pings = pings.take(slots, mode="wrap")
+        self._points, self._cabs = cabs[self._pings], cab_of[self._pings]
+        self._low, self._high = (fold(self._points, axis=1).T.copy() for fold in (np.min, np.max))
+        self._open = np.ones(len(self._pings), bool)
+        self.searches = 0
+
+    def nearest_free(self, rider: np.ndarray, free_until: np.ndarray, turn: int) -> np.ndarray:
+        """In ascending order, the free pings that by their cosine may be the rider's nearest."""
+        self.searches += 1
+        gaps = np.minimum(np.maximum(rider[:, None], self._low), self._high) - rider[:, None]
+        best_possible = 1 - (gaps * gaps).sum(axis=0) / 2
+        while self._open.any():
+            first = np.where(self._open, best_possible, -np.inf).argmax(keepdims=True)
+            found = self._cosines(first, rider, free_until, turn).max()
+            if found > -np.inf:
+                rivals = np.flatnonzero(self._open & (best_possible > found - COSINE_SLACK))
+                cosines = self._cosines(rivals, rider, free_until, turn)
+                return np.sort(self._pings[rivals][cosines > cosines.max() - COSINE_SLACK])
+        return np.empty(0, np.int64)
+
+    def _cosines(
+        self, patches: np.ndarray, rider: np.ndarray, free_until: np.ndarray, turn: int
+    ) -> np.ndarray:
+        free = free_until[self._cabs[patches]] >= turn
+        self._open[patches] = free.any(axis=1)
+        return np.where(free, self._points[patches] @ rider, -np.inf)

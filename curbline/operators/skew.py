@@ -6,21 +6,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.session import TaskLimits, materialize, shuffle_partitions
+from curbline.session import TaskLimits, materialize_with, shuffle_partitions
 
 # A key outside the thousand busiest holds under 0.1% of the rows, which adaptive execution copes
 # with. The number also bounds the list of busy keys that is broadcast.
 SALTED_KEYS = 1_000
 SAMPLES_PER_SLICE = 100
 
+SLICE = "_slice"
+
 
 class Sliced(NamedTuple):
-    """Two tables in which each pair of rows that shared a key now shares ``keys`` exactly once."""
+    """Two tables in which rows that shared a key also share the ``extra_keys``, exactly once."""
 
     left: DataFrame
     right: DataFrame
-    keys: list[str]
-    left_repeated: bool
+    extra_keys: tuple[str, ...] = ()
+    left_repeated: bool = False
 
 
 def own_slice(row_id: str, slices: Column) -> Column:
@@ -50,6 +52,28 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return rows.hint("merge")
 
 
+class LargeScopes:
+    """The scopes that ``sizes`` lists, set apart from those that fit one task.
+
+    Attributes:
+        n_scopes: how many there are.
+        n_rows: the sum of their ``n_left``.
+    """
+
+    def __init__(self, sizes: DataFrame, scope: Sequence[str]):
+        sizes, seen = materialize_with(sizes, scopes=F.count("*"), rows=F.sum("n_left"))
+        self._scope, self._sizes = list(scope), broadcast_if_small(sizes, seen.scopes)
+        self.n_scopes, self.n_rows = seen.scopes, seen.rows or 0
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows outside these scopes, and those inside."""
+        if not self.n_scopes:
+            return rows, rows.limit(0)
+        if not self._scope:
+            return rows.limit(0), rows
+        return tuple(rows.join(self._sizes, self._scope, how) for how in ("left_anti", "left_semi"))
+
+
 def slice_groups(
     left: DataFrame,
     right: DataFrame,
@@ -62,32 +86,30 @@ def slice_groups(
     Each side of such a group is hashed into slices of about ``most_rows``, and each slice is
     copied once for every slice of the other side. Other groups are left as they are.
     """
-    overfull = materialize(
-        group_sizes(left, right, keys)
-        .where((F.col("n_left") > most_rows[0]) | (F.col("n_right") > most_rows[1]))
-        .select(
-            *keys,
-            F.ceil(F.col("n_left") / most_rows[0]).alias("_lefts"),
-            F.ceil(F.col("n_right") / most_rows[1]).alias("_rights"),
-        )
+    slices = group_sizes(left, right, keys).select(
+        *keys,
+        F.ceil(F.col("n_left") / most_rows[0]).alias("_lefts"),
+        F.ceil(F.col("n_right") / most_rows[1]).alias("_rights"),
+    )
+    overfull, seen = materialize_with(
+        slices.where("_lefts > 1 OR _rights > 1"), groups=F.count("*"), rights=F.max("_rights")
     )
-    count, most_rights = overfull.agg(F.count("*"), F.max("_rights")).first()
-    if count == 0:
-        return Sliced(left, right, list(keys), left_repeated=False)
+    if seen.groups == 0:
+        return Sliced(left, right)
 
-    overfull = broadcast_if_small(overfull, count)
+    overfull = broadcast_if_small(overfull, seen.groups)
     lefts, rights = F.greatest("_lefts", F.lit(1)), F.greatest("_rights", F.lit(1))
-    left = left.join(overfull, list(keys), "left").select(
-        *left.columns,
-        own_slice(row_ids[0], lefts).alias("_left_slice"),
-        every_slice(rights).alias("_right_slice"),
-    )
-    right = right.join(overfull, list(keys), "left").select(
-        *right.columns,
-        every_slice(lefts).alias("_left_slice"),
-        own_slice(row_ids[1], rights).alias("_right_slice"),
+
+    def on_grid(rows: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = rows.join(overfull, list(keys), "left").withColumns({"_i": row, "_j": column})
+        return placed.select(*rows.columns, (F.col("_i") * rights + F.col("_j")).alias(SLICE))
+
+    return Sliced(
+        on_grid(left, own_slice(row_ids[0], lefts), every_slice(rights)),
+        on_grid(right, every_slice(lefts), own_slice(row_ids[1], rights)),
+        extra_keys=(SLICE,),
+        left_repeated=seen.rights > 1,
     )
-    return Sliced(left, right, [*keys, "_left_slice", "_right_slice"], most_rights > 1)
 
 
 def pair_join(
@@ -99,11 +121,11 @@ def pair_join(
     sliced = slice_groups(left, right, keys, row_ids, (most, most))
     # The output is far larger than the input, so the width is pinned: adaptive execution would
     # size the join by its input and merge partitions.
-    width = shuffle_partitions(spark)
+    width, keys = shuffle_partitions(spark), [*keys, *sliced.extra_keys]
     return (
-        sliced.left.repartition(width, *sliced.keys)
-        .join(sliced.right.repartition(width, *sliced.keys).hint("merge"), sliced.keys)
-        .drop("_left_slice", "_right_slice")
+        sliced.left.repartition(width, *keys)
+        .join(sliced.right.repartition(width, *keys).hint("merge"), keys)
+        .drop(SLICE)
     )
 
 

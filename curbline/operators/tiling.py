@@ -2,17 +2,24 @@
 
 Tiles come from halving a sample again and again, so a dense town gets many small tiles and an
 ocean shares one. After ``level`` halvings there are ``2 ** level`` tiles; a smaller scope simply
-uses a coarser level of the same layout.
+uses a coarser level of the same cuts.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.barrier import computed_once
 from curbline.functions.geo import unit_vector
 from curbline.operators.arrow import numbers, ragged
 from curbline.operators.box_tree import BoxTree, halve, unit_vectors
+from curbline.operators.skew import broadcast_if_small
+from curbline.session import TaskLimits, materialize_with
+
+LEVEL, TILE = "_level", "_tile"
 
 # These bound all that is collected and shipped with tasks: a sample of about two million points
 # and 65,536 boxes. Tiles that are still too full at the finest level are sliced by the search.
@@ -21,60 +28,53 @@ SAMPLES_PER_TILE = 32
 MIN_SAMPLE = 20_000
 
 
-def level_for(rows: Column, tile_rows: int) -> Column:
-    """How often to halve ``rows`` points, leaving a fifth of each tile for sampling error."""
-    halvings = F.least(F.ceil(F.log2(rows / (0.8 * tile_rows))), F.lit(MAX_LEVEL))
-    return F.when(rows > tile_rows, halvings).otherwise(0).cast("int")
-
-
-class TileLayout:
-    """The cuts between tiles, fitted to a sample of ``points``, which has ``count`` rows."""
-
-    def __init__(self, points: DataFrame, count: int, level: int):
-        wanted = max(SAMPLES_PER_TILE << level, MIN_SAMPLE)
-        sample = points.select("lat", "lon").sample(min(1.0, wanted / count), seed=0).toArrow()
-        lat, lon = numbers(sample["lat"]), numbers(sample["lon"])
-        self.level = level
-        _, self._axes, self._cuts = halve(unit_vectors(lat, lon), level)
-        latitudes, repeats = np.unique(lat, return_counts=True)
-        self._crowded = latitudes[repeats > max(1, (len(lat) >> level) // 8)].tolist()
+class Tiling:
+    """Tiles fitted to a table of valid points. They also serve any subset of that table.
+
+    Attributes:
+        n_tiles: the occupied tiles at the finest level; 0 if no scope had to be cut.
+        tiles_fit: whether it is known that no tile of any scope is too full for one task.
+    """
+
+    def __init__(self, points: DataFrame, scope: Sequence[str] = ()):
+        tile_rows = TaskLimits.of(points.sparkSession).tile_rows
+        sizes, seen = materialize_with(
+            points.groupBy(*scope).count().withColumn(LEVEL, _level_for(F.col("count"), tile_rows)),
+            points=F.sum("count"),
+            level=F.max(LEVEL),
+            tiled=F.count_if(F.col(LEVEL) > 0),
+        )
+        self._scope, self._level = list(scope), seen.level or 0
+        self._levels = broadcast_if_small(sizes.where(F.col(LEVEL) > 0).drop("count"), seen.tiled)
+        self._halvings, self._crowded_latitudes = [], []
+        self.n_tiles, self.tiles_fit = 0, True
+        if self._level:
+            self._cut_sample(points, seen.points)
+            self.tiles_fit = self._measure_tiles(points) <= tile_rows and not scope
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the level of each row's scope, and the tile of its point at that level."""
+        if self._scope and self._level:
+            rows = rows.join(self._levels, self._scope, "left").fillna(0, LEVEL)
+        else:
+            rows = rows.withColumn(LEVEL, F.lit(self._level))
+        tile = F.expr(f"shiftright({TILE}, {self._level} - {LEVEL})")
+        return self._with_finest_tile(rows).withColumn(TILE, computed_once(tile))
 
     def may_be_crowded(self) -> Column | None:
         """True for rows that may share their exact point with a good part of a tile, if any do."""
-        return F.col("lat").isin(self._crowded) if self._crowded else None
-
-    def finest_tile(self) -> Column:
-        """The tile of a row's ``lat`` and ``lon`` at the layout's finest level."""
-        axes, cuts, level = self._axes, self._cuts, self.level
-
-        @F.arrow_udf("int")
-        def finest_tile(lat: pa.Array, lon: pa.Array) -> pa.Array:
-            points = unit_vectors(numbers(lat), numbers(lon))
-            rows, node = np.arange(len(points)), np.ones(len(points), np.int32)
-            for _ in range(level):
-                node = 2 * node + (points[rows, axes[node]] >= cuts[node])
-            return pa.array(node - (1 << level), pa.int32())
-
-        return finest_tile("lat", "lon")
+        return F.col("lat").isin(self._crowded_latitudes) if self._crowded_latitudes else None
 
+    def nearest_tiles(self, reach_mm: Column, skip: int, count: int) -> Column:
+        """The ``count`` tiles in reach of a placed row that come after its ``skip`` nearest."""
+        finest, (tiles, low, high), trees = self._level, self._boxes, {}
 
-class TileDirectory:
-    """The exact bounding box of every occupied tile, measured over all placed rows."""
-
-    def __init__(self, placed: DataFrame, tile: str, level: int):
-        axes = unit_vector()
-        boxes = placed.groupBy(tile).agg(*map(F.min, axes), *map(F.max, axes))
-        boxes = boxes.toArrow().sort_by(tile)
-        corners = np.column_stack([numbers(column) for column in boxes.columns[1:]])
-        self._level = level
-        self._tiles, self._low, self._high = numbers(boxes[tile]), corners[:, :3], corners[:, 3:]
-        self._trees = {}
-
-    def __len__(self) -> int:
-        return len(self._tiles)
-
-    def nearest_tiles(self, level: Column, reach_mm: Column, skip: int, count: int) -> Column:
-        """The ``count`` tiles in reach of a row's point that come after its ``skip`` nearest."""
+        def tree_at(level: int) -> tuple[np.ndarray, BoxTree]:
+            if level not in trees:
+                merged, starts = np.unique(tiles >> (finest - level), return_index=True)
+                corners = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
+                trees[level] = merged, BoxTree(*corners)
+            return trees[level]
 
         @F.arrow_udf("array<int>")
         def nearest_tiles(
@@ -82,21 +82,52 @@ class TileDirectory:
         ) -> pa.Array:
             points = unit_vectors(numbers(lat), numbers(lon))
             levels, reach = numbers(levels), numbers(reach)
-            chosen = np.full((len(points), min(skip + count, len(self))), -1, np.int32)
-            for each in np.unique(levels):
-                rows = np.flatnonzero(levels == each)
-                tiles, tree = self._tree_at(int(each))
+            chosen = np.full((len(points), min(skip + count, len(tiles))), -1, np.int32)
+            for level in np.unique(levels):
+                rows = np.flatnonzero(levels == level)
+                merged, tree = tree_at(int(level))
                 items, _ = tree.nearest(points[rows], skip + count, reach[rows])
-                chosen[rows, : items.shape[1]] = np.where(items >= 0, tiles[items], -1)
+                chosen[rows, : items.shape[1]] = np.where(items >= 0, merged[items], -1)
             chosen = chosen[:, skip:]
             return ragged(chosen >= 0, pa.array(chosen[chosen >= 0]))
 
-        return nearest_tiles("lat", "lon", level, reach_mm)
+        return nearest_tiles("lat", "lon", LEVEL, reach_mm)
+
+    def _cut_sample(self, points: DataFrame, count: int) -> None:
+        wanted = max(SAMPLES_PER_TILE << self._level, MIN_SAMPLE)
+        sample = points.select("lat", "lon").sample(min(1.0, wanted / count), seed=0).toArrow()
+        lat, lon = numbers(sample["lat"]), numbers(sample["lon"])
+        latitudes, repeats = np.unique(lat, return_counts=True)
+        self._crowded_latitudes = latitudes[repeats > max(1, len(lat) >> self._level + 3)].tolist()
+
+        _, axes, cuts = halve(unit_vectors(lat, lon), self._level)
+        for level in range(self._level):
+            axis, cut = (f"{_array_sql(each[1 << level : 2 << level])}[{TILE}]" for each in (axes, cuts))
+            self._halvings.append(F.expr(f"2 * {TILE} + int(_xyz[int({axis})] >= {cut})"))
+
+    def _with_finest_tile(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_xyz": F.array(*unit_vector()), TILE: F.lit(0)})
+        for half in self._halvings:
+            rows = rows.withColumn(TILE, half)
+        return rows.drop("_xyz")
+
+    def _measure_tiles(self, points: DataFrame) -> int:
+        """Find each occupied tile's exact bounding box, and return the rows of the fullest."""
+        axes = unit_vector()
+        extent = [F.count("*"), *map(F.min, axes), *map(F.max, axes)]
+        per_tile = self._with_finest_tile(points).groupBy(TILE).agg(*extent)
+        tiles, sizes, *corners = map(numbers, per_tile.toArrow().sort_by(TILE).columns)
+        self._boxes = tiles, np.column_stack(corners[:3]), np.column_stack(corners[3:])
+        self.n_tiles = len(tiles)
+        return sizes.max()
+
+
+def _level_for(rows: Column, tile_rows: int) -> Column:
+    """How often to halve ``rows`` points, leaving a fifth of each tile for sampling error."""
+    halvings = F.least(F.ceil(F.log2(rows / (0.8 * tile_rows))), F.lit(MAX_LEVEL))
+    return F.when(rows > tile_rows, halvings).otherwise(0).cast("int")
+
 
-    def _tree_at(self, level: int) -> tuple[np.ndarray, BoxTree]:
-        if level not in self._trees:
-            tiles, starts = np.unique(self._tiles >> (self._level - level), return_index=True)
-            low = np.minimum.reduceat(self._low, starts)
-            high = np.maximum.reduceat(self._high, starts)
-            self._trees[level] = tiles, BoxTree(low, high)
-        return self._trees[level]
+def _array_sql(values: np.ndarray) -> str:
+    """Many numbers as one constant, which is far quicker to parse than a literal for each."""
+    return f"CAST(split('{' '.join(map(repr, values.tolist()))}', ' ') AS ARRAY<DOUBLE>)"

@@ -12,6 +12,7 @@ from curbline.dispatch.reservations import (
     reservations_of,
 )
 from curbline.functions.clock import round_id
+from curbline.operators.nearest import nearest_lists
 from curbline.plans import inputs, sql
 from curbline.session import fresh_folder
 from curbline.sources.tables import read_table
@@ -121,3 +122,12 @@ SELECT r.request_id, round_id, cust_id,
     if(cab_id IS NULL, NULL, json_object('success', 'ok', 'cust', cust_id, 'cab', cab_id)::VARCHAR)
         AS confirmation
 FROM {sql.ALL_REQUESTS} r LEFT JOIN {sql.RESERVATIONS} USING (round_id, cust_id)"""
+
+
+def json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render both answers that a located request gets: its nearest cabs and its confirmation."""
+    pickups, positions = inputs.pickups(spark, data_dir), inputs.standing_positions(spark, data_dir)
+    nearby_json = booking.hits_json().alias("nearby_json")
+    nearby = nearest_lists(pickups, positions).select("request_id", nearby_json)
+    confirmations = confirm_bookings(spark, data_dir).select("request_id", "confirmation")
+    return nearby.join(confirmations, "request_id")

@@ -8,7 +8,7 @@ from curbline.dispatch import records
 from curbline.plans import inputs, sql
 from curbline.session import fresh_folder, run_together
 from curbline.sources import wire
-from curbline.sources.search_responses import explode_hits, with_hits
+from curbline.sources.search_responses import hit_records
 from curbline.sources.store import PartLog
 from curbline.sources.tables import SCHEMAS, read_table
 from curbline.sources.topics import CAB_TOPIC, FolderTopics, topic_of_role
@@ -133,7 +133,7 @@ FROM {sql.ALL_PINGS}"""
 
 def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the search store's JSON responses into one row per hit."""
-    return explode_hits(with_hits(read_table(spark, data_dir, "search_responses").drop("ts")))
+    return hit_records(inputs.responses(spark, data_dir).select("request_id", "response_json"))
 
 
 FLATTEN_HITS_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline.dispatch import records
 from curbline.functions.clock import round_id
-from curbline.sources.search_responses import with_hits
+from curbline.session import on_all_cores
 from curbline.sources.tables import read_table
 from curbline.sources.wire import with_roles
 
@@ -45,7 +45,6 @@ def log_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.in_rounds(read_table(spark, data_dir, "assignment_log"))
 
 
-def response_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search store's candidate lists with their rounds."""
-    responses = records.in_rounds(read_table(spark, data_dir, "search_responses"))
-    return with_hits(responses, locations=False)
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search store's responses with their rounds."""
+    return records.in_rounds(on_all_cores(read_table(spark, data_dir, "search_responses")))

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from curbline.analytics import contention
 from curbline.dispatch import claims, records
-from curbline.operators.matching import Rule, assign_nearest, match_lists
-from curbline.operators.min_cost import match_cheapest
-from curbline.operators.nearest import Search, nearest_lists
+from curbline.functions.clock import round_id
+from curbline.operators.matching import CLOSEST_FIRST, assign_nearest, match_lists
+from curbline.operators.min_cost import LeastDistance
 from curbline.operators.nearest_free import assign_nearest_free
 from curbline.plans import inputs, sql
+from curbline.sources.search_responses import hit_records, with_hits
 from curbline.sources.tables import read_table
 
 _PER_ROUND = ["round_id"]
+_CANDIDATE = ("request_id", "hit_index", "round_id", "doc_id", "cab_id")
 _ROUND_PICK = ("request_id", "round_id", "hit.ping_id", "hit.cab_id", "hit.dist_mm")
 
 _POOL_CANDIDATES = f"(FROM {sql.ranked_pairs()} WHERE rank <= 10)"
@@ -37,7 +39,7 @@ def assignment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the backlog and return log entries with nested pickup, drop-off and cab points."""
     requests = records.located(read_table(spark, data_dir, "ride_requests"))
     picks = assign_nearest(requests, inputs.standing_positions(spark, data_dir))
-    return records.as_assignments(picks)
+    return records.as_assignments(picks.where(F.col("hit").isNotNull()))
 
 
 ASSIGNMENT_RECORDS_SQL = f"""
@@ -64,7 +66,7 @@ LEFT JOIN {sql.first_come(f"(FROM {_ROUND_PAIRS} WHERE rank <= 10)")} USING (req
 def closest_pair_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each round closest pair first, so that a nearer rider beats an earlier one."""
     requests, pings = inputs.round_by_round(spark, data_dir)
-    picks = assign_nearest(requests, pings, scope=_PER_ROUND, rule=Rule.CLOSEST_FIRST)
+    picks = assign_nearest(requests, pings, scope=_PER_ROUND, rule=CLOSEST_FIRST)
     return picks.select(*_ROUND_PICK)
 
 
@@ -81,15 +83,16 @@ FROM {sql.REQUESTS} r LEFT JOIN {sql.first_come(_ROUND_PAIRS)} USING (request_id
 
 def min_distance_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each round so that its total pickup distance is within 1% of the least possible."""
-    lists = nearest_lists(*inputs.round_by_round(spark, data_dir), Search(scope=_PER_ROUND))
-    return match_cheapest(lists, _PER_ROUND).select(*_ROUND_PICK)
+    requests, pings = inputs.round_by_round(spark, data_dir)
+    picks = assign_nearest(requests, pings, scope=_PER_ROUND, rule=LeastDistance())
+    return picks.select(*_ROUND_PICK)
 
 
 def grouped_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the search store's ready-made candidate lists round by round, first come first."""
     # The lists carry no pickup, but lists that overlap tend to share their lowest cab id.
     locality = F.array_min("hits.cab_id")
-    picks = match_lists(inputs.response_lists(spark, data_dir), _PER_ROUND, locality=locality)
+    picks = match_lists(with_hits(inputs.responses(spark, data_dir)), _PER_ROUND, locality=locality)
     return picks.select("request_id", "round_id", "hit_index", "hit.doc_id", "hit.cab_id")
 
 
@@ -108,9 +111,8 @@ CLAIMED_CABS_SQL = f"SELECT DISTINCT round_id, cab_id FROM {sql.LOG}"
 
 def free_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strike from every candidate list the cabs that are claimed in its round."""
-    lists = inputs.response_lists(spark, data_dir).drop("ts")
-    free = claims.free_candidates(lists, claimed_cabs(spark, data_dir))
-    return free.select("request_id", "hit_index", "round_id", "doc_id", "cab_id")
+    candidates = hit_records(inputs.responses(spark, data_dir)).select(*_CANDIDATE)
+    return claims.free_candidates(candidates, claimed_cabs(spark, data_dir)).select(*_CANDIDATE)
 
 
 FREE_CANDIDATES_SQL = f"""
@@ -120,8 +122,11 @@ FROM {sql.HITS} ANTI JOIN {sql.LOG} USING (round_id, cab_id) WHERE cab_id IS NOT
 
 def first_free_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each request's first candidate that the logged claims leave free."""
-    lists = inputs.response_lists(spark, data_dir).drop("ts")
-    return claims.first_free_candidate(lists, claimed_cabs(spark, data_dir))
+    return claims.first_free_candidate(
+        read_table(spark, data_dir, "search_responses").select("request_id", round_id()),
+        hit_records(inputs.responses(spark, data_dir)).select(*_CANDIDATE),
+        claimed_cabs(spark, data_dir),
+    )
 
 
 FIRST_FREE_CANDIDATE_SQL = f"""

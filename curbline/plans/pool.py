@@ -96,7 +96,7 @@ FROM {sql.ALL_PINGS} p, {sql.fixed_point(*inputs.WATCHED_POINT)} c WHERE dist_mm
 
 def _stored_pool(spark: SparkSession, data_dir: str, output: str | None) -> PoolTable:
     pool = PoolTable(spark, output or fresh_folder(spark, "pool"))
-    pool.write_added(0, read_table(spark, data_dir, "cab_pool"))
+    pool.start_from(read_table(spark, data_dir, "cab_pool"))
     return pool
 
 

@@ -9,7 +9,9 @@ PLAIN_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
 
 def valid(prefix: str = "") -> str:
     """Whether ``<prefix>lat`` and ``<prefix>lon`` are a valid point."""
-    return f"coalesce(abs({prefix}lat) <= 90 AND abs({prefix}lon) <= 180, false)"
+    # Parquet statistics leave out NaN, so DuckDB may skip a range check that would have caught it.
+    in_range = f"abs({prefix}lat) <= 90 AND abs({prefix}lon) <= 180"
+    return f"coalesce(isfinite({prefix}lat) AND isfinite({prefix}lon) AND {in_range}, false)"
 
 
 def distance(one: str, other: str) -> str:

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LIMIT_PREFIX = "spark.curbline."
@@ -48,6 +48,7 @@ class TaskLimits:
         tile_rows: stored points that one nearest-neighbour task indexes.
         probe_rows: query points that one nearest-neighbour task answers.
         block_requests: requests that one matching task decides.
+        walk_rows: requests and pings of a scope that one task matches without candidate lists.
         cell_rows: rows of either side that meet under one key of a pair join.
         graph_edges: edges that one connected-components task contracts at a time.
         key_rows: rows that share one key of a lookup join.
@@ -57,6 +58,7 @@ class TaskLimits:
     tile_rows: int = 200_000
     probe_rows: int = 100_000
     block_requests: int = 50_000
+    walk_rows: int = 1_000_000
     cell_rows: int = 2_000
     graph_edges: int = 1_000_000
     key_rows: int = 200_000
@@ -80,6 +82,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of few files before costly work on its rows. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -110,6 +118,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several tables side by side."""
+    shared_folder(tables[0].sparkSession)
+    return run_together(tables[0].sparkSession, *(rows.checkpoint for rows in tables))
+
+
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, and also return some aggregates of the stored rows."""
+    stored = materialize(rows)
+    return stored, stored.agg(*(each.alias(name) for name, each in aggregates.items())).first()
+
+
 def write_out(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, whose true size the optimizer can see.
 

@@ -1,15 +1,18 @@
 """The stored pool: every cab position that has been reported and not yet been consumed."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.functions.geo import point
-from curbline.sources.store import COMPACT_EVERY, PartLog
+from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts
 from curbline.sources.tables import POOL_SCHEMA
 
 
-def nest_location(pings: DataFrame) -> DataFrame:
+def nest_location(pings: DataFrame, *others: str) -> DataFrame:
     """Pings as pool rows, with ``lat`` and ``lon`` inside ``cab_location``."""
-    return pings.select("ping_id", "ts", "cab_id", point().alias("cab_location"))
+    return pings.select("ping_id", "ts", "cab_id", point().alias("cab_location"), *others)
 
 
 def flatten_location(pool: DataFrame) -> DataFrame:
@@ -21,54 +24,73 @@ class PoolTable:
     """A versioned pool keyed by ping, so that a cab may have many rows.
 
     A version stores only the rows it adds and the ids it retires; its cost follows the change and
-    not the size of the pool. Versions count up from 0 and are each written at most once.
+    not the size of the pool. Versions are numbered upwards and each written at most once. An
+    assignment log with one part per version can stand in for the table of ``retired`` ids.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retired: PartLog | None = None):
+        self._initial = PartLog(spark, f"{path}/initial", POOL_SCHEMA)
         self._added = PartLog(spark, f"{path}/added", POOL_SCHEMA, "version")
-        self._retired = PartLog(spark, f"{path}/retired", "ping_id long", "version")
+        self._retired = retired or PartLog(spark, f"{path}/retired", "ping_id long", "version")
         self._snapshots = PartLog(spark, f"{path}/snapshots", POOL_SCHEMA, "version")
 
-    def latest_version(self) -> int:
-        """The highest version written, or -1."""
-        return max([-1, *self._added.numbers(), *self._retired.numbers()])
+    def start_from(self, rows: DataFrame) -> None:
+        """Store, once, the rows that the pool holds before its first version."""
+        self._initial.append(0, rows)
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: float = math.inf) -> DataFrame:
         """The pool as of a version, by default the latest."""
-        version = self.latest_version() if version is None else version
-        due = range(version - version % COMPACT_EVERY, 0, -COMPACT_EVERY)
-        snapshot = next(([number] for number in due if self._snapshots.has(number)), [])
-        since = range(snapshot[0] + 1 if snapshot else 0, version + 1)
-        added = self._added.read_parts(*filter(self._added.has, since))
-        retired = self._retired.read_parts(*filter(self._retired.has, since))
-        rows = self._snapshots.read_parts(*snapshot).unionByName(added) if snapshot else added
-        return rows.join(retired, "ping_id", "left_anti")
+        return self._read(version, version)
+
+    def read_offered(self, first: int, last: int) -> DataFrame:
+        """Every row that the versions from ``first`` to ``last`` have to choose from."""
+        return self._read(last, first - 1)
 
     def append(self, rows: DataFrame) -> None:
         """Add, as a new version, those pool rows whose ids the pool has never held."""
-        version = self.latest_version() + 1
-        known = self._added.read().select("ping_id")
+        version = self._next_version()
+        known = self._initial.read().select("ping_id").union(self._added.read().select("ping_id"))
         self.write_added(version, rows.distinct().join(known, "ping_id", "left_anti"))
         self.compact_if_due(version)
 
     def retire(self, consumed: DataFrame) -> None:
         """Remove, as a new version, the rows whose ``ping_id`` occurs in ``consumed``."""
-        version = self.latest_version() + 1
+        version = self._next_version()
         ids = consumed.select("ping_id").distinct()
-        self.write_retired(version, ids.join(self.read(version - 1), "ping_id", "left_semi"))
+        self._retired.append(version, ids.join(self.read(), "ping_id", "left_semi"))
         self.compact_if_due(version)
 
     def write_added(self, version: int, rows: DataFrame) -> None:
         """Store the additions of a version. The caller vouches that their ids are new."""
         self._added.append(version, rows)
 
-    def write_retired(self, version: int, consumed: DataFrame) -> None:
-        """Store the ids that a version removes."""
-        self._retired.append(version, consumed.select("ping_id"))
+    def write_all_added(self, versions: Sequence[int], rows: DataFrame, column: str) -> None:
+        """Like :meth:`write_added`, in one pass for the several versions that ``column`` names."""
+        append_parts(rows, column, {number: (self._added, number) for number in versions})
 
     def compact_if_due(self, version: int) -> bool:
         """Once a version is whole, store a snapshot if enough have piled up, and say if so."""
-        due = version > 0 and version % COMPACT_EVERY == 0
+        since = self._snapshot_for(version)
+        piled_up = {*self._added.numbers(since, version), *self._retired.numbers(since, version)}
+        due = len(piled_up) >= COMPACT_EVERY
         if due:
             self._snapshots.append(version, self.read(version))
         return due
+
+    def _next_version(self) -> int:
+        return max([-1, *self._added.numbers(), *self._retired.numbers()]) + 1
+
+    def _snapshot_for(self, version: float) -> float:
+        return max(self._snapshots.numbers(through=version), default=-math.inf)
+
+    def _read(self, added_through: float, retired_through: float) -> DataFrame:
+        since = self._snapshot_for(retired_through)
+        rows = self._added.read_parts(*self._added.numbers(since, added_through))
+        if self._snapshots.has(since):
+            rows = rows.union(self._snapshots.read_parts(since))
+        elif self._initial.has(0):
+            rows = rows.union(self._initial.read_parts(0))
+        retiring = self._retired.numbers(since, retired_through)
+        if not retiring:
+            return rows
+        return rows.join(self._retired.read_parts(*retiring), "ping_id", "left_anti")

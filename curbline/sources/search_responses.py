@@ -3,15 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.text import finite, parse_value
+from curbline.functions.text import PLAIN_DECIMAL, finite
 
 
-def with_hits(responses: DataFrame, locations: bool = True) -> DataFrame:
-    """Replace ``response_json`` by ``hits``, an array of ``doc_id``, ``cab_id``, ``lat``, ``lon``.
+def with_hits(responses: DataFrame) -> DataFrame:
+    """Replace ``response_json`` by ``hits``, an array of ``doc_id`` and ``cab_id``.
 
     Hits keep their order, and a field that a hit lacks is null. Malformed JSON or a missing list
-    gives no hits. With ``locations`` off the coordinates are left out.
+    gives no hits.
     """
+    hits = F.transform("hits", lambda hit: F.struct(*_ids(hit)))
+    return _with_raw_hits(responses).withColumn("hits", hits)
+
+
+def hit_records(responses: DataFrame) -> DataFrame:
+    """One row per hit: its position from 0 as ``hit_index``, its ids, ``lat`` and ``lon``."""
+    others = [name for name in responses.columns if name != "response_json"]
+    # For a plain explode Spark would add a filter on the list's size and parse the JSON twice.
+    numbered = F.posexplode_outer("hits").alias("hit_index", "_hit")
+    hits = _with_raw_hits(responses).select(*others, numbered).dropna(subset=["hit_index"])
+    hit = F.col("_hit")
+    return hits.select(*others, "hit_index", *_ids(hit), _degrees(hit, "lat"), _degrees(hit, "lon"))
+
+
+def _with_raw_hits(responses: DataFrame) -> DataFrame:
     # The parser stops at the end of the first JSON value. Nesting the text makes it notice
     # anything that trails that value.
     nested = F.concat(F.lit('{"body":'), "response_json", F.lit(',"whole":true}'))
@@ -19,34 +34,23 @@ def with_hits(responses: DataFrame, locations: bool = True) -> DataFrame:
         F.try_variant_get("_document", "$.whole", "boolean"),
         F.try_variant_get("_document", "$.body.hits.hits", "array<variant>"),
     )
-
-    def as_record(hit: Column) -> Column:
-        fields = [
-            F.try_variant_get(hit, "$._id", "string").alias("doc_id"),
-            F.try_variant_get(hit, "$._source.cab_id", "string").alias("cab_id"),
-        ]
-        if locations:
-            fields += [_coordinate(hit, axis).alias(axis) for axis in ("lat", "lon")]
-        return F.struct(*fields)
-
     return (
         responses.withColumn("_document", F.try_parse_json(nested))
-        .withColumn("hits", F.transform(F.coalesce(hits, F.array()), as_record))
+        .withColumn("hits", F.coalesce(hits, F.array()))
         .drop("response_json", "_document")
     )
 
 
-def explode_hits(lists: DataFrame) -> DataFrame:
-    """One row per hit, with its position from 0 as ``hit_index``."""
-    others = [name for name in lists.columns if name != "hits"]
-    # For a plain explode Spark would add a filter on the list's size and parse the JSON twice.
-    hits = lists.select(*others, F.posexplode_outer("hits").alias("hit_index", "_hit"))
-    return hits.where(F.col("hit_index").isNotNull()).select(*others, "hit_index", "_hit.*")
+def _ids(hit: Column) -> list[Column]:
+    return [
+        F.try_variant_get(hit, "$._id", "string").alias("doc_id"),
+        F.try_variant_get(hit, "$._source.cab_id", "string").alias("cab_id"),
+    ]
 
 
-def _coordinate(hit: Column, axis: str) -> Column:
+def _degrees(hit: Column, axis: str) -> Column:
     """A JSON number, or a string that holds a plain decimal."""
     value = F.try_variant_get(hit, f"$._source.cab_location.{axis}", "variant")
     text = value.try_cast("string")
-    is_text = F.schema_of_variant(value) == "STRING"
-    return F.when(is_text, parse_value(text, "double")).otherwise(finite(text.try_cast("double")))
+    readable = text.rlike(PLAIN_DECIMAL) | (F.schema_of_variant(value) != "STRING")
+    return F.when(readable, finite(text.try_cast("double"))).alias(axis)

@@ -1,12 +1,16 @@
 """Parquet tables that are safe to write again after a retry or a restart.
 
 A table is a folder of numbered parts. A part is written under a hidden name and then renamed, so
-it is either whole or absent, and writing a part that exists changes nothing. Nothing is ever
-overwritten or deleted. The file system must rename folders atomically, as HDFS does.
+it is either whole or absent, and writing a part that exists changes nothing. No part is ever
+overwritten or deleted. A table has one writer at a time, and the file system must rename folders
+atomically, as HDFS does.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,60 +18,126 @@ from pyspark.sql import DataFrame, SparkSession
 COMPACT_EVERY = 16
 
 
+class Folders:
+    """The few file operations that Spark's reader and writer lack, on the file system of a path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(path).getFileSystem(settings)
+
+    def names(self, pattern: str) -> list[str]:
+        """The last components of the paths that match a pattern."""
+        return [each.getPath().getName() for each in self._files.globStatus(self._path(pattern)) or []]
+
+    def exists(self, folder: str) -> bool:
+        """Whether a folder is there."""
+        return self._files.exists(self._path(folder))
+
+    def create(self, folder: str) -> None:
+        """Make a folder and its parents."""
+        if not self._files.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+
+    def rename(self, folder: str, target: str) -> None:
+        """Give a folder a name that is not in use."""
+        if self.exists(target) or not self._files.rename(self._path(folder), self._path(target)):
+            raise OSError(f"could not rename {folder} to {target}; is there a second writer?")
+
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """A new hidden folder name. Whatever is left under it is removed afterwards."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
+
 class PartLog:
-    """An append-only table whose parts are the folders ``<path>/<column>=<number>``."""
+    """An append-only table whose parts are the folders ``<path>/<column>=<number>``.
+
+    The parts are listed once. To see what another process has written since, open it again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str = "load"):
         self.spark, self.path, self.schema, self.column = spark, path.rstrip("/"), schema, column
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(hadoop_conf)
 
     def folder(self, number: int | str) -> str:
         """Where a part lies."""
         return f"{self.path}/{self.column}={number}"
 
-    def numbers(self) -> list[int]:
-        """The numbers of all parts, ascending."""
-        parts = self._files.globStatus(self._hadoop_path(self.folder("*"))) or []
-        return sorted(int(part.getPath().getName().partition("=")[2]) for part in parts)
+    def numbers(self, after: float = -math.inf, through: float = math.inf) -> list[int]:
+        """The numbers of the parts, ascending."""
+        return sorted(number for number in self._numbers if after < number <= through)
 
     def has(self, number: int) -> bool:
         """Whether a part has been written."""
-        return self._files.exists(self._hadoop_path(self.folder(number)))
+        return number in self._numbers
 
     def append(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` as a part, unless that part is already there."""
-        if self.has(number):
-            return
-        attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(attempt)
-        self._files.rename(self._hadoop_path(attempt), self._hadoop_path(self.folder(number)))
         if not self.has(number):
-            raise OSError(f"could not rename {attempt} to {self.folder(number)}")
-
-    def mark(self, number: int) -> None:
-        """Store a part without rows."""
-        if not self._files.mkdirs(self._hadoop_path(self.folder(number))):
-            raise OSError(f"could not create {self.folder(number)}")
-
-    def read(self) -> DataFrame:
-        """All parts, with the part number as a last column that filters can prune by."""
+            with self.folders.staging(self.path) as staged:
+                rows.write.partitionBy(*partition_by).parquet(staged)
+                self.adopt(number, staged)
+
+    def adopt(self, number: int, staged: str | None = None) -> None:
+        """Make a staged folder a part. If there is no such folder, the part has no rows."""
+        if staged and self.folders.exists(staged):
+            self.folders.create(self.path)
+            self.folders.rename(staged, self.folder(number))
+        else:
+            self.folders.create(self.folder(number))
+        self._numbers.add(number)
+
+    def read(self, numbers: Sequence[int] = ()) -> DataFrame:
+        """All parts, or the given ones, with the part number as a column to prune by."""
         schema = f"{self.schema}, {self.column} long"
-        if not self._files.exists(self._hadoop_path(self.path)):
+        if not self.folders.exists(self.path):
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        paths = [self.folder(number) for number in numbers] or [self.path]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def read_parts(self, *numbers: int) -> DataFrame:
         """The rows of the given parts."""
         if not numbers:
-            return empty_table(self.spark, self.schema)
+            return self._no_rows
         return self.spark.read.schema(self.schema).parquet(*map(self.folder, numbers))
 
     def stream(self) -> DataFrame:
         """The rows of present and future parts, as a stream."""
         return self.spark.readStream.schema(self.schema).parquet(self.folder("*"))
 
+    @cached_property
+    def folders(self) -> Folders:
+        """The file system that the table lies on."""
+        return Folders(self.spark, self.path)
+
+    @cached_property
+    def _numbers(self) -> set[int]:
+        return {int(name.partition("=")[2]) for name in self.folders.names(self.folder("*"))}
+
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return empty_table(self.spark, self.schema)
+
+
+def append_parts(rows: DataFrame, column: str, parts: Mapping[object, tuple[PartLog, int]]) -> None:
+    """Write several parts, of one table or of several, in a single pass over ``rows``.
+
+    ``parts`` maps each value of ``column`` to the table and the part number that its rows go to.
+    Parts that are already there stay as they are.
+    """
+    missing = {value: (log, number) for value, (log, number) in parts.items() if not log.has(number)}
+    if not missing:
+        return
+    first, _ = next(iter(missing.values()))
+    with first.folders.staging(first.path) as staged:
+        rows.write.partitionBy(column).parquet(staged)
+        for value, (log, number) in missing.items():
+            log.adopt(number, f"{staged}/{column}={value}")
+
 
 class KeyedTable:
     """A table that is upserted load by load and merged when it is read.
@@ -86,18 +156,21 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, load: int) -> None:
         """Apply a load. Loads are numbered upwards; repeating a number changes nothing."""
-        if not self._changes.has(load) and load < max(self._snapshots.numbers(), default=load):
+        snapshot = max(self._snapshots.numbers(), default=-math.inf)
+        if load < snapshot and not self._changes.has(load):
             raise ValueError(f"load {load} is older than the table's latest snapshot")
         self._changes.append(load, self._merge(rows))
-        if (load + 1) % COMPACT_EVERY == 0:
-            self._snapshots.append(load, self.read(before=load + 1))
-
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table as it is, or as it was before a load."""
-        snapshot = [number for number in self._snapshots.numbers() if number < before][-1:]
-        since = snapshot[0] if snapshot else -float("inf")
-        changes = [number for number in self._changes.numbers() if since < number < before]
-        rows = self._snapshots.read_parts(*snapshot).unionByName(self._changes.read_parts(*changes))
+        piled_up = self._changes.numbers(after=snapshot)
+        if len(piled_up) >= COMPACT_EVERY:
+            self._snapshots.append(piled_up[-1], self.read())
+
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The table as it is, or as it was after a load."""
+        snapshot = self._snapshots.numbers(through=through)[-1:]
+        changes = self._changes.numbers(max(snapshot, default=-math.inf), through)
+        rows = self._changes.read_parts(*changes)
+        if snapshot:
+            rows = rows.unionByName(self._snapshots.read_parts(*snapshot))
         return self._merge(rows).select(*rows.columns) if len(snapshot + changes) > 1 else rows
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.barrier import computed_once
 from curbline.functions.geo import is_valid_point
 from curbline.functions.text import format_value, parse_value, trimmed
 from curbline.sources.tables import TRIP_FIELDS
@@ -73,9 +74,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
         F.col("pickup_lon").alias("lon"),
         F.when(has_dropoff, F.col("dropoff_lat")).alias("dropoff_lat"),
         F.when(has_dropoff, F.col("dropoff_lon")).alias("dropoff_lon"),
-        # A filter on a plain column would be pushed down with all the parsing copied into it,
-        # many times over. Filters do not pass a generator.
-        F.explode(F.array(verdict)).alias("verdict"),
+        computed_once(verdict).alias("verdict"),
     )
 
 

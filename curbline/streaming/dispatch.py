@@ -12,7 +12,7 @@ from curbline.dispatch import records
 from curbline.dispatch.dispatcher import Dispatcher, Round
 from curbline.functions.clock import ROUND_SECONDS
 from curbline.operators.nearest import CANDIDATES
-from curbline.session import materialize, run_together
+from curbline.session import materialize_with, run_together
 from curbline.sources.wire import is_usable, screen_messages, with_roles
 from curbline.streaming.ingest import QUARANTINE_COLUMNS, quarantine_table
 from curbline.streaming.jobs import Job, each_batch
@@ -66,9 +66,11 @@ def start_live_dispatch(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        in_round = batch.withColumn("round_id", F.lit(batch_id).cast("long"))
-        _take_in(dispatcher, materialize(in_round), batch_id)
-        dispatcher.run()
+        arrived, seen = materialize_with(batch, messages=F.count("*"))
+        if seen.messages:
+            round_id = F.lit(batch_id).cast("long")
+            _take_in(dispatcher, arrived.withColumn("round_id", round_id), batch_id)
+            dispatcher.run()
 
     query = each_batch(screen_messages(messages), folder, handle, every_seconds=round_seconds)
     return Job(query, dispatcher.outcomes)

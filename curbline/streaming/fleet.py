@@ -89,7 +89,7 @@ def start_geofence(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        followed = materialize(_followed_pings(batch, sides.read(before=batch_id)))
+        followed = materialize(_followed_pings(batch, sides.read(through=batch_id - 1)))
         run_together(
             spark,
             lambda: crossings.append(batch_id, _crossings(followed)),

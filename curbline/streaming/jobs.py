@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from curbline.session import materialize
+from curbline.sources.store import Folders
+
 
 @dataclass(frozen=True)
 class Job:
@@ -39,11 +42,21 @@ def each_batch(
     every_seconds: int = 0,
 ) -> StreamingQuery:
     """Hand every micro-batch and its number to ``handle``, which must be safe to repeat."""
+    checkpoint = f"{folder}/checkpoint"
+    may_repeat = Folders(stream.sparkSession, folder).exists(checkpoint)
+
+    def handle_whole(batch: DataFrame, batch_id: int) -> None:
+        # The first batch after a restart may be stored already, so that ``handle`` never reads it.
+        # Spark rebuilds its own state only by computing the batch.
+        nonlocal may_repeat
+        handle(materialize(batch) if may_repeat else batch, batch_id)
+        may_repeat = False
+
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        .foreachBatch(handle_whole)
         .trigger(processingTime=f"{every_seconds} seconds")
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .start()
     )
 

@@ -55,7 +55,8 @@ def start_round_preview(
     round_seconds: int = ROUND_SECONDS,
 ) -> Job:
     """Keep the first ``count`` records of each stream and round, to see what is coming in."""
-    position = F.row_number().over(
+    # Copies of a record share its dense rank, so they can be dropped after the limit.
+    position = F.dense_rank().over(
         Window.partitionBy("role", "round_id").orderBy("ts", "record_id")
     )
 
@@ -67,7 +68,7 @@ def start_round_preview(
         pings.sparkSession,
         f"{folder}/firsts",
         records.EVENT_SCHEMA,
-        lambda rows: ranked(rows.distinct()).drop("rank"),
+        lambda rows: ranked(rows).drop("rank").distinct(),
     )
     events = records.in_rounds(records.as_events(pings, requests), round_seconds)
     shown = ["role", "round_id", "rank", "record_id", "sender_id", "lat", "lon"]
