@@ -27,6 +27,11 @@ def sql_rows(statement: str, data_dir: str) -> list[dict]:
     return run_sql(statement, data_dir).to_pylist()
 
 
+def dicts(rows: DataFrame) -> list[dict]:
+    """A result as plain rows."""
+    return rows.toArrow().to_pylist()
+
+
 def bag(rows: DataFrame | pa.Table | list) -> Counter:
     """Rows as a multiset of tuples, in which NaN equals NaN."""
     if isinstance(rows, DataFrame):

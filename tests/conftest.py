@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from curbline.session import CHECKPOINT_DIR, LIMIT_PREFIX, build_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 # Small enough that a few hundred rows take every path meant for groups too large for one task.
 TINY_LIMITS = {
     "tile_rows": 40,
     "probe_rows": 30,
     "block_requests": 25,
+    "walk_rows": 50,
     "cell_rows": 10,
     "graph_edges": 50,
     "key_rows": 10,
@@ -76,3 +78,13 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def large_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory) -> str:
+    return write_odd_tables(small_data, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(small_data, tmp_path_factory) -> str:
+    return write_empty_tables(small_data, tmp_path_factory.mktemp("empty"))

@@ -21,11 +21,38 @@ LONELY_POINTS = [(0.0, 0.0), (90.0, 0.0), (-90.0, 45.0), (10.0, 180.0), (10.0, -
 LOOKALIKE_IDS = ["7", "07", "7 ", "a", "A", "車7"]
 
 
-def table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """Dicts or tuples as a DataFrame; a key that a dict lacks is null."""
-    fields = StructType.fromDDL(schema)
+def arrow_table(rows: list, schema: str) -> pa.Table:
+    """Dicts or tuples as a table; a key that a dict lacks is null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(named, fields)
+
+
+def table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def in_pool(pings: list[dict]) -> list[dict]:
+    return [{**row, "cab_location": {"lat": row["lat"], "lon": row["lon"]}} for row in pings]
+
+
+def wire_line(sender: object = "17", lat: object = 40.72, lon: object = -73.99) -> str:
+    return (
+        f"{sender},1,2023-02-06 08:00:00,2023-02-06 08:10:00,2,1.50,{lon},{lat},1,N,"
+        "-73.95,40.75,1,9.00,0.50,0.50,2.00,0.00,0.30,12.30"
+    )
+
+
+def as_messages(rows: list[dict]) -> list[dict]:
+    """Pings or requests as the messages that would carry them."""
+    return [
+        {
+            "message_id": row.get("ping_id", row.get("request_id")),
+            "ts": row["ts"],
+            "payload": wire_line(row.get("cab_id", row.get("cust_id")), row["lat"], row["lon"]),
+        }
+        for row in rows
+    ]
 
 
 def at(seconds: float) -> datetime:

@@ -2,9 +2,8 @@
 
 import pytest
 
-from curbline.operators.matching import Rule, assign_nearest, match_lists
-from curbline.operators.min_cost import UNMATCHED_COST_MM, match_cheapest
-from curbline.operators.nearest import Search, nearest_lists
+from curbline.operators.matching import CLOSEST_FIRST, FIRST_COME, assign_nearest, match_lists
+from curbline.operators.min_cost import UNMATCHED_COST_MM, LeastDistance
 from curbline.operators.nearest_free import assign_nearest_free
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows
@@ -40,7 +39,7 @@ def test_first_come_by_example(spark, cabs, riders, k, expected):
 
 @pytest.mark.parametrize(
     ("rule", "walk"),
-    [(Rule.FIRST_COME, brute_force.first_come), (Rule.CLOSEST_FIRST, brute_force.closest_first)],
+    [(FIRST_COME, brute_force.first_come), (CLOSEST_FIRST, brute_force.closest_first)],
 )
 def test_rounds_match_as_in_a_sequential_walk(spark, rule, walk, any_task_size):
     requests, pings = samples.random_requests(200, seed=1), samples.random_pings(300, seed=1)
@@ -78,8 +77,8 @@ def test_cheapest_matching_is_within_its_tolerance(spark, crowds, any_task_size)
     if not crowds:
         # Unserved crowds add so much to every matching's cost that any would be within 1%.
         requests = [row for row in requests if abs(row["lat"] - 40.72) < 0.004]
-    lists = nearest_lists(*tables(spark, requests, pings), Search(scope=PER_ROUND))
-    picks = match_cheapest(lists, PER_ROUND).select("round_id", *PICK).toArrow().to_pylist()
+    picks = assign_nearest(*tables(spark, requests, pings), scope=PER_ROUND, rule=LeastDistance())
+    picks = picks.select("round_id", *PICK).toArrow().to_pylist()
 
     asking, offered = (brute_force.grouped(rows, "round_id") for rows in (requests, pings))
     by_id = {row["request_id"]: row for row in requests}

@@ -88,6 +88,12 @@ def test_reach_and_depth_shorten_lists(requests, pings, any_task_size):
     assert_lists(nearest_lists(probes, pings, Search(depth="wanted", max_mm=90_000)), shortened)
 
 
+def test_all_targets_may_share_one_point(spark, requests, split_tasks):
+    parked = [row for row in PINGS if (row["lat"], row["lon"]) == samples.STATION]
+    lists = nearest_lists(requests, table(spark, parked, PING_SCHEMA))
+    assert_lists(lists, lambda request: brute_force.nearest(request, parked, 10))
+
+
 def test_empty_sides(requests, pings, any_task_size):
     assert_lists(nearest_lists(requests, pings.limit(0)), lambda request: [])
     assert nearest_lists(requests.limit(0), pings).count() == 0

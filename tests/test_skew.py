@@ -33,4 +33,4 @@ def test_slices_of_a_hot_key_stay_small(spark):
     left, right = (keyed(spark, 2000, name).dropna() for name in ("left_id", "right_id"))
     sliced = slice_groups(left, right, ["key"], ("left_id", "right_id"), (100, 100))
     for side in (sliced.left, sliced.right):
-        assert side.groupBy(*sliced.keys).count().agg(F.max("count")).first()[0] <= 130
+        assert side.groupBy("key", *sliced.extra_keys).count().agg(F.max("count")).first()[0] <= 130
