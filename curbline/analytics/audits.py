@@ -56,8 +56,11 @@ def integrity_problems(log: DataFrame, requests: DataFrame, pings: DataFrame) ->
     def check(known: DataFrame, key: str, problems: dict[str, str]) -> DataFrame:
         found = [F.when(F.expr(condition), name) for name, condition in problems.items()]
         problem = F.explode(F.array(*found)).alias("problem")
-        checked = lookup_join(entries, known, [key], "entry_id")
-        return checked.select("entry_id", problem, "request_id", "ping_id").dropna(subset=["problem"])
+        return (
+            lookup_join(entries, known, [key], "entry_id")
+            .select("entry_id", problem, "request_id", "ping_id")
+            .dropna(subset=["problem"])
+        )
 
     request_problems = {
         "unknown_request": "NOT request.known",
@@ -90,7 +93,9 @@ def _what_is_known(log: DataFrame, source: DataFrame, key: str, owner: str, name
     )
 
 
-def round_ledger(pool: DataFrame, pings: DataFrame, requests: DataFrame, log: DataFrame) -> DataFrame:
+def round_ledger(
+    pool: DataFrame, pings: DataFrame, requests: DataFrame, log: DataFrame
+) -> DataFrame:
     """Per round: pings added and retired, requests made and matched, and the pool's size after.
 
     A ping is retired once, in the earliest round that logs it, and only if the pool ever held it.

@@ -10,40 +10,45 @@ from curbline.functions.geo import NEARBY_MM, SearchGrid, distance_mm, is_valid_
 from curbline.operators.nearest import Search, nearest_lists
 from curbline.operators.ordered import as_of_join
 from curbline.operators.skew import pair_join
+from curbline.session import TaskLimits
 
 BAND_MM = 100_000
 LAST_BAND = 4
 
+# How many of the busiest rider ids are kept from being paired with themselves.
+SHARED_IDS = 8
+
 
 def shared_ride_pairs(requests: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
     """Pairs of different riders of one round whose pickups are near and whose drop-offs are too.
 
     The join key holds the cells of both ends, so riders who leave one station in different
     directions never meet. One side fans out over pickup cells and the other over drop-off cells.
+    A rider id that a crowd shares gets a group of its own, which meets only the groups before it.
     """
     grid, dropoff = SearchGrid(radius_mm), ("dropoff_lat", "dropoff_lon")
-    ride = ["request_id", "cust_id", "lat", "lon", *dropoff]
-    rides = (
-        records.located(requests)
-        .where(F.col("cust_id").isNotNull() & is_valid_point(*dropoff))
-        .select(round_id(), *ride)
-        .distinct()
-    )
-    first = rides.withColumn("to_cell", grid.cell(*dropoff)).withColumn(
-        "from_cell", F.explode(grid.covering_cells())
+    usable = records.located(requests).where(is_valid_point(*dropoff)).dropna(subset=["cust_id"])
+    group = F.array_position(F.lit(_busiest_riders(usable)).cast("array<string>"), F.col("cust_id"))
+    ride = ["request_id", "cust_id", "lat", "lon", *dropoff, "group"]
+    rides = usable.withColumn("group", group).select(round_id(), *ride).distinct()
+
+    first = (
+        rides.withColumn("to_cell", grid.cell(*dropoff))
+        .withColumn("from_cell", F.explode(grid.covering_cells()))
+        .withColumn("other_group", F.explode(F.expr("sequence(0, greatest(group - 1, 0))")))
     )
     second = (
         rides.withColumn("from_cell", grid.cell())
         .withColumn("to_cell", F.explode(grid.covering_cells(*dropoff)))
         .withColumnsRenamed({name: f"other_{name}" for name in ride})
     )
-    keys = ["round_id", "from_cell", "to_cell"]
+    ids = "request_id", "other_request_id"
     return (
-        pair_join(first, second, keys, ("request_id", "other_request_id"))
-        .where("request_id < other_request_id AND cust_id != other_cust_id")
+        pair_join(first, second, ["round_id", "from_cell", "to_cell", "other_group"], ids)
+        .where("group > 0 OR request_id < other_request_id AND cust_id != other_cust_id")
         .select(
-            "request_id",
-            "other_request_id",
+            F.least(*ids).alias("request_id"),
+            F.greatest(*ids).alias("other_request_id"),
             "round_id",
             distance_mm("lat", "lon", "other_lat", "other_lon").alias("pickup_mm"),
             distance_mm(*dropoff, "other_dropoff_lat", "other_dropoff_lon").alias("dropoff_mm"),
@@ -52,6 +57,12 @@ def shared_ride_pairs(requests: DataFrame, radius_mm: int = NEARBY_MM) -> DataFr
     )
 
 
+def _busiest_riders(requests: DataFrame) -> list[str]:
+    crowd = TaskLimits.of(requests.sparkSession).cell_rows
+    busy = requests.groupBy("cust_id").count().where(F.col("count") > crowd)
+    return [row.cust_id for row in busy.orderBy(F.desc("count"), "cust_id").take(SHARED_IDS)]
+
+
 def booking_conversion(calls: DataFrame, pool: DataFrame, within_seconds: int = 10) -> DataFrame:
     """Count signed-in lookups, and those that a booking followed, by the nearest cab's distance.
 
@@ -70,7 +81,9 @@ def booking_conversion(calls: DataFrame, pool: DataFrame, within_seconds: int =
     banded = nearest.select(
         "call_id", "cust_id", "asked", deadline.alias("at"), band.cast("int").alias("band")
     )
-    bookings = calls.where(F.col("kind") == BOOKING).select("cust_id", "call_id", micros.alias("at"))
+    bookings = calls.where(F.col("kind") == BOOKING).select(
+        "cust_id", "call_id", micros.alias("at")
+    )
     return (
         as_of_join(banded, bookings, ["cust_id"], "at", ("call_id", "call_id"), "booking")
         .groupBy("band")

@@ -23,8 +23,9 @@ def cab_tracks(pings: DataFrame, top_speed_m_per_s: int = 50) -> DataFrame:
         F.when(F.col("last").isNotNull(), leg_mm).alias("leg_mm"),
         (F.unix_micros("sent_at") - F.unix_micros("last.sent_at")).alias("leg_micros"),
     )
-    # A metre per second is a millimetre per thousand microseconds.
-    is_jump = F.col("leg_mm") * 1_000 > F.col("leg_micros").cast("decimal(20,0)") * top_speed_m_per_s
+    # A metre per second is a micrometre per microsecond.
+    farthest_micrometres = F.col("leg_micros").cast("decimal(20,0)") * top_speed_m_per_s
+    is_jump = F.col("leg_mm") * 1_000 > farthest_micrometres
     return legs.groupBy("cab_id").agg(
         F.count("*").alias("n_pings"),
         F.count_if(is_jump).alias("n_jumps"),

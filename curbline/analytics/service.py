@@ -15,7 +15,9 @@ from curbline.operators.skew import lookup_join
 
 def latest_assignments(log: DataFrame, count: int = 5) -> DataFrame:
     """The most recent entries, ranked from 1, with their points as plain columns."""
-    entries = log.select("entry_id", "request_id", "ts", "cust_id", "cab_id", *records.flat_points())
+    entries = log.select(
+        "entry_id", "request_id", "ts", "cust_id", "cab_id", *records.flat_points()
+    )
     return top_rows(entries, count, F.desc("ts"), F.desc("request_id"), F.desc("entry_id"))
 
 
@@ -81,6 +83,7 @@ def approx_pickup_quantiles(
 ) -> DataFrame:
     """Percentiles of the pickup distance per area, off by at most one rank in ``accuracy``."""
     fractions = [percent / 100 for percent in percents]
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
     return (
         records.measured_entries(log)
         .groupBy(*map_area("cust_pickup_location.lat", "cust_pickup_location.lon"))
@@ -88,6 +91,6 @@ def approx_pickup_quantiles(
             F.count("*").alias("n_entries"),
             F.percentile_approx("dist_mm", fractions, accuracy).alias("values"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "values")).alias("pct", "dist_mm"))
+        .select("*", F.explode(by_percent).alias("pct", "dist_mm"))
         .select("area_y", "area_x", "pct", "n_entries", "dist_mm")
     )

@@ -30,7 +30,9 @@ def neighbour_lists(
     )
 
 
-def nearby_supply(pickups: DataFrame, positions: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
+def nearby_supply(
+    pickups: DataFrame, positions: DataFrame, radius_mm: int = NEARBY_MM
+) -> DataFrame:
     """Count the pings and distinct cabs within the radius of each request, and the least distance.
 
     Requests on one point are answered once, and a cab's pings on one point are counted up first.
@@ -56,7 +58,9 @@ def nearby_supply(pickups: DataFrame, positions: DataFrame, radius_mm: int = NEA
     )
 
 
-def coverage_gaps(pickups: DataFrame, positions: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
+def coverage_gaps(
+    pickups: DataFrame, positions: DataFrame, radius_mm: int = NEARBY_MM
+) -> DataFrame:
     """The requests with no position within the radius, each with the nearest one there is."""
     nearest = nearest_lists(pickups, positions, Search(k=1)).withColumn("hit", F.get("hits", 0))
     gaps = nearest.where(F.col("hit").isNull() | (F.col("hit.dist_mm") > radius_mm))
@@ -99,9 +103,8 @@ def distance_matrix(requests: DataFrame, pings: DataFrame) -> DataFrame:
     cabs = records.located(pings).select(
         *scope, "ping_id", "cab_id", F.col("lat").alias("cab_lat"), F.col("lon").alias("cab_lon")
     )
-    pairs = pair_join(
-        riders.distinct(), cabs.distinct(), ["round_id", "cell_y", "cell_x"], ("request_id", "ping_id")
-    )
+    keys = ["round_id", "cell_y", "cell_x"]
+    pairs = pair_join(riders.distinct(), cabs.distinct(), keys, ("request_id", "ping_id"))
     dist_mm = distance_mm("lat", "lon", "cab_lat", "cab_lon").alias("dist_mm")
     return pairs.select("request_id", "ping_id", "round_id", "cab_id", dist_mm)
 

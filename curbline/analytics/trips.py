@@ -118,10 +118,13 @@ def fare_totals(trips: DataFrame) -> DataFrame:
         .when(F.grouping("vendor_id") == 1, "day")
         .otherwise("vendor")
     )
-    totals = once.rollup("pickup_date", "vendor_id").agg(
-        F.count("*").alias("n_trips"),
+    # A rollup of no rows has no grand total, so one row that counts for nothing is added.
+    blank = trips.sparkSession.sql("SELECT bigint(NULL) AS trip_id")
+    groups = once.unionByName(blank, allowMissingColumns=True).rollup("pickup_date", "vendor_id")
+    totals = groups.agg(
+        F.count("trip_id").alias("n_trips"),
         *(F.zeroifnull(F.sum(name)).cast("decimal(20,2)").alias(f"{name}_sum") for name in summed),
         F.count_if("mismatched").alias("n_mismatched"),
         grain.alias("grain"),
     )
-    return totals.select("grain", *totals.columns[:-1])
+    return totals.where("n_trips > 0 OR grain = 'all'").select("grain", *totals.columns[:-1])

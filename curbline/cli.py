@@ -14,7 +14,7 @@ from curbline.plans import catalog
 from curbline.session import build_session
 from curbline.sources.tables import SCHEMAS
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, open_topics
-from curbline.sources.trip_files import load_trip_files, publish_lines
+from curbline.sources.trip_files import load_trip_files, publish_lines, read_trip_lines
 from curbline.streaming.dispatch import start_dispatch, start_live_dispatch
 
 
@@ -77,7 +77,10 @@ def run_backfill(options: argparse.Namespace) -> None:
 def publish(options: argparse.Namespace) -> None:
     """Publish recorded trip lines as cab positions and ride requests."""
     spark = _session(options)
-    lines = _read(spark, options.lines, "trip_lines")
+    if options.files:
+        lines = read_trip_lines(spark, options.files)
+    else:
+        lines = _read(spark, options.lines, "trip_lines")
     topics = open_topics(spark, options.topics, dict(options.kafka))
     publish_lines(lines, topics, options.load, options.rider_share, options.seed)
 
@@ -149,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     add_rounds(command, BACKFILL_ROUND_SECONDS)
 
     command = add_command("publish", publish)
-    command.add_argument("--lines", required=True, help="Parquet table of the recorded lines")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="a CSV trip file, folder or pattern")
+    source.add_argument("--lines", help="Parquet table of the recorded lines")
     add_topics(command)
     add_load(command)
     command.add_argument("--rider-share", type=float, default=0.0, help="from 0 to 1")

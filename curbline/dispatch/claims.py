@@ -18,7 +18,9 @@ def free_candidates(candidates: DataFrame, claims: DataFrame) -> DataFrame:
     return lookup_join(known, claims, ["round_id", "cab_id"], "request_id", "left_anti")
 
 
-def first_free_candidate(requests: DataFrame, candidates: DataFrame, claims: DataFrame) -> DataFrame:
+def first_free_candidate(
+    requests: DataFrame, candidates: DataFrame, claims: DataFrame
+) -> DataFrame:
     """Each request's best hit that the claims leave free; ``hit_index`` is -1 without one.
 
     A pick claims nothing, so two requests may pick the same cab.

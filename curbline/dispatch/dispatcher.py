@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.dispatch import records
+from curbline.dispatch.offers import Offers
 from curbline.dispatch.reservations import latest_reservations
 from curbline.operators.matching import assign_nearest
 from curbline.operators.nearest import CANDIDATES, Load
-from curbline.operators.tiling import Tiling
-from curbline.session import TaskLimits
 from curbline.sources.pool import PoolTable, nest_location
 from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts
 from curbline.sources.wire import CAB, RIDER
@@ -115,25 +114,30 @@ class Dispatcher:
         """Run consecutive rounds. What does not depend on their matches is done once for all."""
         round_ids = [each.round_id for each in rounds]
         events = self._waiting().where(F.col("round_id") <= round_ids[-1])
-        if self._most_pool_rows is None:
-            self._most_pool_rows = self.pool().count()
         pings = records.as_pings(events.where(F.col("role") == CAB), "round_id")
+        riders = events.where(F.col("role") == RIDER)
+
+        standing = self.pool()
+        if self._most_pool_rows is None:
+            self._most_pool_rows = standing.count()
+        self._most_pool_rows += sum(each.n_pings for each in rounds)
         self._pool.write_all_added(round_ids, nest_location(pings, "round_id"), "round_id")
 
-        tiling, tile_rows = None, TaskLimits.of(self.spark).tile_rows
-        riders = events.where(F.col("role") == RIDER)
-        for round_id, n_pings, n_requests in rounds:
-            self._most_pool_rows += n_pings
-            if n_requests:
-                if tiling is None and self._most_pool_rows > tile_rows:
-                    tiling = Tiling(records.pool_positions(self._pool.read_offered(round_id, round_ids[-1])))
-                requests = records.as_requests(riders.where(F.col("round_id") == round_id))
-                self._serve(round_id, requests, Load(n_requests, self._most_pool_rows, tiling))
-            self._progress.adopt(round_id)
-            self.last_round = round_id
-
-    def _serve(self, round_id: int, requests: DataFrame, load: Load) -> None:
-        positions = records.pool_positions(self._pool.read_offered(round_id, round_id))
+        with Offers(standing, pings, self._most_pool_rows) as offers:
+            served = []
+            for round_id, _, n_requests in rounds:
+                if n_requests:
+                    self._serve(
+                        round_id,
+                        records.as_requests(riders.where(F.col("round_id") == round_id)),
+                        offers.in_round(round_id, self._assignments.read_parts(*served)),
+                        Load(n_requests, self._most_pool_rows, offers.tiling),
+                    )
+                    served.append(round_id)
+                self._progress.adopt(round_id)
+                self.last_round = round_id
+
+    def _serve(self, round_id: int, requests: DataFrame, positions: DataFrame, load: Load) -> None:
         picks = assign_nearest(requests, positions, self._candidates, load=load)
         append_parts(
             records.as_assignments(picks).withColumn("served", F.col("ping_id").isNotNull()),

@@ -21,6 +21,10 @@ LONGEST_TRIP_MM = 100_000_000
 LONGEST_TRIP_SECONDS = 10_800
 HIGHEST_FARE = 500
 
+# Rough town rates, used only while there is no history to learn from.
+SECONDS_PER_KM = 180
+FARE_PER_KM = 2.5
+
 # Room enough for about forty features to hash apart, and few enough for the one-pass solver.
 FEATURE_SLOTS = 512
 
@@ -61,7 +65,10 @@ def backtest_durations(trips: DataFrame, learn_before: date) -> DataFrame:
     actual_s = floor_div(duration_micros(), MICROS_PER_SECOND).alias("actual_s")
     usable = _plausible(trips, actual_s).where(F.col("actual_s").between(1, LONGEST_TRIP_SECONDS))
     past, held_out = _split(usable, learn_before)
-    predicted = TripModel.fit(past, "actual_s").predict(held_out, "predicted_s")
+    if past.isEmpty():
+        predicted = held_out.withColumn("predicted_s", _rule_of_thumb(SECONDS_PER_KM))
+    else:
+        predicted = TripModel.fit(past, "actual_s").predict(held_out, "predicted_s")
     return predicted.select("trip_id", "actual_s", "predicted_s")
 
 
@@ -69,12 +76,20 @@ def backtest_fares(trips: DataFrame, learn_before: date) -> DataFrame:
     """Learn fares from plausible trips before a day, and quote those from that day on."""
     charged = (F.col("fare") > 0) & (F.col("fare") <= HIGHEST_FARE)
     past, held_out = _split(_plausible(trips.where(charged), "fare", "rate_code"), learn_before)
-    quoted = TripModel.fit(past, "fare", ("rate_code",)).predict(held_out, "quoted_fare")
+    if past.isEmpty():
+        quoted = held_out.withColumn("quoted_fare", _rule_of_thumb(FARE_PER_KM))
+    else:
+        quoted = TripModel.fit(past, "fare", ("rate_code",)).predict(held_out, "quoted_fare")
     return quoted.select("trip_id", "fare", "quoted_fare")
 
 
+def _rule_of_thumb(per_km: float) -> Column:
+    return (F.col("dist_mm") / 1e6 + 1) * per_km
+
+
 def _plausible(trips: DataFrame, *columns: Column | str) -> DataFrame:
-    measured = trips.select("trip_id", "pickup_ts", straight_distance_mm().alias("dist_mm"), *columns)
+    dist_mm = straight_distance_mm().alias("dist_mm")
+    measured = trips.select("trip_id", "pickup_ts", dist_mm, *columns)
     return measured.where(F.col("dist_mm").between(1, LONGEST_TRIP_MM))
 
 

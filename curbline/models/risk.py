@@ -36,7 +36,9 @@ def with_surroundings(requests: DataFrame, pings: DataFrame) -> DataFrame:
         features[f"demand_{zoom}"] = F.log1p(demand)
         features[f"deserted_{zoom}"] = (supply == 0).cast("double")
         features[f"shortfall_{zoom}"] = F.greatest(1 - F.try_divide(supply, demand), F.lit(0.0))
-    squares = {f"_{axis}{zoom}": F.shiftright(f"cell_{axis}", zoom) for zoom in ZOOMS for axis in "yx"}
+    squares = {
+        f"_{axis}{zoom}": F.shiftright(f"cell_{axis}", zoom) for zoom in ZOOMS for axis in "yx"
+    }
     per_cell = (
         group_sizes(riders, cabs, place)
         .withColumns(squares)
@@ -53,7 +55,8 @@ def fit_risk_model(examples: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(maxIter=15, regParam=0.005, family="binomial"),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("unmatched").cast("double")))
+    labelled = examples.withColumn("label", F.col("unmatched").cast("double"))
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def with_risk(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -67,8 +70,9 @@ def backtest_risk(
 ) -> DataFrame:
     """Learn from all but the latest rounds, and score the requests of those."""
     usable = records.located(requests).dropna(subset=["cust_id"])
-    labelled = materialize(records.with_matched(usable.select("request_id", "ts", "lat", "lon"), log))
-    examples = materialize(with_surroundings(labelled, pings).withColumn("unmatched", ~F.col("matched")))
+    marked = records.with_matched(usable.select("request_id", "ts", "lat", "lon"), log)
+    labelled = materialize(marked.withColumn("unmatched", ~F.col("matched")))
+    examples = materialize(with_surroundings(labelled, pings))
 
     latest = examples.select("round_id").distinct().orderBy(F.desc("round_id"))
     rounds = [row.round_id for row in latest.take(held_out_rounds + 1)]

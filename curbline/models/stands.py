@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbline.functions.geo import distance_mm, map_area, map_cell, point
 
 AREA = ["area_y", "area_x"]
+STAND_SCHEMA = "area_y int, area_x int, stand_no int, stand_lat double, stand_lon double"
 STANDS = 8
 CELLS_PER_DEGREE = 256
 RESTARTS = 4
@@ -30,24 +31,23 @@ def place_stands(pickups: DataFrame, per_area: int = STANDS, seed: int = 0) -> D
         if len(points) > per_area:
             centres = _k_means(points * scale, weights, per_area, seed) / scale
             points = np.clip(centres, points.min(axis=0), points.max(axis=0))
-        stands = {"stand_no": range(len(points)), "stand_lat": points[:, 0], "stand_lon": points[:, 1]}
-        return pd.DataFrame({"area_y": area_y, "area_x": area_x, **stands})
+        stands = pd.DataFrame(points, columns=["stand_lat", "stand_lon"])
+        return stands.assign(area_y=area_y, area_x=area_x, stand_no=stands.index)
 
     # Decimal means do not depend on the order of addition, so a retried task fits the same stands.
-    means = [
-        F.avg(F.col(axis).cast("decimal(10,7)")).cast("double").alias(axis) for axis in ("lat", "lon")
-    ]
+    means = [F.expr(f"double(avg({axis}::DECIMAL(10, 7))) AS {axis}") for axis in ("lat", "lon")]
     return (
         pickups.groupBy(*map_area(), *map_cell(per_degree=CELLS_PER_DEGREE))
         .agg(*means, F.count("*").alias("weight"))
         .groupBy(*AREA)
-        .applyInPandas(fit, "area_y int, area_x int, stand_no int, stand_lat double, stand_lon double")
+        .applyInPandas(fit, STAND_SCHEMA)
     )
 
 
 def with_nearest_stand(pickups: DataFrame, stands: DataFrame, per_area: int = STANDS) -> DataFrame:
     """Add the area, its nearest stand and ``dist_mm`` to it; ties go to the lower stand."""
-    places = F.map_from_entries(F.collect_list(F.struct("stand_no", point("stand_lat", "stand_lon"))))
+    numbered_place = F.struct("stand_no", point("stand_lat", "stand_lon"))
+    places = F.map_from_entries(F.collect_list(numbered_place))
 
     def measured(number: int) -> Column:
         place = f"stands[{number}]"
@@ -74,7 +74,8 @@ def with_nearest_stand(pickups: DataFrame, stands: DataFrame, per_area: int = ST
 def _k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The best of a few runs of Lloyd's method from k-means++ starts."""
     random = np.random.default_rng(seed)
-    runs = [_refine(points, weights, _spread_out(points, weights, k, random)) for _ in range(RESTARTS)]
+    starts = [_spread_out(points, weights, k, random) for _ in range(RESTARTS)]
+    runs = [_refine(points, weights, start) for start in starts]
     return min(runs, key=lambda centres: weights @ _squared_gaps(points, centres).min(axis=1))
 
 

@@ -11,6 +11,21 @@ from pyspark.sql.types import StructType
 
 from curbline.session import shuffle_partitions
 
+TASK = "_task"
+
+
+def deal(rows: DataFrame, scope: Sequence[str], parts: Sequence[str]) -> DataFrame:
+    """Shuffle rows to the ``TASK`` of their group.
+
+    ``parts`` are integer columns that number the pieces of a scope. The pieces are equally
+    costly, so they are dealt to tasks in turn; a hash would give some tasks several and others
+    none.
+    """
+    tasks = shuffle_partitions(rows.sparkSession) if scope or parts else 1
+    first_task = f"bigint(hash({', '.join(scope)}))" if scope else "0"
+    task = F.expr(f"int(pmod({' + '.join([first_task, *parts])}, {tasks}))")
+    return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+
 
 def apply_to_groups(
     left: DataFrame,
@@ -22,21 +37,16 @@ def apply_to_groups(
 ) -> DataFrame:
     """Call ``function`` with the rows of both sides that agree in ``scope`` and ``parts``.
 
-    ``parts`` are integer columns that number the pieces of a scope. The pieces are equally
-    costly, so they are dealt to tasks in turn; a hash would give some tasks several and others
-    none.
+    A side that has been through :func:`deal` with the same columns is not shuffled again.
     """
-    tasks = shuffle_partitions(left.sparkSession) if scope or parts else 1
-    first_task = f"bigint(hash({', '.join(scope)}))" if scope else "0"
-    task = F.expr(f"int(pmod({' + '.join([first_task, *parts])}, {tasks}))")
 
-    def dealt(rows: DataFrame) -> GroupedData:
+    def grouped(rows: DataFrame) -> GroupedData:
+        dealt = rows if TASK in rows.columns else deal(rows, scope, parts)
         # Fresh column identities let both sides stem from the same table.
-        numbered = rows.toDF(*rows.columns).withColumn("_task", task)
-        return numbered.repartitionById(tasks, "_task").groupBy("_task", *scope, *parts)
+        return dealt.toDF(*dealt.columns).groupBy(TASK, *scope, *parts)
 
     # Spark would count a bound method's ``self`` as a parameter and pass it the key as well.
-    groups = dealt(left).cogroup(dealt(right))
+    groups = grouped(left).cogroup(grouped(right))
     return groups.applyInArrow(lambda lefts, rights: function(lefts, rights), schema)
 
 

@@ -43,9 +43,11 @@ class Block:
         if standing:
             self.shared[numbers(pc.index_in(standing["cab_id"], self.cab_ids))] = True
             claims = standing.drop_null()
-            cabs, ours = numbers(pc.index_in(claims["cab_id"], self.cab_ids)), numbers(claims["ours"])
-            self.ours[cabs], self.theirs[cabs] = ours, ~ours
-            self.priority[cabs], self.tie[cabs] = numbers(claims["priority"]), numbers(claims["tie"])
+            cabs = numbers(pc.index_in(claims["cab_id"], self.cab_ids))
+            self.ours[cabs] = numbers(claims["ours"])
+            self.theirs[cabs] = ~self.ours[cabs]
+            self.priority[cabs] = numbers(claims["priority"])
+            self.tie[cabs] = numbers(claims["tie"])
 
     def picks(self, chosen: np.ndarray, schema: StructType) -> pa.Table:
         """The requests, each with the hit of its ``chosen`` edge; -1 stands for none."""

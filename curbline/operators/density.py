@@ -66,10 +66,9 @@ def _cluster_of_cubes(cores: DataFrame, radius_mm: int) -> DataFrame:
     """The ``cluster_id`` of every ``cube`` that holds a core point."""
     sites = materialize(cores.groupBy("cube", "lat", "lon").agg(F.min("id").alias("id")))
     cubes = sites.groupBy("cube").agg(F.min("id").alias("id"))
-    components = connected_components(_cube_links(sites, cubes, radius_mm)).toDF("cube", "component")
-    labelled = materialize(
-        cubes.join(components, "cube", "left").withColumn("component", F.coalesce("component", "cube"))
-    )
+    components = connected_components(_cube_links(sites, cubes, radius_mm))
+    labelled = cubes.join(components.toDF("cube", "component"), "cube", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "cube")))
     names = labelled.groupBy("component").agg(F.min("id").alias("cluster_id"))
     return lookup_join(labelled, names, ["component"], "id").select("cube", "cluster_id")
 

@@ -95,7 +95,8 @@ def assign_nearest(
     limits, search = TaskLimits.of(requests.sparkSession), Search(k, scope=scope)
     load = load or measure_load(requests, pings, scope)
     worth_slicing = not scope and load.probes > 2 * MIN_TASK_PROBES
-    if load.targets > limits.tile_rows or load.probes > limits.block_requests or worth_slicing:
+    is_large = load.targets > limits.tile_rows or load.probes > limits.block_requests
+    if load.tiling or is_large or worth_slicing:
         lists = nearest_lists(requests, pings, search, load)
         return match_lists(lists, scope, rule, most_requests=load.probes)
 

@@ -15,12 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from curbline.functions.geo import ANTIPODE_MM, distance_mm
-from curbline.operators.arrow import apply_to_groups, as_result, codes, numbers, one_per_id, ragged
+from curbline.operators.arrow import (
+    TASK,
+    apply_to_groups,
+    as_result,
+    codes,
+    numbers,
+    one_per_id,
+    ragged,
+)
 from curbline.operators.box_tree import BoxTree, haversine_mm, unit_vectors
 from curbline.operators.ordered import top_rows
 from curbline.operators.skew import (
@@ -44,7 +52,7 @@ MIN_TASK_PROBES = 4_000
 
 
 class TickWindow(NamedTuple):
-    """Admit a target only if its long column ``tick`` lies from the probe's ``start`` to ``end``."""
+    """Admit a target only if its long ``tick`` lies from the probe's ``start`` to its ``end``."""
 
     tick: str
     start: str
@@ -105,7 +113,8 @@ def nearest_lists(
     """Give every probe the array ``hits`` of its nearest targets, nearest first.
 
     Both sides need valid ``lat`` and ``lon`` columns. A hit is a struct of ``dist_mm`` and the
-    target's columns outside the scope. A caller that knows the ``load`` saves counting it.
+    target's columns outside the scope. A caller that knows the ``load`` saves counting it, and
+    one that searches the same targets often can have the load's tiling distribute them once.
     """
     spark = probes.sparkSession
     limits = TaskLimits.of(spark)
@@ -114,8 +123,8 @@ def nearest_lists(
     if many_probes:
         # Copies of a probe share a task, so a flood of them has to go before the shuffle.
         probes = probes.distinct()
-    if load.targets > limits.tile_rows or (search.scope and many_probes):
-        return _WaveSearch(targets, search, load.tiling).run(probes, load.probes)
+    if load.tiling or load.targets > limits.tile_rows or (search.scope and many_probes):
+        return _WaveSearch(probes, targets, search, load).run()
 
     # Each scope is one tile. Scopes run side by side; a lone tile is copied to several tasks.
     busy_cores = min(spark.sparkContext.defaultParallelism, load.probes // MIN_TASK_PROBES)
@@ -150,12 +159,12 @@ class TileSearch:
 
     def __init__(self, probes: DataFrame, targets: DataFrame, search: Search, recall: float = 1.0):
         self._search, self._recall = search, recall
-        rest = [name for name in targets.columns if name not in (search.target_id, *search.scope)]
-        self._target_columns = [search.target_id, *rest]
+        apart = search.target_id, *search.scope, TILE, TASK
+        self._target_columns = [search.target_id, *(c for c in targets.columns if c not in apart)]
         # A hit starts with its distance and id, so sorting hits puts them in search order.
-        hit = [StructField("dist_mm", LongType()), *map(targets.schema.__getitem__, self._target_columns)]
-        hits = StructField("hits", ArrayType(StructType(hit)))
-        self.schema = StructType([*probes.schema, hits]).toNullable()
+        fields = [targets.schema[name] for name in self._target_columns]
+        hit = StructType([StructField("dist_mm", LongType()), *fields])
+        self.schema = StructType([*probes.schema, StructField("hits", ArrayType(hit))]).toNullable()
 
     def lists(self, probes: pa.Table, targets: pa.Table) -> pa.Table:
         """The probes with their hits. A ``_reach`` column, if any, limits each one's distance."""
@@ -207,59 +216,65 @@ class TileSearch:
 class _WaveSearch:
     """A search of targets that are spread over many tiles."""
 
-    def __init__(self, targets: DataFrame, search: Search, tiling: Tiling | None):
-        self._targets, self._search = targets, search
-        self._limits = TaskLimits.of(targets.sparkSession)
-        self._tiling = tiling or Tiling(targets, search.scope)
-        self._tiles = self._tiling.place(self._without_surplus(targets)).drop(LEVEL)
-        self._tiles_fit = self._tiling.tiles_fit
+    def __init__(self, probes: DataFrame, targets: DataFrame, search: Search, load: Load):
+        self._search, self._limits = search, TaskLimits.of(probes.sparkSession)
+        self._tiling = load.tiling or Tiling(targets, search.scope)
+        self._tiles_fit, self._most_probes = self._tiling.tiles_fit, load.probes
+        self._probes = self._tiling.place(probes).withColumn("_home", F.col(TILE))
+        self._search_tile = TileSearch(self._probes.drop(TILE), targets, search)
+
+        if (crowded := self._tiling.may_be_crowded()) is not None:
+            targets = self._without_surplus(targets.drop(TILE, TASK), crowded)
+        is_placed = TILE in targets.columns
+        self._tiles = targets if is_placed else self._tiling.place(targets).drop(LEVEL)
+
+        # A full list can only be improved by a target no farther than its last hit.
         self._wanted = F.col(search.depth) if search.depth else F.lit(search.k)
+        self._reach = F.coalesce(F.get("hits", self._wanted - 1)["dist_mm"], F.lit(search.max_mm))
+        self._unvisited = F.array_remove("_tiles", F.col("_home"))
 
-    def run(self, probes: DataFrame, most_probes: int) -> DataFrame:
+    def run(self) -> DataFrame:
         """The probes with their ``hits``."""
-        at_home = self._tiling.place(probes).withColumn("_home", F.col(TILE))
-        search_tile = TileSearch(at_home.drop(TILE), self._targets, self._search)
-        lists, partial = self._visit(at_home, most_probes, self._tiles, search_tile)
-        self._tiles_fit = not partial
-        if partial:
+        lists, in_pieces = self._visit(self._probes, self._most_probes, self._tiles)
+        self._tiles_fit = not in_pieces
+        if in_pieces:
             lists = self._merge(lists)
 
-        # A full list can only be improved by a target no farther than its last hit.
-        last_hit = F.get("hits", self._wanted - 1)
-        reach = F.coalesce(last_hit["dist_mm"], F.lit(self._search.max_mm))
-        unvisited = F.array_remove("_tiles", F.col("_home"))
         settled, passed, width = [], 0, WAVE_GROWTH
+        unproven, short = F.size(self._unvisited) > 0, F.size("hits") < self._wanted
         while passed < self._tiling.n_tiles:
             lists, seen = materialize_with(
-                lists.withColumn("_tiles", self._tiling.nearest_tiles(reach, passed, width)),
+                lists.withColumn("_tiles", self._tiling.nearest_tiles(self._reach, passed, width)),
                 lists=F.count("*"),
-                unproven=F.count_if(F.size(unvisited) > 0),
-                short=F.count_if(F.size("hits") < self._wanted),
+                unproven=F.count_if(unproven),
                 widest=F.max(F.size("_tiles")),
             )
-            goes_on, n_going = F.size(unvisited) > 0, seen.unproven
-            if not passed and seen.unproven <= (1 - self._search.recall) * seen.lists:
-                goes_on, n_going = goes_on & (F.size("hits") < self._wanted), min(n_going, seen.short)
-            if not n_going:
+            if not seen.unproven:
                 break
+            good_enough = not passed and seen.unproven <= (1 - self._search.recall) * seen.lists
+            goes_on = unproven & short if good_enough else unproven
             settled.append(lists.where(~goes_on))
-            lists = lists.where(goes_on)
-            visits = lists.withColumns({"_reach": reach, TILE: F.explode(unvisited)})
-            visits, n_visits = visits.drop("hits", "_tiles"), n_going * seen.widest
-            found, _ = self._visit(visits, n_going, self._visited_tiles(visits, n_visits), search_tile)
-            lists = self._merge(found.unionByName(lists.drop("_tiles")))
+            lists = self._look_further(lists.where(goes_on), seen.unproven, seen.widest)
             if seen.widest < width:
                 break
             passed, width = passed + width, width * WAVE_GROWTH
-        return reduce(DataFrame.union, (part.select(*probes.columns, "hits") for part in [*settled, lists]))
-
-    def _visit(
-        self, visits: DataFrame, most_probes: int, tiles: DataFrame, search_tile: TileSearch
-    ) -> tuple[DataFrame, bool]:
+        parts = [part.drop(LEVEL, "_home", "_tiles") for part in [*settled, lists]]
+        return reduce(DataFrame.union, parts)
+
+    def _look_further(self, lists: DataFrame, most_lists: int, most_tiles: int) -> DataFrame:
+        """Search the ``_tiles`` of every probe and merge what is found with the hits it had."""
+        visits = lists.withColumns({"_reach": self._reach, TILE: F.explode(self._unvisited)})
+        tiles, keys = self._tiles, [*self._search.scope, TILE]
+        if most_lists * most_tiles <= self._limits.broadcast_rows:
+            tiles = tiles.join(F.broadcast(visits.select(*keys)), keys, "left_semi")
+        found, _ = self._visit(visits.drop("hits", "_tiles"), most_lists, tiles)
+        return self._merge(found.unionByName(lists.drop("_tiles")))
+
+    def _visit(self, visits: DataFrame, n_probes: int, tiles: DataFrame) -> tuple[DataFrame, bool]:
         """Search the tile of every visit, and tell whether any tile was searched in pieces."""
         search, limits = self._search, self._limits
         sliced = Sliced(visits, tiles)
-        if most_probes > limits.probe_rows or not self._tiles_fit:
+        if n_probes > limits.probe_rows or not self._tiles_fit:
             sliced = slice_groups(
                 visits,
                 tiles,
@@ -267,19 +282,16 @@ class _WaveSearch:
                 (search.probe_id, search.target_id),
                 (limits.probe_rows, limits.tile_rows),
             )
-        parts = [TILE, *sliced.extra_keys]
         found = apply_to_groups(
-            sliced.left, sliced.right, search.scope, parts, search_tile.lists, search_tile.schema
+            sliced.left,
+            sliced.right.drop(TASK) if sliced.extra_keys else sliced.right,
+            search.scope,
+            [TILE, *sliced.extra_keys],
+            self._search_tile.lists,
+            self._search_tile.schema,
         )
         return found, sliced.left_repeated
 
-    def _visited_tiles(self, visits: DataFrame, most_visits: int) -> DataFrame:
-        """The targets, less the tiles that nobody visits if the visits are few enough to tell."""
-        if most_visits > self._limits.broadcast_rows:
-            return self._tiles
-        keys = [*self._search.scope, TILE]
-        return self._tiles.join(F.broadcast(visits.select(*keys)), keys, "left_semi")
-
     def _merge(self, partial: DataFrame) -> DataFrame:
         """Fold a probe's lists, one from each tile it visited, into one."""
         gathered = partial.groupBy(*(name for name in partial.columns if name != "hits")).agg(
@@ -290,14 +302,12 @@ class _WaveSearch:
             hits = F.filter(hits, lambda hit, i: F.array_position(f"hits.{label}", hit[label]) > i)
         return gathered.withColumn("hits", F.slice(hits, 1, self._wanted))
 
-    def _without_surplus(self, targets: DataFrame) -> DataFrame:
+    def _without_surplus(self, targets: DataFrame, crowded: Column) -> DataFrame:
         """Of the targets on one exact point only the ``k`` lowest ids can ever be hits.
 
         No cut can separate such rows, so they are reduced before the shuffle instead.
         """
-        search, crowded = self._search, self._tiling.may_be_crowded()
-        if crowded is None:
-            return targets
+        search = self._search
         place = [*search.scope, "lat", "lon", *([search.window.tick] if search.window else [])]
         position = F.row_number().over(Window.partitionBy(*place).orderBy(search.target_id))
         rivals = targets.where(crowded)

@@ -67,7 +67,8 @@ def assign_nearest_free(
     in_turn = materialize(numbered(many_requests.distinct(), scope, ["ts", "request_id"], "_turn"))
     count = math.ceil(large.n_rows / limits.block_requests)
     blocks = cut_into_blocks(in_turn.drop("ts"), count, scope, z_order())
-    return choices.union(_walk_until_verified(blocks, materialize(many_pings), scope).select(*columns))
+    verified = _walk_until_verified(blocks, materialize(many_pings), scope)
+    return choices.union(verified.select(*columns))
 
 
 def _walk_until_verified(blocks: DataFrame, pings: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.barrier import computed_once
 from curbline.functions.geo import unit_vector
-from curbline.operators.arrow import numbers, ragged
+from curbline.operators.arrow import deal, numbers, ragged
 from curbline.operators.box_tree import BoxTree, halve, unit_vectors
 from curbline.operators.skew import broadcast_if_small
 from curbline.session import TaskLimits, materialize_with
@@ -61,6 +61,10 @@ class Tiling:
         tile = F.expr(f"shiftright({TILE}, {self._level} - {LEVEL})")
         return self._with_finest_tile(rows).withColumn(TILE, computed_once(tile))
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to the tasks of their tiles. A search can then use them where they are."""
+        return deal(self.place(rows).drop(LEVEL), self._scope, [TILE])
+
     def may_be_crowded(self) -> Column | None:
         """True for rows that may share their exact point with a good part of a tile, if any do."""
         return F.col("lat").isin(self._crowded_latitudes) if self._crowded_latitudes else None
@@ -98,11 +102,13 @@ class Tiling:
         sample = points.select("lat", "lon").sample(min(1.0, wanted / count), seed=0).toArrow()
         lat, lon = numbers(sample["lat"]), numbers(sample["lon"])
         latitudes, repeats = np.unique(lat, return_counts=True)
-        self._crowded_latitudes = latitudes[repeats > max(1, len(lat) >> self._level + 3)].tolist()
+        per_tile = len(lat) >> self._level
+        self._crowded_latitudes = latitudes[repeats > max(1, per_tile // 8)].tolist()
 
         _, axes, cuts = halve(unit_vectors(lat, lon), self._level)
         for level in range(self._level):
-            axis, cut = (f"{_array_sql(each[1 << level : 2 << level])}[{TILE}]" for each in (axes, cuts))
+            nodes = slice(1 << level, 2 << level)
+            axis, cut = (f"{_array_sql(each[nodes])}[{TILE}]" for each in (axes, cuts))
             self._halvings.append(F.expr(f"2 * {TILE} + int(_xyz[int({axis})] >= {cut})"))
 
     def _with_finest_tile(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ _MEASURED_LOG = f"""(
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that never got a cab, and why."""
-    return audits.unmatched_requests(*read_tables(spark, data_dir, "ride_requests", "assignment_log"))
+    requests, log = read_tables(spark, data_dir, "ride_requests", "assignment_log")
+    return audits.unmatched_requests(requests, log)
 
 
 UNMATCHED_REQUESTS_SQL = f"""
@@ -89,7 +90,8 @@ def assignment_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     log, requests, pings, pool = read_tables(
         spark, data_dir, "assignment_log", "ride_requests", "cab_pings", "cab_pool"
     )
-    return audits.integrity_problems(log, requests, pings.unionByName(pool, allowMissingColumns=True))
+    all_pings = pings.unionByName(pool, allowMissingColumns=True)
+    return audits.integrity_problems(log, requests, all_pings)
 
 
 ASSIGNMENT_INTEGRITY_AUDIT_SQL = """
@@ -130,7 +132,8 @@ QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY best_mm, p.ping_id) =
 
 def stale_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the position that a cab was booked at with the last one it had reported."""
-    return service.assignment_staleness(*read_tables(spark, data_dir, "assignment_log", "cab_pings"))
+    log, pings = read_tables(spark, data_dir, "assignment_log", "cab_pings")
+    return service.assignment_staleness(log, pings)
 
 
 STALE_ASSIGNMENTS_SQL = f"""

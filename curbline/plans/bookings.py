@@ -87,7 +87,8 @@ GROUP BY band"""
 def reservations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the log, in the order it was written, into each rider's last cab per round."""
     table = reservation_table(spark, output or fresh_folder(spark, "reservations"))
-    for load, entries in enumerate(time_slices(inputs.log_in_rounds(spark, data_dir), "logged_at", 2)):
+    log = inputs.log_in_rounds(spark, data_dir)
+    for load, entries in enumerate(time_slices(log, "logged_at", 2)):
         table.upsert(entries, load)
     return table.read().select("round_id", "cust_id", "cab_id", "request_id")
 

@@ -53,8 +53,9 @@ def dispatch_replay(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def _topic_loads(spark: SparkSession, data_dir: str, count: int) -> list[tuple[int, DataFrame]]:
     """The archived messages as numbered spans of time, cut with no regard to rounds."""
-    archived = inputs.messages(spark, data_dir).select(topic_of_role(), "message_id", "ts", "payload")
-    return list(enumerate(time_slices(archived, "ts", count)))
+    archived = inputs.messages(spark, data_dir)
+    addressed = archived.select(topic_of_role(), "message_id", "ts", "payload")
+    return list(enumerate(time_slices(addressed, "ts", count)))
 
 
 def _stream_loads(

@@ -21,7 +21,7 @@ def distance(one: str, other: str) -> str:
         f" * cos(radians({other}lat)) * pow(sin(radians({other}lon - {one}lon) / 2), 2)"
     )
     metres = f"2 * 6371008.8::DOUBLE * asin(sqrt(least({haversine}, 1)))"
-    return f"CASE WHEN {valid(one)} AND {valid(other)} THEN floor({metres} * 1000 + 0.5)::BIGINT END"
+    return f"if({valid(one)} AND {valid(other)}, floor({metres} * 1000 + 0.5)::BIGINT, NULL)"
 
 
 def round_of(ts: str = "ts") -> str:

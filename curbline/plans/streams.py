@@ -58,7 +58,7 @@ def assignment_sink(spark: SparkSession, data_dir: str, output: str | None = Non
     """Land assignments, in the order they were logged, in a permanent log laid out by round."""
     folder = output or fresh_folder(spark, "assignment-log")
     entries = read_table(spark, data_dir, "assignment_log")
-    log = replay(entries, "logged_at", 2, lambda stream: ingest.start_assignment_sink(stream, folder))
+    log = replay(entries, "logged_at", 2, lambda rows: ingest.start_assignment_sink(rows, folder))
     return log.select(
         "entry_id", "round_id", "request_id", "cust_id", "ping_id", "cab_id", *records.flat_points()
     )

@@ -40,11 +40,14 @@ class PoolTable:
 
     def read(self, version: float = math.inf) -> DataFrame:
         """The pool as of a version, by default the latest."""
-        return self._read(version, version)
-
-    def read_offered(self, first: int, last: int) -> DataFrame:
-        """Every row that the versions from ``first`` to ``last`` have to choose from."""
-        return self._read(last, first - 1)
+        since = self._snapshot_for(version)
+        rows = self._added.read_parts(*self._added.numbers(since, version))
+        if self._snapshots.has(since):
+            rows = rows.union(self._snapshots.read_parts(since))
+        elif self._initial.has(0):
+            rows = rows.union(self._initial.read_parts(0))
+        retired = self._retired.read_parts(*self._retired.numbers(since, version))
+        return rows.join(retired, "ping_id", "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add, as a new version, those pool rows whose ids the pool has never held."""
@@ -82,15 +85,3 @@ class PoolTable:
 
     def _snapshot_for(self, version: float) -> float:
         return max(self._snapshots.numbers(through=version), default=-math.inf)
-
-    def _read(self, added_through: float, retired_through: float) -> DataFrame:
-        since = self._snapshot_for(retired_through)
-        rows = self._added.read_parts(*self._added.numbers(since, added_through))
-        if self._snapshots.has(since):
-            rows = rows.union(self._snapshots.read_parts(since))
-        elif self._initial.has(0):
-            rows = rows.union(self._initial.read_parts(0))
-        retiring = self._retired.numbers(since, retired_through)
-        if not retiring:
-            return rows
-        return rows.join(self._retired.read_parts(*retiring), "ping_id", "left_anti")

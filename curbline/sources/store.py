@@ -28,7 +28,8 @@ class Folders:
 
     def names(self, pattern: str) -> list[str]:
         """The last components of the paths that match a pattern."""
-        return [each.getPath().getName() for each in self._files.globStatus(self._path(pattern)) or []]
+        matches = self._files.globStatus(self._path(pattern)) or []
+        return [each.getPath().getName() for each in matches]
 
     def exists(self, folder: str) -> bool:
         """Whether a folder is there."""
@@ -129,13 +130,14 @@ def append_parts(rows: DataFrame, column: str, parts: Mapping[object, tuple[Part
     ``parts`` maps each value of ``column`` to the table and the part number that its rows go to.
     Parts that are already there stay as they are.
     """
-    missing = {value: (log, number) for value, (log, number) in parts.items() if not log.has(number)}
+    missing = [value for value, (log, number) in parts.items() if not log.has(number)]
     if not missing:
         return
-    first, _ = next(iter(missing.values()))
+    first, _ = parts[missing[0]]
     with first.folders.staging(first.path) as staged:
         rows.write.partitionBy(column).parquet(staged)
-        for value, (log, number) in missing.items():
+        for value in missing:
+            log, number = parts[value]
             log.adopt(number, f"{staged}/{column}={value}")
 
 

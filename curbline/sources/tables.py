@@ -1,4 +1,4 @@
-"""The service's input tables. Each is ``<name>.parquet``, a file or a folder, in one data folder."""
+"""The service's input tables. Each is a file or folder ``<name>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,11 +68,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
     """Read an input table as a stream of its files, in no particular order."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A stream's path must be a folder or a pattern; the braces make a single file a pattern.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

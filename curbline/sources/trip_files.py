@@ -50,6 +50,21 @@ def load_trip_files(
     return stored.read().drop(stored.column)
 
 
+def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as ``file_id`` (the path), ``line_no`` from 1 and ``line_text``.
+
+    A large file is read by many tasks. Its pieces are put in order by where they start.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    in_order = numbered(lines, ["file_id"], ["piece", "position"], "before")
+    return in_order.select("file_id", (F.col("before") + 1).alias("line_no"), "line_text")
+
+
 def cycling_id(number: Column, is_rider: Column) -> Column:
     """The sender id for the ``number``-th message of a side."""
     return (number % F.when(is_rider, RIDER_IDS).otherwise(CAB_IDS)).cast("string")

@@ -96,7 +96,8 @@ def start_geofence(
             lambda: sides.upsert(followed, batch_id),
         )
 
-    return Job(each_batch(measured, folder, handle), lambda: crossings.read().drop(crossings.column))
+    query = each_batch(measured, folder, handle)
+    return Job(query, lambda: crossings.read().drop(crossings.column))
 
 
 def _followed_pings(batch: DataFrame, sides: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def start_round_preview(
     )
     events = records.in_rounds(records.as_events(pings, requests), round_seconds)
     shown = ["role", "round_id", "rank", "record_id", "sender_id", "lat", "lon"]
-    return Job(each_batch(events, folder, firsts.upsert), lambda: ranked(firsts.read()).select(shown))
+    query = each_batch(events, folder, firsts.upsert)
+    return Job(query, lambda: ranked(firsts.read()).select(shown))
 
 
 def start_sliding_demand(

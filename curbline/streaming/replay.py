@@ -23,7 +23,9 @@ def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     ]
 
 
-def replay(rows: DataFrame, time: str, batches: int, start: Callable[[DataFrame], Job]) -> DataFrame:
+def replay(
+    rows: DataFrame, time: str, batches: int, start: Callable[[DataFrame], Job]
+) -> DataFrame:
     """Start a job on a stream of ``rows``, feed it slice by slice and return its table."""
     spark = rows.sparkSession
     feed = PartLog(spark, fresh_folder(spark, "replay"), rows.schema.toDDL())

@@ -8,7 +8,7 @@ from curbline.dispatch import records
 from curbline.functions.clock import millis_between
 from curbline.functions.geo import NEARBY_MM
 from curbline.sources.store import KeyedTable
-from curbline.streaming.jobs import Job, each_batch
+from curbline.streaming.jobs import Job, each_batch, without_copies
 
 
 def start_nearby_supply(
@@ -50,10 +50,9 @@ def start_booking_timeouts(
         "wait_ms: long>",
         lambda rows: rows.groupBy("request_id").agg(F.min("answer").alias("answer")),
     )
-    asked = requests.select("request_id", "ts")
-    logged = entries.select(F.col("request_id").alias("_answers"), "logged_at", "entry_id", "cab_id")
+    asked = without_copies(requests.select("request_id", "ts"), ["request_id"], lateness)
+    logged = entries.selectExpr("request_id AS _answers", "logged_at", "entry_id", "cab_id")
     if lateness:
-        asked = asked.withWatermark("ts", lateness)
         logged = logged.withWatermark("logged_at", lateness)
     in_time = F.expr(
         "request_id = _answers AND logged_at >= ts "
@@ -67,8 +66,7 @@ def start_booking_timeouts(
 
     def read() -> DataFrame:
         status = F.when(F.col("answer").isNull(), "timed_out").otherwise("confirmed")
-        return outcomes.read().select(
-            "request_id", status.alias("status"), "answer.entry_id", "answer.cab_id", "answer.wait_ms"
-        )
+        answer = "answer.entry_id", "answer.cab_id", "answer.wait_ms"
+        return outcomes.read().select("request_id", status.alias("status"), *answer)
 
     return Job(each_batch(updates, folder, outcomes.upsert), read)

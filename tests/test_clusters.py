@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from curbline.operators.components import connected_components
+from curbline.operators.components import connected_components, linked_components
 from curbline.operators.density import density_clusters
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows
@@ -32,6 +32,17 @@ def test_components(spark, shape, any_task_size):
     assert labels.num_rows == sum(map(len, expected))
 
 
+def test_links_tie_nodes_only_within_their_scope(spark, any_task_size):
+    dice = random.Random(6)
+    links = [(node > 20, node, str(dice.randrange(90))) for node in dice.choices(range(200), k=250)]
+    rows = table(spark, links, "late boolean, node long, cab_id string")
+    labels = linked_components(rows, "cab_id", ["late"]).toArrow().to_pylist()
+    found = brute_force.grouped(labels, "component").values()
+    ties = [(one[1], other[1]) for one in links for other in links if one[::2] == other[::2]]
+    groups = {frozenset(row["node"] for row in members) for members in found}
+    assert groups == brute_force.components(ties)
+
+
 def textbook_clusters(points, radius_mm, min_points):
     near = {
         one["request_id"]: sorted(

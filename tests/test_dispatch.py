@@ -31,7 +31,8 @@ def run_backfill(spark, folder, pool, pings, requests):
 
 def assert_dispatched(dispatcher, pool, pings, requests):
     matches, left = brute_force.dispatch(pool, pings, requests)
-    assert_same_rows(dispatcher.outcomes().select(*OUTCOME), brute_force.outcomes(requests, matches))
+    outcomes = brute_force.outcomes(requests, matches)
+    assert_same_rows(dispatcher.outcomes().select(*OUTCOME), outcomes)
     assert_same_rows(dispatcher.pool().select("ping_id"), [(row["ping_id"],) for row in left])
     reserved = {
         (row["round_id"], row["cust_id"]): matches[row["request_id"]]["cab_id"]
@@ -67,9 +68,8 @@ def test_claims_expire_pings_carry_over_and_nobody_is_retried(spark, tmp_path):
     pings = [ping(1, "A", 1, seconds=2), ping(2, "A", 2, seconds=2), ping(3, "B", 3, seconds=3.9)]
     requests = [request(number, 0, seconds) for number, seconds in enumerate([0, 2, 2, 2, 4])]
     dispatcher = run_backfill(spark, tmp_path, [], pings, requests)
-    assert_same_rows(
-        dispatcher.outcomes().select("request_id", "ping_id"), list(enumerate([None, 1, 3, None, 2]))
-    )
+    taken = [None, 1, 3, None, 2]
+    assert_same_rows(dispatcher.outcomes().select("request_id", "ping_id"), list(enumerate(taken)))
     assert_same_rows(dispatcher.reservations().select("request_id", "cab_id"), [(2, "B"), (4, "A")])
     entry = dicts(dispatcher.assignments().where("request_id = 1"))[0]
     assert entry["cust_pickup_location"] == {"lat": 40.72, "lon": -73.99}
@@ -116,8 +116,9 @@ def test_streams_may_stop_anywhere_and_lag_behind_each_other(spark, tmp_path):
     pings, requests = samples.random_pings(90, 10, rounds=4), samples.random_requests(60, 10, 4)
     pings, requests = (sorted(rows, key=lambda row: row["ts"]) for rows in (pings, requests))
     topics, folder = FolderTopics(spark, f"{tmp_path}/topics"), str(tmp_path)
-    cuts = [(pings[:70], requests[:20]), (pings[69:75], requests[20:50]), (pings[75:], requests[49:])]
-    for load, messages in enumerate(cuts):
+    cab_loads = pings[:70], pings[69:75], pings[75:]
+    rider_loads = requests[:20], requests[20:50], requests[49:]
+    for load, messages in enumerate(zip(cab_loads, rider_loads)):
         start_dispatch(*publish(topics, spark, load, *messages), folder).drain()
     dispatcher = Dispatcher(spark, folder)
     assert len(dispatcher.waiting_rounds()) == 1
@@ -181,7 +182,8 @@ def test_replay_job_equals_the_plain_loop(spark, odd_data):
 
 
 def test_bookings_are_confirmed_with_the_last_cab_of_their_rider(spark, odd_data):
-    booked = f"SELECT call_id AS request_id, * FROM {sql.CALLS} WHERE kind = 'book' AND {sql.valid()}"
+    booked = f"""
+        SELECT call_id AS request_id, * FROM {sql.CALLS} WHERE kind = 'book' AND {sql.valid()}"""
     requests = sorted(in_rounds(booked, odd_data), key=lambda row: (row["ts"], row["call_id"]))
     matches, _ = brute_force.dispatch(sql_rows(f"FROM {sql.POOL}", odd_data), [], requests)
     reserved = {}
@@ -192,10 +194,11 @@ def test_bookings_are_confirmed_with_the_last_cab_of_their_rider(spark, odd_data
         reserved |= {} if row["cab_id"] is None else {row["rider"]: row["cab_id"]}
 
     result = bookings.booking_flow(spark, odd_data)
-    assert_same_rows(
-        result.drop("confirmation"),
-        [(row["call_id"], *row["rider"], row["cab_id"], reserved.get(row["rider"])) for row in requests],
-    )
+    booked_cabs = [
+        (row["call_id"], *row["rider"], row["cab_id"], reserved.get(row["rider"]))
+        for row in requests
+    ]
+    assert_same_rows(result.drop("confirmation"), booked_cabs)
     for row in dicts(result):
         expected = {"success": "ok", "cust": row["cust_id"], "cab": row["reserved_cab_id"]}
         confirmation = json.loads(row["confirmation"] or "null")

@@ -37,8 +37,9 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, large_data):
     estimates = dicts(audits.approx_pickup_quantiles(spark, large_data))
     assert len(estimates) == 3 * len(areas)
     for row in estimates:
-        distances, n = areas[row["area_y"], row["area_x"]], row["n_entries"]
-        ranks = [rank for rank, each in enumerate(distances, 1) if each["dist_mm"] == row["dist_mm"]]
+        distances = [entry["dist_mm"] for entry in areas[row["area_y"], row["area_x"]]]
+        ranks = [rank for rank, each in enumerate(distances, 1) if each == row["dist_mm"]]
+        n = row["n_entries"]
         assert n == len(distances)
         assert min(abs(rank - n * row["pct"] / 100) for rank in ranks) <= n / 100 + 1
 

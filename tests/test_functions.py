@@ -50,7 +50,7 @@ def test_clock_readings_ignore_the_session_zone(spark):
     ("data_type", "readable", "unreadable"),
     [
         ("int", {" +07\r\n": 7, "-1": -1}, ["", "1.0", "2147483648", "٣"]),
-        ("double", {"-.5": -0.5, "4.": 4.0}, [".", "1e3", "NaN", "1d", "9" * 400, " 1"]),
+        ("double", {"-.5": -0.5, "4.": 4.0}, [".", "1e3", "NaN", "1d", "9" * 400, "\u00a01"]),
         ("decimal(10,2)", {"0.005": Decimal("0.01"), "-2.675": Decimal("-2.68")}, ["99999999.995"]),
         (
             "timestamp_ntz",

@@ -21,6 +21,20 @@ def test_job_equals_its_statement_without_pairing_whole_tables(spark, odd_data,
         assert operator not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["contention_components", "fresh_knn_join", "greedy_assign", "grouped_assign"]
+)
+def test_splitting_large_groups_changes_nothing(spark, odd_data, name, split_tasks):
+    assert_matches_sql(JOBS[name](spark, odd_data), catalog.statement_of(JOBS[name]), odd_data)
+
+
+@pytest.mark.parametrize(
+    "name", ["fare_totals_rollup", "round_ledger", "greedy_assign", "geofence_stream", "geo_table"]
+)
+def test_empty_tables(spark, empty_data, name):
+    assert_matches_sql(JOBS[name](spark, empty_data), catalog.statement_of(JOBS[name]), empty_data)
+
+
 def test_every_job_says_what_it_is_for():
     assert all(inspect.getdoc(job) for job in JOBS.values())
 

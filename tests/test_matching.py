@@ -1,12 +1,17 @@
 """The matchers against a sequential walk, however their work is split."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from curbline.operators import matching
 from curbline.operators.matching import CLOSEST_FIRST, FIRST_COME, assign_nearest, match_lists
 from curbline.operators.min_cost import UNMATCHED_COST_MM, LeastDistance
 from curbline.operators.nearest_free import assign_nearest_free
+from curbline.plans import inputs
+from curbline.session import LIMIT_PREFIX
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows
+from tests.conftest import session_settings
 from tests.samples import PING_SCHEMA, REQUEST_SCHEMA, table
 
 PICK = ("request_id", "hit.ping_id", "hit.cab_id", "hit.dist_mm")
@@ -88,7 +93,27 @@ def test_cheapest_matching_is_within_its_tolerance(spark, crowds, any_task_size)
         assert len({pick["cab_id"] for pick in taken}) == len(taken)
         for pick in taken:
             listed = brute_force.nearest(by_id[pick["request_id"]], offered[round_id], 10)
-            assert pick["dist_mm"] == {hit["ping_id"]: hit["dist_mm"] for hit in listed}[pick["ping_id"]]
+            distances = {hit["ping_id"]: hit["dist_mm"] for hit in listed}
+            assert pick["dist_mm"] == distances[pick["ping_id"]]
         cost = sum(pick["dist_mm"] for pick in taken) + UNMATCHED_COST_MM * (len(made) - len(taken))
         least = brute_force.least_cost(asking[round_id], offered[round_id], UNMATCHED_COST_MM)
         assert least <= cost <= least * 1.01
+
+
+def test_the_auction_settles_large_blocks_close_to_the_optimum(spark, large_data, monkeypatch):
+    requests, pings = inputs.round_by_round(spark, large_data)
+    first_rounds = F.col("round_id") < requests.agg(F.min("round_id")).first()[0] + 5
+
+    def cost():
+        picks = assign_nearest(
+            requests.where(first_rounds), pings.where(first_rounds), rule=LeastDistance()
+        )
+        total = F.sum(F.coalesce("hit.dist_mm", F.lit(UNMATCHED_COST_MM)))
+        found = picks.agg(total, F.count("hit"), F.count_distinct("hit.cab_id")).first()
+        assert found[1] == found[2]
+        return found[0]
+
+    least = cost()
+    monkeypatch.setattr(matching, "ATTEMPTS", matching.ATTEMPTS[:1])
+    with session_settings(spark, {LIMIT_PREFIX + "block_requests": 2_000}):
+        assert least <= cost() <= least * 1.01

@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from statistics import fmean
 
@@ -38,11 +38,18 @@ def test_trip_models_beat_the_median(spark, request, data, job, actual, predicte
     )
     assert all(0 < row[predicted] < math.inf for row in rows)
     if len(rows) >= 500:
-        [past] = sql_rows(f"SELECT median({actual}::DOUBLE) AS m {trips} AND NOT held_out", data_dir)
+        median = f"SELECT median({actual}::DOUBLE) AS m {trips} AND NOT held_out"
+        [past] = sql_rows(median, data_dir)
         error = fmean(abs(float(row[actual]) - row[predicted]) for row in rows)
         assert error <= share * fmean(abs(float(row[actual]) - past["m"]) for row in rows)
 
 
+def test_trips_are_quoted_even_without_history(spark, small_data):
+    trips = read_table(spark, small_data, "trips")
+    for backtest in (quotes.backtest_durations, quotes.backtest_fares):
+        assert min(row[-1] for row in backtest(trips, date(1900, 1, 1)).collect()) > 0
+
+
 def test_quotes_do_not_depend_on_held_out_fares(spark, small_data):
     trips = read_table(spark, small_data, "trips").where("fare BETWEEN 1 AND 100")
     is_past = F.col("pickup_ts").cast("date") < models.FIRST_HELD_OUT_DAY
@@ -95,7 +102,8 @@ def test_risk_does_not_depend_on_held_out_log_entries(spark, odd_data):
     *feeds, log = read_tables(spark, odd_data, "ride_requests", "cab_pings", "assignment_log")
     scored = risk.backtest_risk(*feeds, log).select("request_id", "risk")
     blind = risk.backtest_risk(*feeds, log.join(scored, "request_id", "left_anti"))
-    assert dict(blind.select("request_id", "risk").collect()) == pytest.approx(dict(scored.collect()))
+    risks = dict(blind.select("request_id", "risk").collect())
+    assert risks == pytest.approx(dict(scored.collect()))
 
 
 def test_stands_are_near_their_riders(spark, medium_data):

@@ -33,8 +33,9 @@ def test_running_values_equal_a_plain_window(spark):
     rows, value = table(spark, random_rows(500, 0), SCHEMA), F.col("value")
     earlier = Window.partitionBy("key").orderBy("time", "id")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    running = {"total": sum_before(value), "peak": max_before(value)}
     assert_same_rows(
-        with_running(rows, ["key"], ["time", "id"], total=sum_before(value), peak=max_before(value)),
+        with_running(rows, ["key"], ["time", "id"], **running),
         rows.select("*", F.zeroifnull(F.sum(value).over(earlier)), F.max(value).over(earlier)),
     )
 

@@ -1,7 +1,10 @@
 """Radius searches against a comparison of every pair."""
 
+from itertools import combinations
+
 import pytest
 
+from curbline.analytics.demand import shared_ride_pairs
 from curbline.operators.radius import radius_join, within_radius
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows
@@ -41,7 +44,7 @@ def test_crowded_cells_are_split_without_loss(requests, pings, split_tasks):
     assert_same_rows(pairs.select("request_id", "ping_id", "dist_mm"), pairs_within(400_000))
 
 
-@pytest.mark.parametrize("centre", [(40.72, -73.99), (-21.3, -180.0), (-21.3, 179.999), (90.0, 0.0)])
+@pytest.mark.parametrize("centre", [(40.72, -73.99), (-21.3, -180), (-21.3, 179.999), (90, 0)])
 def test_search_around_a_point(pings, centre):
     hits = brute_force.nearest(dict(zip(("lat", "lon"), centre)), PINGS)
     expected = [(hit["ping_id"], hit["dist_mm"]) for hit in hits if hit["dist_mm"] <= 400_000]
@@ -53,3 +56,21 @@ def test_the_radius_itself_counts_and_invalid_points_do_not(spark):
     rows = [(1, 40.721, -73.99), (2, 40.7210001, -73.99), (3, None, -73.99), (4, float("nan"), 0.0)]
     points = table(spark, rows, "id long, lat double, lon double")
     assert_same_rows(within_radius(points, 40.72, -73.99, 111_195).select("id"), [(1,)])
+
+
+def test_shared_rides_pair_different_riders_only(spark, any_task_size):
+    riders = ["guest", "guest", "hotel", "hotel", "airline", None, "someone"]
+    rides = [
+        {**row, "cust_id": riders[n % 7] if n < 100 else str(n % 9), "dropoff_lon": 180.0}
+        | {"dropoff_lat": n % 3 * 0.003}
+        for n, row in enumerate(sorted(REQUESTS, key=lambda row: row["request_id"]))
+    ]
+    expected = [
+        (one["request_id"], other["request_id"])
+        for one, other in combinations([ride for ride in rides if ride["cust_id"]], 2)
+        if one["round_id"] == other["round_id"] and one["cust_id"] != other["cust_id"]
+        if brute_force.distance_mm(one, other) <= 400_000
+        if abs(one["dropoff_lat"] - other["dropoff_lat"]) < 0.0035
+    ]
+    pairs = shared_ride_pairs(table(spark, rides, samples.REQUEST_SCHEMA))
+    assert_same_rows(pairs.select("request_id", "other_request_id"), expected)

@@ -1,4 +1,7 @@
-"""The wire format, trip files, topics and stored tables. Damaged lines are made up for the tests."""
+"""The wire format, trip files, topics and stored tables.
+
+The damaged lines are made up for the tests.
+"""
 
 import math
 
@@ -14,9 +17,10 @@ from curbline.sources.pool import PoolTable
 from curbline.sources.store import COMPACT_EVERY, KeyedTable, PartLog
 from curbline.sources.tables import POOL_SCHEMA, TRIP_FIELDS, read_table
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, KafkaTopics, decode_records, open_topics
-from curbline.sources.trip_files import address_lines, load_trip_files
+from curbline.sources.trip_files import address_lines, load_trip_files, read_trip_lines
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows, dicts, sql_rows
+from tests.conftest import session_settings
 from tests.samples import ping, table, wire_line
 
 
@@ -34,7 +38,7 @@ def test_verdicts_on_messages(spark):
         (None, "rejected", "empty"),
     ]
     screened = wire.screen_messages(table(spark, examples, "payload string"))
-    parsed = wire.parse_payloads(screened.select("payload", F.col("payload").alias("line"), "verdict"))
+    parsed = wire.parse_payloads(screened.selectExpr("payload", "payload AS line", "verdict"))
     assert_same_rows(parsed.select("line", "status", "verdict"), examples)
 
 
@@ -58,7 +62,7 @@ def test_encoded_trips_read_back_or_are_quarantined(spark, odd_data, tmp_path):
 
 def test_trip_files_lose_their_header_and_blank_lines_only(spark, tmp_path):
     header, line = ",".join(TRIP_FIELDS), wire_line().partition(",")[2]
-    (tmp_path / "a.csv").write_text("\n".join(["﻿" + header, line, "", " ", line, header]))
+    (tmp_path / "a.csv").write_text("\n".join(["\ufeff" + header, line, "", " ", line, header]))
     (tmp_path / "b.csv").write_text("\r\n".join([header, line + ",7", '"' + line, "2", ""]))
     (tmp_path / "c.csv").write_text(header)
     trips = load_trip_files(spark, f"{tmp_path}/*.csv", f"{tmp_path}/table")
@@ -85,6 +89,17 @@ def test_lines_are_split_evenly_and_alike_on_every_run(spark, medium_data, tmp_p
         assert [row["sender_id"] for row in lines] == [str(number) for number in range(len(lines))]
 
 
+def test_lines_keep_their_number_when_a_file_is_read_in_pieces(spark, tmp_path):
+    files = {"long.csv": [f"line {n}" * (n % 3) for n in range(500)], "short.csv": ["only"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        assert_same_rows(
+            read_trip_lines(spark, str(tmp_path)).drop("file_id"),
+            [numbered for lines in files.values() for numbered in enumerate(lines, 1)],
+        )
+
+
 def test_cab_ids_wrap_around(spark):
     lines = spark.range(1, 10_004).selectExpr("0L AS file_id", "id AS line_no", "'x' AS line_text")
     last = address_lines(lines).where("line_no > 10000").select("line_no", "payload")
@@ -114,8 +129,11 @@ def test_a_failed_write_leaves_no_part_and_a_second_writer_is_refused(spark, tmp
 
 
 def test_a_keyed_table_counts_each_load_once_across_snapshots(spark, tmp_path):
+    def add_up(rows):
+        return rows.selectExpr("sum(n) AS n")
+
     def opened():
-        return KeyedTable(spark, str(tmp_path), "n long", lambda rows: rows.selectExpr("sum(n) AS n"))
+        return KeyedTable(spark, str(tmp_path), "n long", add_up)
 
     for load in [*range(COMPACT_EVERY + 1), COMPACT_EVERY, 3]:
         opened().upsert(spark.range(1, 2, 1, 1).toDF("n"), load)

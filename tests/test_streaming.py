@@ -68,9 +68,9 @@ def assert_has_rows_of(result, statement, data_dir):
         ),
     ],
 )
-def test_order_batches_and_restarts_do_not_matter(spark, odd_data, tmp_path, start, tables, statement):
-    result = feed(spark, tmp_path, start, {name: shuffled_halves(odd_data, name) for name in tables})
-    assert_has_rows_of(result, getattr(streams, statement), odd_data)
+def test_order_and_restarts_do_not_matter(spark, odd_data, tmp_path, start, tables, statement):
+    pieces = {name: shuffled_halves(odd_data, name) for name in tables}
+    assert_has_rows_of(feed(spark, tmp_path, start, pieces), getattr(streams, statement), odd_data)
 
 
 def test_every_cab_message_ends_in_the_pool_or_the_quarantine(spark, odd_data, tmp_path):
@@ -86,7 +86,8 @@ def test_every_cab_message_ends_in_the_pool_or_the_quarantine(spark, odd_data, t
 def test_late_log_entries_join_their_round(spark, odd_data, tmp_path):
     pieces = {"assignment_log": shuffled_halves(odd_data, "assignment_log")}
     log = feed(spark, tmp_path, ingest.start_assignment_sink, pieces)
-    assert_has_rows_of(log.select("*", *records.flat_points()), streams.ASSIGNMENT_SINK_SQL, odd_data)
+    flat = log.select("*", *records.flat_points())
+    assert_has_rows_of(flat, streams.ASSIGNMENT_SINK_SQL, odd_data)
     assert len(list((tmp_path / "job" / "log").glob("round_id=*"))) > 1
 
 
@@ -113,6 +114,24 @@ def test_a_lateness_bounds_what_still_counts(spark, tmp_path):
     assert_same_rows(sessions, [("A", at(95), at(100), 2)])
 
 
+def test_an_answer_at_the_deadline_confirms_and_a_later_one_does_not(spark, tmp_path):
+    asked = [samples.request(number, 0) for number in (1, 1, 2, 3)]
+    logged = [
+        {"entry_id": number, "request_id": number, "logged_at": at(seconds), "cab_id": "A"}
+        for number, seconds in ((1, 10), (2, 10.001), (3, -0.001))
+    ]
+    tables = {"ride_requests": [asked, []], "assignment_log": [[], logged]}
+    pieces = {
+        name: [samples.arrow_table(rows, SCHEMAS[name]) for rows in loads]
+        for name, loads in tables.items()
+    }
+    start = partial(riders.start_booking_timeouts, lateness="1 minute")
+    assert_same_rows(
+        feed(spark, tmp_path, start, pieces).select("request_id", "status", "wait_ms"),
+        [(1, "confirmed", 10_000), (2, "timed_out", None), (3, "timed_out", None)],
+    )
+
+
 def test_the_fence_remembers_sides_across_restarts(spark, tmp_path):
     lat, lon = inputs.WATCHED_POINT
     pieces = ping_pieces(
