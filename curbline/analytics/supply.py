@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.dispatch import records
 from curbline.functions.clock import MICROS_PER_SECOND, round_id
-from curbline.functions.geo import NEARBY_MM, distance_mm, map_cell
+from curbline.functions.geo import NEARBY_MM, SearchGrid, distance_mm, map_cell
 from curbline.operators.nearest import CANDIDATES, Search, TickWindow, nearest_join, nearest_lists
 from curbline.operators.radius import radius_join
 from curbline.operators.skew import lookup_join, pair_join
@@ -30,24 +30,49 @@ def neighbour_lists(
     )
 
 
-def nearby_supply(
-    pickups: DataFrame, positions: DataFrame, radius_mm: int = NEARBY_MM
-) -> DataFrame:
-    """Count the pings and distinct cabs within the radius of each request, and the least distance.
+def counted_stops(positions: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
+    """Sum up positions by point, ready for :func:`nearby_supply` with the same radius.
 
-    Requests on one point are answered once, and a cab's pings on one point are counted up first.
+    A cab keeps its ``cab_id`` only where one search could find it on several points. The others
+    are merely counted, as ``n_lone``, so a station full of cabs becomes a few rows.
     """
-    pickups = pickups.select("request_id", "lat", "lon").distinct()
-    sites = pickups.groupBy("lat", "lon").agg(F.min("request_id").alias("request_id"))
+    cells = SearchGrid(radius_mm).covering_cells()
     stops = positions.groupBy("lat", "lon", "cab_id").agg(
         F.min("ping_id").alias("ping_id"), F.count("*").alias("n_pings")
     )
+    cells_to_itself = (
+        stops.withColumn("cell", F.explode(cells))
+        .groupBy("cab_id", "cell")
+        .agg(F.min("ping_id").alias("ping_id"), F.count("*").alias("n_stops"))
+        .where("n_stops = 1")
+        .groupBy("ping_id")
+        .agg(F.count("*").alias("n_cells"))
+    )
+    return (
+        stops.join(cells_to_itself, "ping_id", "left")
+        .withColumn("lone", F.col("n_cells").eqNullSafe(F.size(cells)))
+        .groupBy("lat", "lon", F.when(~F.col("lone"), F.col("cab_id")).alias("cab_id"))
+        .agg(
+            F.min("ping_id").alias("ping_id"),
+            F.sum("n_pings").alias("n_pings"),
+            F.count_if("lone").alias("n_lone"),
+        )
+    )
+
+
+def nearby_supply(pickups: DataFrame, stops: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
+    """Count the pings and distinct cabs within the radius of each request, and the least distance.
+
+    ``stops`` come from :func:`counted_stops`. Requests on one point are answered once.
+    """
+    pickups = pickups.select("request_id", "lat", "lon").distinct()
+    sites = pickups.groupBy("lat", "lon").agg(F.min("request_id").alias("request_id"))
     per_site = (
         radius_join(sites, stops, radius_mm)
         .groupBy("lat", "lon")
         .agg(
             F.sum("n_pings").alias("n_pings"),
-            F.count_distinct("cab_id").alias("n_cabs"),
+            (F.sum("n_lone") + F.count_distinct("cab_id")).alias("n_cabs"),
             F.min("dist_mm").alias("nearest_mm"),
         )
     )

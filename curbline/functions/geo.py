@@ -40,11 +40,16 @@ def is_valid_point(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
 
 def distance_mm(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate) -> Column:
     """Haversine distance between two valid points, in millimetres rounded half up."""
+    return F.expr(distance_sql(lat1, lon1, lat2, lon2))
+
+
+def distance_sql(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate) -> str:
+    """:func:`distance_mm` as Spark SQL, for use inside a lambda or a statement."""
     lat1, lon1, lat2, lon2 = map(_sql, (lat1, lon1, lat2, lon2))
     north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
     east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     haversine = f"least({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}, 1)"
-    return F.expr(f"floor(asin(sqrt({haversine})) * {_sql(2 * EARTH_RADIUS_MM)} + 0.5D)")
+    return f"floor(asin(sqrt({haversine})) * {_sql(2 * EARTH_RADIUS_MM)} + 0.5D)"
 
 
 def checked_distance_mm(

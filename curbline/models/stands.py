@@ -5,11 +5,14 @@ then fitted side by side to those weighted cells, so the busiest area costs no m
 """
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from curbline.functions.geo import distance_mm, map_area, map_cell, point
+from curbline.functions.geo import distance_sql, map_area, map_cell
+from curbline.operators.arrow import as_result, numbers
+from curbline.session import shuffle_partitions
 
 AREA = ["area_y", "area_x"]
 STAND_SCHEMA = "area_y int, area_x int, stand_no int, stand_lat double, stand_lon double"
@@ -21,53 +24,42 @@ MAX_ITERATIONS = 30
 
 def place_stands(pickups: DataFrame, per_area: int = STANDS, seed: int = 0) -> DataFrame:
     """Up to ``per_area`` stands in each area: ``stand_no``, ``stand_lat`` and ``stand_lon``."""
+    schema = StructType.fromDDL(STAND_SCHEMA)
 
-    def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["cell_y", "cell_x"])
-        area_y, area_x = cells[AREA].iloc[0]
-        # Within one degree the map is flat enough once longitudes are scaled.
-        scale = np.array([1.0, np.cos(np.radians(min(area_y, 89) + 0.5))])
-        points, weights = cells[["lat", "lon"]].to_numpy(), cells["weight"].to_numpy()
+    def fit(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("cell_y", "ascending"), ("cell_x", "ascending")])
+        points = np.column_stack([numbers(cells["lat"]), numbers(cells["lon"])])
         if len(points) > per_area:
-            centres = _k_means(points * scale, weights, per_area, seed) / scale
+            # Within one degree the map is flat enough once longitudes are scaled.
+            scale = np.array([1.0, np.cos(np.radians(min(cells["area_y"][0].as_py(), 89) + 0.5))])
+            centres = _k_means(points * scale, numbers(cells["weight"]), per_area, seed) / scale
             points = np.clip(centres, points.min(axis=0), points.max(axis=0))
-        stands = pd.DataFrame(points, columns=["stand_lat", "stand_lon"])
-        return stands.assign(area_y=area_y, area_x=area_x, stand_no=stands.index)
+        area = cells.select(AREA).slice(0, len(points))
+        return as_result([*area.columns, np.arange(len(points)), *points.T], schema)
 
     # Decimal means do not depend on the order of addition, so a retried task fits the same stands.
     means = [F.expr(f"double(avg({axis}::DECIMAL(10, 7))) AS {axis}") for axis in ("lat", "lon")]
     return (
         pickups.groupBy(*map_area(), *map_cell(per_degree=CELLS_PER_DEGREE))
         .agg(*means, F.count("*").alias("weight"))
+        .repartition(shuffle_partitions(pickups.sparkSession), *AREA)
         .groupBy(*AREA)
-        .applyInPandas(fit, STAND_SCHEMA)
+        .applyInArrow(fit, schema)
     )
 
 
-def with_nearest_stand(pickups: DataFrame, stands: DataFrame, per_area: int = STANDS) -> DataFrame:
+def with_nearest_stand(pickups: DataFrame, stands: DataFrame) -> DataFrame:
     """Add the area, its nearest stand and ``dist_mm`` to it; ties go to the lower stand."""
-    numbered_place = F.struct("stand_no", point("stand_lat", "stand_lon"))
-    places = F.map_from_entries(F.collect_list(numbered_place))
-
-    def measured(number: int) -> Column:
-        place = f"stands[{number}]"
-        dist_mm = distance_mm("lat", "lon", f"{place}.lat", f"{place}.lon").alias("dist_mm")
-        stand = F.struct(dist_mm, F.lit(number).alias("no"), F.expr(place).alias("place"))
-        return F.when(F.expr(place).isNotNull(), stand)
-
+    stand = F.struct("stand_no", "stand_lat", "stand_lon")
     # The globe has 65,341 one-degree areas, which bounds the broadcast.
+    per_area = F.broadcast(stands.groupBy(*AREA).agg(F.collect_list(stand).alias("stands")))
+    dist_mm = distance_sql("lat", "lon", "stand.stand_lat", "stand.stand_lon")
+    measured = f"transform(stands, stand -> named_struct('dist_mm', {dist_mm}, 'stand', stand))"
     return (
         pickups.select("*", *map_area())
-        .join(F.broadcast(stands.groupBy(*AREA).agg(places.alias("stands"))), AREA)
-        .withColumn("nearest", F.array_min(F.array(*map(measured, range(per_area)))))
-        .select(
-            *pickups.columns,
-            *AREA,
-            F.col("nearest.no").alias("stand_no"),
-            F.col("nearest.place.lat").alias("stand_lat"),
-            F.col("nearest.place.lon").alias("stand_lon"),
-            "nearest.dist_mm",
-        )
+        .join(per_area, AREA)
+        .withColumn("nearest", F.array_min(F.expr(measured)))
+        .select(*pickups.columns, *AREA, "nearest.stand.*", "nearest.dist_mm")
     )
 
 

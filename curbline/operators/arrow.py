@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from curbline.session import shuffle_partitions
 
@@ -17,13 +17,15 @@ TASK = "_task"
 def deal(rows: DataFrame, scope: Sequence[str], parts: Sequence[str]) -> DataFrame:
     """Shuffle rows to the ``TASK`` of their group.
 
-    ``parts`` are integer columns that number the pieces of a scope. The pieces are equally
-    costly, so they are dealt to tasks in turn; a hash would give some tasks several and others
-    none.
+    ``parts`` are integer columns that number the pieces of a scope. Pieces are dealt to tasks in
+    turn, and so are consecutive values of a long scope column such as the round. A plain hash of
+    a few costly groups would give some tasks several and others none.
     """
     tasks = shuffle_partitions(rows.sparkSession) if scope or parts else 1
-    first_task = f"bigint(hash({', '.join(scope)}))" if scope else "0"
-    task = F.expr(f"int(pmod({' + '.join([first_task, *parts])}, {tasks}))")
+    counted = [name for name in scope if rows.schema[name].dataType == LongType()]
+    laps = [f"{name} div {tasks}" if name in counted else name for name in scope]
+    offsets = [f"hash({', '.join(['0', *laps])})", *counted, *parts]
+    task = F.expr(f"int(pmod({' + '.join(f'{each} % {tasks}' for each in offsets)}, {tasks}))")
     return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
 
 

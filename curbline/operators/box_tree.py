@@ -6,7 +6,7 @@ import numpy as np
 
 from curbline.functions.geo import EARTH_RADIUS_MM
 
-LEAF_ITEMS = 16
+LEAF_ITEMS = 32
 
 # For lists longer than this, measuring every item is cheaper than merging leaf after leaf.
 LONGEST_WALKED_LIST = 128
@@ -58,15 +58,15 @@ def halve(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.nd
     axes, cuts = np.zeros(1 << depth, np.int64), np.zeros(1 << depth)
     for level in range(depth):
         nodes = np.arange(1 << level)
-        blocks = coordinates.reshape(len(coordinates), len(nodes), -1)
-        size = blocks.shape[2]
-        axis = np.ptp(blocks, axis=2).argmax(axis=0)
-        values = blocks[axis, nodes]
+        blocks = order.reshape(len(nodes), -1)
+        size = blocks.shape[1]
+        a_few = coordinates.take(blocks[:, :: -(-size // LEAF_ITEMS)].T, axis=1)
+        axis = np.ptp(a_few, axis=1).argmax(axis=0)
+        values = coordinates.take(blocks + len(order) * axis[:, None])
         moves = np.argpartition(values, size // 2, axis=1)
         axes[len(nodes) + nodes] = axis
         cuts[len(nodes) + nodes] = values[nodes, moves[:, size // 2]]
-        moves = (moves + nodes[:, None] * size).ravel()
-        order, coordinates = order[moves], coordinates.take(moves, axis=1)
+        order = order.take(moves + size * nodes[:, None]).ravel()
     return order.reshape(1 << depth, -1), axes, cuts
 
 
@@ -86,7 +86,9 @@ class BoxTree:
     ):
         self._low, self._high, self._ticks, self._labels = low, high, ticks, labels
         self._depth = ((len(low) - 1) // LEAF_ITEMS).bit_length()
-        slots, _, _ = halve((low + high) / 2, self._depth)
+        # A fourth axis, too short to matter elsewhere, keeps the items of one spot in order.
+        turn = np.arange(len(low)) if ticks is None else np.argsort(np.argsort(ticks, stable=True))
+        slots, _, _ = halve(np.column_stack([(low + high) / 2, turn * 1e-18]), self._depth)
         self._filled, self._items = slots < len(low), slots % len(low)
         self._node_low = self._per_node(low, np.minimum)
         self._node_high = self._per_node(high, np.maximum)

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.arrow import codes, numbers
+from curbline.operators.arrow import TASK, codes, deal, numbers
 from curbline.operators.skew import LargeScopes, lookup_join
-from curbline.session import TaskLimits, materialize_with, shuffle_partitions, write_out
+from curbline.session import TaskLimits, materialize_with, write_out
 
 EDGE_SCHEMA = "node long, other long"
 
@@ -64,7 +64,7 @@ def linked_components(links: DataFrame, link: str, scope: Sequence[str]) -> Data
         anchor[link_of] = nodes
         return pa.Table.from_batches([_stars(nodes, anchor[link_of], seed=0)])
 
-    scopes = few.repartition(shuffle_partitions(spark), *scope).groupBy(*scope)
+    scopes = deal(few, scope, []).groupBy(TASK, *scope)
     labels = scopes.applyInArrow(label, EDGE_SCHEMA).toDF("node", "component")
     if not large.n_scopes:
         return labels

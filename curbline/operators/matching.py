@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import z_order
-from curbline.operators.arrow import apply_to_groups, numbers
+from curbline.operators.arrow import TASK, apply_to_groups, deal, numbers
 from curbline.operators.blocks import (
     BLOCK,
     Block,
@@ -22,7 +22,6 @@ from curbline.operators.blocks import (
 )
 from curbline.operators.nearest import (
     CANDIDATES,
-    MIN_TASK_PROBES,
     Load,
     Search,
     TileSearch,
@@ -36,6 +35,9 @@ from curbline.session import TaskLimits, materialize
 # keep outbidding each other are cut once more, larger and so with less border.
 ATTEMPTS = ((1, 16), (8, math.inf))
 
+# Blocks are made up to this many times smaller than usual if cores would otherwise stand idle.
+MOST_SUBDIVISION = 3
+
 
 @dataclass(frozen=True)
 class Greedy:
@@ -94,7 +96,7 @@ def assign_nearest(
     """List each request's ``k`` nearest pings and match them; see :func:`match_lists`."""
     limits, search = TaskLimits.of(requests.sparkSession), Search(k, scope=scope)
     load = load or measure_load(requests, pings, scope)
-    worth_slicing = not scope and load.probes > 2 * MIN_TASK_PROBES
+    worth_slicing = not scope and load.useful_tasks() > 1
     is_large = load.targets > limits.tile_rows or load.probes > limits.block_requests
     if load.tiling or is_large or worth_slicing:
         lists = nearest_lists(requests, pings, search, load)
@@ -143,7 +145,7 @@ def match_lists(
         return block.picks(rule.choose(block), schema)
 
     def one_block_each(rows: DataFrame) -> DataFrame:
-        scopes = rows.withColumn(BLOCK, F.lit(0)).groupBy(*scope, BLOCK)
+        scopes = deal(rows, scope, []).groupBy(TASK, *scope)
         return scopes.applyInArrow(lambda block: pick(block, None), schema)
 
     if most_requests is not None and most_requests <= block_requests:
@@ -151,6 +153,7 @@ def match_lists(
 
     lists = materialize(lists)
     sizes = lists.groupBy(*scope).agg(F.count("*").alias("n_left"))
+    cores = lists.sparkSession.sparkContext.defaultParallelism
     locality = z_order() if locality is None else locality
     for growth, passes in ATTEMPTS:
         size = growth * block_requests
@@ -158,7 +161,10 @@ def match_lists(
         if not large.n_scopes:
             return one_block_each(lists)
         few, many = large.split(lists)
-        blocks = cut_into_blocks(many, math.ceil(large.n_rows / size), scope, locality)
+        count = math.ceil(large.n_rows / size)
+        if growth == 1:
+            count = max(count, min(cores, MOST_SUBDIVISION * count))
+        blocks = cut_into_blocks(many, count, scope, locality)
         standing = settle_claims(blocks, scope, rule, passes)
         if standing is not None:
             break

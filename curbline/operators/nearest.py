@@ -37,6 +37,7 @@ from curbline.operators.skew import (
     every_slice,
     group_sizes,
     own_slice,
+    ready_to_copy,
     slice_groups,
 )
 from curbline.operators.tiling import LEVEL, TILE, Tiling
@@ -47,8 +48,12 @@ CANDIDATES = 10
 
 WAVE_GROWTH = 8
 
-# Below this many probes a further task costs more than it saves.
+# A further copy of a tile pays off from this many probes, and one probe for so many of its targets.
 MIN_TASK_PROBES = 4_000
+TARGETS_PER_PROBE = 8
+
+# How many probes walk a tile's index together, which bounds a task's working memory.
+PROBES_AT_ONCE = 10_000
 
 
 class TickWindow(NamedTuple):
@@ -100,6 +105,10 @@ class Load(NamedTuple):
     targets: int
     tiling: Tiling | None = None
 
+    def useful_tasks(self) -> int:
+        """How many tasks can share the probes to advantage, if each has to index all targets."""
+        return max(1, self.probes // max(MIN_TASK_PROBES, self.targets // TARGETS_PER_PROBE))
+
 
 def measure_load(probes: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> Load:
     """Count the fullest scope of either side, in one job."""
@@ -127,9 +136,10 @@ def nearest_lists(
         return _WaveSearch(probes, targets, search, load).run()
 
     # Each scope is one tile. Scopes run side by side; a lone tile is copied to several tasks.
-    busy_cores = min(spark.sparkContext.defaultParallelism, load.probes // MIN_TASK_PROBES)
-    slices = 1 if search.scope else max(1, busy_cores, math.ceil(load.probes / limits.probe_rows))
+    busy_cores = min(spark.sparkContext.defaultParallelism, load.useful_tasks())
+    slices = 1 if search.scope else max(busy_cores, math.ceil(load.probes / limits.probe_rows))
     search_tile = TileSearch(probes, targets, search, search.recall)
+    targets = ready_to_copy(targets, search.target_id, slices)
     return apply_to_groups(
         probes.withColumn(SLICE, own_slice(search.probe_id, F.lit(slices))),
         targets.withColumn(SLICE, every_slice(F.lit(slices))),
@@ -193,7 +203,7 @@ class TileSearch:
             labels=codes(targets[search.distinct])[0] if search.distinct else None,
         )
 
-        def lists_for(batch: pa.Table, k: int) -> pa.ListArray:
+        def lists_for(batch: pa.RecordBatch, k: int) -> pa.ListArray:
             from_lat, from_lon = numbers(batch["lat"]), numbers(batch["lon"])
             items, distances = tree.nearest(
                 unit_vectors(from_lat, from_lon),
@@ -209,8 +219,11 @@ class TileSearch:
             return ragged(found, pa.StructArray.from_arrays(fields, hits.column_names))
 
         depths = numbers(probes[search.depth]) if search.depth else np.full(len(probes), search.k)
-        runs = zip(*np.unique(depths, return_index=True, return_counts=True))
-        return pa.chunked_array([lists_for(probes.slice(at, size), int(k)) for k, at, size in runs])
+        lists = []
+        for k, first, size in zip(*np.unique(depths, return_index=True, return_counts=True)):
+            batches = probes.slice(first, size).combine_chunks().to_batches(PROBES_AT_ONCE)
+            lists += [lists_for(batch, int(k)) for batch in batches]
+        return pa.chunked_array(lists)
 
 
 class _WaveSearch:

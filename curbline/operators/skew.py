@@ -14,6 +14,7 @@ SALTED_KEYS = 1_000
 SAMPLES_PER_SLICE = 100
 
 SLICE = "_slice"
+MANY_COPIES = 32
 
 
 class Sliced(NamedTuple):
@@ -35,6 +36,13 @@ def every_slice(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), (slices - 1).cast("int")))
 
 
+def ready_to_copy(rows: DataFrame, row_id: str, copies: int) -> DataFrame:
+    """Spread rows that are about to be copied many times, so that no task makes all the copies."""
+    if copies <= MANY_COPIES:
+        return rows
+    return rows.repartition(shuffle_partitions(rows.sparkSession), row_id)
+
+
 def group_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key on either side, as ``n_left`` and ``n_right``."""
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
@@ -92,7 +100,10 @@ def slice_groups(
         F.ceil(F.col("n_right") / most_rows[1]).alias("_rights"),
     )
     overfull, seen = materialize_with(
-        slices.where("_lefts > 1 OR _rights > 1"), groups=F.count("*"), rights=F.max("_rights")
+        slices.where("_lefts > 1 OR _rights > 1"),
+        groups=F.count("*"),
+        lefts=F.max("_lefts"),
+        rights=F.max("_rights"),
     )
     if seen.groups == 0:
         return Sliced(left, right)
@@ -104,6 +115,8 @@ def slice_groups(
         placed = rows.join(overfull, list(keys), "left").withColumns({"_i": row, "_j": column})
         return placed.select(*rows.columns, (F.col("_i") * rights + F.col("_j")).alias(SLICE))
 
+    left = ready_to_copy(left, row_ids[0], seen.rights)
+    right = ready_to_copy(right, row_ids[1], seen.lefts)
     return Sliced(
         on_grid(left, own_slice(row_ids[0], lefts), every_slice(rights)),
         on_grid(right, every_slice(lefts), own_slice(row_ids[1], rights)),

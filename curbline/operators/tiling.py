@@ -129,8 +129,8 @@ class Tiling:
 
 
 def _level_for(rows: Column, tile_rows: int) -> Column:
-    """How often to halve ``rows`` points, leaving a fifth of each tile for sampling error."""
-    halvings = F.least(F.ceil(F.log2(rows / (0.8 * tile_rows))), F.lit(MAX_LEVEL))
+    """How often to halve ``rows`` points. Tiles aim at a third of the limit, as cuts are rough."""
+    halvings = F.least(F.ceil(F.log2(3 * rows / tile_rows)), F.lit(MAX_LEVEL))
     return F.when(rows > tile_rows, halvings).otherwise(0).cast("int")
 
 

@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every round repeats the same plans, whose generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state grows with the input, so it is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,9 +62,9 @@ class TaskLimits:
         broadcast_rows: narrow bookkeeping rows that may be broadcast.
     """
 
-    tile_rows: int = 200_000
-    probe_rows: int = 100_000
-    block_requests: int = 50_000
+    tile_rows: int = 600_000
+    probe_rows: int = 150_000
+    block_requests: int = 150_000
     walk_rows: int = 1_000_000
     cell_rows: int = 2_000
     graph_edges: int = 1_000_000
@@ -88,9 +90,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few files before costly work on its rows. A large scan is left as it is."""
+    """Spread a small scan, which may be a single row group, before costly work on its rows."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -36,7 +36,8 @@ def scan_trip_files(spark: SparkSession, path: str, folder_columns: str = "") ->
     # With every column read as text, only a wrong number of fields makes a line corrupt.
     miscounted = F.col("_miscounted").isNotNull()
     lines = texts.where(~miscounted | trimmed("_miscounted").isNotNull())
-    typed = convert_fields(lines, TRIP_FIELDS)
+    fields = lines.withColumns({name: trimmed(name) for name in TRIP_FIELDS})
+    typed = convert_fields(fields, TRIP_FIELDS)
     return typed.withColumn("malformed", miscounted | F.col("unfit")).drop("_miscounted", "unfit")
 
 

@@ -25,8 +25,8 @@ def with_roles(cab_rows: DataFrame, rider_rows: DataFrame) -> DataFrame:
 
 
 def convert_fields(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Replace text columns by their values, and add ``unfit`` if one held something else."""
-    texts = texts.withColumns({f"_{name}": trimmed(name) for name in types})
+    """Replace trimmed text columns by their values, and add ``unfit`` if one was no such value."""
+    texts = texts.selectExpr("*", *(f"{name} AS _{name}" for name in types))
     values = texts.withColumns(
         {name: parse_value(F.col(f"_{name}"), data_type) for name, data_type in types.items()}
     )
@@ -95,9 +95,12 @@ def encode_payload(id_column: str) -> Column:
 
 
 def _split_payloads(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    # Trimming in a loop keeps the generated code small enough for the JVM to compile.
+    positions = F.lit([POSITION[name] for name in types])
     texts = (
         messages.withColumn("_fields", F.split("payload", ","))
-        .withColumns({name: F.get("_fields", POSITION[name]) for name in types})
+        .withColumn("_texts", F.transform(positions, lambda at: trimmed(F.get("_fields", at))))
+        .withColumns({name: F.expr(f"_texts[{index}]") for index, name in enumerate(types)})
         .withColumn("n_fields", F.array_size("_fields"))
     )
-    return convert_fields(texts.drop("_fields"), types)
+    return convert_fields(texts.drop("_fields", "_texts"), types)

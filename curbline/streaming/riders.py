@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.analytics.supply import nearby_supply
+from curbline.analytics.supply import counted_stops, nearby_supply
 from curbline.dispatch import records
 from curbline.functions.clock import millis_between
 from curbline.functions.geo import NEARBY_MM
+from curbline.session import write_out
 from curbline.sources.store import KeyedTable
 from curbline.streaming.jobs import Job, each_batch, without_copies
 
@@ -21,10 +22,10 @@ def start_nearby_supply(
         "request_id long, n_pings long, n_cabs long, nearest_mm long",
         lambda rows: rows.distinct(),
     )
-    positions = records.pool_positions(pool)
+    stops = write_out(counted_stops(records.pool_positions(pool), radius_mm))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        supply.upsert(nearby_supply(batch, positions, radius_mm), batch_id)
+        supply.upsert(nearby_supply(batch, stops, radius_mm), batch_id)
 
     pickups = records.located(requests).select("request_id", "lat", "lon")
     return Job(each_batch(pickups, folder, handle), supply.read)

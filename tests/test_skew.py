@@ -29,6 +29,13 @@ def test_pair_join_equals_a_plain_join(spark, any_task_size):
     )
 
 
+def test_a_few_rows_may_meet_very_many(spark, split_tasks):
+    left, right = keyed(spark, 1000, "left_id"), keyed(spark, 10, "right_id")
+    assert_same_rows(
+        pair_join(left, right, ["key"], ("left_id", "right_id")), left.join(right, "key")
+    )
+
+
 def test_slices_of_a_hot_key_stay_small(spark):
     left, right = (keyed(spark, 2000, name).dropna() for name in ("left_id", "right_id"))
     sliced = slice_groups(left, right, ["key"], ("left_id", "right_id"), (100, 100))
