@@ -47,14 +47,14 @@ def build_session(
 
 @dataclass(frozen=True)
 class TaskLimits:
-    """How much one task may hold. Larger groups are split; results never depend on the limits.
+    """How much one task may hold. Larger groups are split, which changes no exact result.
 
     Each field can be set on the session as ``spark.curbline.<field>``.
 
     Attributes:
         tile_rows: stored points that one nearest-neighbour task indexes.
         probe_rows: query points that one nearest-neighbour task answers.
-        block_requests: requests that one matching task decides.
+        block_requests: requests that one matching task decides; eight times that at worst.
         walk_rows: requests and pings of a scope that one task matches without candidate lists.
         cell_rows: rows of either side that meet under one key of a pair join.
         graph_edges: edges that one connected-components task contracts at a time.

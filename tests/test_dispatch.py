@@ -82,6 +82,13 @@ def test_rounds_too_large_for_one_task(spark, tmp_path, split_tasks):
     assert_dispatched(run_backfill(spark, tmp_path, pool, pings, requests), pool, pings, requests)
 
 
+def test_an_evenly_spread_pool_is_searched_where_it_is_cached(spark, tmp_path, split_tasks):
+    pool = [ping(number, f"cab {number % 70}", number) for number in range(90)]
+    pings = [ping(100 + n, f"cab {n}", 7.31 * n, n / 2) for n in range(1, 12)]
+    requests = [request(number, 22.4 * (number % 5), number / 10) for number in range(60)]
+    assert_dispatched(run_backfill(spark, tmp_path, pool, pings, requests), pool, pings, requests)
+
+
 def test_the_pool_is_the_same_after_compaction(spark, tmp_path):
     pings, requests = samples.random_pings(200, 8, rounds=20), samples.random_requests(16, 8, 20)
     assert_dispatched(run_backfill(spark, tmp_path, [], pings, requests), [], pings, requests)
