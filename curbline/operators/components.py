@@ -62,7 +62,7 @@ def linked_components(links: DataFrame, link: str, scope: Sequence[str]) -> Data
         nodes, (link_of, values) = numbers(rows["node"]), codes(rows[link])
         anchor = np.empty(len(values), np.int64)
         anchor[link_of] = nodes
-        return pa.Table.from_batches([_stars(nodes, anchor[link_of], seed=0)])
+        return pa.Table.from_batches([as_stars(nodes, anchor[link_of])])
 
     scopes = deal(few, scope, []).groupBy(TASK, *scope)
     labels = scopes.applyInArrow(label, EDGE_SCHEMA).toDF("node", "component")
@@ -82,18 +82,19 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
             held.append(batch)
             size += batch.num_rows
             if size >= task_edges:
-                yield _stars(*map(numbers, pa.Table.from_batches(held).columns), seed)
+                yield as_stars(*map(numbers, pa.Table.from_batches(held).columns), seed)
                 held, size = [], 0
         if size:
-            yield _stars(*map(numbers, pa.Table.from_batches(held).columns), seed)
+            yield as_stars(*map(numbers, pa.Table.from_batches(held).columns), seed)
 
     return edges.select("node", "other").mapInArrow(collapse, EDGE_SCHEMA)
 
 
-def _stars(node: np.ndarray, other: np.ndarray, seed: int) -> pa.RecordBatch:
-    """Centres are the lowest nodes in a scrambled order that all tasks share.
+def as_stars(node: np.ndarray, other: np.ndarray, seed: int = 0) -> pa.RecordBatch:
+    """Replace edges by one edge from each node to the centre of its component.
 
-    That shrinks a long chain by a constant factor each time, whatever the order of its ids.
+    Centres are the lowest nodes in a scrambled order that all tasks share. That shrinks a long
+    chain by a constant factor each time, whatever the order of its ids.
     """
     ends, nodes = codes(pa.array(np.concatenate([node, other])))
     scrambled = numbers(nodes).view(np.uint64)
