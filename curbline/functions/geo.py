@@ -46,10 +46,13 @@ def distance_mm(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coor
 def distance_sql(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate) -> str:
     """:func:`distance_mm` as Spark SQL, for use inside a lambda or a statement."""
     lat1, lon1, lat2, lon2 = map(_sql, (lat1, lon1, lat2, lon2))
-    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-    east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    haversine = f"least({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}, 1)"
-    return f"floor(asin(sqrt({haversine})) * {_sql(2 * EARTH_RADIUS_MM)} + 0.5D)"
+    north, east, middle = f"{lat2} - {lat1}", f"{lon2} - {lon1}", f"{lat1} + {lat2}"
+    across = f"cos(radians({lat1})) * cos(radians({lat2}))"
+    near = f"sqrt(pow(sin(radians({north}) / 2), 2) + {across} * pow(sin(radians({east}) / 2), 2))"
+    far = f"sqrt(pow(sin(radians({middle}) / 2), 2) + {across} * pow(cos(radians({east}) / 2), 2))"
+    # The arcsine loses precision towards the antipode, where the chord to that point makes up.
+    half_angle = f"if(abs({north}) + abs({east}) < 160, asin({near}), atan2({near}, {far}))"
+    return f"floor({half_angle} * {_sql(2 * EARTH_RADIUS_MM)} + 0.5D)"
 
 
 def checked_distance_mm(

@@ -27,19 +27,29 @@ def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 
 def haversine_mm(lat1, lon1, lat2, lon2) -> np.ndarray:
     """The array form of :func:`curbline.functions.geo.distance_mm`."""
+    near = _half_chord(lat1, lon1, lat2, lon2)
+    half_angle = np.arcsin(np.minimum(near, 1))
+    if np.any(opposite := near > 0.99):
+        far = _half_chord(lat1, lon1, -lat2, lon2 + 180)
+        half_angle = np.where(opposite, np.arctan2(near, far), half_angle)
+    return _arc_mm(half_angle)
+
+
+def _half_chord(lat1, lon1, lat2, lon2) -> np.ndarray:
     north = np.sin(np.radians(lat2 - lat1) / 2)
     east = np.sin(np.radians(lon2 - lon1) / 2)
-    haversine = north * north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * (east * east)
-    return _arc_mm(np.sqrt(haversine))
+    across = np.cos(np.radians(lat1)) * np.cos(np.radians(lat2))
+    return np.sqrt(north * north + across * (east * east))
 
 
-def _arc_mm(half_chord: np.ndarray) -> np.ndarray:
-    return (np.arcsin(np.clip(half_chord, 0, 1)) * (2 * EARTH_RADIUS_MM) + 0.5).astype(np.int64)
+def _arc_mm(half_angle: np.ndarray) -> np.ndarray:
+    return (half_angle * (2 * EARTH_RADIUS_MM) + 0.5).astype(np.int64)
 
 
 def _box_distance_mm(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     gap = np.minimum(np.maximum(points, low), high) - points
-    return _arc_mm((np.sqrt(np.einsum("...i,...i", gap, gap)) - CHORD_SLACK) / 2)
+    chord = np.sqrt(np.einsum("...i,...i", gap, gap)) - CHORD_SLACK
+    return _arc_mm(np.arcsin(np.clip(chord / 2, 0, 1)))
 
 
 def _unpacked(hits: np.ndarray, ceiling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,11 +16,11 @@ def valid(prefix: str = "") -> str:
 
 def distance(one: str, other: str) -> str:
     """Millimetres between the points that two column prefixes name."""
-    haversine = (
-        f"pow(sin(radians({other}lat - {one}lat) / 2), 2) + cos(radians({one}lat))"
-        f" * cos(radians({other}lat)) * pow(sin(radians({other}lon - {one}lon) / 2), 2)"
-    )
-    metres = f"2 * 6371008.8::DOUBLE * asin(sqrt(least({haversine}, 1)))"
+    across = f"cos(radians({one}lat)) * cos(radians({other}lat))"
+    east = f"radians({other}lon - {one}lon) / 2"
+    near = f"pow(sin(radians({other}lat - {one}lat) / 2), 2) + {across} * pow(sin({east}), 2)"
+    far = f"pow(sin(radians({other}lat + {one}lat) / 2), 2) + {across} * pow(cos({east}), 2)"
+    metres = f"2 * 6371008.8::DOUBLE * atan2(sqrt(abs({near})), sqrt(abs({far})))"
     return f"if({valid(one)} AND {valid(other)}, floor({metres} * 1000 + 0.5)::BIGINT, NULL)"
 
 

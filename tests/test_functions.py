@@ -3,12 +3,14 @@
 from datetime import datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import clock_micros, clock_reading, round_id
 from curbline.functions.geo import checked_distance_mm
 from curbline.functions.text import format_value, parse_value, trimmed
+from curbline.operators.box_tree import haversine_mm
 from tests.comparing import assert_same_rows
 from tests.conftest import session_settings
 from tests.samples import table
@@ -31,6 +33,13 @@ def test_distances(spark):
     assert_same_rows(pairs.select("*", checked_distance_mm(*"cdab")), examples)
 
 
+def test_antipodes_are_half_the_globe_apart_at_every_latitude(spark):
+    pairs = [(step / 4, 10.0, -step / 4, -170.0) for step in range(361)]
+    measured = table(spark, pairs, "a double, b double, c double, d double")
+    assert_same_rows(measured.select(checked_distance_mm(*"abcd")).distinct(), [(20_015_114_442,)])
+    assert set(haversine_mm(*np.array(pairs).T)) == {20_015_114_442}
+
+
 def test_rounds_start_on_the_epoch_and_round_down(spark):
     examples = [(-2_000_001, -2), (-1, -1), (0, 0), (1_999_999, 0), (2_000_000, 1)]
     times = table(spark, examples, "micros long").withColumn("ts", F.timestamp_micros("micros"))
