@@ -10,7 +10,8 @@ def with_hits(responses: DataFrame) -> DataFrame:
     """Replace ``response_json`` by ``hits``, an array of ``doc_id`` and ``cab_id``.
 
     Hits keep their order, and a field that a hit lacks is null. Malformed JSON or a missing list
-    gives no hits.
+    gives no hits. Of a repeated key the last value counts; Spark allows that only by a session
+    setting, which this turns on.
     """
     hits = F.transform("hits", lambda hit: F.struct(*_ids(hit)))
     return _with_raw_hits(responses).withColumn("hits", hits)
@@ -27,12 +28,14 @@ def hit_records(responses: DataFrame) -> DataFrame:
 
 
 def _with_raw_hits(responses: DataFrame) -> DataFrame:
-    # The parser stops at the end of the first JSON value. Nesting the text makes it notice
-    # anything that trails that value.
-    nested = F.concat(F.lit('{"body":'), "response_json", F.lit(',"whole":true}'))
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # The parser stops at the end of the first JSON value. So the text is put in a list with a seal
+    # that it cannot hold itself, which comes second only if the text is exactly one value.
+    seal = F.xxhash64("response_json").cast("string")
+    nested = F.concat(F.lit("["), "response_json", F.lit(',"'), seal, F.lit('"]'))
     hits = F.when(
-        F.try_variant_get("_document", "$.whole", "boolean"),
-        F.try_variant_get("_document", "$.body.hits.hits", "array<variant>"),
+        F.try_variant_get("_document", "$[1]", "string") == seal,
+        F.try_variant_get("_document", "$[0].hits.hits", "array<variant>"),
     )
     return (
         responses.withColumn("_document", F.try_parse_json(nested))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from curbline.functions.text import trimmed
 from curbline.operators.ordered import numbered
+from curbline.operators.skew import broadcast_if_small
 from curbline.sources.store import PartLog
 from curbline.sources.tables import TRIP_FIELDS
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, Topics
-from curbline.sources.wire import convert_fields
+from curbline.sources.wire import split_fields
 
 # How many made-up ids each side cycles through when recorded trips stand in for live senders.
 CAB_IDS = 10_000
@@ -24,21 +25,21 @@ def scan_trip_files(spark: SparkSession, path: str, folder_columns: str = "") ->
     malformed unless it has exactly 19 fields that all fit their types. ``folder_columns`` declares
     the columns that folder names carry, such as ``file_id long`` for ``file_id=7``.
     """
-    columns = [f"{name} string" for name in (*TRIP_FIELDS, "_miscounted")]
-    texts = spark.read.csv(
-        path,
-        schema=", ".join([*columns, folder_columns] if folder_columns else columns),
-        header=True,
-        quote="",
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="_miscounted",
+    schema = ", ".join(filter(None, ["value string", folder_columns]))
+    texts = spark.read.schema(schema).text(path, lineSep="\n")
+    # Spark's CSV reader would skip the headers, but also every line of control characters.
+    lines = texts.select("*", "_metadata", F.monotonically_increasing_id().alias("_position"))
+    headers = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .groupBy("_metadata.file_path")
+        .agg(F.min("_position").alias("_position"))
+    )
+    headers = broadcast_if_small(headers.select("_position"), len(texts.inputFiles()))
+    body = lines.join(headers, "_position", "left_anti").where(trimmed("value").isNotNull())
+    malformed = (F.col("n_fields") != len(TRIP_FIELDS)) | F.col("unfit")
+    return split_fields(body, "value", TRIP_FIELDS).select(
+        *TRIP_FIELDS, *texts.columns[1:], malformed.alias("malformed")
     )
-    # With every column read as text, only a wrong number of fields makes a line corrupt.
-    miscounted = F.col("_miscounted").isNotNull()
-    lines = texts.where(~miscounted | trimmed("_miscounted").isNotNull())
-    fields = lines.withColumns({name: trimmed(name) for name in TRIP_FIELDS})
-    typed = convert_fields(fields, TRIP_FIELDS)
-    return typed.withColumn("malformed", miscounted | F.col("unfit")).drop("_miscounted", "unfit")
 
 
 def load_trip_files(

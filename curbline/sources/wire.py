@@ -1,6 +1,6 @@
 """The wire format of both topics: an id and a trip's 19 fields on one unquoted line."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from curbline.functions.text import format_value, parse_value, trimmed
 from curbline.sources.tables import TRIP_FIELDS
 
 WIRE_FIELDS = {"id": "string", **TRIP_FIELDS}
-POSITION = {name: position for position, name in enumerate(WIRE_FIELDS)}
 
 CAB, RIDER = "cab", "rider"
 REJECTING_VERDICTS = ("empty", "no_id", "bad_point")
@@ -40,7 +39,7 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     A message is ``rejected`` without an id or a valid pickup, ``flagged`` if it has another
     number of fields or an unfit one, and else ``ok``. Whatever could be read is kept.
     """
-    parsed = _split_payloads(messages, WIRE_FIELDS)
+    parsed = split_fields(messages, "payload", WIRE_FIELDS)
     status = (
         F.when(F.col("id").isNull() | ~is_valid_point("pickup_lat", "pickup_lon"), "rejected")
         .when((F.col("n_fields") != len(WIRE_FIELDS)) | F.col("unfit"), "flagged")
@@ -57,7 +56,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     ``field_count``, ``zero_point`` and ``ok`` that applies. The first three make it unusable.
     """
     needed = ("id", "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon")
-    parsed = _split_payloads(messages, {name: WIRE_FIELDS[name] for name in needed})
+    parsed = split_fields(messages, "payload", WIRE_FIELDS, needed)
     verdict = (
         F.when(trimmed("payload").isNull(), "empty")
         .when(F.col("id").isNull(), "no_id")
@@ -94,11 +93,15 @@ def encode_payload(id_column: str) -> Column:
     return F.array_join(F.array(F.col(id_column), *fields), ",", "")
 
 
-def _split_payloads(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def split_fields(
+    rows: DataFrame, line: str, layout: Mapping[str, str], wanted: Sequence[str] = ()
+) -> DataFrame:
+    """Add the typed fields of a ``line``, all or the ``wanted``, ``n_fields`` and ``unfit``."""
+    types = {name: layout[name] for name in wanted or layout}
     # Trimming in a loop keeps the generated code small enough for the JVM to compile.
-    positions = F.lit([POSITION[name] for name in types])
+    positions = F.lit([list(layout).index(name) for name in types])
     texts = (
-        messages.withColumn("_fields", F.split("payload", ","))
+        rows.withColumn("_fields", F.split(line, ","))
         .withColumn("_texts", F.transform(positions, lambda at: trimmed(F.get("_fields", at))))
         .withColumns({name: F.expr(f"_texts[{index}]") for index, name in enumerate(types)})
         .withColumn("n_fields", F.array_size("_fields"))

@@ -14,6 +14,7 @@ from curbline.plans import feeds
 from curbline.sources import wire
 from curbline.sources.geo_table import GeoTable
 from curbline.sources.pool import PoolTable
+from curbline.sources.search_responses import with_hits
 from curbline.sources.store import COMPACT_EVERY, KeyedTable, PartLog
 from curbline.sources.tables import POOL_SCHEMA, TRIP_FIELDS, read_table
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, KafkaTopics, decode_records, open_topics
@@ -73,6 +74,29 @@ def test_trip_files_lose_their_header_and_blank_lines_only(spark, tmp_path):
     )
 
 
+def test_lines_of_control_characters_are_damaged_and_not_blank(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\n" + "\x01\n\x1a\n\x00\n\v\f\n" * 100)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        trips = load_trip_files(spark, f"{tmp_path}/a.csv", f"{tmp_path}/table")
+    assert_same_rows(trips.select("malformed"), [(True,)] * 300)
+
+
+def test_a_response_has_hits_only_if_it_is_one_json_value(spark):
+    hits = '"hits":{"hits":[{"_id":"7"}]}'
+    examples = {
+        f" {{{hits}}}\n": 1,
+        f'{{"took":1,"took":2,{hits}}}': 1,
+        f'{{{hits}}},"x":1': 0,
+        f"{{{hits}}},1": 0,
+        f"{{{hits}}}]": 0,
+        f"{{{hits}": 0,
+        "": 0,
+        None: 0,
+    }
+    responses = table(spark, [(text, text) for text in examples], "text string, response_json string")
+    assert_same_rows(with_hits(responses).select("text", F.size("hits")), list(examples.items()))
+
+
 def test_lines_are_split_evenly_and_alike_on_every_run(spark, medium_data, tmp_path):
     routed = dicts(feeds.split_roles(spark, medium_data, str(tmp_path)))
     assert_same_rows(feeds.split_roles(spark, medium_data, str(tmp_path)), routed)
