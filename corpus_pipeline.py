@@ -7,7 +7,6 @@ any column, repeated rows and an empty table; the operators in :mod:`curbline.ll
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.llm.columns import in_fold
 from curbline.llm.decontamination import find_contamination
 from curbline.llm.language_id import UNDETERMINED, LanguageIdentifier, read_vocabulary
 from curbline.llm.line_dedup import drop_repeated_lines
@@ -26,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A null ``lang`` is filled with the prediction. Without any labelled document to learn from,
     only the documents without letters go.
     """
-    model = LanguageIdentifier.fit(docs.where(~in_fold(3, 1)), read_vocabulary())
+    model = LanguageIdentifier.fit(docs, read_vocabulary())
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
     return (
