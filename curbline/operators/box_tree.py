@@ -122,13 +122,11 @@ class BoxTree:
         reach_mm: np.ndarray,
         measure: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
         window: tuple[np.ndarray, np.ndarray] | None = None,
-        recall: float = 1.0,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each point's ``k`` nearest items within its reach, -1 where they run out, and distances.
 
         All points walk the tree depth first in lockstep, each with its own stack of nodes.
         ``measure(point numbers, item numbers)`` gives exact distances in place of box distances.
-        Once the share ``recall`` of the walks has ended, the rest stop as soon as they have ``k``.
         """
         ceiling = ((reach_mm + 1) << ITEM_BITS)[:, None]
         best = np.repeat(ceiling, min(k, len(self._low)), axis=1)
@@ -164,8 +162,6 @@ class BoxTree:
                 nodes[rows, slot + 1], bounds[rows, slot + 1] = nearer, np.minimum(left, right)
                 top[rows] = slot + 1
             walking = walking[top[walking] >= 0]
-            if walking.size <= (1 - recall) * len(points):
-                walking = walking[best[walking, -1] == ceiling[walking, 0]]
         return _unpacked(best, ceiling)
 
     def _bound(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ visits and never a scan of the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -30,7 +30,7 @@ from curbline.operators.arrow import (
     ragged,
 )
 from curbline.operators.box_tree import BoxTree, haversine_mm, unit_vectors
-from curbline.operators.ordered import top_rows
+from curbline.operators.ordered import numbered, top_rows
 from curbline.operators.skew import (
     SLICE,
     Sliced,
@@ -48,6 +48,9 @@ CANDIDATES = 10
 
 WAVE_GROWTH = 8
 
+# Up to this rank, Spark applies a limit per window before the shuffle.
+RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 # A further copy of a tile pays off from this many probes, and one probe for so many of its targets.
 MIN_TASK_PROBES = 4_000
 TARGETS_PER_PROBE = 8
@@ -77,8 +80,6 @@ class Search:
         window: a range condition between each probe and its hits.
         depth: an int probe column with that probe's own number of hits, from 1 to ``k``.
         max_mm: the greatest distance of a hit.
-        recall: the share of probes whose lists must be proven exact. Below 1, the search stops
-            once that share is reached and all lists are full, which spares it the costliest probes.
     """
 
     k: int = CANDIDATES
@@ -89,13 +90,10 @@ class Search:
     window: TickWindow | None = None
     depth: str | None = None
     max_mm: int = ANTIPODE_MM
-    recall: float = 1.0
 
     def __post_init__(self):
         if self.k < 1:
             raise ValueError(f"k must be positive, got {self.k}")
-        if not 0 < self.recall <= 1:
-            raise ValueError(f"recall must lie in (0, 1], got {self.recall}")
 
 
 class Load(NamedTuple):
@@ -125,8 +123,7 @@ def nearest_lists(
     target's columns outside the scope. A caller that knows the ``load`` saves counting it, and
     one that searches the same targets often can have the load's tiling distribute them once.
     """
-    spark = probes.sparkSession
-    limits = TaskLimits.of(spark)
+    limits = TaskLimits.of(probes.sparkSession)
     load = load or measure_load(probes, targets, search.scope)
     many_probes = load.probes > limits.probe_rows
     if many_probes:
@@ -134,11 +131,18 @@ def nearest_lists(
         probes = probes.distinct()
     if load.tiling or load.targets > limits.tile_rows or (search.scope and many_probes):
         return _WaveSearch(probes, targets, search, load).run()
+    return search_untiled(probes, targets, search, load)
 
-    # Each scope is one tile. Scopes run side by side; a lone tile is copied to several tasks.
+
+def search_untiled(
+    probes: DataFrame, targets: DataFrame, search: Search, load: Load, index: Callable | None = None
+) -> DataFrame:
+    """Search scopes that are one tile each, side by side. A lone one is copied to several tasks."""
+    spark = probes.sparkSession
+    limits = TaskLimits.of(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, load.useful_tasks())
     slices = 1 if search.scope else max(busy_cores, math.ceil(load.probes / limits.probe_rows))
-    search_tile = TileSearch(probes, targets, search, search.recall)
+    search_tile = TileSearch(probes, targets, search, index)
     targets = ready_to_copy(targets, search.target_id, slices)
     return apply_to_groups(
         probes.withColumn(SLICE, own_slice(search.probe_id, F.lit(slices))),
@@ -151,9 +155,14 @@ def nearest_lists(
 
 
 def nearest_join(probes: DataFrame, targets: DataFrame, search: Search = Search()) -> DataFrame:
+    """The :func:`ranked_hits` of :func:`nearest_lists`."""
+    return ranked_hits(nearest_lists(probes, targets, search), search.probe_id)
+
+
+def ranked_hits(lists: DataFrame, probe_id: str = "request_id") -> DataFrame:
     """One row per probe and hit: the probe's id, ``rank`` from 1 and the hit's fields."""
-    hits = nearest_lists(probes, targets, search).select(search.probe_id, F.posexplode("hits"))
-    return hits.select(search.probe_id, (F.col("pos") + 1).alias("rank"), "col.*")
+    hits = lists.select(probe_id, F.posexplode("hits"))
+    return hits.select(probe_id, (F.col("pos") + 1).alias("rank"), "col.*")
 
 
 def nearest_to_point(
@@ -165,10 +174,15 @@ def nearest_to_point(
 
 
 class TileSearch:
-    """The search that one task runs on the probes and targets of one tile."""
+    """The search that one task runs on the probes and targets of one tile.
 
-    def __init__(self, probes: DataFrame, targets: DataFrame, search: Search, recall: float = 1.0):
-        self._search, self._recall = search, recall
+    ``index`` builds, from the targets' unit vectors, what to search in place of a box tree.
+    """
+
+    def __init__(
+        self, probes: DataFrame, targets: DataFrame, search: Search, index: Callable | None = None
+    ):
+        self._search, self._index = search, index
         apart = search.target_id, *search.scope, TILE, TASK
         self._target_columns = [search.target_id, *(c for c in targets.columns if c not in apart)]
         # A hit starts with its distance and id, so sorting hits puts them in search order.
@@ -196,22 +210,19 @@ class TileSearch:
         search = self._search
         lat, lon = numbers(targets["lat"]), numbers(targets["lon"])
         vectors = unit_vectors(lat, lon)
-        tree = BoxTree(
-            vectors,
-            vectors,
-            ticks=numbers(targets[search.window.tick]) if search.window else None,
-            labels=codes(targets[search.distinct])[0] if search.distinct else None,
-        )
+        ticks = numbers(targets[search.window.tick]) if search.window else None
+        labels = codes(targets[search.distinct])[0] if search.distinct else None
+        index = self._index(vectors) if self._index else BoxTree(vectors, vectors, ticks, labels)
 
         def lists_for(batch: pa.RecordBatch, k: int) -> pa.ListArray:
             from_lat, from_lon = numbers(batch["lat"]), numbers(batch["lon"])
-            items, distances = tree.nearest(
+            window = [[numbers(batch[end]) for end in search.window[1:]]] if search.window else []
+            items, distances = index.nearest(
                 unit_vectors(from_lat, from_lon),
                 k,
                 numbers(batch["_reach"]),
                 lambda rows, to: haversine_mm(from_lat[rows], from_lon[rows], lat[to], lon[to]),
-                search.window and tuple(numbers(batch[bound]) for bound in search.window[1:]),
-                self._recall,
+                *window,
             )
             found = items >= 0
             hits = targets.take(items[found]).add_column(0, "dist_mm", pa.array(distances[found]))
@@ -237,7 +248,7 @@ class _WaveSearch:
         self._search_tile = TileSearch(self._probes.drop(TILE), targets, search)
 
         if (crowded := self._tiling.may_be_crowded()) is not None:
-            targets = self._without_surplus(targets.drop(TILE, TASK), crowded)
+            targets = without_surplus(targets.drop(TILE, TASK), crowded, search)
         is_placed = TILE in targets.columns
         self._tiles = targets if is_placed else self._tiling.place(targets).drop(LEVEL)
 
@@ -254,7 +265,7 @@ class _WaveSearch:
             lists = self._merge(lists)
 
         settled, passed, width = [], 0, WAVE_GROWTH
-        unproven, short = F.size(self._unvisited) > 0, F.size("hits") < self._wanted
+        unproven = F.size(self._unvisited) > 0
         while passed < self._tiling.n_tiles:
             lists, seen = materialize_with(
                 lists.withColumn("_tiles", self._tiling.nearest_tiles(self._reach, passed, width)),
@@ -264,10 +275,8 @@ class _WaveSearch:
             )
             if not seen.unproven:
                 break
-            good_enough = not passed and seen.unproven <= (1 - self._search.recall) * seen.lists
-            goes_on = unproven & short if good_enough else unproven
-            settled.append(lists.where(~goes_on))
-            lists = self._look_further(lists.where(goes_on), seen.unproven, seen.widest)
+            settled.append(lists.where(~unproven))
+            lists = self._look_further(lists.where(unproven), seen.unproven, seen.widest)
             if seen.widest < width:
                 break
             passed, width = passed + width, width * WAVE_GROWTH
@@ -307,27 +316,33 @@ class _WaveSearch:
 
     def _merge(self, partial: DataFrame) -> DataFrame:
         """Fold a probe's lists, one from each tile it visited, into one."""
-        gathered = partial.groupBy(*(name for name in partial.columns if name != "hits")).agg(
-            F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits")
-        )
-        hits, label = F.col("hits"), self._search.distinct
-        if label:
-            hits = F.filter(hits, lambda hit, i: F.array_position(f"hits.{label}", hit[label]) > i)
-        return gathered.withColumn("hits", F.slice(hits, 1, self._wanted))
+        probe = [name for name in partial.columns if name != "hits"]
+        gathered = F.flatten(F.collect_list("hits"))
+        if label := self._search.distinct:
+            hits = partial.select(*probe, F.explode_outer("hits").alias("hit"))
+            partial = hits.groupBy(*probe, F.col("hit")[label].alias("_label")).agg(
+                F.min("hit").alias("hit")
+            )
+            gathered = F.collect_list("hit")
+        merged = partial.groupBy(*probe).agg(F.sort_array(gathered).alias("hits"))
+        return merged.withColumn("hits", F.slice("hits", 1, self._wanted))
 
-    def _without_surplus(self, targets: DataFrame, crowded: Column) -> DataFrame:
-        """Of the targets on one exact point only the ``k`` lowest ids can ever be hits.
 
-        No cut can separate such rows, so they are reduced before the shuffle instead.
-        """
-        search = self._search
-        place = [*search.scope, "lat", "lon", *([search.window.tick] if search.window else [])]
+def without_surplus(targets: DataFrame, crowded: Column, search: Search) -> DataFrame:
+    """Of the ``crowded`` targets on one exact point only the ``k`` lowest ids can ever be hits.
+
+    No cut can separate such rows, so they are reduced before the shuffle instead.
+    """
+    place = [*search.scope, "lat", "lon", *([search.window.tick] if search.window else [])]
+    rivals = targets.where(crowded)
+    if search.distinct:
+        lowest_id = F.min_by(F.struct(*targets.columns), search.target_id).alias("_target")
+        rivals = rivals.groupBy(*place, search.distinct).agg(lowest_id).select("_target.*")
+    else:
+        rivals = rivals.distinct()
+    if search.k <= int(targets.sparkSession.conf.get(RANK_LIMIT)):
         position = F.row_number().over(Window.partitionBy(*place).orderBy(search.target_id))
-        rivals = targets.where(crowded)
-        if search.distinct:
-            lowest_id = F.min_by(F.struct(*targets.columns), search.target_id).alias("_target")
-            rivals = rivals.groupBy(*place, search.distinct).agg(lowest_id).select("_target.*")
-        else:
-            rivals = rivals.distinct()
-        contenders = rivals.withColumn("_position", position).where(F.col("_position") <= search.k)
-        return targets.where(~crowded).unionByName(materialize(contenders.drop("_position")))
+        rivals = rivals.withColumn("_rank", position).where(F.col("_rank") <= search.k)
+    else:
+        rivals = numbered(rivals, place, [search.target_id], "_rank").where(f"_rank < {search.k}")
+    return targets.where(~crowded).unionByName(materialize(rivals.drop("_rank")))

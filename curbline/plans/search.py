@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.analytics import demand, supply
 from curbline.analytics.trips import straight_distance_mm
 from curbline.operators import radius
-from curbline.operators.nearest import Search, nearest_join, nearest_to_point
+from curbline.operators.curve_search import approximate_lists
+from curbline.operators.nearest import Search, nearest_join, nearest_to_point, ranked_hits
 from curbline.plans import inputs, sql
 from curbline.sources.tables import read_table
 
@@ -58,7 +59,8 @@ SELECT request_id, rank, ping_id, cab_id, dist_mm FROM {sql.ranked_pairs()} WHER
 
 def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ten near pool rows per request, at least 90% of them among the true nearest."""
-    return _search_pool(spark, data_dir, Search(recall=0.9))
+    pickups, positions = inputs.pickups(spark, data_dir), inputs.standing_positions(spark, data_dir)
+    return ranked_hits(approximate_lists(pickups, positions)).select(*_RANKED_HIT)
 
 
 def nearest_distinct_cabs(spark: SparkSession, data_dir: str) -> DataFrame:

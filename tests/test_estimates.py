@@ -1,8 +1,11 @@
 """The approximate reports stay within their stated error."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from curbline.plans import audits, reports, search, sql
+from curbline.operators.curve_search import approximate_lists
+from curbline.operators.nearest import ranked_hits
+from curbline.plans import audits, inputs, reports, search, sql
 from tests import brute_force
 from tests.comparing import dicts, sql_rows
 from tests.conftest import session_settings
@@ -44,7 +47,20 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, large_data):
         assert min(abs(rank - n * row["pct"] / 100) for rank in ranks) <= n / 100 + 1
 
 
+def assert_nine_in_ten_are_true(found, exact):
+    n_hits = exact.count()
+    assert found.count() == n_hits
+    farthest = exact.groupBy("request_id").agg(F.max("dist_mm").alias("farthest"))
+    n_true = found.join(farthest, "request_id").where("dist_mm <= farthest").count()
+    assert 0.9 * n_hits <= n_true < n_hits
+
+
 def test_nine_in_ten_approximate_neighbours_are_true_ones(spark, medium_data):
-    found, exact = (job(spark, medium_data) for job in (search.approx_knn_join, search.knn_join))
-    assert found.count() == exact.count()
-    assert found.join(exact, ["request_id", "ping_id"]).count() >= 0.9 * exact.count()
+    jobs = search.approx_knn_join, search.knn_join
+    assert_nine_in_ten_are_true(*(job(spark, medium_data) for job in jobs))
+
+
+def test_tile_borders_cost_little_recall(spark, large_data):
+    sides = inputs.pickups(spark, large_data), inputs.standing_positions(spark, large_data)
+    found = ranked_hits(approximate_lists(*sides, tile_rows=6_000))
+    assert_nine_in_ten_are_true(found, search.knn_join(spark, large_data))

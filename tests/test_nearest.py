@@ -3,15 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from curbline.operators.curve_search import TILE_ROWS, approximate_lists
 from curbline.operators.nearest import (
     Search,
     TickWindow,
     nearest_join,
     nearest_lists,
     nearest_to_point,
+    ranked_hits,
 )
+from curbline.session import LIMIT_PREFIX
 from tests import brute_force, samples
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, dicts
+from tests.conftest import TINY_LIMITS, session_settings
 from tests.samples import PING_SCHEMA, REQUEST_SCHEMA, table
 
 REQUESTS = samples.random_requests(150)
@@ -99,9 +103,19 @@ def test_empty_sides(requests, pings, any_task_size):
     assert nearest_lists(requests.limit(0), pings).count() == 0
 
 
-@pytest.mark.parametrize("recall", [0.3, 0.9])
-def test_approximate_search_keeps_its_recall(requests, pings, recall, any_task_size):
-    found = nearest_join(requests, pings, Search(recall=recall)).toArrow().to_pylist()
+@pytest.mark.parametrize("tile_rows", [TILE_ROWS, 300])
+def test_approximate_lists_are_full_and_alike_with_any_limits(spark, requests, pings, tile_rows):
+    def search(targets):
+        return dicts(ranked_hits(approximate_lists(requests, targets, tile_rows=tile_rows)))
+
+    found = search(pings)
+    assert {len(hits) for hits in brute_force.grouped(found, "request_id").values()} == {10}
+    with session_settings(spark, {LIMIT_PREFIX + name: n for name, n in TINY_LIMITS.items()}):
+        assert_same_rows(search(pings.repartition(5)), found)
+
+
+def test_approximate_search_keeps_its_recall(requests, pings, any_task_size):
+    found = dicts(ranked_hits(approximate_lists(requests, pings)))
     by_request = brute_force.grouped(sorted(found, key=lambda hit: hit["rank"]), "request_id")
     n_true = 0
     for request in brute_force.once(REQUESTS, "request_id"):
@@ -109,7 +123,7 @@ def test_approximate_search_keeps_its_recall(requests, pings, recall, any_task_s
         assert hits == brute_force.nearest(request, hits) and len(hits) == 10
         tenth = brute_force.nearest(request, PINGS, 10)[-1]["dist_mm"]
         n_true += sum(hit["dist_mm"] <= tenth for hit in hits)
-    assert n_true >= recall * len(found)
+    assert n_true >= 0.9 * len(found)
 
 
 def test_nearest_to_one_point_crosses_the_antimeridian(pings):
@@ -121,7 +135,6 @@ def test_nearest_to_one_point_crosses_the_antimeridian(pings):
     )
 
 
-@pytest.mark.parametrize("options", [{"k": 0}, {"recall": 0}, {"recall": 1.5}])
-def test_refuses_senseless_searches(options):
+def test_refuses_senseless_searches():
     with pytest.raises(ValueError):
-        Search(**options)
+        Search(k=0)
