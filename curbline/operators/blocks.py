@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from curbline.operators.arrow import apply_to_groups, as_result, codes, numbers
+from curbline.operators.ordered import numbered
+from curbline.operators.skew import broadcast_if_small
 from curbline.session import materialize
 
 BLOCK = "_block"
-CLAIM_FIELDS = "cab_id string, priority long, tie long, spare long"
+CLAIM_FIELDS = "cab_id string, priority long, tie long, stake long, step long, spare long"
 
 
 class Block:
@@ -30,6 +32,8 @@ class Block:
         request, cab: each edge's request and cab, as numbers; the cab is -1 if the hit has none.
         shared, ours, theirs: per cab, whether other blocks list it too, and who has the best claim.
         priority, tie: per cab, that best claim. The lowest pair wins.
+        lost, step, spare: which of this block's last claims were outbid, and what it stated with
+            them; ``spare`` is null if it has made none yet.
     """
 
     def __init__(self, lists: pa.Table, standing: pa.Table | None = None):
@@ -38,10 +42,13 @@ class Block:
         self.request = numbers(pc.list_parent_indices(hits))
         self.cab, self.cab_ids = codes(self.hits.field("cab_id"))
 
-        self.shared, self.ours, self.theirs = np.zeros((3, len(self.cab_ids)), bool)
-        self.priority, self.tie = np.zeros((2, len(self.cab_ids)), np.int64)
+        self.shared, self.ours, self.theirs, self.lost = np.zeros((4, len(self.cab_ids)), bool)
+        self.priority, self.tie, self.step = np.zeros((3, len(self.cab_ids)), np.int64)
+        self.spare = standing["spare"][0].as_py() if standing else None
         if standing:
-            self.shared[numbers(pc.index_in(standing["cab_id"], self.cab_ids))] = True
+            cabs = numbers(pc.index_in(standing["cab_id"], self.cab_ids))
+            self.shared[cabs] = True
+            self.lost[cabs], self.step[cabs] = numbers(standing["lost"]), numbers(standing["step"])
             claims = standing.drop_null()
             cabs = numbers(pc.index_in(claims["cab_id"], self.cab_ids))
             self.ours[cabs] = numbers(claims["ours"])
@@ -58,16 +65,30 @@ class Block:
 
 
 class Claims(NamedTuple):
-    """Per cab, whether a block claims it and how strongly; and how many claims it can spare."""
+    """Per cab, whether a block claims it and how strongly.
+
+    A scope has settled once the ``stake`` of all its lost claims is no more than its blocks can
+    ``spare`` together. A rule that bids keeps its ``step`` for each cab here between passes.
+    """
 
     claimed: np.ndarray
     priority: np.ndarray
     tie: np.ndarray
+    stake: np.ndarray | int = 1
+    step: np.ndarray | int = 0
     spare: int = 0
 
 
 class Rule(Protocol):
-    """Decides who gets which cab within one block."""
+    """Decides who gets which cab within one block.
+
+    Attributes:
+        block_requests: the size of a block, or null if any size gives the same result.
+        max_mm: the greatest distance of a hit that the rule would ever take.
+    """
+
+    block_requests: int | None
+    max_mm: int
 
     def choose(self, block: Block) -> np.ndarray:
         """The edge that each request takes, or -1, once all claims are final."""
@@ -84,24 +105,21 @@ def picks_schema(lists: StructType) -> StructType:
 
 
 def cut_into_blocks(
-    requests: DataFrame, count: int, scope: Sequence[str], locality: Column
+    requests: DataFrame, size: int, scope: Sequence[str], locality: Column
 ) -> DataFrame:
-    """Number ``count`` equal blocks of requests that are adjacent in scope and ``locality``.
+    """Sort each scope's requests by ``locality`` and make every ``size`` of them a block.
 
     The request id ends the sort order, so a crowd on a single point is cut like anything else.
     """
-    ranged = requests.withColumn("_locality", locality).repartitionByRange(
-        count, *scope, "_locality", "request_id"
-    )
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()).drop("_locality"))
+    placed = requests.withColumn("_locality", locality)
+    ranked = numbered(placed, scope, ["_locality", "request_id"], BLOCK).drop("_locality")
+    return materialize(ranked.withColumn(BLOCK, F.expr(f"int({BLOCK} div {size})")))
 
 
-def settle_claims(
-    blocks: DataFrame, scope: Sequence[str], rule: Rule, passes: float
-) -> DataFrame | None:
+def settle_claims(blocks: DataFrame, scope: Sequence[str], rule: Rule) -> DataFrame:
     """For each block and cab that it shares with others, the final claim and whose it is.
 
-    Returns nothing if the claims have not settled after the given number of ``passes``.
+    The best claim on a cab only ever improves, so the passes come to an end.
     """
     keys = [*scope, BLOCK]
     schema = StructType([*blocks.select(*keys).schema, *StructType.fromDDL(CLAIM_FIELDS)])
@@ -109,33 +127,42 @@ def settle_claims(
 
     def claim(lists: pa.Table, standing: pa.Table | None) -> pa.Table:
         block = Block(lists, standing)
-        claimed, *strength, spare = rule.claim(block)
+        claimed, priority, tie, *terms = rule.claim(block)
         key = lists.select(keys).take(np.zeros(len(claimed), np.int64))
-        strength = [pa.array(part, mask=~claimed) for part in strength]
-        spare = np.full(len(claimed), spare)
-        return as_result([*key.columns, block.cab_ids, *strength, spare], schema)
+        strength = [pa.array(part, mask=~claimed) for part in (priority, tie)]
+        terms = [np.full(len(claimed), term) for term in terms]
+        return as_result([*key.columns, block.cab_ids, *strength, *terms], schema)
 
     same_cab = Window.partitionBy(*scope, "cab_id")
     claimed, ours = F.col("priority").isNotNull(), F.col(f"_best.{BLOCK}") == F.col(BLOCK)
     best_claim = F.min(F.when(claimed, F.struct("priority", "tie", BLOCK))).over(same_cab)
     ranking = {"_best": best_claim, "_listers": F.count("*").over(same_cab)}
+    outcome = ours.alias("ours"), (claimed & ~ours).alias("lost"), "stake", "step", "spare"
 
     # The ledger has one row per block and listed cab, so even a cab that every request lists is
     # no hot key. Cabs that a single block lists drop out of it.
     claims = blocks.groupBy(*keys).applyInArrow(lambda lists: claim(lists, None), schema)
-    while passes > 0:
+    while True:
         ledger = materialize(claims.withColumns(ranking).where(F.col("_listers") > 1))
-        standing = ledger.select(*keys, "cab_id", "_best.priority", "_best.tie", ours.alias("ours"))
-        losses = ledger.where(claimed & ~ours).groupBy(*keys, "spare").count()
-        outbid = losses.where("count > spare").agg(F.collect_set(BLOCK)).first()[0]
-        if not outbid:
+        standing = ledger.select(*keys, "cab_id", "_best.priority", "_best.tie", *outcome)
+        outbid = _must_decide_again(standing, scope)
+        if not (n_outbid := outbid.count()):
             return standing
-        again = F.col(BLOCK).isin(outbid)
-        claims = apply_to_groups(
-            blocks.where(again), standing.where(again), scope, [BLOCK], claim, schema
-        ).unionByName(ledger.where(~again).select(*schema.names))
-        passes -= 1
-    return None
+        outbid = broadcast_if_small(outbid, n_outbid)
+        again = (rows.join(outbid, keys, "left_semi") for rows in (blocks, standing))
+        claims = apply_to_groups(*again, scope, [BLOCK], claim, schema).unionByName(
+            ledger.join(outbid, keys, "left_anti").select(*schema.names)
+        )
+
+
+def _must_decide_again(standing: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The blocks that have lost a claim, in the scopes that cannot afford their losses."""
+    per_block = standing.groupBy(*scope, BLOCK).agg(
+        F.sum(F.when(F.col("lost"), F.col("stake"))).alias("loss"), F.max("spare").alias("spare")
+    )
+    losers = F.collect_list(F.when(F.col("loss") > 0, F.col(BLOCK))).alias("losers")
+    per_scope = per_block.groupBy(*scope).agg(losers, F.expr("sum(loss) > sum(spare) AS open"))
+    return per_scope.where("open").select(*scope, F.explode("losers").alias(BLOCK))
 
 
 def _what_rules_read(blocks: DataFrame, keys: list[str]) -> DataFrame:

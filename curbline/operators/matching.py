@@ -1,15 +1,14 @@
 """One-to-one matching of requests to the cabs on their candidate lists."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.functions.geo import z_order
+from curbline.functions.geo import ANTIPODE_MM, z_order
 from curbline.operators.arrow import TASK, apply_to_groups, deal, numbers
 from curbline.operators.blocks import (
     BLOCK,
@@ -31,13 +30,6 @@ from curbline.operators.nearest import (
 from curbline.operators.skew import LargeScopes
 from curbline.session import TaskLimits, materialize
 
-# How many times the usual size the blocks are, and how many passes they get to settle. Blocks that
-# keep outbidding each other are cut once more, larger and so with less border.
-ATTEMPTS = ((1, 16), (8, math.inf))
-
-# Blocks are made up to this many times smaller than usual if cores would otherwise stand idle.
-MOST_SUBDIVISION = 3
-
 
 @dataclass(frozen=True)
 class Greedy:
@@ -49,6 +41,8 @@ class Greedy:
     """
 
     by_distance: bool
+    block_requests = None
+    max_mm = ANTIPODE_MM
 
     def choose(self, block: Block) -> np.ndarray:
         """The edge that each request takes, or -1, given the claims of other blocks."""
@@ -94,15 +88,15 @@ def assign_nearest(
     load: Load | None = None,
 ) -> DataFrame:
     """List each request's ``k`` nearest pings and match them; see :func:`match_lists`."""
-    limits, search = TaskLimits.of(requests.sparkSession), Search(k, scope=scope)
+    spark, search = requests.sparkSession, Search(k, scope=scope, max_mm=rule.max_mm)
     load = load or measure_load(requests, pings, scope)
     worth_slicing = not scope and load.useful_tasks() > 1
-    is_large = load.targets > limits.tile_rows or load.probes > limits.block_requests
-    if load.tiling or is_large or worth_slicing:
+    is_tiled = load.tiling or load.targets > TaskLimits.of(spark).tile_rows
+    if is_tiled or worth_slicing or load.probes > _block_size(spark, rule):
         lists = nearest_lists(requests, pings, search, load)
         return match_lists(lists, scope, rule, most_requests=load.probes)
 
-    # Every scope is small, so the task that searches it also matches it and no list is shuffled.
+    # Every scope is one tile and one block, so one task does both and no list is shuffled.
     search_tile = TileSearch(requests, pings, search)
     schema = picks_schema(search_tile.schema)
 
@@ -122,7 +116,8 @@ def match_lists(
 ) -> DataFrame:
     """Give each request at most one of its hits, and each cab to at most one request per scope.
 
-    Lists are never refilled: a request whose candidates are all taken stays unmatched.
+    Lists are never refilled: a request whose candidates are all taken stays unmatched. Each scope
+    is cut into blocks by rank, so the result depends on neither task limits nor the cluster.
 
     Args:
         lists: one row per ``request_id`` with ``hits``, an array of structs with a ``cab_id``,
@@ -131,13 +126,12 @@ def match_lists(
         scope: non-null columns whose values are matched independently of each other.
         rule: who wins a contested cab.
         locality: a sort key that keeps competing requests together; by default their position.
-            It affects speed only.
         most_requests: an upper bound on the requests of a scope, if known; saves counting.
 
     Returns:
         The requests with ``hit_index`` (from 0, or -1) and ``hit`` (or null) in place of ``hits``.
     """
-    block_requests = TaskLimits.of(lists.sparkSession).block_requests
+    block_requests = _block_size(lists.sparkSession, rule)
     schema = picks_schema(lists.schema)
 
     def pick(rows: pa.Table, standing: pa.Table | None) -> pa.Table:
@@ -145,6 +139,7 @@ def match_lists(
         return block.picks(rule.choose(block), schema)
 
     def one_block_each(rows: DataFrame) -> DataFrame:
+        """A scope's only block shares no cab, so it has nothing to settle."""
         scopes = deal(rows, scope, []).groupBy(TASK, *scope)
         return scopes.applyInArrow(lambda block: pick(block, None), schema)
 
@@ -153,20 +148,16 @@ def match_lists(
 
     lists = materialize(lists)
     sizes = lists.groupBy(*scope).agg(F.count("*").alias("n_left"))
-    cores = lists.sparkSession.sparkContext.defaultParallelism
+    large = LargeScopes(sizes.where(F.col("n_left") > block_requests), scope)
+    few, many = large.split(lists)
+    if not large.n_scopes:
+        return one_block_each(few)
     locality = z_order() if locality is None else locality
-    for growth, passes in ATTEMPTS:
-        size = growth * block_requests
-        large = LargeScopes(sizes.where(F.col("n_left") > size), scope)
-        if not large.n_scopes:
-            return one_block_each(lists)
-        few, many = large.split(lists)
-        count = math.ceil(large.n_rows / size)
-        if growth == 1:
-            count = max(count, min(cores, MOST_SUBDIVISION * count))
-        blocks = cut_into_blocks(many, count, scope, locality)
-        standing = settle_claims(blocks, scope, rule, passes)
-        if standing is not None:
-            break
+    blocks = cut_into_blocks(many, block_requests, scope, locality)
+    standing = settle_claims(blocks, scope, rule)
     picks = apply_to_groups(blocks, standing, scope, [BLOCK], pick, schema)
     return picks.union(one_block_each(few))
+
+
+def _block_size(spark: SparkSession, rule: Rule) -> int:
+    return rule.block_requests or TaskLimits.of(spark).block_requests

@@ -7,7 +7,8 @@ choice passes, the matching is the sequential one, by induction over the turns.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from curbline.operators.blocks import BLOCK, cut_into_blocks
 from curbline.operators.box_tree import BoxTree, halve, haversine_mm, unit_vectors
 from curbline.operators.nearest import Search, TickWindow, measure_load, nearest_lists
 from curbline.operators.ordered import numbered
-from curbline.operators.skew import LargeScopes, group_sizes, lookup_join
+from curbline.operators.skew import LargeScopes, broadcast_if_small, group_sizes, lookup_join
 from curbline.operators.tiling import Tiling
-from curbline.session import TaskLimits, materialize, materialize_with, write_out
+from curbline.session import TaskLimits, materialize, materialize_with, run_together, write_out
 
 NEVER_TAKEN = np.iinfo(np.int64).max
 SHORTLIST = 16
@@ -65,16 +66,28 @@ def assign_nearest_free(
         return choices
 
     in_turn = materialize(numbered(many_requests.distinct(), scope, ["ts", "request_id"], "_turn"))
-    count = math.ceil(large.n_rows / limits.block_requests)
-    blocks = cut_into_blocks(in_turn.drop("ts"), count, scope, z_order())
-    verified = _walk_until_verified(blocks, materialize(many_pings), scope)
-    return choices.union(verified.select(*columns))
+    blocks = cut_into_blocks(in_turn.drop("ts"), _block_size(limits), scope, z_order())
+    verified = _verified_choices(blocks, materialize(many_pings), scope)
+    return reduce(DataFrame.union, (part.select(*columns) for part in verified), choices)
 
 
-def _walk_until_verified(blocks: DataFrame, pings: DataFrame, scope: Sequence[str]) -> DataFrame:
-    cab = [*scope, "cab_id"]
-    load = measure_load(blocks, pings, scope)._replace(tiling=Tiling(pings, scope))
-    deepest = max(OFFERS_PER_REQUEST, 2 * TaskLimits.of(pings.sparkSession).block_requests)
+def _block_size(limits: TaskLimits) -> int:
+    """As many requests as fit one walk together with their offers."""
+    return max(limits.block_requests, limits.walk_rows // (OFFERS_PER_REQUEST + 1))
+
+
+def _verified_choices(
+    blocks: DataFrame, pings: DataFrame, scope: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Pass after pass, the choices before the first wrong turn of their scope.
+
+    Those are final, so later passes see neither their requests nor the pings of their cabs.
+    """
+    cab, limits = [*scope, "cab_id"], TaskLimits.of(pings.sparkSession)
+    load = measure_load(blocks, pings, scope)
+    if load.targets > limits.tile_rows or load.probes > limits.probe_rows:
+        load = load._replace(tiling=Tiling(pings, scope))
+    deepest = max(OFFERS_PER_REQUEST, 2 * _block_size(limits))
     free_at_turn = TickWindow("_free_until", "_turn", "_end")
     search = Search(deepest, scope=scope, distinct="cab_id", window=free_at_turn, depth="_depth")
 
@@ -93,16 +106,25 @@ def _walk_until_verified(blocks: DataFrame, pings: DataFrame, scope: Sequence[st
             *pings.columns, F.coalesce("_taken_at", F.lit(NEVER_TAKEN)).alias("_free_until")
         )
         probes = choices.drop("cab_id", "dist_mm").withColumn("_end", F.lit(NEVER_TAKEN))
-        lists = nearest_lists(probes, materialize(stamped), search, load)
+        lists = nearest_lists(probes, write_out(stamped) if load.tiling else stamped, search, load)
         checked, seen = materialize_with(
             lists.withColumn("_wrong", ~F.col("ping_id").eqNullSafe(nearest["ping_id"])),
             wrong=F.count_if("_wrong"),
         )
+        checked = checked.withColumns({name: nearest[name] for name in ("cab_id", "dist_mm")})
         if not seen.wrong:
-            return checked.withColumns({name: nearest[name] for name in ("cab_id", "dist_mm")})
+            yield checked
+            return
 
+        final, checked = _split_at_first_wrong(checked, scope, seen.wrong)
+        yield final
         found = checked.select(*scope, BLOCK, F.inline("hits")).select(*offers.columns)
-        offers = write_out(offers.unionByName(found).distinct())
+        still_offered = offers.unionByName(found).distinct().join(final, cab, "left_anti")
+        pings, offers = run_together(
+            pings.sparkSession,
+            partial(write_out, lookup_join(pings, final.select(*cab), cab, "ping_id", "left_anti")),
+            partial(write_out, still_offered),
+        )
         # A block's own claims are about to be made afresh, so only those of others bind it.
         taken_elsewhere = F.when(F.col("_taken_by") != F.col(BLOCK), F.col("_taken_at"))
         open_offers = lookup_join(offers, claims, cab, "ping_id").select(
@@ -112,6 +134,17 @@ def _walk_until_verified(blocks: DataFrame, pings: DataFrame, scope: Sequence[st
         choices = write_out(_walk_blocks(requests, open_offers, scope))
 
 
+def _split_at_first_wrong(
+    checked: DataFrame, scope: Sequence[str], n_wrong: int
+) -> tuple[DataFrame, DataFrame]:
+    """The choices before the first wrong one of their scope, and the rest."""
+    keys, keyed = [*scope, "_all"], checked.withColumn("_all", F.col("_turn") >= 0)
+    firsts = keyed.where("_wrong").groupBy(*keys).agg(F.min("_turn").alias("_first_wrong"))
+    marked = keyed.join(broadcast_if_small(firsts, n_wrong if scope else 1), keys, "left")
+    is_open = F.coalesce(F.col("_turn") >= F.col("_first_wrong"), F.lit(False))
+    return marked.where(~is_open), marked.where(is_open)
+
+
 def _with_next_depth(checked: DataFrame, scope: Sequence[str], deepest: int) -> DataFrame:
     """Let one request search deep for all the wrong ones whose nearest cab is in the same cell.
 

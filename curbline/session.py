@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, fields
 
 from pyspark import inheritable_thread_target
@@ -54,7 +55,7 @@ class TaskLimits:
     Attributes:
         tile_rows: stored points that one nearest-neighbour task indexes.
         probe_rows: query points that one nearest-neighbour task answers.
-        block_requests: requests that one matching task decides; eight times that at worst.
+        block_requests: requests that one task of an exact matcher decides.
         walk_rows: requests and pings of a scope that one task matches without candidate lists.
         cell_rows: rows of either side that meet under one key of a pair join.
         graph_edges: edges that one connected-components task contracts at a time.
@@ -64,7 +65,7 @@ class TaskLimits:
 
     tile_rows: int = 600_000
     probe_rows: int = 150_000
-    block_requests: int = 150_000
+    block_requests: int = 16_000
     walk_rows: int = 1_000_000
     cell_rows: int = 2_000
     graph_edges: int = 1_000_000
@@ -148,6 +149,15 @@ def write_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. A lost share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as threads:

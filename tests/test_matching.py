@@ -3,15 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.operators import matching
 from curbline.operators.matching import CLOSEST_FIRST, FIRST_COME, assign_nearest, match_lists
 from curbline.operators.min_cost import UNMATCHED_COST_MM, LeastDistance
 from curbline.operators.nearest_free import assign_nearest_free
-from curbline.plans import inputs
+from curbline.plans import inputs, matching, sql
 from curbline.session import LIMIT_PREFIX
 from tests import brute_force, samples
-from tests.comparing import assert_same_rows
-from tests.conftest import session_settings
+from tests.comparing import assert_same_rows, dicts, sql_rows
+from tests.conftest import TINY_LIMITS, session_settings
 from tests.samples import PING_SCHEMA, REQUEST_SCHEMA, table
 
 PICK = ("request_id", "hit.ping_id", "hit.cab_id", "hit.dist_mm")
@@ -76,15 +75,41 @@ def test_nearest_free_never_strands_a_rider_while_a_cab_is_left(spark, n_pings,
     assert_same_rows(choices.drop("round_id"), brute_force.outcomes(requests, matches))
 
 
-@pytest.mark.parametrize("crowds", [True, False])
-def test_cheapest_matching_is_within_its_tolerance(spark, crowds, any_task_size):
+@pytest.mark.parametrize(
+    ("crowds", "block_requests"), [(True, 1_000), (True, 40), (False, 1_000), (False, 25)]
+)
+def test_cheapest_matching_is_within_its_tolerance(spark, crowds, block_requests):
     requests, pings = samples.random_requests(200, seed=3), samples.random_pings(400, seed=3)
     if not crowds:
         # Unserved crowds add so much to every matching's cost that any would be within 1%.
         requests = [row for row in requests if abs(row["lat"] - 40.72) < 0.004]
-    picks = assign_nearest(*tables(spark, requests, pings), scope=PER_ROUND, rule=LeastDistance())
-    picks = picks.select("round_id", *PICK).toArrow().to_pylist()
+    rule = LeastDistance(block_requests=block_requests)
+    picks = assign_nearest(*tables(spark, requests, pings), scope=PER_ROUND, rule=rule)
+    assert_cheap_enough(dicts(picks.select("round_id", *PICK)), requests, pings)
+
+
+def test_cheapest_matching_is_the_same_with_any_limits_and_parallelism(spark):
+    sides = tables(spark, samples.random_requests(150, seed=4), samples.random_pings(300, seed=4))
+
+    def picks(width):
+        spread, rule = (side.repartition(width) for side in sides), LeastDistance(block_requests=40)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": width}):
+            return dicts(assign_nearest(*spread, scope=PER_ROUND, rule=rule).select(*PICK))
 
+    expected = picks(8)
+    with session_settings(spark, {LIMIT_PREFIX + name: n for name, n in TINY_LIMITS.items()}):
+        assert_same_rows(picks(3), expected)
+
+
+def test_the_jobs_apply_their_own_rules(spark, odd_data):
+    requests, pings = (sql_rows(f"FROM {view}", odd_data) for view in (sql.REQUESTS, sql.PINGS))
+    matches = brute_force.each_round(brute_force.closest_first, requests, pings)
+    closest = matching.closest_pair_assign(spark, odd_data).drop("round_id")
+    assert_same_rows(closest, brute_force.outcomes(requests, matches))
+    assert_cheap_enough(dicts(matching.min_distance_assign(spark, odd_data)), requests, pings)
+
+
+def assert_cheap_enough(picks, requests, pings):
     asking, offered = (brute_force.grouped(rows, "round_id") for rows in (requests, pings))
     by_id = {row["request_id"]: row for row in requests}
     assert sorted(pick["request_id"] for pick in picks) == sorted(by_id)
@@ -100,20 +125,22 @@ def test_cheapest_matching_is_within_its_tolerance(spark, crowds, any_task_size)
         assert least <= cost <= least * 1.01
 
 
-def test_the_auction_settles_large_blocks_close_to_the_optimum(spark, large_data, monkeypatch):
+def test_the_auction_settles_large_blocks_close_to_the_optimum(spark, large_data):
     requests, pings = inputs.round_by_round(spark, large_data)
     first_rounds = F.col("round_id") < requests.agg(F.min("round_id")).first()[0] + 5
 
-    def cost():
-        picks = assign_nearest(
-            requests.where(first_rounds), pings.where(first_rounds), rule=LeastDistance()
-        )
+    def cost(block_requests):
+        rule = LeastDistance(block_requests=block_requests)
+        picks = assign_nearest(requests.where(first_rounds), pings.where(first_rounds), rule=rule)
         total = F.sum(F.coalesce("hit.dist_mm", F.lit(UNMATCHED_COST_MM)))
         found = picks.agg(total, F.count("hit"), F.count_distinct("hit.cab_id")).first()
         assert found[1] == found[2]
         return found[0]
 
-    least = cost()
-    monkeypatch.setattr(matching, "ATTEMPTS", matching.ATTEMPTS[:1])
-    with session_settings(spark, {LIMIT_PREFIX + "block_requests": 2_000}):
-        assert least <= cost() <= least * 1.01
+    least = cost(block_requests=10**6)
+    assert least <= cost(block_requests=2_000) <= least * 1.01
+
+
+def test_a_backlog_is_matched_in_several_tasks(spark, large_data):
+    tasks = matching.greedy_assign(spark, large_data).select(F.spark_partition_id())
+    assert len(set(tasks.collect())) > 1
