@@ -26,10 +26,14 @@ class Folders:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(path).getFileSystem(settings)
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths that match a pattern."""
+        matches = self._files.globStatus(self._path(pattern)) or []
+        return [each.getPath().toString() for each in matches]
+
     def names(self, pattern: str) -> list[str]:
         """The last components of the paths that match a pattern."""
-        matches = self._files.globStatus(self._path(pattern)) or []
-        return [each.getPath().getName() for each in matches]
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def exists(self, folder: str) -> bool:
         """Whether a folder is there."""
@@ -76,6 +80,10 @@ class PartLog:
         """Whether a part has been written."""
         return number in self._numbers
 
+    def has_rows(self, number: float) -> bool:
+        """Whether a part has been written by :func:`append_parts` and got any rows."""
+        return self.has(number) and bool(self.folders.paths(f"{self.folder(number)}/*.parquet"))
+
     def append(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` as a part, unless that part is already there."""
         if not self.has(number):
@@ -93,11 +101,11 @@ class PartLog:
         self._numbers.add(number)
 
     def read(self, numbers: Sequence[int] = ()) -> DataFrame:
-        """All parts, or the given ones, with the part number as a column to prune by."""
+        """All parts, or those of the given ones that exist, with the part number as a column."""
         schema = f"{self.schema}, {self.column} long"
-        if not self.folders.exists(self.path):
+        paths = list(map(self.folder, filter(self.has, numbers))) if numbers else [self.path]
+        if not paths or not self.folders.exists(self.path):
             return empty_table(self.spark, schema)
-        paths = [self.folder(number) for number in numbers] or [self.path]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def read_parts(self, *numbers: int) -> DataFrame:
@@ -124,6 +132,15 @@ class PartLog:
         return empty_table(self.spark, self.schema)
 
 
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Store ``rows`` as a plain Parquet table, whole or not at all, unless it is already there."""
+    folders = Folders(rows.sparkSession, folder)
+    if not folders.exists(folder):
+        with folders.staging(folder.rpartition("/")[0]) as staged:
+            rows.write.parquet(staged)
+            folders.rename(staged, folder)
+
+
 def append_parts(rows: DataFrame, column: str, parts: Mapping[object, tuple[PartLog, int]]) -> None:
     """Write several parts, of one table or of several, in a single pass over ``rows``.
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.sources.loads import LoadLedger, identity_of
 from curbline.sources.store import PartLog
 from curbline.sources.wire import CAB
 
@@ -38,44 +39,60 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def encode_records(messages: DataFrame, load: int) -> DataFrame:
+    """Turn messages into unkeyed Kafka records. The ``load`` travels along as a header."""
+    header = F.struct(F.lit("load").alias("key"), F.lit(str(load).encode()).alias("value"))
+    return messages.select("topic", F.expr("payload AS value"), F.array(header).alias("headers"))
+
+
 class KafkaTopics:
     """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path.
 
     ``options`` go to the connector unchanged, for instance ``startingOffsets`` or security
-    settings.
+    settings. Publishing needs a ``ledger``, a folder in which finished loads are recorded.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        options: Mapping[str, str] | None = None,
+        ledger: str | None = None,
+    ):
+        self._spark, self._ledger = spark, ledger and LoadLedger(spark, ledger)
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame, load: int = 0) -> None:
-        """Send the messages at least once. The ``load`` travels along as a record header."""
-        header = F.struct(F.lit("load").alias("key"), F.lit(str(load).encode()).alias("value"))
-        records = messages.select(
-            "topic", F.col("payload").alias("value"), F.array(header).alias("headers")
-        )
-        records.write.format("kafka").options(**self._options).save()
+    def publish(self, messages: DataFrame, load: int = 0, identity: str | None = None) -> None:
+        """Like :meth:`FolderTopics.publish`, but a load that was cut short is sent again whole."""
+        if not self._ledger:
+            raise ValueError("publishing to Kafka needs a ledger folder")
+        identity = identity or identity_of(messages)
+        self._ledger.admit(load, identity)
+        if not self._ledger.is_finished(load, identity):
+            encode_records(messages, load).write.save(format="kafka", **self._options)
+            self._ledger.mark_finished(load, identity)
 
     def subscribe(self, topic: str) -> DataFrame:
         """A topic as a stream."""
-        reader = self._spark.readStream.format("kafka").options(**self._options)
-        return decode_records(reader.option("subscribe", topic).load())
+        records = self._spark.readStream.load(format="kafka", subscribe=topic, **self._options)
+        return decode_records(records)
 
 
 class FolderTopics:
     """Topics kept as Parquet files under ``<path>/load=<n>/topic=<name>``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark, self._ledger = spark, LoadLedger(spark, path)
         self._loads = PartLog(spark, path, f"{TOPIC_SCHEMA}, topic string")
 
-    def publish(self, messages: DataFrame, load: int = 0) -> None:
+    def publish(self, messages: DataFrame, load: int = 0, identity: str | None = None) -> None:
         """Store the messages exactly once; publishing a ``load`` again changes nothing.
 
-        Messages keep their ``message_id`` and ``ts`` if they have them and are stamped otherwise.
-        Further columns are stored beside the payload, to trace a message to its origin.
+        Under a number that has been used, another ``identity`` is refused; by default it is a
+        digest of the messages. Those keep their ``message_id`` and ``ts`` if they have them and
+        are stamped otherwise. Further columns are stored too, to trace a message to its origin.
         """
+        self._ledger.admit(load, identity or identity_of(messages))
         if "message_id" not in messages.columns:
             if not 0 <= load < MAX_LOADS:
                 raise ValueError(f"messages without ids need a load from 0 to {MAX_LOADS - 1}")
@@ -100,9 +117,12 @@ Topics = KafkaTopics | FolderTopics
 
 
 def open_topics(
-    spark: SparkSession, location: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    options: Mapping[str, str] | None = None,
+    ledger: str | None = None,
 ) -> Topics:
-    """Topics at ``kafka://host:port[,host:port]`` or in a folder."""
+    """Topics at ``kafka://host:port[,host:port]`` or in a folder, which is its own ledger."""
     if location.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, location.removeprefix(KAFKA_SCHEME), options)
+        return KafkaTopics(spark, location.removeprefix(KAFKA_SCHEME), options, ledger)
     return FolderTopics(spark, location)

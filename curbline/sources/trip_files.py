@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbline.functions.text import trimmed
 from curbline.operators.ordered import numbered
 from curbline.operators.skew import broadcast_if_small
+from curbline.sources.loads import LoadLedger, identity_of
 from curbline.sources.store import PartLog
 from curbline.sources.tables import TRIP_FIELDS
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, Topics
@@ -45,7 +46,11 @@ def scan_trip_files(spark: SparkSession, path: str, folder_columns: str = "") ->
 def load_trip_files(
     spark: SparkSession, path: str, table: str, load: int = 0, folder_columns: str = ""
 ) -> DataFrame:
-    """Add trip files to the Parquet table at ``table`` as one load, and return that table."""
+    """Add trip files to the Parquet table at ``table`` as one load, and return that table.
+
+    A rerun changes nothing, and other lines under a number that has been used are refused.
+    """
+    LoadLedger(spark, table).admit(load, identity_of(spark.read.text(path)))
     trips = scan_trip_files(spark, path, folder_columns)
     stored = PartLog(spark, table, trips.schema.toNullable().toDDL())
     stored.append(load, trips)
@@ -98,4 +103,5 @@ def publish_lines(
 ) -> None:
     """Publish recorded lines, addressed by :func:`address_lines`, as one load."""
     messages = address_lines(lines, rider_share, seed)
-    topics.publish(messages.select("topic", "payload", "file_id", "line_no", "sender_id"), load)
+    messages = messages.select("topic", "payload", "file_id", "line_no", "sender_id")
+    topics.publish(messages, load, identity_of(lines, rider_share=float(rider_share), seed=seed))

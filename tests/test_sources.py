@@ -7,7 +7,9 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from curbline.functions.text import finite, trimmed
 from curbline.plans import feeds
@@ -17,7 +19,14 @@ from curbline.sources.pool import PoolTable
 from curbline.sources.search_responses import with_hits
 from curbline.sources.store import COMPACT_EVERY, KeyedTable, PartLog
 from curbline.sources.tables import POOL_SCHEMA, TRIP_FIELDS, read_table
-from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, KafkaTopics, decode_records, open_topics
+from curbline.sources.topics import (
+    CAB_TOPIC,
+    RIDER_TOPIC,
+    KafkaTopics,
+    decode_records,
+    encode_records,
+    open_topics,
+)
 from curbline.sources.trip_files import address_lines, load_trip_files, read_trip_lines
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows, dicts, sql_rows
@@ -93,7 +102,7 @@ def test_a_response_has_hits_only_if_it_is_one_json_value(spark):
         "": 0,
         None: 0,
     }
-    responses = table(spark, [(text, text) for text in examples], "text string, response_json string")
+    responses = table(spark, list(zip(examples, examples)), "text string, response_json string")
     assert_same_rows(with_hits(responses).select("text", F.size("hits")), list(examples.items()))
 
 
@@ -140,6 +149,48 @@ def test_broker_records_get_ids_from_their_position(spark):
     assert isinstance(open_topics(spark, "kafka://broker.example:9092"), KafkaTopics)
 
 
+def test_a_load_goes_to_the_broker_once_as_unkeyed_records(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append(options))
+    topics = open_topics(spark, "kafka://broker.example:9092", {"kafka.acks": "all"}, str(tmp_path))
+    messages = table(spark, [(CAB_TOPIC, "a,b", 7)], "topic string, payload string, line_no long")
+    for _ in range(2):
+        topics.publish(messages, load=3)
+    servers = {"kafka.bootstrap.servers": "broker.example:9092"}
+    assert sent == [{"format": "kafka", "kafka.acks": "all", **servers}]
+    assert dicts(encode_records(messages, 3)) == [
+        {"topic": CAB_TOPIC, "value": "a,b", "headers": [{"key": "load", "value": b"3"}]}
+    ]
+    with pytest.raises(ValueError, match="other rows or settings"):
+        topics.publish(messages.union(messages), load=3)
+
+
+def test_a_subscription_names_its_topic_and_passes_options_on(spark, monkeypatch):
+    schema, asked = "value binary, partition int, offset long, timestamp timestamp", {}
+    records = table(spark, [(b"a", 1, 0, samples.START)], schema)
+    monkeypatch.setattr(DataStreamReader, "load", lambda _, **given: asked.update(given) or records)
+    topics = KafkaTopics(spark, "broker.example:9092", {"startingOffsets": "earliest"})
+    assert_same_rows(topics.subscribe(RIDER_TOPIC), [(1, samples.START, "a")])
+    assert asked == {
+        "format": "kafka",
+        "subscribe": RIDER_TOPIC,
+        "startingOffsets": "earliest",
+        "kafka.bootstrap.servers": "broker.example:9092",
+    }
+
+
+def test_other_input_under_a_used_load_number_is_refused(spark, small_data, medium_data, tmp_path):
+    feeds.trip_file_publish(spark, small_data, f"{tmp_path}/topics")
+    for job, data_dir in (feeds.trip_file_publish, medium_data), (feeds.split_roles, small_data):
+        with pytest.raises(ValueError, match="other rows or settings"):
+            job(spark, data_dir, f"{tmp_path}/topics")
+    (tmp_path / "a.csv").write_text("header\n1")
+    load_trip_files(spark, f"{tmp_path}/a.csv", f"{tmp_path}/table")
+    (tmp_path / "a.csv").write_text("header\n2")
+    with pytest.raises(ValueError, match="other rows or settings"):
+        load_trip_files(spark, f"{tmp_path}/a.csv", f"{tmp_path}/table")
+
+
 def test_a_failed_write_leaves_no_part_and_a_second_writer_is_refused(spark, tmp_path):
     log, rival = (PartLog(spark, str(tmp_path), "id long") for _ in range(2))
     with pytest.raises(PySparkException):
