@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.dispatch.backfill import BACKFILL_ROUND_SECONDS, backfill
-from curbline.dispatch.dispatcher import Dispatcher
+from curbline.dispatch.live import LiveView
+from curbline.dispatch.policy import Policy
 from curbline.functions.clock import ROUND_SECONDS
 from curbline.operators.nearest import CANDIDATES
 from curbline.plans import catalog
@@ -15,7 +16,7 @@ from curbline.session import build_session
 from curbline.sources.tables import SCHEMAS
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, open_topics
 from curbline.sources.trip_files import load_trip_files, publish_lines, read_trip_lines
-from curbline.streaming.dispatch import start_dispatch, start_live_dispatch
+from curbline.streaming.dispatch import start_dispatch, start_live_dispatch, start_map_dispatch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,14 +49,18 @@ def dispatch(options: argparse.Namespace) -> None:
     spark = _session(options)
     topics = open_topics(spark, options.topics, dict(options.kafka))
     streams = topics.subscribe(options.cab_topic), topics.subscribe(options.rider_topic)
-    settings = options.output, options.round_seconds, options.candidates
+    settings = options.output, _policy(options)
     if options.clock == "processing":
+        if options.calls:
+            raise SystemExit("map calls need rounds of message time")
         job = start_live_dispatch(*streams, *settings)
+    elif options.calls:
+        calls = spark.readStream.schema(SCHEMAS["map_calls"]).parquet(options.calls)
+        job = start_map_dispatch(*streams, calls, *settings, options.patience_rounds)
     else:
         job = start_dispatch(*streams, *settings, options.patience_rounds)
     if options.finish:
-        job.drain()
-        Dispatcher(spark, options.output, options.candidates).run()
+        job.finish()
     else:
         with job:
             job.query.awaitTermination()
@@ -69,11 +74,19 @@ def run_backfill(options: argparse.Namespace) -> None:
         _read(spark, options.pings, "cab_pings"),
         _read(spark, options.requests, "ride_requests"),
         options.output,
-        options.round_seconds,
-        options.candidates,
+        _policy(options),
     )
 
 
+def look_up(options: argparse.Namespace) -> None:
+    """Show the cabs nearest to a point, or a rider's reservation, from a dispatcher's folder."""
+    view = LiveView(_session(options), options.state)
+    if options.point:
+        view.nearest_cabs(*options.point).show(truncate=False)
+    else:
+        view.reservation(options.rider, options.round).show(truncate=False)
+
+
 def publish(options: argparse.Namespace) -> None:
     """Publish recorded trip lines as cab positions and ride requests."""
     spark = _session(options)
@@ -81,7 +94,7 @@ def publish(options: argparse.Namespace) -> None:
         lines = read_trip_lines(spark, options.files)
     else:
         lines = _read(spark, options.lines, "trip_lines")
-    topics = open_topics(spark, options.topics, dict(options.kafka))
+    topics = open_topics(spark, options.topics, dict(options.kafka), options.ledger)
     publish_lines(lines, topics, options.load, options.rider_share, options.seed)
 
 
@@ -94,6 +107,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, dict(options.conf))
 
 
+def _policy(options: argparse.Namespace) -> Policy:
+    return Policy(options.round_seconds, options.candidates, options.max_ping_age, options.retries)
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
@@ -125,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder of the state and results")
         command.add_argument("--round-seconds", type=int, default=seconds)
         command.add_argument("--candidates", type=int, default=CANDIDATES, help="per request")
+        command.add_argument("--max-ping-age", type=int, help="seconds until a ping expires")
+        command.add_argument("--retries", type=int, default=0, help="further rounds per request")
 
     def add_load(command: argparse.ArgumentParser) -> None:
         command.add_argument("--load", type=int, default=0, help="a number that names this load")
@@ -142,10 +161,18 @@ def _parser() -> argparse.ArgumentParser:
     add_rounds(command, ROUND_SECONDS)
     command.add_argument("--cab-topic", default=CAB_TOPIC)
     command.add_argument("--rider-topic", default=RIDER_TOPIC)
+    command.add_argument("--calls", help="folder into which map calls arrive as Parquet files")
     command.add_argument("--clock", choices=["message", "processing"], default="message")
     command.add_argument("--patience-rounds", type=int, help="how long a silent topic is awaited")
     command.add_argument("--finish", action="store_true", help="end with the input that is there")
 
+    command = add_command("lookup", look_up)
+    command.add_argument("--state", required=True, help="the dispatcher's output folder")
+    question = command.add_mutually_exclusive_group(required=True)
+    question.add_argument("--point", type=float, nargs=2, metavar=("LAT", "LON"))
+    question.add_argument("--rider")
+    command.add_argument("--round", type=int, help="of the reservation; by default the last")
+
     command = add_command("backfill", run_backfill)
     for table in ("pool", "pings", "requests"):
         command.add_argument(f"--{table}", required=True, help=f"Parquet table of the {table}")
@@ -157,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--lines", help="Parquet table of the recorded lines")
     add_topics(command)
     add_load(command)
+    command.add_argument("--ledger", help="folder that records the loads sent to Kafka")
     command.add_argument("--rider-share", type=float, default=0.0, help="from 0 to 1")
     command.add_argument("--seed", type=int, default=0)
 

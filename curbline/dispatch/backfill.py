@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from curbline.dispatch import records
 from curbline.dispatch.dispatcher import Dispatcher
-from curbline.operators.nearest import CANDIDATES
+from curbline.dispatch.policy import Policy
 from curbline.session import run_together
+from curbline.sources.loads import LoadLedger, identity_of
 
 BACKFILL_ROUND_SECONDS = 5
 
@@ -15,20 +16,21 @@ def backfill(
     pings: DataFrame,
     requests: DataFrame,
     folder: str,
-    round_seconds: int = BACKFILL_ROUND_SECONDS,
-    candidates: int = CANDIDATES,
+    policy: Policy = Policy(BACKFILL_ROUND_SECONDS),
 ) -> Dispatcher:
     """Carry a standing pool through every round of an archive, storing the results in ``folder``.
 
     Rows without a valid point are ignored, as are pings without a cab or already in the pool.
     Running it again on the same folder finishes an interrupted run and otherwise changes nothing.
+    Other inputs or another policy are refused.
     """
-    dispatcher = Dispatcher(pool.sparkSession, folder, candidates)
+    dispatcher = Dispatcher(pool.sparkSession, folder, policy)
+    LoadLedger(dispatcher.spark, folder).admit(0, identity_of(pool, pings, requests, policy=policy))
     events = records.as_events(records.new_pings(pings, pool), records.located(requests))
     run_together(
         dispatcher.spark,
-        lambda: dispatcher.start_from(pool),
-        lambda: dispatcher.receive(records.in_rounds(events, round_seconds), load=0),
+        lambda: dispatcher.start_from(records.usable_pool(pool)),
+        lambda: dispatcher.receive(records.in_rounds(events, policy.round_seconds), load=0),
     )
-    dispatcher.run()
+    dispatcher.finish()
     return dispatcher

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from curbline.dispatch import records
 from curbline.dispatch.dispatcher import Dispatcher
+from curbline.dispatch.policy import Policy
+from curbline.dispatch.records import BOOKING, LOOKUP
 from curbline.dispatch.reservations import confirm
 from curbline.functions.barrier import computed_once
-from curbline.functions.clock import ROUND_SECONDS
 from curbline.functions.geo import is_valid_point
 from curbline.functions.text import PLAIN_DECIMAL, trimmed
 from curbline.operators.nearest import CANDIDATES, Search, nearest_lists
 from curbline.session import run_together
+from curbline.sources.loads import LoadLedger, identity_of
 from curbline.sources.store import PartLog
 from curbline.sources.tables import SCHEMAS
 from curbline.sources.topics import RIDER_TOPIC, FolderTopics
-from curbline.sources.wire import RIDER, screen_messages
+from curbline.sources.wire import RIDER, WIRE_FIELDS, screen_messages
 
-LOOKUP, BOOKING = "nearby", "book"
 GUEST = "web-guest"
 
 # A booking tells only who asks and where: id, longitude and latitude. The other 17 fields of its
@@ -61,18 +62,22 @@ def hits_json() -> Column:
     return F.to_json(F.arrays_zip("hits.cab_id", locations))
 
 
+def listed_hits() -> list[Column]:
+    """A lookup's ``hits`` as ``n_hits``, the comma-joined ``ping_ids`` and ``response_json``."""
+    return [
+        F.size("hits").alias("n_hits"),
+        F.array_join(F.col("hits.ping_id").cast("array<string>"), ",").alias("ping_ids"),
+        hits_json().alias("response_json"),
+    ]
+
+
 def answer_lookups(calls: DataFrame, pool: DataFrame, k: int = CANDIDATES) -> DataFrame:
     """Answer each lookup with its nearest pool rows as a JSON list; null for an unusable point."""
     usable, unusable = split_by_point(calls, LOOKUP)
     lists = nearest_lists(
         usable.select("call_id", "lat", "lon"), records.pool_positions(pool), Search(k, "call_id")
     )
-    answers = lists.select(
-        "call_id",
-        F.size("hits").alias("n_hits"),
-        F.array_join(F.col("hits.ping_id").cast("array<string>"), ",").alias("ping_ids"),
-        hits_json().alias("response_json"),
-    )
+    answers = lists.select("call_id", *listed_hits())
     return answers.unionByName(unusable.select("call_id"), allowMissingColumns=True)
 
 
@@ -82,41 +87,64 @@ def booking_messages(calls: DataFrame) -> DataFrame:
     A rider whose id is missing, or cannot travel on the wire, books as the guest.
     """
     usable, _ = split_by_point(calls, BOOKING)
-    cust_id = trimmed("cust_id")
-    rider = F.when(~cust_id.contains(","), cust_id).otherwise(GUEST)
-    payload = F.format_string(BOOKING_LINE, rider, trimmed("lon_text"), trimmed("lat_text"))
     return usable.select(
         F.col("call_id").alias("message_id"),
         "ts",
         F.lit(RIDER_TOPIC).alias("topic"),
-        payload.alias("payload"),
+        _booking_line().alias("payload"),
+    )
+
+
+def screen_calls(calls: DataFrame) -> DataFrame:
+    """Bookings and lookups in the shape of screened messages, with their kind as the ``role``.
+
+    A booking has the rider and the drop-off of its wire line, as if it had come over the topic.
+    """
+    checked = with_checked_point(calls.where(F.col("kind").isin(BOOKING, LOOKUP)))
+    is_booking = F.col("kind") == BOOKING
+    return checked.select(
+        F.col("kind").alias("role"),
+        F.col("call_id").alias("message_id"),
+        "ts",
+        _booking_line().alias("payload"),
+        F.when(is_booking, _booking_line()).alias("wire_line"),
+        F.when(is_booking, _booking_rider()).otherwise(trimmed("cust_id")).alias("sender_id"),
+        "lat",
+        "lon",
+        *(
+            F.when(is_booking, F.lit(float(degrees))).alias(name)
+            for name, degrees in zip(WIRE_FIELDS, BOOKING_LINE.split(","))
+            if name in ("dropoff_lat", "dropoff_lon")
+        ),
+        F.when(F.col("status") == "ok", "ok").otherwise("bad_point").alias("verdict"),
     )
 
 
 def book_rides(
-    calls: DataFrame, pool: DataFrame, folder: str, round_seconds: int = ROUND_SECONDS
+    calls: DataFrame, pool: DataFrame, folder: str, policy: Policy = Policy()
 ) -> DataFrame:
     """Publish the bookings among ``calls``, dispatch them against ``pool`` and confirm each one.
 
     Beside the dispatcher's own tables, ``folder`` gets the ``topics`` and a ``quarantine`` of
-    bookings with unusable points.
+    bookings with unusable points. A rerun changes nothing, and other inputs are refused.
     """
-    spark = calls.sparkSession
-    dispatcher = Dispatcher(spark, folder)
+    spark, identity = calls.sparkSession, identity_of(calls, pool, policy=policy)
+    LoadLedger(spark, folder).admit(0, identity)
+    dispatcher = Dispatcher(spark, folder, policy)
     topics = FolderTopics(spark, f"{folder}/topics")
     quarantine = PartLog(spark, f"{folder}/quarantine", f"{SCHEMAS['map_calls']}, status string")
     _, unusable = split_by_point(calls, BOOKING)
     run_together(
         spark,
-        lambda: dispatcher.start_from(pool),
-        lambda: topics.publish(booking_messages(calls)),
+        lambda: dispatcher.start_from(records.usable_pool(pool)),
+        lambda: topics.publish(booking_messages(calls), identity=identity),
         lambda: quarantine.append(0, unusable.drop("lat", "lon")),
     )
 
     published = topics.read().where(F.col("topic") == RIDER_TOPIC).drop("topic")
     events = records.message_events(screen_messages(published)).withColumn("role", F.lit(RIDER))
-    dispatcher.receive(records.in_rounds(events, round_seconds), load=0)
-    dispatcher.run()
+    dispatcher.receive(records.in_rounds(events, policy.round_seconds), load=0)
+    dispatcher.finish()
     return confirm(dispatcher.outcomes(), dispatcher.reservations()).select(
         F.col("request_id").alias("call_id"),
         "round_id",
@@ -125,3 +153,12 @@ def book_rides(
         "reserved_cab_id",
         "confirmation",
     )
+
+
+def _booking_rider() -> Column:
+    cust_id = trimmed("cust_id")
+    return F.when(~cust_id.contains(","), cust_id).otherwise(GUEST)
+
+
+def _booking_line() -> Column:
+    return F.format_string(BOOKING_LINE, _booking_rider(), trimmed("lon_text"), trimmed("lat_text"))

@@ -1,161 +1,228 @@
 """Round-by-round dispatch with all of its state in one folder.
 
 A round adds its pings to the pool, lists the nearest pool rows for each of its requests, and serves
-the requests in order of arrival, giving out no cab twice. Only the rows that were taken leave the
-pool; a request that gets nothing is recorded and not retried.
+the requests in order of arrival, giving out no cab twice. Unless its policy says otherwise, only
+the rows that were taken leave the pool, and a request that gets nothing is not retried.
 
-The folder holds ``inbox``, ``pool``, ``assignments``, ``unmatched``, ``reservations`` and
-``progress``. A round's outputs follow from stored input alone and are each written at most once,
-and its progress mark comes after them. A round that was cut short is therefore simply run again.
+A round's outputs follow from stored input alone and are each written at most once, and its progress
+mark comes after them. A round that was cut short is therefore simply run again.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched
-from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.dispatch import records
+from curbline.dispatch.census import Census, reached_by
+from curbline.dispatch.inbox import Inbox, Round
 from curbline.dispatch.offers import Offers
+from curbline.dispatch.policy import Policy
+from curbline.dispatch.records import LOOKUP, REQUEST_ROLES
 from curbline.dispatch.reservations import latest_reservations
+from curbline.functions.geo import area_number
 from curbline.operators.matching import assign_nearest
-from curbline.operators.nearest import CANDIDATES, Load
-from curbline.sources.pool import PoolTable, nest_location
-from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts
-from curbline.sources.wire import CAB, RIDER
+from curbline.session import run_together
+from curbline.sources.pool import PoolTable, nest_location, pool_area
+from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts, write_once
+from curbline.sources.wire import CAB
 
-
-class Round(NamedTuple):
-    """A round that is waiting to run, and how many events it has."""
-
-    round_id: int
-    n_pings: int
-    n_requests: int
+# In a census, the roles of the rows that the pool holds and of those that have just left it.
+_STANDING, _TAKEN = "standing", "taken"
 
 
 class Dispatcher:
     """Runs rounds against the state in ``folder``, picking up wherever that state stands."""
 
-    def __init__(self, spark: SparkSession, folder: str, candidates: int = CANDIDATES):
-        self.spark, self.folder, self._candidates = spark, folder, candidates
-        self._inbox = PartLog(spark, f"{folder}/inbox", records.EVENT_SCHEMA)
-        self._assignments = self._by_round("assignments", records.ASSIGNMENT_SCHEMA)
-        self._unmatched = self._by_round("unmatched", records.UNMATCHED_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = Policy()):
+        self.spark, self.folder, self.policy = spark, folder, policy
+        self._inbox = Inbox(spark, f"{folder}/inbox")
+        self._assignments = self._by_round(
+            "assignments", f"{records.ASSIGNMENT_SCHEMA}, ping_ts timestamp, attempts int"
+        )
+        self._unmatched = self._by_round("unmatched", f"{records.UNMATCHED_SCHEMA}, attempts int")
+        self._retrying = self._by_round("retrying", self._unmatched.schema)
         self._reservations = self._by_round(
             "reservations", "cust_id string, cab_id string, request_id long"
         )
         self._progress = self._by_round("progress", "")
         self._pool = PoolTable(spark, f"{folder}/pool", retired=self._assignments)
-        self._most_pool_rows = None
-        self.last_round = max(self._progress.numbers(), default=None)
+        self.last_round = max(self._progress.numbers(), default=-math.inf)
+        # The pool's rows by area, before what the rounds of the last stretch took.
+        self._counted: tuple[np.ndarray, Sequence[int]] | None = None
+        self._changed_rows = 0
 
     def start_from(self, pool: DataFrame) -> None:
         """Store the pool that the first round starts with; without one it starts empty."""
-        if self.last_round is None:
+        if self.last_round == -math.inf:
             self._pool.start_from(pool)
-            self._most_pool_rows = None
 
     def receive(self, events: DataFrame, load: int) -> None:
         """Queue events that have valid points and a ``round_id``. Copies count once.
 
-        Loads are numbered upwards, and repeating one changes nothing. Each load is stored
-        together with what still waited, so the latest holds the whole queue. Events of finished
-        rounds are left out.
+        Repeating a load's number changes nothing. Events of finished rounds are left out.
         """
-        queue = self._waiting().unionByName(events.where(~self.has_finished())).distinct()
-        self._inbox.append(load, queue.hint("rebalance", "round_id"), partition_by=["round_id"])
+        self._inbox.add(events.where(~self.has_finished()), load)
 
     def waiting_rounds(self) -> list[Round]:
         """The rounds that have queued events, in order."""
-        per_role = [F.count_if(F.col("role") == role) for role in (CAB, RIDER)]
-        counts = self._waiting().groupBy("round_id").agg(*per_role)
-        return sorted(Round(*row) for row in counts.collect())
-
-    def run(self, rounds: Sequence[Round] | None = None) -> None:
-        """Run the first few of :meth:`waiting_rounds`, or all of them."""
-        self._store_reservations()
-        for stretch in batched(self.waiting_rounds() if rounds is None else rounds, COMPACT_EVERY):
+        return self._inbox.rounds(after=self.last_round)
+
+    def run(self, through: float = math.inf) -> None:
+        """Run all waiting rounds, or those up to one, and the rounds that their retries need."""
+        waiting = self.waiting_rounds()
+        asking = [each.round_id for each in waiting if each.roles.intersection(REQUEST_ROLES)]
+        asking += [self.last_round] if self._retrying.has_rows(self.last_round) else []
+        due = {each.round_id for each in waiting}
+        due |= {first + later + 1 for first in asking for later in range(self.policy.retries)}
+
+        self._store_reservations(self.last_round)
+        for stretch in batched(sorted(each for each in due if each <= through), COMPACT_EVERY):
             self._run_stretch(stretch)
-            self._store_reservations()
-            if self._pool.compact_if_due(self.last_round):
-                self._most_pool_rows = None
+
+    def finish(self) -> None:
+        """At the end of the input, run what waits and write the pool left to ``final_pool``."""
+        self.run()
+        write_once(self.pool(), f"{self.folder}/final_pool")
 
     def has_finished(self) -> Column:
         """True for rows whose ``round_id`` is no later than the last finished round."""
-        return F.lit(False) if self.last_round is None else F.col("round_id") <= self.last_round
+        return F.col("round_id") <= max(self.last_round, -(2**63))
 
-    def pool(self) -> DataFrame:
-        """The pool after the last finished round."""
-        return self._pool.read(-math.inf if self.last_round is None else self.last_round)
+    def pool(self, areas: Sequence[int] | None = None) -> DataFrame:
+        """The pool after the last finished round, or its rows in some areas."""
+        return self._pool.read(self.last_round, areas).where(self.policy.is_fresh(self.last_round))
 
     def assignments(self) -> DataFrame:
-        """The assignment log."""
+        """The assignment log. An entry's ``round_id`` is the round in which it was made."""
         return self._assignments.read().where(self.has_finished())
 
     def unmatched(self) -> DataFrame:
-        """The requests that got no cab."""
+        """The requests that were given up, each under the round of its last attempt."""
         return self._unmatched.read().where(self.has_finished())
 
     def reservations(self) -> DataFrame:
         """Each rider's last cab of every round."""
-        return self._reservations.read()
+        return self._reservations.read().where(self.has_finished())
 
-    def outcomes(self) -> DataFrame:
-        """Every dispatched request with its ping, cab and distance, all null if it got none."""
-        served = self.assignments().select(
-            "request_id", "round_id", "cust_id", "ping_id", "cab_id", "dist_mm"
+    def outcomes(self, round_id: int | None = None) -> DataFrame:
+        """The requests that were settled, in all rounds or in one, with what they got or nulls."""
+        served, stranded = (
+            log.read().where(self.has_finished()) if round_id is None else log.read([round_id])
+            for log in (self._assignments, self._unmatched)
         )
-        stranded = self.unmatched().select("request_id", "round_id", "cust_id")
-        return served.unionByName(stranded, allowMissingColumns=True)
+        request = "request_id", "round_id", "ts", "cust_id", "attempts"
+        served = served.select(*request, "ping_id", "cab_id", "ping_ts", "dist_mm")
+        return served.unionByName(stranded.select(*request), allowMissingColumns=True)
 
-    def _run_stretch(self, rounds: Sequence[Round]) -> None:
+    def _run_stretch(self, round_ids: Sequence[int]) -> None:
         """Run consecutive rounds. What does not depend on their matches is done once for all."""
-        round_ids = [each.round_id for each in rounds]
-        events = self._waiting().where(F.col("round_id") <= round_ids[-1])
-        pings = records.as_pings(events.where(F.col("role") == CAB), "round_id")
-        riders = events.where(F.col("role") == RIDER)
-
-        standing = self.pool()
-        if self._most_pool_rows is None:
-            self._most_pool_rows = standing.count()
-        self._most_pool_rows += sum(each.n_pings for each in rounds)
-        self._pool.write_all_added(round_ids, nest_location(pings, "round_id"), "round_id")
-
-        with Offers(standing, pings, self._most_pool_rows) as offers:
-            served = []
-            for round_id, _, n_requests in rounds:
-                if n_requests:
-                    self._serve(
-                        round_id,
-                        records.as_requests(riders.where(F.col("round_id") == round_id)),
-                        offers.in_round(round_id, self._assignments.read_parts(*served)),
-                        Load(n_requests, self._most_pool_rows, offers.tiling),
-                    )
-                    served.append(round_id)
+        events = self._inbox.read(round_ids)
+        pings = records.as_pings(events.where(F.col("role") == CAB), "round_id").distinct()
+        arrivals = nest_location(pings, "round_id")
+        (census, standing), _ = run_together(
+            self.spark,
+            lambda: self._take_census(events),
+            lambda: self._pool.write_all_added(round_ids, arrivals, "round_id"),
+        )
+        most = standing + census.of(round_ids, CAB)
+        needed = self._areas_needed(round_ids, census, standing, most)
+        areas = None if needed[most > 0].all() else np.flatnonzero(needed).tolist()
+
+        rows = self.pool(areas), self._pool.added(round_ids, areas), int(most[needed].sum())
+        with Offers(*rows, self._assignments, self.last_round, self.policy) as offers:
+            for round_id in round_ids:
+                self._run_round(round_id, events.where(f"round_id = {round_id}"), offers, census)
                 self._progress.adopt(round_id)
+                self._inbox.forget(round_id)
                 self.last_round = round_id
 
-    def _serve(self, round_id: int, requests: DataFrame, positions: DataFrame, load: Load) -> None:
-        picks = assign_nearest(requests, positions, self._candidates, load=load)
-        append_parts(
-            records.as_assignments(picks).withColumn("served", F.col("ping_id").isNotNull()),
-            "served",
-            {"false": (self._unmatched, round_id), "true": (self._assignments, round_id)},
+        self._counted = most, round_ids
+        self._changed_rows += census.of(round_ids, CAB, *REQUEST_ROLES).sum()
+        self._store_reservations(self.last_round)
+        self._compact(most.sum())
+
+    def _run_round(self, round_id: int, events: DataFrame, offers: Offers, census: Census) -> None:
+        asking = records.as_requests(events.where(F.col("role").isin(*REQUEST_ROLES)))
+        requests = asking.withColumn("attempts", F.lit(1))
+        if self._retrying.has_rows(round_id - 1):
+            requests = requests.union(records.as_retries(self._retrying.read_parts(round_id - 1)))
+        elif not census.of([round_id], *REQUEST_ROLES).any():
+            return
+
+        load = offers.load(self._asking(round_id, census).sum())
+        picks = assign_nearest(requests, offers.during(round_id), self.policy.candidates, load=load)
+        fates = {"given_up": self._unmatched, "served": self._assignments}
+        if self.policy.retries:
+            fates["retrying"] = self._retrying
+        fate = (
+            F.when(F.col("hit").isNotNull(), "served")
+            .when(F.col("attempts") > self.policy.retries, "given_up")
+            .otherwise("retrying")
         )
+        ping_ts = F.col("hit.ts").alias("ping_ts")
+        entries = records.as_assignments(picks, ping_ts, "attempts", fate.alias("fate"))
+        append_parts(entries, "fate", {name: (log, round_id) for name, log in fates.items()})
 
-    def _store_reservations(self) -> None:
-        """Derive the reservations of all finished rounds that lack them."""
+    def _take_census(self, events: DataFrame) -> tuple[Census, np.ndarray]:
+        """Count a stretch's events and the standing pool by area, in one job.
+
+        The pool is read only the first time. After that its counts follow from the changes.
+        """
+
+        def as_role(rows: DataFrame, role: str, area: Column, round_id: int = 0) -> DataFrame:
+            return rows.select(F.lit(round_id).cast("long"), F.lit(role), area)
+
+        (counts, since), self._counted = self._counted or (0, None), None
+        located = events.select("round_id", "role", area_number(), "record_id").distinct()
+        parts = [located.drop("record_id")]
+        if since is None:
+            parts.append(as_role(self.pool(), _STANDING, pool_area()))
+        else:
+            parts.append(as_role(self._assignments.read(since), _TAKEN, pool_area()))
+        if self._retrying.has_rows(self.last_round):
+            carried = records.as_retries(self._retrying.read_parts(self.last_round))
+            parts.append(as_role(carried, REQUEST_ROLES[0], area_number(), self.last_round))
+        census = Census(reduce(DataFrame.union, parts))
+        return census, counts + census.of([0], _STANDING) - census.of([0], _TAKEN)
+
+    def _areas_needed(
+        self, round_ids: Sequence[int], census: Census, standing: np.ndarray, most: np.ndarray
+    ) -> np.ndarray:
+        """By area, whether any search of a stretch may find a candidate there."""
+        least, k, searches = standing, self.policy.candidates, 0
+        for round_id in round_ids:
+            if self.policy.max_ping_age is not None:
+                least = np.zeros_like(least)
+            searches += reached_by(census.of([round_id], LOOKUP), least, most, k)
+            if self.policy.pings_outlive_their_round:
+                least = least + census.of([round_id], CAB)
+            takers = reached_by(self._asking(round_id, census), least, most, k)
+            least, searches = (least - takers).clip(min=0), searches + takers
+        return searches > 0
+
+    def _asking(self, round_id: int, census: Census) -> np.ndarray:
+        """By area, the most requests that a round can have, with retries."""
+        return census.of(range(round_id - self.policy.retries, round_id + 1), *REQUEST_ROLES)
+
+    def _compact(self, pool_rows: int) -> None:
+        if self.policy.max_ping_age is not None:
+            self._pool.write_snapshot(self.last_round, self.pool())
+            self._counted = None
+        elif self._pool.compact_if_due(self.last_round, self._changed_rows / max(pool_rows, 1)):
+            self._changed_rows = 0
+
+    def _store_reservations(self, through: float) -> None:
+        """Derive the reservations of all rounds up to one that lack them."""
         stored = max(self._reservations.numbers(), default=-math.inf)
-        due = [number for number in self._assignments.numbers(stored) if self._progress.has(number)]
-        if due:
+        if due := self._assignments.numbers(stored, through):
             latest = latest_reservations(self._assignments.read(due)).drop("ts")
             parts = {number: (self._reservations, number) for number in due}
             append_parts(latest, "round_id", parts)
 
     def _by_round(self, name: str, schema: str) -> PartLog:
         return PartLog(self.spark, f"{self.folder}/{name}", schema, "round_id")
-
-    def _waiting(self) -> DataFrame:
-        return self._inbox.read_parts(*self._inbox.numbers()[-1:]).where(~self.has_finished())

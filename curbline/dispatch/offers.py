@@ -6,43 +6,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.dispatch import records
+from curbline.dispatch.policy import Policy
 from curbline.operators.arrow import TASK
+from curbline.operators.nearest import Load
 from curbline.operators.tiling import TILE, Tiling
 from curbline.session import TaskLimits
+from curbline.sources.store import PartLog
 
 
 class Offers:
-    """The ``standing`` pool and the ``arrivals`` of the coming rounds, ``most_rows`` in all.
+    """The pool ``standing`` after round ``since`` and the next rounds' ``arrivals``, by version.
 
-    If they are too many for one task, they are shuffled to their tiles once and cached there for
-    all the rounds. The cache keeps its lineage, so a lost executor's share is read again. Leaving
-    the context releases it.
+    Together they have ``most_rows`` at most. If that is too many for one task, they are shuffled to
+    their tiles once and cached there for all the rounds. The cache keeps its lineage, so a lost
+    executor's share is read again. Leaving the context releases it.
     """
 
-    def __init__(self, standing: DataFrame, arrivals: DataFrame, most_rows: int):
-        self._positions = records.pool_positions(standing).unionByName(
-            arrivals.drop("ts"), allowMissingColumns=True
+    def __init__(
+        self,
+        standing: DataFrame,
+        arrivals: DataFrame,
+        most_rows: int,
+        assignments: PartLog,
+        since: float,
+        policy: Policy,
+    ):
+        rows = standing.unionByName(arrivals, allowMissingColumns=True)
+        self._positions = records.bookable(
+            rows.select("ping_id", "ts", "cab_id", "cab_location.*", "version")
         )
-        self._is_large = most_rows > TaskLimits.of(standing.sparkSession).tile_rows
+        self._most_rows, self._policy = most_rows, policy
+        self._assignments, self._since = assignments, since
         self._cached = None
 
+    def load(self, n_probes: int) -> Load:
+        """What a search of these positions for so many probes needs to know."""
+        return Load(int(n_probes), self._most_rows, self._tiling)
+
+    def during(self, round_id: int) -> DataFrame:
+        """The positions that a round's requests choose from."""
+        return self._as_of(arrived_by=round_id, taken_by=round_id - 1)
+
+    def before(self, round_id: int) -> DataFrame:
+        """The positions that the earlier rounds have left."""
+        return self._as_of(arrived_by=round_id - 1, taken_by=round_id - 1)
+
     @cached_property
-    def tiling(self) -> Tiling | None:
-        """The tiles of a large pool."""
-        return Tiling(self._positions) if self._is_large else None
+    def _tiling(self) -> Tiling | None:
+        is_large = self._most_rows > TaskLimits.of(self._positions.sparkSession).tile_rows
+        return Tiling(self._positions) if is_large else None
 
-    def in_round(self, round_id: int, assignments: DataFrame) -> DataFrame:
-        """The positions that have arrived by a round, less those that ``assignments`` took."""
+    def _as_of(self, arrived_by: int, taken_by: int) -> DataFrame:
         positions, key = self._positions, ["ping_id"]
-        taken = assignments.select("ping_id", "cab_location.*")
-        if self.tiling:
+        log = self._assignments.read_parts(*self._assignments.numbers(self._since, taken_by))
+        taken = log.select("ping_id", "cab_location.*")
+        if self._tiling:
             if self._cached is None:
-                self._cached = self.tiling.distribute(positions).persist()
+                self._cached = self._tiling.distribute(positions).persist()
             # A ping's tile follows from its point, so only the taken pings have to move.
             positions, key = self._cached, [TASK, TILE, "ping_id"]
-            taken = self.tiling.distribute(taken).hint("shuffle_hash")
-        has_arrived = F.col("round_id").isNull() | (F.col("round_id") <= round_id)
-        return positions.where(has_arrived).drop("round_id").join(taken, key, "left_anti")
+            taken = self._tiling.distribute(taken).hint("shuffle_hash")
+        has_arrived = F.col("version").isNull() | (F.col("version") <= arrived_by)
+        on_offer = positions.where(has_arrived & self._policy.is_fresh(arrived_by))
+        return on_offer.drop("version").join(taken, key, "left_anti")
 
     def __enter__(self) -> "Offers":
         return self

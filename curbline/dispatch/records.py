@@ -7,12 +7,17 @@ from curbline.functions.clock import ROUND_SECONDS, round_id
 from curbline.functions.geo import checked_distance_mm, is_valid_point, point
 from curbline.sources.pool import flatten_location
 from curbline.sources.tables import POINT
-from curbline.sources.wire import with_roles
+from curbline.sources.wire import RIDER, with_roles
 
-# Pings and requests side by side, as the dispatcher takes them in.
+# The kinds of map call, which are also the roles of their events, and the roles that want a cab.
+LOOKUP, BOOKING = "nearby", "book"
+REQUEST_ROLES = (RIDER, BOOKING)
+
+# Pings and requests side by side, as the dispatcher takes them in. Only a map booking has a
+# wire line, which is still to be published.
 EVENT_SCHEMA = (
     "role string, record_id long, ts timestamp, sender_id string, lat double, lon double, "
-    "dropoff_lat double, dropoff_lon double, round_id long"
+    "dropoff_lat double, dropoff_lon double, wire_line string, round_id long"
 )
 REQUEST_SCHEMA = (
     "request_id long, ts timestamp, cust_id string, lat double, lon double, "
@@ -43,6 +48,11 @@ def bookable(pings: DataFrame) -> DataFrame:
     return located(pings).where(F.col("cab_id").isNotNull())
 
 
+def usable_pool(pool: DataFrame) -> DataFrame:
+    """The pool rows that have a valid point."""
+    return pool.where(is_valid_point(*_CAB_POINT))
+
+
 def pool_positions(pool: DataFrame) -> DataFrame:
     """The bookable rows of a pool as ``ping_id``, ``cab_id``, ``lat`` and ``lon``."""
     return bookable(flatten_location(pool)).drop("ts")
@@ -88,7 +98,14 @@ def as_requests(events: DataFrame) -> DataFrame:
     return events.select(*_EVENT_COLUMNS).toDF(*REQUEST_COLUMNS)
 
 
-def as_assignments(picks: DataFrame) -> DataFrame:
+def as_retries(unmatched: DataFrame) -> DataFrame:
+    """Unmatched log entries as requests again, with one more of their ``attempts``."""
+    points = "cust_pickup_location.*", "cust_dropoff_location.*"
+    requests = unmatched.select("request_id", "ts", "cust_id", *points, F.col("attempts") + 1)
+    return requests.toDF(*REQUEST_COLUMNS, "attempts")
+
+
+def as_assignments(picks: DataFrame, *others: Column | str) -> DataFrame:
     """Requests and their ``hit`` as log entries with three nested points."""
     return picks.select(
         "request_id",
@@ -102,6 +119,7 @@ def as_assignments(picks: DataFrame) -> DataFrame:
         "hit.cab_id",
         point("hit.lat", "hit.lon").alias("cab_location"),
         "hit.dist_mm",
+        *others,
     )
 
 

@@ -16,6 +16,9 @@ ANTIPODE_MM = round(math.pi * EARTH_RADIUS_MM)
 # The radius within which a cab counts as nearby.
 NEARBY_MM = 400_000
 
+# One-degree areas from pole to pole and around the globe, both ends included.
+AREA_ROWS, AREA_COLUMNS = 181, 361
+
 Coordinate = str | float
 
 
@@ -85,6 +88,23 @@ def map_area(lat: Coordinate = "lat", lon: Coordinate = "lon") -> list[Column]:
     return map_cell(lat, lon, per_degree=1, name="area")
 
 
+def area_number(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
+    """A point's one-degree ``area``, counted row by row from the south-west; null if invalid."""
+    number = f"int((floor({_sql(lat)}) + 90) * {AREA_COLUMNS} + floor({_sql(lon)}) + 180)"
+    return F.when(is_valid_point(lat, lon), F.expr(number)).alias("area")
+
+
+def areas_around(lat: float, lon: float, radius_mm: int) -> list[int]:
+    """The numbers of the areas that together hold a circle."""
+    (south, north), longitudes = bounding_box(lat, lon, radius_mm)
+    return [
+        (row + 90) * AREA_COLUMNS + column + 180
+        for row in range(math.floor(south), math.floor(north) + 1)
+        for west, east in longitudes
+        for column in range(math.floor(west), math.floor(east) + 1)
+    ]
+
+
 def z_order(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
     """Position of a valid point on a Z-shaped curve; sorting by it keeps neighbours together."""
 

@@ -1,26 +1,36 @@
 """End-to-end dispatch, from raw messages or archives to the assignment log."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbline.dispatch.backfill import backfill
+from curbline.dispatch.backfill import BACKFILL_ROUND_SECONDS, backfill
 from curbline.dispatch.dispatcher import Dispatcher
+from curbline.dispatch.live import MapDispatcher
+from curbline.dispatch.policy import Policy
+from curbline.dispatch.records import BOOKING, LOOKUP
 from curbline.plans import inputs
-from curbline.session import fresh_folder
+from curbline.session import fresh_folder, run_together
 from curbline.sources.pool import flatten_location
-from curbline.sources.tables import read_table
+from curbline.sources.store import PartLog
+from curbline.sources.tables import SCHEMAS, read_table, read_tables
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, FolderTopics, topic_of_role
-from curbline.streaming.dispatch import start_dispatch, start_live_dispatch
+from curbline.streaming.dispatch import start_dispatch, start_live_dispatch, start_map_dispatch
 from curbline.streaming.jobs import Job
 from curbline.streaming.replay import time_slices
 
+_OUTCOME = ("request_id", "round_id", "cust_id", "ping_id", "cab_id", "dist_mm")
+
 
 def dispatch_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream both topics in time order and give each request the nearest free cab."""
     folder = output or fresh_folder(spark, "dispatch")
-    _stream_loads(spark, folder, start_dispatch, _topic_loads(spark, data_dir, 2))
-    return _finish(spark, folder).outcomes()
+    job = _stream_loads(spark, folder, start_dispatch, _topic_loads(spark, data_dir, 2))
+    job.at_end()
+    return job.read().select(*_OUTCOME)
 
 
 def dispatch_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,27 +38,75 @@ def dispatch_restart(spark: SparkSession, data_dir: str, output: str | None = No
     folder = output or fresh_folder(spark, "dispatch")
     loads = _topic_loads(spark, data_dir, 2)
     _stream_loads(spark, folder, start_dispatch, loads[:1])
-    _stream_loads(spark, folder, start_dispatch, loads[1:])
-    return flatten_location(_finish(spark, folder).pool())
+    _stream_loads(spark, folder, start_dispatch, loads[1:]).at_end()
+    return flatten_location(Dispatcher(spark, folder).pool())
 
 
 def dispatch_live(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dispatch from two topics while they are being fed, with a round every two seconds."""
     folder = output or fresh_folder(spark, "dispatch")
-    _stream_loads(spark, folder, start_live_dispatch, _topic_loads(spark, data_dir, 3))
-    return Dispatcher(spark, folder).outcomes()
+    job = _stream_loads(spark, folder, start_live_dispatch, _topic_loads(spark, data_dir, 3))
+    return job.read().select(*_OUTCOME)
 
 
 def dispatch_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill assignments from archives, carrying the standing pool through five-second rounds."""
-    dispatcher = backfill(
-        read_table(spark, data_dir, "cab_pool"),
-        read_table(spark, data_dir, "cab_pings"),
-        read_table(spark, data_dir, "ride_requests"),
-        output or fresh_folder(spark, "backfill"),
+    return _backfill(spark, data_dir, output).assignments().select(*_OUTCOME)
+
+
+def dispatch_with_expiry(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Backfill with pings that expire after ten seconds, so that no stale position is booked."""
+    outcomes = _backfill(spark, data_dir, output, max_ping_age=10).outcomes()
+    return outcomes.select(*_OUTCOME[:-1], "ping_ts", "dist_mm")
+
+
+def dispatch_with_retry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Backfill with unmatched requests carried into three more rounds, ahead of newer ones."""
+    return (
+        _backfill(spark, data_dir, output, retries=3)
+        .outcomes()
+        .withColumn("round_id", F.expr("round_id - attempts + 1"))
+        .select("request_id", "round_id", "cust_id", "attempts", "ping_id", "cab_id", "dist_mm")
     )
-    log = dispatcher.assignments()
-    return log.select("request_id", "round_id", "cust_id", "ping_id", "cab_id", "dist_mm")
+
+
+def live_booking_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Book cabs from the map in the same rounds as the rider topic, and confirm each booking."""
+    confirmations = _serve_map(spark, data_dir, output, BOOKING).confirmations()
+    return confirmations.select("call_id", "round_id", "cust_id", "cab_id", "reserved_cab_id")
+
+
+def live_lookup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer map lookups from the pool and the reservations of the running dispatcher."""
+    answers = _serve_map(spark, data_dir, output, LOOKUP).answers()
+    return answers.select("call_id", "round_id", "ping_ids", "reserved_cab_id")
+
+
+def _backfill(spark: SparkSession, data_dir: str, output: str | None, **choices: int) -> Dispatcher:
+    tables = read_tables(spark, data_dir, "cab_pool", "cab_pings", "ride_requests")
+    policy = Policy(BACKFILL_ROUND_SECONDS, **choices)
+    return backfill(*tables, output or fresh_folder(spark, "backfill"), policy)
+
+
+def _serve_map(spark: SparkSession, data_dir: str, output: str | None, kind: str) -> MapDispatcher:
+    """Play both topics and the map calls of one kind into a dispatcher."""
+    folder = output or fresh_folder(spark, "map-dispatch")
+    topics = FolderTopics(spark, f"{folder}/incoming/topics")
+    feed = PartLog(spark, f"{folder}/incoming/calls", SCHEMAS["map_calls"])
+    calls = read_table(spark, data_dir, "map_calls").where(F.col("kind") == kind)
+    streams = topics.subscribe(CAB_TOPIC), topics.subscribe(RIDER_TOPIC), feed.stream()
+    deliveries = zip_longest(
+        [partial(topics.publish, rows, load) for load, rows in _topic_loads(spark, data_dir, 2)],
+        [partial(feed.append, *load) for load in enumerate(time_slices(calls, "ts", 2))],
+    )
+    with start_map_dispatch(*streams, folder) as job:
+        for delivery in deliveries:
+            run_together(spark, *filter(None, delivery))
+            job.query.processAllAvailable()
+        job.finish()
+    return MapDispatcher(spark, folder)
 
 
 def _topic_loads(spark: SparkSession, data_dir: str, count: int) -> list[tuple[int, DataFrame]]:
@@ -63,16 +121,11 @@ def _stream_loads(
     folder: str,
     start: Callable[[DataFrame, DataFrame, str], Job],
     loads: list[tuple[int, DataFrame]],
-) -> None:
+) -> Job:
+    """Feed a job load by load, and return it stopped."""
     topics = FolderTopics(spark, f"{folder}/topics")
     with start(topics.subscribe(CAB_TOPIC), topics.subscribe(RIDER_TOPIC), folder) as job:
         for load, messages in loads:
             topics.publish(messages, load)
             job.query.processAllAvailable()
-
-
-def _finish(spark: SparkSession, folder: str) -> Dispatcher:
-    """The input has ended, so the rounds that were still open can run."""
-    dispatcher = Dispatcher(spark, folder)
-    dispatcher.run()
-    return dispatcher
+    return job

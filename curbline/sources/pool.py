@@ -3,12 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from curbline.functions.geo import point
+from curbline.functions.geo import area_number, point
 from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts
 from curbline.sources.tables import POOL_SCHEMA
 
+STORED_SCHEMA = f"{POOL_SCHEMA}, area int"
+
+# Rewriting the pool waits until this share of it has changed, but no longer than so many versions.
+WORTH_COMPACTING = 0.25
+MOST_VERSIONS = 16 * COMPACT_EVERY
+
 
 def nest_location(pings: DataFrame, *others: str) -> DataFrame:
     """Pings as pool rows, with ``lat`` and ``lon`` inside ``cab_location``."""
@@ -20,26 +26,32 @@ def flatten_location(pool: DataFrame) -> DataFrame:
     return pool.select("ping_id", "ts", "cab_id", "cab_location.lat", "cab_location.lon")
 
 
+def pool_area() -> Column:
+    """The ``area`` of a pool row."""
+    return area_number("cab_location.lat", "cab_location.lon")
+
+
 class PoolTable:
     """A versioned pool keyed by ping, so that a cab may have many rows.
 
     A version stores only the rows it adds and the ids it retires; its cost follows the change and
     not the size of the pool. Versions are numbered upwards and each written at most once. An
-    assignment log with one part per version can stand in for the table of ``retired`` ids.
+    assignment log with one part per version can stand in for the table of ``retired`` ids. Rows
+    are stored in the order of their ``area``, so that a read of some areas skips the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, retired: PartLog | None = None):
-        self._initial = PartLog(spark, f"{path}/initial", POOL_SCHEMA)
-        self._added = PartLog(spark, f"{path}/added", POOL_SCHEMA, "version")
+        self._initial = PartLog(spark, f"{path}/initial", STORED_SCHEMA)
+        self._added = PartLog(spark, f"{path}/added", STORED_SCHEMA, "version")
         self._retired = retired or PartLog(spark, f"{path}/retired", "ping_id long", "version")
-        self._snapshots = PartLog(spark, f"{path}/snapshots", POOL_SCHEMA, "version")
+        self._snapshots = PartLog(spark, f"{path}/snapshots", STORED_SCHEMA, "version")
 
     def start_from(self, rows: DataFrame) -> None:
         """Store, once, the rows that the pool holds before its first version."""
-        self._initial.append(0, rows)
+        self._initial.append(0, _by_area(rows))
 
-    def read(self, version: float = math.inf) -> DataFrame:
-        """The pool as of a version, by default the latest."""
+    def read(self, version: float = math.inf, areas: Sequence[int] | None = None) -> DataFrame:
+        """The pool as of a version, by default the latest, or its rows in some areas."""
         since = self._snapshot_for(version)
         rows = self._added.read_parts(*self._added.numbers(since, version))
         if self._snapshots.has(since):
@@ -47,7 +59,11 @@ class PoolTable:
         elif self._initial.has(0):
             rows = rows.union(self._initial.read_parts(0))
         retired = self._retired.read_parts(*self._retired.numbers(since, version))
-        return rows.join(retired, "ping_id", "left_anti")
+        return _within(rows, areas).join(retired, "ping_id", "left_anti")
+
+    def added(self, versions: Sequence[int], areas: Sequence[int] | None = None) -> DataFrame:
+        """What some versions added, in all areas or in some, with its ``version``."""
+        return _within(self._added.read(versions), areas)
 
     def append(self, rows: DataFrame) -> None:
         """Add, as a new version, those pool rows whose ids the pool has never held."""
@@ -65,19 +81,24 @@ class PoolTable:
 
     def write_added(self, version: int, rows: DataFrame) -> None:
         """Store the additions of a version. The caller vouches that their ids are new."""
-        self._added.append(version, rows)
+        self._added.append(version, _by_area(rows))
 
     def write_all_added(self, versions: Sequence[int], rows: DataFrame, column: str) -> None:
         """Like :meth:`write_added`, in one pass for the several versions that ``column`` names."""
-        append_parts(rows, column, {number: (self._added, number) for number in versions})
+        parts = {number: (self._added, number) for number in versions}
+        append_parts(_by_area(rows, column), column, parts)
 
-    def compact_if_due(self, version: int) -> bool:
+    def write_snapshot(self, version: int, rows: DataFrame) -> None:
+        """Store the whole pool as of a version. Later reads start from it."""
+        self._snapshots.append(version, _by_area(rows))
+
+    def compact_if_due(self, version: int, changed_share: float = 1.0) -> bool:
         """Once a version is whole, store a snapshot if enough have piled up, and say if so."""
         since = self._snapshot_for(version)
         piled_up = {*self._added.numbers(since, version), *self._retired.numbers(since, version)}
-        due = len(piled_up) >= COMPACT_EVERY
-        if due:
-            self._snapshots.append(version, self.read(version))
+        enough = MOST_VERSIONS if changed_share < WORTH_COMPACTING else COMPACT_EVERY
+        if due := len(piled_up) >= enough:
+            self.write_snapshot(version, self.read(version))
         return due
 
     def _next_version(self) -> int:
@@ -85,3 +106,13 @@ class PoolTable:
 
     def _snapshot_for(self, version: float) -> float:
         return max(self._snapshots.numbers(through=version), default=-math.inf)
+
+
+def _by_area(rows: DataFrame, *first: str) -> DataFrame:
+    return rows.withColumn("area", pool_area()).sortWithinPartitions(*first, "area")
+
+
+def _within(rows: DataFrame, areas: Sequence[int] | None) -> DataFrame:
+    if areas is not None:
+        rows = rows.where(f"area IN ({', '.join(map(str, [-1, *areas]))})")
+    return rows.drop("area")

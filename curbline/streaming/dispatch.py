@@ -1,29 +1,39 @@
-"""Continuous dispatch from the two raw message streams.
+"""Continuous dispatch from the raw message streams.
 
-Both streams feed one query, so that they share round boundaries. Matching needs the pool of a whole
+All streams feed one query, so that they share round boundaries. Matching needs the pool of a whole
 neighbourhood, which per-key stream state cannot see; each micro-batch is therefore handed to the
 :class:`~curbline.dispatch.dispatcher.Dispatcher`, whose stored tables are the state.
 """
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from curbline.dispatch import records
-from curbline.dispatch.dispatcher import Dispatcher, Round
-from curbline.functions.clock import ROUND_SECONDS
-from curbline.operators.nearest import CANDIDATES
-from curbline.session import materialize_with, run_together
-from curbline.sources.wire import is_usable, screen_messages, with_roles
+from curbline.dispatch.booking import screen_calls
+from curbline.dispatch.dispatcher import Dispatcher
+from curbline.dispatch.inbox import Round
+from curbline.dispatch.live import MapDispatcher
+from curbline.dispatch.policy import Policy
+from curbline.dispatch.records import BOOKING, LOOKUP
+from curbline.session import cached, materialize_with, run_together
+from curbline.sources.wire import CAB, RIDER, is_usable, screen_messages, with_roles
 from curbline.streaming.ingest import QUARANTINE_COLUMNS, quarantine_table
 from curbline.streaming.jobs import Job, each_batch
 
+# The roles whose events show how far each input stream has come.
+TOPIC_STREAMS = ({CAB}, {RIDER})
+MAP_STREAMS = (*TOPIC_STREAMS, {BOOKING, LOOKUP})
+
 
 def start_dispatch(
     cab_messages: DataFrame,
     rider_messages: DataFrame,
     folder: str,
-    round_seconds: int = ROUND_SECONDS,
-    candidates: int = CANDIDATES,
+    policy: Policy = Policy(),
     patience_rounds: int | None = None,
 ) -> Job:
     """Dispatch in rounds of message time, with the same result however the input is batched.
@@ -31,24 +41,41 @@ def start_dispatch(
     Each stream must arrive in ``ts`` order. A round runs once both streams have moved past it, or,
     given ``patience_rounds``, once either is more than that many rounds ahead; set it if a topic
     can fall silent. Unusable messages, and any that come after their round has run, go to the
-    quarantine. At the end of a finite input, :meth:`Dispatcher.run` runs the rounds still open.
+    quarantine. At the end of a finite input, :meth:`Job.finish` runs the rounds still open.
     """
-    dispatcher = Dispatcher(cab_messages.sparkSession, folder, candidates)
+    dispatcher = Dispatcher(cab_messages.sparkSession, folder, policy)
     messages = screen_messages(with_roles(cab_messages, rider_messages))
+    query = _by_message_time(dispatcher, messages, TOPIC_STREAMS, patience_rounds)
+    return Job(query, dispatcher.outcomes, dispatcher.run)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _take_in(dispatcher, records.in_rounds(batch, round_seconds), batch_id)
-        dispatcher.run(closed_rounds(dispatcher.waiting_rounds(), patience_rounds))
 
-    return Job(each_batch(messages, folder, handle), dispatcher.outcomes)
+def start_map_dispatch(
+    cab_messages: DataFrame,
+    rider_messages: DataFrame,
+    calls: DataFrame,
+    folder: str,
+    policy: Policy = Policy(),
+    patience_rounds: int | None = None,
+) -> Job:
+    """Like :func:`start_dispatch`, with the booking map's ``calls`` as a third stream.
+
+    Bookings join the rounds of the rider topic and lookups are answered from the pool; see
+    :class:`~curbline.dispatch.live.MapDispatcher`. Accepted bookings are also published as wire
+    lines to the topics in ``<folder>/topics``, which must not be the source of ``rider_messages``.
+    """
+    dispatcher = MapDispatcher(calls.sparkSession, folder, policy)
+    messages = screen_messages(with_roles(cab_messages, rider_messages)).unionByName(
+        screen_calls(calls), allowMissingColumns=True
+    )
+    query = _by_message_time(dispatcher, messages, MAP_STREAMS, patience_rounds)
+    return Job(query, dispatcher.confirmations, dispatcher.run)
 
 
 def start_live_dispatch(
     cab_messages: DataFrame,
     rider_messages: DataFrame,
     folder: str,
-    round_seconds: int = ROUND_SECONDS,
-    candidates: int = CANDIDATES,
+    policy: Policy = Policy(),
     redelivery_window: str = "10 minutes",
 ) -> Job:
     """Dispatch in rounds of processing time: whatever has arrived by each tick is one round.
@@ -56,8 +83,10 @@ def start_live_dispatch(
     Nothing is ever late and nobody waits for a silent topic. ``round_id`` is the micro-batch
     number. A message delivered again within ``redelivery_window`` counts once.
     """
-    dispatcher = Dispatcher(cab_messages.sparkSession, folder, candidates)
-    messages = (
+    if policy.max_ping_age is not None:
+        raise ValueError("pings can expire only in rounds of message time")
+    dispatcher = Dispatcher(cab_messages.sparkSession, folder, policy)
+    messages = screen_messages(
         with_roles(cab_messages, rider_messages)
         .withColumn("_read_at", F.current_timestamp())
         .withWatermark("_read_at", redelivery_window)
@@ -70,31 +99,45 @@ def start_live_dispatch(
         if seen.messages:
             round_id = F.lit(batch_id).cast("long")
             _take_in(dispatcher, arrived.withColumn("round_id", round_id), batch_id)
-            dispatcher.run()
+        dispatcher.run(through=batch_id)
 
-    query = each_batch(screen_messages(messages), folder, handle, every_seconds=round_seconds)
-    return Job(query, dispatcher.outcomes)
+    query = each_batch(messages, folder, handle, every_seconds=policy.round_seconds)
+    return Job(query, dispatcher.outcomes, dispatcher.run)
 
 
-def closed_rounds(waiting: list[Round], patience_rounds: int | None) -> list[Round]:
-    """The waiting rounds for which no more messages are expected."""
+def last_closed_round(
+    waiting: list[Round], patience_rounds: int | None, streams: Sequence[set] = TOPIC_STREAMS
+) -> float:
+    """The last round for which no more messages are expected."""
     latest = [
-        max((each.round_id for each in waiting if each.n_pings), default=-float("inf")),
-        max((each.round_id for each in waiting if each.n_requests), default=-float("inf")),
+        max((each.round_id for each in waiting if each.roles & roles), default=-math.inf)
+        for roles in streams
     ]
-    first_open = min(latest)
-    if patience_rounds is not None:
-        first_open = max(first_open, max(latest) - patience_rounds)
-    return [each for each in waiting if each.round_id < first_open]
+    if patience_rounds is None:
+        return min(latest) - 1
+    return max(min(latest), max(latest) - patience_rounds) - 1
 
 
-def _take_in(dispatcher: Dispatcher, screened: DataFrame, batch_id: int) -> None:
-    refused = screened.where(~is_usable() | dispatcher.has_finished()).withColumn(
-        "verdict", F.when(is_usable(), "late").otherwise(F.col("verdict"))
-    )
+def _by_message_time(
+    dispatcher: Dispatcher, screened: DataFrame, streams: Sequence[set], patience_rounds: int | None
+) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _take_in(dispatcher, records.in_rounds(batch, dispatcher.policy.round_seconds), batch_id)
+        dispatcher.run(last_closed_round(dispatcher.waiting_rounds(), patience_rounds, streams))
+
+    return each_batch(screened, dispatcher.folder, handle)
+
+
+def _take_in(dispatcher: Dispatcher, batch: DataFrame, batch_id: int) -> None:
+    """Queue a batch's usable messages and quarantine the others, parsing each only once."""
     quarantine = quarantine_table(dispatcher.spark, dispatcher.folder)
-    run_together(
-        dispatcher.spark,
-        lambda: quarantine.append(batch_id, refused.select(*QUARANTINE_COLUMNS).distinct()),
-        lambda: dispatcher.receive(records.message_events(screened.where(is_usable())), batch_id),
-    )
+    with cached(batch) as screened:
+        events = records.message_events(screened.where(is_usable()))
+        refused = screened.where(~is_usable() | dispatcher.has_finished()).withColumn(
+            "verdict", F.when(is_usable(), "late").otherwise(F.col("verdict"))
+        )
+        run_together(
+            dispatcher.spark,
+            lambda: quarantine.append(batch_id, refused.select(*QUARANTINE_COLUMNS).distinct()),
+            lambda: dispatcher.receive(events, batch_id),
+        )

@@ -10,7 +10,7 @@ from curbline.dispatch import records
 from curbline.functions.clock import ROUND_SECONDS
 from curbline.session import materialize, run_together
 from curbline.sources.pool import PoolTable, nest_location
-from curbline.sources.store import PartLog
+from curbline.sources.store import COMPACT_EVERY, KeyedTable, PartLog
 from curbline.sources.wire import CAB, RIDER, is_usable, screen_messages
 from curbline.streaming.jobs import Job, each_batch, without_copies
 
@@ -35,6 +35,7 @@ def start_cab_ingest(messages: DataFrame, folder: str, lateness: str | None = No
 
     def store(events: DataFrame, batch_id: int) -> None:
         pool.write_added(batch_id, nest_location(records.as_pings(events)))
+        pool.compact_if_due(batch_id, changed_share=COMPACT_EVERY / (batch_id + 1))
 
     return Job(_ingest(messages, CAB, folder, lateness, store), pool.read)
 
@@ -47,13 +48,12 @@ def start_request_ingest(
 ) -> Job:
     """Append every usable rider message to a table of requests, each with its round."""
     schema = f"{records.REQUEST_SCHEMA}, round_id long"
-    requests = PartLog(messages.sparkSession, f"{folder}/requests", schema)
+    requests = KeyedTable(messages.sparkSession, f"{folder}/requests", schema, lambda rows: rows)
 
     def store(events: DataFrame, batch_id: int) -> None:
-        requests.append(batch_id, records.in_rounds(records.as_requests(events), round_seconds))
+        requests.upsert(records.in_rounds(records.as_requests(events), round_seconds), batch_id)
 
-    query = _ingest(messages, RIDER, folder, lateness, store)
-    return Job(query, lambda: requests.read().drop(requests.column))
+    return Job(_ingest(messages, RIDER, folder, lateness, store), requests.read)
 
 
 def start_assignment_sink(

@@ -15,11 +15,12 @@ class Job:
     """A running query and a way to read the table it maintains.
 
     Starting a job again on the same folder resumes it. As a context manager it stops the query
-    on leaving.
+    on leaving. ``at_end`` settles whatever the job holds open for input that might still come.
     """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    at_end: Callable[[], None] | None = None
 
     def drain(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the table."""
@@ -27,6 +28,14 @@ class Job:
             self.query.processAllAvailable()
         return self.read()
 
+    def finish(self) -> DataFrame:
+        """Like :meth:`drain`, when no more input will ever come."""
+        with self:
+            self.query.processAllAvailable()
+        if self.at_end:
+            self.at_end()
+        return self.read()
+
     def __enter__(self) -> "Job":
         return self
 

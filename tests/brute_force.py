@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 
 def distance_mm(one: dict, other: dict) -> int:
@@ -62,17 +62,37 @@ def each_round(match: Callable, requests: list[dict], pings: list[dict], **optio
     return matches
 
 
-def dispatch(pool: list[dict], pings: list[dict], requests: list[dict], k: int = 10) -> tuple:
-    """Carry a pool through all rounds. Returns the matches and the pings that are left."""
-    pool, matches = {ping["ping_id"]: ping for ping in pool}, {}
+def rounds(
+    pool: list[dict],
+    pings: list[dict],
+    requests: list[dict],
+    retries: int = 0,
+    is_fresh: Callable[[dict, int], bool] = lambda ping, round_id: True,
+) -> Iterator[tuple[int, dict[int, dict], list[dict]]]:
+    """Carry a pool through the rounds. Yields each with its matches and the pings it leaves."""
+    pool, waiting = {ping["ping_id"]: ping for ping in pool}, []
     arriving, asking = grouped(pings, "round_id"), grouped(requests, "round_id")
-    for round_id in sorted({*arriving, *asking}):
+    due = {*arriving, *asking}
+    while due:
+        due.remove(round_id := min(due))
         pool |= {ping["ping_id"]: ping for ping in arriving[round_id]}
-        served = first_come(asking[round_id], list(pool.values()), k)
+        pool = {ping_id: ping for ping_id, ping in pool.items() if is_fresh(ping, round_id)}
+        waiting += asking[round_id]
+        served = first_come(waiting, list(pool.values()))
         for ping in served.values():
             del pool[ping["ping_id"]]
-        matches |= served
-    return matches, list(pool.values())
+        unserved = (row for row in waiting if row["request_id"] not in served)
+        if waiting := [row for row in unserved if round_id < row["round_id"] + retries]:
+            due.add(round_id + 1)
+        yield round_id, served, list(pool.values())
+
+
+def dispatch(pool: list[dict], pings: list[dict], requests: list[dict], **policy) -> tuple:
+    """The matches of all :func:`rounds`, each with the round it was ``made_in``, and the pool."""
+    matches, left = {}, pool
+    for round_id, served, left in rounds(pool, pings, requests, **policy):
+        matches |= {key: {**ping, "made_in": round_id} for key, ping in served.items()}
+    return matches, left
 
 
 def outcomes(requests: list[dict], matches: dict[int, dict]) -> list[tuple]:

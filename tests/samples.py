@@ -2,12 +2,16 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbline.sources.tables import SCHEMAS
+
 START = datetime(2023, 4, 3, 18, tzinfo=UTC)
 PING_SCHEMA = "ping_id long, ts timestamp, round_id long, cab_id string, lat double, lon double"
 REQUEST_SCHEMA = (
@@ -32,6 +36,13 @@ def table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def data_folder(path: Path, **tables: list) -> str:
+    """Write the given input tables, and the others without rows."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), path / f"{name}.parquet")
+    return str(path)
+
+
 def in_pool(pings: list[dict]) -> list[dict]:
     return [{**row, "cab_location": {"lat": row["lat"], "lon": row["lon"]}} for row in pings]
 
@@ -75,6 +86,12 @@ def request(request_id: int, north: float, seconds: float = 0, cust_id: str = "r
     return {"request_id": request_id, "cust_id": cust_id, **place, **timing(seconds)}
 
 
+def call(call_id: int, kind: str, rider: str | None, north: float = 0, seconds: float = 0) -> dict:
+    """A map call on the same line as :func:`ping`."""
+    marker = {"lat_text": str(40.72 + north / 1000), "lon_text": "-73.99"}
+    return {"call_id": call_id, "kind": kind, "cust_id": rider, **marker, **timing(seconds)}
+
+
 def random_pings(count: int, seed: int = 0, rounds: int = 2) -> list[dict]:
     """Pings of which a third share one cab id, a third one point, and a few are sent twice."""
     return _random_rows(random.Random(seed), count, rounds, "ping_id", "cab_id")

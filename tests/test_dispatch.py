@@ -1,16 +1,20 @@
 """Round-by-round dispatch against a plain loop, with stops, crashes and late messages."""
 
 import json
+import math
 
 import pytest
 
 from curbline.dispatch.backfill import backfill
-from curbline.dispatch.dispatcher import Dispatcher, Round
+from curbline.dispatch.dispatcher import Dispatcher
+from curbline.dispatch.inbox import Round
+from curbline.dispatch.offers import Offers
+from curbline.dispatch.policy import Policy
 from curbline.plans import bookings, dispatch, feeds, search, sql
 from curbline.sources.store import PartLog
 from curbline.sources.tables import POOL_SCHEMA
 from curbline.sources.topics import CAB_TOPIC, RIDER_TOPIC, TOPIC_SCHEMA, FolderTopics
-from curbline.streaming.dispatch import closed_rounds, start_dispatch, start_live_dispatch
+from curbline.streaming.dispatch import last_closed_round, start_dispatch, start_live_dispatch
 from curbline.streaming.ingest import quarantine_table
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows, dicts, sql_rows
@@ -19,13 +23,13 @@ from tests.samples import PING_SCHEMA, REQUEST_SCHEMA, ping, request, table
 OUTCOME = ("request_id", "ping_id", "cab_id", "dist_mm")
 
 
-def run_backfill(spark, folder, pool, pings, requests):
+def run_backfill(spark, folder, pool, pings, requests, **policy):
     return backfill(
         table(spark, samples.in_pool(pool), POOL_SCHEMA),
         table(spark, pings, PING_SCHEMA),
         table(spark, requests, REQUEST_SCHEMA),
         str(folder),
-        round_seconds=2,
+        Policy(round_seconds=2, **policy),
     )
 
 
@@ -50,6 +54,16 @@ def in_rounds(statement, data_dir, seconds=2):
     return [{**row, "round_id": int(row["ts"].timestamp() // seconds)} for row in rows]
 
 
+def archives(data_dir):
+    views = sql.POOL, sql.NEW_PINGS, sql.REQUESTS
+    return [in_rounds(f"FROM {view}", data_dir, 5) for view in views]
+
+
+def assert_final_pool(spark, folder, left):
+    stored = spark.read.parquet(f"{folder}/final_pool")
+    assert_same_rows(stored.select("ping_id"), [(row["ping_id"],) for row in left])
+
+
 def trimmed(rows, sender):
     return [{**row, sender: row[sender].strip()} for row in rows]
 
@@ -117,6 +131,47 @@ def test_a_rerun_writes_nothing(spark, tmp_path):
     before = set(tmp_path.rglob("*"))
     assert_dispatched(run_backfill(spark, tmp_path, *inputs), *inputs)
     assert set(tmp_path.rglob("*")) == before
+    with pytest.raises(ValueError, match="other rows or settings"):
+        run_backfill(spark, tmp_path, *inputs[:2], [request(2, 0)])
+    with pytest.raises(ValueError, match="other rows or settings"):
+        run_backfill(spark, tmp_path, *inputs, retries=1)
+
+
+@pytest.mark.parametrize(("n_near", "n_offered"), [(30, 30), (12, 52)])
+def test_far_towns_are_read_only_when_near_cabs_may_run_out(
+    spark, tmp_path, monkeypatch, n_near, n_offered
+):
+    places = [*range(n_near), *range(10_000, 10_040), *range(30_000, 30_500)]
+    pool = [ping(number, f"cab {number}", north) for number, north in enumerate(places)]
+    requests = [request(number, 0, seconds=number // 5) for number in range(20)]
+    offered, during = [], Offers.during
+
+    def counted(offers, round_id):
+        offered.append(during(offers, round_id).count())
+        return during(offers, round_id)
+
+    monkeypatch.setattr(Offers, "during", counted)
+    assert_dispatched(run_backfill(spark, tmp_path, pool, [], requests), pool, [], requests)
+    assert offered == [n_offered, n_offered - 10]
+
+
+def test_a_ping_of_exactly_the_greatest_age_can_still_be_booked(spark, tmp_path):
+    pool = [ping(1, "A", 1, seconds=-1.001), ping(2, "B", 2, seconds=-1), ping(3, "C", 3)]
+    pings = [ping(4, "D", 4, seconds=6)]
+    dispatcher = run_backfill(spark, tmp_path, pool, pings, [request(1, 0)], max_ping_age=3)
+    assert_same_rows(dispatcher.outcomes().select("ping_id", "ping_ts"), [(2, samples.at(-1))])
+    assert_same_rows(Dispatcher(spark, str(tmp_path)).pool().select("ping_id"), [(4,)])
+
+
+def test_retries_go_first_and_outlast_the_input(spark, tmp_path):
+    pings = [ping(1, "A", 1, seconds=4), ping(2, "A", 2, seconds=4)]
+    requests = [request(1, 9), request(2, 9), request(3, 1, seconds=4), request(4, 1, seconds=5)]
+    outcomes = run_backfill(spark, tmp_path, [], pings, requests, retries=2).outcomes()
+    first = requests[0]["round_id"]
+    assert_same_rows(
+        outcomes.selectExpr("request_id", f"round_id - {first}", "attempts", "ping_id"),
+        [(1, 2, 3, 2), (2, 2, 3, None), (3, 3, 2, 1), (4, 4, 3, None)],
+    )
 
 
 def test_streams_may_stop_anywhere_and_lag_behind_each_other(spark, tmp_path):
@@ -151,15 +206,24 @@ def test_live_rounds_follow_arrival_and_count_redeliveries_once(spark, tmp_path)
     pings, first = [ping(1, "A", 1, seconds=500), ping(2, "A", 2)], request(1, 0, seconds=100)
     for load, requests in enumerate([[first, request(2, 0, 200)], [first, request(3, 0)]]):
         streams = publish(topics, spark, load, pings, requests)
-        outcomes = start_live_dispatch(*streams, folder, round_seconds=1).drain()
+        outcomes = start_live_dispatch(*streams, folder, Policy(round_seconds=1)).drain()
     assert_same_rows(outcomes.select("request_id", "ping_id"), [(1, 1), (2, None), (3, 2)])
 
 
 def test_a_silent_topic_holds_rounds_back_only_as_long_as_patience_lasts():
-    waiting = [Round(1, 5, 5), Round(2, 5, 5), Round(3, 0, 5), Round(9, 0, 5)]
-    assert closed_rounds(waiting, patience_rounds=None) == waiting[:1]
-    assert closed_rounds(waiting, patience_rounds=2) == waiting[:3]
-    assert closed_rounds([], patience_rounds=2) == []
+    both, riders = frozenset(["cab", "rider"]), frozenset(["rider"])
+    waiting = [Round(1, both), Round(2, both), Round(3, riders), Round(9, riders)]
+    assert last_closed_round(waiting, patience_rounds=None) == 1
+    assert last_closed_round(waiting, patience_rounds=2) == 6
+    assert last_closed_round([], patience_rounds=2) == -math.inf
+
+
+def test_events_that_wait_are_stored_only_once(spark, tmp_path):
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    for load in range(3):
+        streams = publish(topics, spark, load, [], [request(load, 0, seconds=2 * load)])
+        start_dispatch(*streams, str(tmp_path)).drain()
+    assert spark.read.parquet(f"{tmp_path}/inbox").count() == 3
 
 
 @pytest.mark.parametrize("job", [dispatch.dispatch_stream, dispatch.dispatch_restart])
@@ -179,20 +243,44 @@ def test_live_job_answers_every_request_once_and_overbooks_nothing(spark, odd_da
     assert len(brute_force.grouped(served, "round_id", "cab_id")) == len(served)
 
 
-def test_replay_job_equals_the_plain_loop(spark, odd_data):
-    pool, pings, requests = (
-        in_rounds(f"FROM {view}", odd_data, 5) for view in (sql.POOL, sql.NEW_PINGS, sql.REQUESTS)
-    )
-    matches, _ = brute_force.dispatch(pool, pings, requests)
+def test_replay_job_equals_the_plain_loop(spark, odd_data, tmp_path):
+    pool, pings, requests = archives(odd_data)
+    matches, left = brute_force.dispatch(pool, pings, requests)
     expected = [row for row in brute_force.outcomes(requests, matches) if row[0] in matches]
-    assert_same_rows(dispatch.dispatch_replay(spark, odd_data).select(*OUTCOME), expected)
+    result = dispatch.dispatch_replay(spark, odd_data, str(tmp_path))
+    assert_same_rows(result.select(*OUTCOME), expected)
+    assert_final_pool(spark, tmp_path, left)
+
+
+def test_expiry_job_equals_the_plain_loop(spark, odd_data, tmp_path):
+    def is_fresh(row, round_id):
+        return row["ts"].timestamp() >= (round_id + 1) * 5 - 10
+
+    pool, pings, requests = archives(odd_data)
+    matches, left = brute_force.dispatch(pool, pings, requests, is_fresh=is_fresh)
+    result = dispatch.dispatch_with_expiry(spark, odd_data, str(tmp_path))
+    assert_same_rows(result.select(*OUTCOME), brute_force.outcomes(requests, matches))
+    assert_final_pool(spark, tmp_path, left)
+
+
+def test_retry_job_equals_the_plain_loop(spark, odd_data, tmp_path):
+    pool, pings, requests = archives(odd_data)
+    matches, left = brute_force.dispatch(pool, pings, requests, retries=3)
+    expected = []
+    for row in brute_force.once(requests, "request_id"):
+        match = matches.get(row["request_id"], {"made_in": row["round_id"] + 3})
+        attempts = match["made_in"] - row["round_id"] + 1
+        expected.append((row["request_id"], row["round_id"], attempts, match.get("ping_id")))
+    result = dispatch.dispatch_with_retry(spark, odd_data, str(tmp_path))
+    assert_same_rows(result.select("request_id", "round_id", "attempts", "ping_id"), expected)
+    assert_final_pool(spark, tmp_path, left)
 
 
-def test_bookings_are_confirmed_with_the_last_cab_of_their_rider(spark, odd_data):
+def test_bookings_are_confirmed_with_the_last_cab_of_their_rider(spark, odd_data, tmp_path):
     booked = f"""
         SELECT call_id AS request_id, * FROM {sql.CALLS} WHERE kind = 'book' AND {sql.valid()}"""
     requests = sorted(in_rounds(booked, odd_data), key=lambda row: (row["ts"], row["call_id"]))
-    matches, _ = brute_force.dispatch(sql_rows(f"FROM {sql.POOL}", odd_data), [], requests)
+    matches, left = brute_force.dispatch(sql_rows(f"FROM {sql.POOL}", odd_data), [], requests)
     reserved = {}
     for row in requests:
         rider = (row["cust_id"] or "").strip()
@@ -200,7 +288,8 @@ def test_bookings_are_confirmed_with_the_last_cab_of_their_rider(spark, odd_data
         row["cab_id"] = matches.get(row["call_id"], {}).get("cab_id")
         reserved |= {} if row["cab_id"] is None else {row["rider"]: row["cab_id"]}
 
-    result = bookings.booking_flow(spark, odd_data)
+    result = bookings.booking_flow(spark, odd_data, str(tmp_path))
+    assert_final_pool(spark, tmp_path, left)
     booked_cabs = [
         (row["call_id"], *row["rider"], row["cab_id"], reserved.get(row["rider"]))
         for row in requests
