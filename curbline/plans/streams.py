@@ -193,7 +193,7 @@ def booking_timeout_stream(
         stream_table(spark, data_dir, "ride_requests"),
         stream_table(spark, data_dir, "assignment_log"),
         output or fresh_folder(spark, "booking-timeouts"),
-    ).drain()
+    ).finish()
 
 
 BOOKING_TIMEOUT_STREAM_SQL = f"""

@@ -8,7 +8,7 @@ from curbline.functions.clock import MICROS_PER_SECOND, round_id
 from curbline.functions.geo import NEARBY_MM, distance_mm
 from curbline.operators.ordered import max_before, with_running
 from curbline.operators.skew import lookup_join
-from curbline.session import materialize, run_together
+from curbline.session import cached, materialize, run_together
 from curbline.sources.store import KeyedTable, PartLog
 from curbline.streaming.jobs import Job, each_batch, without_copies
 
@@ -67,8 +67,10 @@ def start_geofence(
 ) -> Job:
     """Report each ping by which a cab enters or leaves a circle. Cabs start outside.
 
-    Batches must arrive in ``ts`` order; a ping no newer than the last one seen of its cab is
-    ignored. Only cabs that are or were inside are sorted and remembered.
+    Batches must arrive in ``ts`` order; a ping older than the last one settled for its cab is
+    ignored. The next batch may still add to the newest ``ts``, so its pings are held open: reading
+    shows their crossings, but those are stored only once a later ``ts`` has come. Only cabs that
+    are or were inside are sorted and remembered.
     """
     spark = pings.sparkSession
     sides = KeyedTable(
@@ -87,17 +89,30 @@ def start_geofence(
         .select("ping_id", "cab_id", "ts", distance_mm(lat, lon, "lat", "lon").alias("dist_mm"))
         .withColumn("inside", F.col("dist_mm") <= radius_mm)
     )
+    held = PartLog(spark, f"{folder}/held", measured.schema.toNullable().toDDL())
+
+    def held_after(batch_id: float) -> DataFrame:
+        return held.read_parts(*held.numbers(through=batch_id)[-1:])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        followed = materialize(_followed_pings(batch, sides.read(through=batch_id - 1)))
-        run_together(
-            spark,
-            lambda: crossings.append(batch_id, _crossings(followed)),
-            lambda: sides.upsert(followed, batch_id),
-        )
-
-    query = each_batch(measured, folder, handle)
-    return Job(query, lambda: crossings.read().drop(crossings.column))
+        with cached(batch.unionByName(held_after(batch_id - 1))) as unsettled:
+            newest = unsettled.agg(F.unix_micros(F.max("ts"))).first()[0]
+            is_open = F.unix_micros("ts") == F.lit(newest)
+            before = sides.read(through=batch_id - 1)
+            followed = materialize(_followed_pings(unsettled.where(~is_open), before))
+            run_together(
+                spark,
+                lambda: crossings.append(batch_id, _crossings(followed)),
+                lambda: sides.upsert(followed, batch_id),
+            )
+            held.append(batch_id, unsettled.where(is_open).distinct())
+
+    def read() -> DataFrame:
+        whole = max(held.numbers(), default=-1)
+        stored = crossings.read().where(F.col(crossings.column) <= whole).drop(crossings.column)
+        return stored.union(_crossings(_followed_pings(held_after(whole), sides.read(whole))))
+
+    return Job(each_batch(measured, folder, handle), read)
 
 
 def _followed_pings(batch: DataFrame, sides: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Follow the requests: how many cabs are near them, and whether they are answered in time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analytics.supply import counted_stops, nearby_supply
 from curbline.dispatch import records
-from curbline.functions.clock import millis_between
+from curbline.functions.clock import MICROS_PER_SECOND, millis_between
 from curbline.functions.geo import NEARBY_MM
+from curbline.operators.skew import lookup_join
 from curbline.session import write_out
-from curbline.sources.store import KeyedTable
+from curbline.sources.store import Folders, KeyedTable, write_once
 from curbline.streaming.jobs import Job, each_batch, without_copies
 
 
@@ -32,42 +33,65 @@ def start_nearby_supply(
 
 
 def start_booking_timeouts(
-    requests: DataFrame,
-    entries: DataFrame,
-    folder: str,
-    timeout_seconds: int = 10,
-    lateness: str | None = None,
+    requests: DataFrame, entries: DataFrame, folder: str, timeout_seconds: int = 10
 ) -> Job:
-    """Keep one outcome per request: ``confirmed`` by its first timely log entry, or ``timed_out``.
+    """Follow each request until its first timely log entry has ``confirmed`` it.
 
-    A request reads as timed out until its answer is seen, and an answer that is delivered late
-    still corrects it. With a ``lateness`` the join forgets rows that much older than the streams,
-    and outcomes of that age are final.
+    An unanswered request is ``pending`` until the log has passed its deadline, and ``timed_out``
+    after that, though an answer that is delivered late still counts. :meth:`Job.finish` times out
+    the rest and writes one final row per request to ``<folder>/outcomes``. Both streams are folded
+    into one stored row per request, and the query itself keeps no state.
     """
-    outcomes = KeyedTable(
-        requests.sparkSession,
-        f"{folder}/outcomes",
-        "request_id long, answer struct<logged_at: timestamp, entry_id: long, cab_id: string, "
-        "wait_ms: long>",
-        lambda rows: rows.groupBy("request_id").agg(F.min("answer").alias("answer")),
-    )
-    asked = without_copies(requests.select("request_id", "ts"), ["request_id"], lateness)
-    logged = entries.selectExpr("request_id AS _answers", "logged_at", "entry_id", "cab_id")
-    if lateness:
-        logged = logged.withWatermark("logged_at", lateness)
-    in_time = F.expr(
-        "request_id = _answers AND logged_at >= ts "
-        f"AND logged_at <= ts + INTERVAL {timeout_seconds} SECONDS"
+    spark, outcomes = requests.sparkSession, f"{folder}/outcomes"
+    bookings = KeyedTable(
+        spark,
+        f"{folder}/bookings",
+        "request_id long, ts timestamp, "
+        "answer struct<logged_at: timestamp, entry_id: long, cab_id: string>",
+        lambda rows: _first_answers(rows, timeout_seconds),
     )
-    wait_ms = millis_between("ts", "logged_at").alias("wait_ms")
-    answers = asked.join(logged, in_time).select(
-        "request_id", F.struct("logged_at", "entry_id", "cab_id", wait_ms).alias("answer")
+    clock = KeyedTable(
+        spark, f"{folder}/clock", "now timestamp", lambda rows: rows.agg(F.max("now").alias("now"))
     )
-    updates = answers.unionByName(requests.select("request_id"), allowMissingColumns=True)
+    answers = entries.selectExpr("request_id", "struct(logged_at, entry_id, cab_id) AS answer")
+    events = requests.select("request_id", "ts").unionByName(answers, allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The clock moves last, so that no reader sees a deadline pass before the answers in time.
+        bookings.upsert(batch, batch_id)
+        clock.upsert(batch.selectExpr("answer.logged_at AS now"), batch_id)
+
+    def with_status(is_overdue: Column) -> DataFrame:
+        status = F.when(F.col("answer").isNotNull(), "confirmed").when(is_overdue, "timed_out")
+        return (
+            bookings.read()
+            .dropna(subset=["ts"])
+            .withColumn("status", status.otherwise("pending"))
+            .withColumn("wait_ms", millis_between("ts", "answer.logged_at"))
+            .select("request_id", "status", "answer.entry_id", "answer.cab_id", "wait_ms")
+        )
 
     def read() -> DataFrame:
-        status = F.when(F.col("answer").isNull(), "timed_out").otherwise("confirmed")
-        answer = "answer.entry_id", "answer.cab_id", "answer.wait_ms"
-        return outcomes.read().select("request_id", status.alias("status"), *answer)
+        if Folders(spark, folder).exists(outcomes):
+            return spark.read.parquet(outcomes)
+        now = clock.read().agg(F.unix_micros(F.max("now"))).first()[0]
+        return with_status(F.unix_micros("ts") + timeout_seconds * MICROS_PER_SECOND < F.lit(now))
+
+    query = each_batch(events, folder, handle)
+    return Job(query, read, lambda: write_once(with_status(F.lit(True)), outcomes))
 
-    return Job(each_batch(updates, folder, outcomes.upsert), read)
+
+def _first_answers(rows: DataFrame, timeout_seconds: int) -> DataFrame:
+    """One row per request with its first timely answer. Entries wait until their request comes."""
+    asked = rows.dropna(subset=["ts"]).select("request_id", "ts").distinct()
+    answers = rows.dropna(subset=["answer"]).select("request_id", "answer")
+    wait = F.unix_micros("answer.logged_at") - F.unix_micros("ts")
+    may_count = F.col("ts").isNull() | wait.between(0, timeout_seconds * MICROS_PER_SECOND)
+    return (
+        lookup_join(answers, asked, ["request_id"], "answer")
+        .where(may_count)
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy("request_id", "ts", F.when(F.col("ts").isNull(), F.col("answer.entry_id")))
+        .agg(F.min("answer").alias("answer"))
+        .select("request_id", "ts", "answer")
+    )

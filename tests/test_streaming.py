@@ -9,6 +9,7 @@ import pytest
 from curbline.dispatch import records
 from curbline.plans import inputs, streams
 from curbline.sources.pool import flatten_location
+from curbline.sources.store import PartLog
 from curbline.sources.tables import SCHEMAS, read_table, stream_table
 from curbline.streaming import fleet, ingest, load, riders
 from tests import samples
@@ -18,12 +19,14 @@ from tests.samples import at, ping
 
 def feed(spark, folder, start, pieces):
     """Deliver each table's pieces one by one, every time to a newly started job."""
-    for number, delivery in enumerate(zip(*pieces.values())):
+    deliveries = list(zip(*pieces.values()))
+    for number, delivery in enumerate(deliveries):
         for name, piece in zip(pieces, delivery):
             (folder / f"{name}.parquet").mkdir(exist_ok=True)
             pq.write_table(piece, folder / f"{name}.parquet" / f"{number}.parquet")
         sources = [stream_table(spark, str(folder), name) for name in pieces]
-        result = start(*sources, folder=str(folder / "job")).drain()
+        job = start(*sources, folder=str(folder / "job"))
+        result = job.finish() if number == len(deliveries) - 1 else job.drain()
         forget_last_commit(folder / "job")
     return result
 
@@ -125,13 +128,45 @@ def test_an_answer_at_the_deadline_confirms_and_a_later_one_does_not(spark, tmp_
         name: [samples.arrow_table(rows, SCHEMAS[name]) for rows in loads]
         for name, loads in tables.items()
     }
-    start = partial(riders.start_booking_timeouts, lateness="1 minute")
+    outcomes = feed(spark, tmp_path, riders.start_booking_timeouts, pieces)
     assert_same_rows(
-        feed(spark, tmp_path, start, pieces).select("request_id", "status", "wait_ms"),
+        outcomes.select("request_id", "status", "wait_ms"),
         [(1, "confirmed", 10_000), (2, "timed_out", None), (3, "timed_out", None)],
     )
 
 
+def test_a_request_is_pending_until_the_log_passes_its_deadline(spark, tmp_path):
+    asked, logged = (
+        PartLog(spark, f"{tmp_path}/{name}", SCHEMAS[name])
+        for name in ("ride_requests", "assignment_log")
+    )
+    requests = [samples.request(1, 0), samples.request(2, 0), samples.request(3, 0, seconds=5)]
+    asked.append(0, samples.table(spark, requests, asked.schema))
+    steps = [
+        (1, 10, ["confirmed", "pending", "pending"]),
+        (9, 11, ["confirmed", "timed_out", "pending"]),
+        (2, 3, ["confirmed", "confirmed", "pending"]),
+    ]
+    with riders.start_booking_timeouts(asked.stream(), logged.stream(), f"{tmp_path}/job") as job:
+        for load, (request_id, seconds, statuses) in enumerate(steps):
+            entry = {"entry_id": load, "request_id": request_id, "logged_at": at(seconds)}
+            logged.append(load, samples.table(spark, [entry], logged.schema))
+            job.query.processAllAvailable()
+            assert_same_rows(job.read().select("request_id", "status"), [*enumerate(statuses, 1)])
+        assert not job.query.lastProgress["stateOperators"]
+        job.finish()
+    stored = spark.read.parquet(f"{tmp_path}/job/outcomes").select("request_id", "status")
+    assert_same_rows(stored, [(1, "confirmed"), (2, "confirmed"), (3, "timed_out")])
+
+
+def test_a_batch_may_end_inside_a_tie_of_the_fence(spark, tmp_path):
+    lat, lon = inputs.WATCHED_POINT
+    pieces = ping_pieces([ping(1, "A", 0, 0), ping(3, "A", 0, 1)], [ping(2, "A", 9, 1)])
+    crossings = feed(spark, tmp_path, partial(fleet.start_geofence, lat=lat, lon=lon), pieces)
+    expected = [(1, "enter"), (2, "leave"), (3, "enter")]
+    assert_same_rows(crossings.select("ping_id", "crossing"), expected)
+
+
 def test_the_fence_remembers_sides_across_restarts(spark, tmp_path):
     lat, lon = inputs.WATCHED_POINT
     pieces = ping_pieces(
