@@ -9,9 +9,9 @@ from curbline.functions.geo import NEARBY_MM
 from curbline.operators.components import linked_components
 from curbline.operators.matching import match_lists
 from curbline.operators.nearest import CANDIDATES, Search, measure_load, nearest_lists
-from curbline.operators.radius import radius_join
+from curbline.operators.patches import PatchJoin
 from curbline.operators.skew import lookup_join
-from curbline.session import materialize, materialize_all
+from curbline.session import materialize, materialize_all, write_out
 
 SWEEP_DEPTHS = (1, 3, 5, 10, 20)
 
@@ -67,8 +67,8 @@ def contention_groups(
 ) -> DataFrame:
     """Group a round's requests that reach a common cab, directly or through other requests.
 
-    A group is named by its lowest ``request_id``. Requests are never paired with each other, and
-    all rows of a round on one point are searched for, or found, as one site.
+    A group is named by its lowest ``request_id``. Requests are never paired with each other, all
+    rows of a round on one point count as one site, and a crowd of sites is searched for at once.
     """
     site = ["round_id", "lat", "lon"]
     requests = requests.select(*site, "request_id").distinct()
@@ -80,8 +80,7 @@ def contention_groups(
             (F.min("cab_id") != F.max("cab_id")).alias("shared"),
         ),
     )
-    reach = radius_join(pickups, stops, radius_mm, ("node", "stop"), ["round_id"])
-    reach = materialize(reach.select("round_id", "node", "cab_id", "stop", "shared"))
+    pickups, reach = _reached_stops(pickups, stops, radius_mm)
     # The other cabs of a shared stop only need a tie to one of the pickups that reach it.
     shared_stops = (
         reach.where("shared")
@@ -104,3 +103,27 @@ def contention_groups(
         F.coalesce("group_id", "request_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def _reached_stops(
+    pickups: DataFrame, stops: DataFrame, radius_mm: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pickups, and the stops that each ``node`` reaches.
+
+    The pickups of a patch that all reach one stop are linked anyway, so they become a single node.
+    """
+    join = PatchJoin(pickups, stops, radius_mm, ("node", "stop"), ["round_id"])
+    around = write_out(join.around)
+    whole = around.where("whole").withColumn("node", F.col("patch"))
+    merged = whole.select("patch", F.col("patch").alias("merged")).distinct()
+
+    def as_nodes(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("node", F.coalesce("merged", "node"))
+
+    rim = write_out(lookup_join(around.where("NOT whole"), merged, ["patch"], "stop"))
+    columns = "round_id", "node", "cab_id", "stop", "shared"
+    nodes, partly = materialize_all(
+        as_nodes(lookup_join(join.members, merged, ["patch"], "node")).select(pickups.columns),
+        as_nodes(join.measured(rim)).select(*columns).distinct(),
+    )
+    return nodes, whole.select(*columns).union(partly)

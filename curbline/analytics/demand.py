@@ -1,23 +1,21 @@
 """What riders ask for, and what comes of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.dispatch import records
-from curbline.dispatch.booking import BOOKING, LOOKUP, split_by_point
+from curbline.dispatch.booking import split_by_point
+from curbline.dispatch.records import BOOKING, LOOKUP
 from curbline.functions.clock import MICROS_PER_SECOND, round_id
 from curbline.functions.geo import NEARBY_MM, SearchGrid, distance_mm, is_valid_point
 from curbline.operators.nearest import Search, nearest_lists
-from curbline.operators.ordered import as_of_join
-from curbline.operators.skew import pair_join
-from curbline.session import TaskLimits
+from curbline.operators.ordered import as_of_join, numbered
+from curbline.operators.skew import broadcast_if_small, pair_join
+from curbline.session import TaskLimits, materialize, materialize_with
 
 BAND_MM = 100_000
 LAST_BAND = 4
 
-# How many of the busiest rider ids are kept from being paired with themselves.
-SHARED_IDS = 8
-
 
 def shared_ride_pairs(requests: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
     """Pairs of different riders of one round whose pickups are near and whose drop-offs are too.
@@ -28,23 +26,24 @@ def shared_ride_pairs(requests: DataFrame, radius_mm: int = NEARBY_MM) -> DataFr
     """
     grid, dropoff = SearchGrid(radius_mm), ("dropoff_lat", "dropoff_lon")
     usable = records.located(requests).where(is_valid_point(*dropoff)).dropna(subset=["cust_id"])
-    group = F.array_position(F.lit(_busiest_riders(usable)).cast("array<string>"), F.col("cust_id"))
+    grouped, depth = _with_groups(usable)
     ride = ["request_id", "cust_id", "lat", "lon", *dropoff, "group"]
-    rides = usable.withColumn("group", group).select(round_id(), *ride).distinct()
+    rides = grouped.select(round_id(), *ride).distinct()
 
     first = (
         rides.withColumn("to_cell", grid.cell(*dropoff))
         .withColumn("from_cell", F.explode(grid.covering_cells()))
-        .withColumn("other_group", F.explode(F.expr("sequence(0, greatest(group - 1, 0))")))
+        .withColumn("branch", F.explode(_branches_before(depth)))
     )
     second = (
         rides.withColumn("from_cell", grid.cell())
         .withColumn("to_cell", F.explode(grid.covering_cells(*dropoff)))
+        .withColumn("branch", F.explode(_own_branches(depth)))
         .withColumnsRenamed({name: f"other_{name}" for name in ride})
     )
     ids = "request_id", "other_request_id"
     return (
-        pair_join(first, second, ["round_id", "from_cell", "to_cell", "other_group"], ids)
+        pair_join(first, second, ["round_id", "from_cell", "to_cell", "branch"], ids)
         .where("group > 0 OR request_id < other_request_id AND cust_id != other_cust_id")
         .select(
             F.least(*ids).alias("request_id"),
@@ -57,10 +56,36 @@ def shared_ride_pairs(requests: DataFrame, radius_mm: int = NEARBY_MM) -> DataFr
     )
 
 
-def _busiest_riders(requests: DataFrame) -> list[str]:
+def _with_groups(requests: DataFrame) -> tuple[DataFrame, int]:
+    """Give each much-used rider id a leaf of a binary tree as its ``group``, and all others 0.
+
+    Node ``n`` has the children ``2n`` and ``2n + 1``. Also returns the depth of the tree.
+    """
     crowd = TaskLimits.of(requests.sparkSession).cell_rows
     busy = requests.groupBy("cust_id").count().where(F.col("count") > crowd)
-    return [row.cust_id for row in busy.orderBy(F.desc("count"), "cust_id").take(SHARED_IDS)]
+    busy, seen = materialize_with(busy, ids=F.count("*"))
+    if not seen.ids:
+        return requests.withColumn("group", F.lit(0).cast("long")), 0
+    depth = (seen.ids - 1).bit_length()
+    ranked = numbered(busy, [], ["cust_id"], "rank")
+    leaves = materialize(ranked.select("cust_id", (F.col("rank") + 2**depth).alias("group")))
+    grouped = requests.join(broadcast_if_small(leaves, seen.ids), "cust_id", "left")
+    return grouped.fillna(0, "group"), depth
+
+
+def _path(depth: int) -> Column:
+    return F.array_distinct(F.array(*(F.shiftright("group", level) for level in range(depth + 1))))
+
+
+def _branches_before(depth: int) -> Column:
+    """The left siblings along a group's path, which hold each earlier leaf once, and group 0."""
+    rights = F.filter(_path(depth), lambda node: node % 2 == 1)
+    return F.array_union(F.transform(rights, lambda node: node - 1), F.array(F.lit(0)))
+
+
+def _own_branches(depth: int) -> Column:
+    """The nodes on a group's path that are the left sibling of another."""
+    return F.filter(_path(depth), lambda node: node % 2 == 0)
 
 
 def booking_conversion(calls: DataFrame, pool: DataFrame, within_seconds: int = 10) -> DataFrame:
@@ -78,9 +103,8 @@ def booking_conversion(calls: DataFrame, pool: DataFrame, within_seconds: int =
     )
     band = F.coalesce(F.floor(F.get("hits", 0)["dist_mm"] / BAND_MM), F.lit(LAST_BAND))
     deadline = F.col("asked") + within_seconds * MICROS_PER_SECOND
-    banded = nearest.select(
-        "call_id", "cust_id", "asked", deadline.alias("at"), band.cast("int").alias("band")
-    )
+    columns = "call_id", "cust_id", "asked", deadline.alias("at"), band.cast("int").alias("band")
+    banded = materialize(nearest.select(*columns))
     bookings = calls.where(F.col("kind") == BOOKING).select(
         "cust_id", "call_id", micros.alias("at")
     )

@@ -7,8 +7,10 @@ from curbline.dispatch import records
 from curbline.functions.clock import MICROS_PER_SECOND, round_id
 from curbline.functions.geo import NEARBY_MM, SearchGrid, distance_mm, map_cell
 from curbline.operators.nearest import CANDIDATES, Search, TickWindow, nearest_join, nearest_lists
+from curbline.operators.patches import PatchJoin
 from curbline.operators.radius import radius_join
 from curbline.operators.skew import lookup_join, pair_join
+from curbline.session import write_out
 
 
 def neighbour_lists(
@@ -63,23 +65,33 @@ def counted_stops(positions: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame
 def nearby_supply(pickups: DataFrame, stops: DataFrame, radius_mm: int = NEARBY_MM) -> DataFrame:
     """Count the pings and distinct cabs within the radius of each request, and the least distance.
 
-    ``stops`` come from :func:`counted_stops`. Requests on one point are answered once.
+    ``stops`` come from :func:`counted_stops`. What all requests of a patch reach is counted once
+    for them together, and only the stops near the rim are counted request by request.
     """
     pickups = pickups.select("request_id", "lat", "lon").distinct()
-    sites = pickups.groupBy("lat", "lon").agg(F.min("request_id").alias("request_id"))
-    per_site = (
-        radius_join(sites, stops, radius_mm)
-        .groupBy("lat", "lon")
-        .agg(
-            F.sum("n_pings").alias("n_pings"),
-            (F.sum("n_lone") + F.count_distinct("cab_id")).alias("n_cabs"),
-            F.min("dist_mm").alias("nearest_mm"),
-        )
-    )
+    join = PatchJoin(pickups, stops, radius_mm)
+    around = write_out(join.around)
+    whole = around.where("whole")
+    counted = whole.select("patch", "cab_id", F.lit(True).alias("counted")).dropna().distinct()
+    rim = lookup_join(around.where("NOT whole"), counted, ["patch", "cab_id"], "ping_id")
+    rim = write_out(rim.withColumn("cab_id", F.when(F.col("counted").isNull(), F.col("cab_id"))))
+
+    def totals(rows: DataFrame, key: str, name: str) -> DataFrame:
+        n_cabs = (F.sum("n_lone") + F.count_distinct("cab_id")).alias("n_cabs")
+        n_pings = F.sum("n_pings").alias("n_pings")
+        return rows.groupBy(key).agg(F.struct(n_pings, n_cabs).alias(name))
+
+    in_reach = around.selectExpr("ping_id", "target_lat AS lat", "target_lon AS lon").distinct()
+    nearest = nearest_lists(join.members, write_out(in_reach), Search(k=1, max_mm=radius_mm))
     return (
-        lookup_join(pickups, per_site, ["lat", "lon"], "request_id")
-        .select("request_id", "n_pings", "n_cabs", "nearest_mm")
-        .fillna(0, ["n_pings", "n_cabs"])
+        lookup_join(join.members, totals(whole, "patch", "shared"), ["patch"], "request_id")
+        .join(totals(join.measured(rim), "request_id", "own"), "request_id", "left")
+        .join(nearest.select("request_id", "hits"), "request_id")
+        .selectExpr(
+            "request_id",
+            *(f"nvl(shared.{n}, 0) + nvl(own.{n}, 0) AS {n}" for n in ("n_pings", "n_cabs")),
+            "get(hits, 0).dist_mm AS nearest_mm",
+        )
     )
 
 
