@@ -27,7 +27,7 @@ from curbline.functions.text import finite
 KM_PER_MILE = 1.609344
 FAULTS = ("position", "clock", "meter")
 
-# The score of a record that cannot be right, and the highest score there is.
+# What is added to the score of a record that cannot be right.
 IMPOSSIBLE = 50.0
 ANOMALOUS_FROM = 6.0
 
@@ -109,5 +109,4 @@ def _has_fix(lat: str, lon: str) -> Column:
 
 
 def _worst(impossible: Column, *deviations: Column) -> Column:
-    graded = F.least(F.greatest(F.lit(0.0), *deviations), F.lit(IMPOSSIBLE))
-    return F.when(impossible, IMPOSSIBLE).otherwise(graded)
+    return F.greatest(F.lit(0.0), *deviations) + F.when(impossible, IMPOSSIBLE).otherwise(0.0)

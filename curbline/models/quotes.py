@@ -4,6 +4,7 @@ Time of day and tariff scale a trip's duration and fare, so both are fitted as l
 logarithm. That takes one pass over the history and is little moved by a wild meter reading.
 """
 
+import warnings
 from dataclasses import dataclass
 from datetime import date
 
@@ -84,6 +85,7 @@ def backtest_fares(trips: DataFrame, learn_before: date) -> DataFrame:
 
 
 def _rule_of_thumb(per_km: float) -> Column:
+    warnings.warn(f"no past trips to learn from; using a flat {per_km} per km", stacklevel=3)
     return (F.col("dist_mm") / 1e6 + 1) * per_km
 
 

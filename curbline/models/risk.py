@@ -1,5 +1,7 @@
 """The risk that a request gets no cab, learned from the supply and demand around it."""
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +20,7 @@ CELLS_PER_DEGREE = 400
 ZOOMS = (3, 2, 1, 0)
 MEASURES = ("supply", "demand", "deserted", "shortfall")
 FEATURES = [f"{measure}_{zoom}" for zoom in ZOOMS for measure in MEASURES]
+MAX_ITERATIONS = 100
 
 
 def with_surroundings(requests: DataFrame, pings: DataFrame) -> DataFrame:
@@ -53,10 +56,13 @@ def fit_risk_model(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression of the boolean ``unmatched`` on :data:`FEATURES`."""
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(maxIter=15, regParam=0.005, family="binomial"),
+        LogisticRegression(maxIter=MAX_ITERATIONS, tol=1e-4, regParam=0.005, family="binomial"),
     ]
     labelled = examples.withColumn("label", F.col("unmatched").cast("double"))
-    return Pipeline(stages=stages).fit(labelled)
+    model = Pipeline(stages=stages).fit(labelled)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the risk model did not converge in {MAX_ITERATIONS} steps", stacklevel=2)
+    return model
 
 
 def with_risk(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def backtest_risk(
     latest = examples.select("round_id").distinct().orderBy(F.desc("round_id"))
     rounds = [row.round_id for row in latest.take(held_out_rounds + 1)]
     if len(rounds) <= held_out_rounds:
-        # With nothing to learn from, every request is as likely as not to go unserved.
+        warnings.warn("no rounds are left to learn from, so every risk is 0.5", stacklevel=2)
         scored = examples.withColumn("risk", F.lit(0.5))
     else:
         is_past = F.col("round_id") <= rounds[-1]

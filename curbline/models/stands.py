@@ -19,7 +19,8 @@ STAND_SCHEMA = "area_y int, area_x int, stand_no int, stand_lat double, stand_lo
 STANDS = 8
 CELLS_PER_DEGREE = 256
 RESTARTS = 4
-MAX_ITERATIONS = 30
+# Refining ends with the first step that lowers the squared distances by less than this share.
+TOLERANCE = 1e-4
 
 
 def place_stands(pickups: DataFrame, per_area: int = STANDS, seed: int = 0) -> DataFrame:
@@ -82,13 +83,12 @@ def _spread_out(
 
 
 def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        nearest = _squared_gaps(points, centres).argmin(axis=1)
+    cost, gaps = np.inf, _squared_gaps(points, centres)
+    while (lower := weights @ gaps.min(axis=1)) < (1 - TOLERANCE) * cost:
+        nearest = gaps.argmin(axis=1)
         shares = (nearest == np.unique(nearest)[:, None]) * weights
-        moved = shares @ points / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
+        centres = shares @ points / shares.sum(axis=1, keepdims=True)
+        cost, gaps = lower, _squared_gaps(points, centres)
     return centres
 
 
