@@ -6,8 +6,9 @@ import pytest
 
 from curbline.operators.components import connected_components, linked_components
 from curbline.operators.density import density_clusters
+from curbline.plans import reports, sql
 from tests import brute_force, samples
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, sql_rows
 from tests.samples import REQUEST_SCHEMA, table
 
 
@@ -69,6 +70,12 @@ def test_density_clusters(spark, any_task_size):
     assert_same_rows(clusters, expected)
 
 
+def test_hotspots_need_ten_requests_within_a_hundred_metres(spark, odd_data):
+    expected = list(textbook_clusters(sql_rows(f"FROM {sql.REQUESTS}", odd_data), 100_000, 10))
+    assert {"core", "noise"} <= {row[1] for row in expected}
+    assert_same_rows(reports.pickup_hotspots(spark, odd_data), expected)
+
+
 def test_sparse_points_are_all_noise(spark):
     points = table(spark, [samples.request(n, n) for n in range(3)], REQUEST_SCHEMA)
     clusters = density_clusters(points, "request_id", 100_000, 2)
