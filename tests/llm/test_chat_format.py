@@ -1,8 +1,8 @@
 """Chat formatting by exact round trips. All turns here are made up for the tests."""
 
-import hashlib
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def plain_digests(rows: list[tuple]) -> list[tuple]:
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        whole_hash, loss_hash = (hashlib.sha256(each.encode()).hexdigest() for each in (whole, loss))
+        whole_hash, loss_hash = (sha256(each.encode()).hexdigest() for each in (whole, loss))
         digests.append((conv_id, len(turns), whole_hash, len(loss), loss_hash))
     return digests
 

@@ -62,7 +62,8 @@ def test_insertions_and_deletions_equal_building_anew(spark, tmp_path):
     shrunk = LineIndex.load(spark, str(tmp_path)).delete(gone)
     assert_same_rows(shrunk.counts, LineIndex.empty(spark).insert(documents(spark, left)).counts)
     assert_same_rows(outcome(shrunk.deduplicate(documents(spark, rows))), plain_dedup(rows, left))
-    assert_same_rows(shrunk.repeated.screen(shrunk.counts, "key"), shrunk.counts.where("n_docs > 1"))
+    in_filters = shrunk.repeated.screen(shrunk.counts, "key")
+    assert_same_rows(in_filters, shrunk.counts.where("n_docs > 1"))
 
 
 def test_full_filters_are_laid_out_over_more_shards(spark):

@@ -4,7 +4,6 @@ import math
 from collections import Counter
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from curbline.llm import jobs

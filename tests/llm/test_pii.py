@@ -40,8 +40,7 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 def spans_by_id(spark, texts, base: bool) -> dict[int, list[tuple[str, int, int]]]:
     found = find_personal_data(documents(spark, enumerate(texts), "spans", "candidates"))
     return {
-        row["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["base"] == base]
-        for row in dicts(found)
+        row.doc_id: [span[:3] for span in row.spans if span.base == base] for row in found.collect()
     }
 
 
@@ -113,7 +112,8 @@ def test_no_python_runs_on_the_executors(spark, small_data, capsys):
 
 
 def test_report_on_the_sample_tables(spark, medium_data):
-    texts = dict(zip(*run_sql("SELECT doc_id, text FROM documents", medium_data).to_pydict().values()))
+    stored = run_sql("SELECT doc_id, text FROM documents", medium_data).to_pydict()
+    texts = dict(zip(stored["doc_id"], stored["text"]))
     rows = dicts(jobs.personal_data_report(spark, medium_data))
     assert len(rows) == len(texts)
     for row in rows:

@@ -62,7 +62,8 @@ def test_groups_of_chains_copies_and_odd_texts(spark):
     docs = documents(spark, [*enumerate(texts), (0, texts[0])], "key", "copy", "fingerprint")
     expected = list(zip(range(len(texts)), map(signed, prints), groups))
     assert_same_rows(near_duplicate_groups(docs), [*expected, expected[0]])
-    assert_same_rows(drop_near_duplicates(docs), [(i, texts[i], *["mine"] * 3) for i in set(groups)])
+    leaders = [(doc_id, texts[doc_id], *["mine"] * 3) for doc_id in set(groups)]
+    assert_same_rows(drop_near_duplicates(docs), leaders)
 
 
 def test_null_ids_rank_last_and_empty_tables_stay_empty(spark):
