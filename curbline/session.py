@@ -12,6 +12,8 @@ from dataclasses import dataclass, fields
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from curbline.sources.store import Folders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LIMIT_PREFIX = "spark.curbline."
 
@@ -142,10 +144,12 @@ def write_out(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, whose true size the optimizer can see.
 
     A checkpoint inherits the size estimate of its plan. In a loop that joins its own results
-    those estimates multiply pass after pass until planning stalls, so such loops use this.
+    those estimates multiply pass after pass until planning stalls, so such loops use this. The
+    table is removed when the process ends.
     """
     folder = fresh_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    Folders(rows.sparkSession, folder).remove_at_exit(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -49,6 +49,10 @@ class Folders:
         if self.exists(target) or not self._files.rename(self._path(folder), self._path(target)):
             raise OSError(f"could not rename {folder} to {target}; is there a second writer?")
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a scratch folder that this process made removed when the process ends."""
+        self._files.deleteOnExit(self._path(folder))
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder name. Whatever is left under it is removed afterwards."""

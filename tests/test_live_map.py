@@ -12,7 +12,7 @@ from curbline.streaming.dispatch import start_map_dispatch
 from curbline.streaming.ingest import quarantine_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, dicts
-from tests.samples import at, call, ping, request, table
+from tests.samples import call, ping, request, table
 from tests.test_dispatch import in_rounds, publish
 
 

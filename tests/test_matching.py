@@ -75,9 +75,7 @@ def test_nearest_free_never_strands_a_rider_while_a_cab_is_left(spark, n_pings,
     assert_same_rows(choices.drop("round_id"), brute_force.outcomes(requests, matches))
 
 
-@pytest.mark.parametrize(
-    ("crowds", "block_requests"), [(True, 1_000), (True, 40), (False, 1_000), (False, 25)]
-)
+@pytest.mark.parametrize(("crowds", "block_requests"), [(True, 1_000), (False, 1_000), (False, 25)])
 def test_cheapest_matching_is_within_its_tolerance(spark, crowds, block_requests):
     requests, pings = samples.random_requests(200, seed=3), samples.random_pings(400, seed=3)
     if not crowds:
@@ -89,14 +87,17 @@ def test_cheapest_matching_is_within_its_tolerance(spark, crowds, block_requests
 
 
 def test_cheapest_matching_is_the_same_with_any_limits_and_parallelism(spark):
-    sides = tables(spark, samples.random_requests(150, seed=4), samples.random_pings(300, seed=4))
+    requests, pings = samples.random_requests(200, seed=3), samples.random_pings(400, seed=3)
+    sides = tables(spark, requests, pings)
 
     def picks(width):
         spread, rule = (side.repartition(width) for side in sides), LeastDistance(block_requests=40)
         with session_settings(spark, {"spark.sql.shuffle.partitions": width}):
-            return dicts(assign_nearest(*spread, scope=PER_ROUND, rule=rule).select(*PICK))
+            made = assign_nearest(*spread, scope=PER_ROUND, rule=rule)
+            return dicts(made.select("round_id", *PICK))
 
     expected = picks(8)
+    assert_cheap_enough(expected, requests, pings)
     with session_settings(spark, {LIMIT_PREFIX + name: n for name, n in TINY_LIMITS.items()}):
         assert_same_rows(picks(3), expected)
 

@@ -7,7 +7,6 @@ from curbline.operators.curve_search import TILE_ROWS, approximate_lists
 from curbline.operators.nearest import (
     Search,
     TickWindow,
-    nearest_join,
     nearest_lists,
     nearest_to_point,
     ranked_hits,
