@@ -27,20 +27,26 @@ def scan_trip_files(spark: SparkSession, path: str, folder_columns: str = "") ->
     the columns that folder names carry, such as ``file_id long`` for ``file_id=7``.
     """
     schema = ", ".join(filter(None, ["value string", folder_columns]))
-    texts = spark.read.schema(schema).text(path, lineSep="\n")
-    # Spark's CSV reader would skip the headers, but also every line of control characters.
+    if n_files := len(spark.read.text(path).inputFiles()):
+        lines = _without_headers(spark.read.schema(schema).text(path, lineSep="\n"), n_files)
+    else:
+        lines = empty_table(spark, schema)
+    fields = split_fields(lines.where(trimmed("value").isNotNull()), "value", TRIP_FIELDS)
+    malformed = (F.col("n_fields") != len(TRIP_FIELDS)) | F.col("unfit")
+    return fields.select(*TRIP_FIELDS, *lines.columns[1:], malformed.alias("malformed"))
+
+
+def _without_headers(texts: DataFrame, n_files: int) -> DataFrame:
+    """Spark's CSV reader would skip the headers too, but also every line of control characters."""
     lines = texts.select("*", "_metadata", F.monotonically_increasing_id().alias("_position"))
     headers = (
         lines.where(F.col("_metadata.file_block_start") == 0)
         .groupBy("_metadata.file_path")
         .agg(F.min("_position").alias("_position"))
+        .select("_position")
     )
-    headers = broadcast_if_small(headers.select("_position"), len(texts.inputFiles()))
-    body = lines.join(headers, "_position", "left_anti").where(trimmed("value").isNotNull())
-    malformed = (F.col("n_fields") != len(TRIP_FIELDS)) | F.col("unfit")
-    return split_fields(body, "value", TRIP_FIELDS).select(
-        *TRIP_FIELDS, *texts.columns[1:], malformed.alias("malformed")
-    )
+    body = lines.join(broadcast_if_small(headers, n_files), "_position", "left_anti")
+    return body.select(texts.columns)
 
 
 def load_trip_files(
