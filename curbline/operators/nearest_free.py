@@ -130,7 +130,9 @@ def _verified_choices(
         open_offers = lookup_join(offers, claims, cab, "ping_id").select(
             *offers.columns, F.coalesce(taken_elsewhere, F.lit(NEVER_TAKEN)).alias("_free_until")
         )
-        requests = _with_next_depth(checked, scope, deepest).select(*blocks.columns, "_depth")
+        # The fewer choices are wrong, the deeper each of them can afford to search.
+        requests = _with_next_depth(checked, scope, deepest, boost=deepest // (8 * seen.wrong) + 1)
+        requests = requests.select(*blocks.columns, "_depth")
         choices = write_out(_walk_blocks(requests, open_offers, scope))
 
 
@@ -145,7 +147,9 @@ def _split_at_first_wrong(
     return marked.where(~is_open), marked.where(is_open)
 
 
-def _with_next_depth(checked: DataFrame, scope: Sequence[str], deepest: int) -> DataFrame:
+def _with_next_depth(
+    checked: DataFrame, scope: Sequence[str], deepest: int, boost: int
+) -> DataFrame:
     """Let one request search deep for all the wrong ones whose nearest cab is in the same cell.
 
     They want the same cabs, so this fetches enough for all of them without a long list each.
@@ -153,7 +157,7 @@ def _with_next_depth(checked: DataFrame, scope: Sequence[str], deepest: int) ->
     wanted_cell = map_cell("get(hits, 0).lat", "get(hits, 0).lon")
     crowd = Window.partitionBy(*scope, BLOCK, *wanted_cell)
     first_wrong = F.min(F.when(F.col("_wrong"), F.col("_turn"))).over(crowd)
-    wanted = 4 * F.count_if("_wrong").over(crowd) + OFFERS_PER_REQUEST
+    wanted = 4 * boost * F.count_if("_wrong").over(crowd) + OFFERS_PER_REQUEST
     depth = F.least(F.pow(2, F.ceil(F.log2(wanted))), F.lit(deepest)).cast("int")
     return checked.withColumn(
         "_depth", F.when(F.col("_turn") == first_wrong, depth).otherwise(OFFERS_PER_REQUEST)
