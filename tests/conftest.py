@@ -47,6 +47,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
+        # No checksum file beside every data file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),

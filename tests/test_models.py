@@ -47,7 +47,9 @@ def test_trip_models_beat_the_median(spark, request, data, job, actual, predicte
 def test_trips_are_quoted_even_without_history(spark, small_data):
     trips = read_table(spark, small_data, "trips")
     for backtest in (quotes.backtest_durations, quotes.backtest_fares):
-        assert min(row[-1] for row in backtest(trips, date(1900, 1, 1)).collect()) > 0
+        with pytest.warns(UserWarning, match="no past trips"):
+            quoted = backtest(trips, date(1900, 1, 1))
+        assert min(row[-1] for row in quoted.collect()) > 0
 
 
 def test_quotes_do_not_depend_on_held_out_fares(spark, small_data):
