@@ -1,11 +1,11 @@
 """One Spark session for all tests, and the folders of the sample tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from curbline.session import CHECKPOINT_DIR, LIMIT_PREFIX, build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
@@ -71,6 +71,25 @@ def any_task_size(request) -> None:
         request.getfixturevalue("split_tasks")
 
 
+@pytest.fixture
+def plans_behind(spark, monkeypatch, capsys) -> Callable[[DataFrame], str]:
+    """The plan of a result, after those of everything that the test checkpointed or wrote."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def explained(rows: DataFrame) -> DataFrame:
+        rows.explain()
+        return rows
+
+    def all_plans(result: DataFrame) -> str:
+        explained(result)
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(explained(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(explained(rows))))
+    return all_plans
+
+
 def sample_tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)

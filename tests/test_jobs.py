@@ -12,11 +12,10 @@ STATED = [name for name, job in JOBS.items() if catalog.statement_of(job)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement_without_pairing_whole_tables(spark, odd_data, name, capsys):
+def test_job_equals_its_statement_without_pairing_whole_tables(spark, odd_data, name, plans_behind):
     result = JOBS[name](spark, odd_data)
     assert_matches_sql(result, catalog.statement_of(JOBS[name]), odd_data)
-    result.explain()
-    plan = capsys.readouterr().out
+    plan = plans_behind(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 
