@@ -1,7 +1,8 @@
 """Operators that prepare text corpora for training language models.
 
 Each operator takes and returns DataFrames, and its docstring says what becomes of null, empty,
-repeated and tied rows. An operator that adds columns to its input replaces any input column of
-the same name and passes all others through. :mod:`curbline.llm.jobs` applies the operators to
-the tables of a data folder.
+repeated and tied rows. For all of them, texts of any length are processed whole and an empty table
+gives an empty result. An operator that adds columns to its input replaces any input column of the
+same name and passes all others through. :mod:`curbline.llm.jobs` applies the operators to the
+tables of a data folder.
 """

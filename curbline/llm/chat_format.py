@@ -97,7 +97,7 @@ def format_conversations(
 
     A null role or text is empty. Null turn numbers come last, rows that tie on the turn go by role
     and then by text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` form one
-    conversation. Other columns are ignored.
+    conversation. No text is ever cut, an empty table gives no rows, and other columns are ignored.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(

@@ -44,7 +44,8 @@ def find_contamination(
 
     A null or empty document has no words and stays as it is, and repeated rows each get their
     own result. An item without words matches nothing, items that share an id are listed once,
-    and an item with a null id is matched but not listed.
+    and an item with a null id is matched but not listed. Texts of any length are searched whole,
+    either table may be empty, and input columns named like the added ones are replaced.
     """
     if window < 1:
         raise ValueError(f"window must be positive, got {window}")

@@ -91,7 +91,8 @@ class LanguageIdentifier:
 
         Nothing but the text is used, so repeated rows agree. A tie goes to the smaller label. A
         text that is null or has no letter is ``und`` with a score of 0, as is every text if no
-        language was learned.
+        language was learned. Texts of any length are scored whole, an empty table stays empty, and
+        input columns named like the added ones are replaced.
         """
         weights = self.trie.weights(self.probabilities)
         kernel = partial(_classify, self.trie, weights, self.languages, self.priors)

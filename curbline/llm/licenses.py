@@ -49,7 +49,8 @@ def scan_licenses(
     and ``category`` is that of the most restrictive licence.
 
     A null or empty text, like any without a notice, has empty lists and a null category. Null ids
-    and repeated rows stay as they are, and other columns are ignored. Texts are never shuffled.
+    and repeated rows stay as they are, as does an empty table, and other columns are ignored. Texts
+    of any length are scanned whole and never shuffled.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")

@@ -110,7 +110,8 @@ class LineIndex:
         Adds ``n_lines`` (before dropping), ``n_dropped``, ``kept_text`` and ``dropped``, the lost
         lines with their numbers from 0, from which :func:`restored_text` rebuilds the text. Every
         row is kept, repeated ones too. A row with a null id owns nothing, and the ``kept_text``
-        of a null text is empty.
+        of a null text is empty. Texts of any length are treated whole, an empty table stays empty,
+        and input columns named like the added ones are replaced.
         """
         suspects = write_out(self.repeated.screen(self._lines(docs), "doc"))
         doc, line_nos = spare_name(docs, "doc"), spare_name(docs, "line_nos")

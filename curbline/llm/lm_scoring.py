@@ -31,7 +31,8 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFr
 
     A null or empty text is just the end. A null ``held_out`` means training, and repeated rows
     are counted and scored as often as they occur. Without training rows every byte costs eight
-    bits. Other columns are ignored. The models are tables, and nothing is pruned from them.
+    bits, and an empty table gives no rows. Other columns are ignored. The models are tables, and
+    nothing is pruned from them.
     """
     if not 0 <= depth <= MOST_DEPTH:
         raise ValueError(f"depth must lie between 0 and {MOST_DEPTH}, got {depth}")

@@ -67,11 +67,12 @@ def mix_sources(
     of a source without rows goes to the others, and ties between deadlines go to the source that
     is listed first.
 
-    Rows keep their columns and gain ``epoch``, the ``block`` number within the source, that
-    block's ``release``, ``deadline`` and ``slot``, and ``position``, which numbers the mix from 0.
-    They are not sorted. The order within a source follows a hash of ``doc_id`` and ``seed``.
-    Repeated rows and null ids count as documents of their own, and rows that share an id take
-    consecutive places in any order.
+    Rows keep their columns and gain the source's target ``share``, ``epoch``, the ``block`` number
+    within the source, that block's ``release``, ``deadline`` and ``slot``, and ``position``, which
+    numbers the mix from 0. They are not sorted. The order within a source follows a hash of
+    ``doc_id`` and ``seed``, and texts play no part. Repeated rows and null ids count as documents
+    of their own, rows that share an id take consecutive places in any order, and an empty table
+    gives an empty mix.
     """
     if block_docs < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("block_docs must be positive and no weight may be negative")
@@ -113,7 +114,8 @@ def mix_sources(
         .where(F.col("position") < length)
     )
     times = [(F.col("start") + F.col(name)).alias(name) for name in ("release", "deadline", "slot")]
-    schedule = F.struct("epoch", "block", *times, "position")
+    share = (F.col("quota") / period).alias("share")
+    schedule = F.struct(share, "epoch", "block", *times, "position")
     name = spare_name(docs, "schedule")
     return with_fields(placed.select("row.*", schedule.alias(name)), F.col(name)).drop(name)
 

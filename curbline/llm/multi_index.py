@@ -66,7 +66,8 @@ class MultiIndex:
 
     Rows with a null id and vectors that are null, zero, or hold a null or non-finite component
     take no part, as entries or as queries. Repeated rows count once, a shorter vector is padded
-    with zeros, and columns other than ``vec_id`` and ``embedding`` are ignored.
+    with zeros, and columns other than ``vec_id`` and ``embedding`` are ignored. An index of an
+    empty table finds nothing.
 
     Attributes:
         entries: the vectors with their ``cell`` and ``shard``. A shard is about ``shard_rows``

@@ -76,8 +76,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kinds may overlap.
 
     A null or empty text has no spans. Rows are treated one by one, so null and repeated ids stay
-    as they are. Columns other than ``doc_id`` and ``text`` are ignored. Texts are read once and
-    never shuffled.
+    as they are and an empty table stays empty. Columns other than ``doc_id`` and ``text`` are
+    ignored. Texts of any length are read whole, once, and never shuffled.
     """
     rows = write_out(docs.select("doc_id", candidate_spans(F.col("text")).alias("candidates")))
     spans = SpanClassifier.of_candidates(rows).spans(F.col("candidates"))

@@ -40,6 +40,7 @@ def near_duplicate_groups(
     smallest ``doc_id`` that can be reached over links. No link is missed. Texts without words all
     share a fingerprint, and so a group. Repeated rows stay repeated, and ``component_id`` is null
     only if every id of the group is. Columns other than ``doc_id`` and ``text`` are ignored.
+    Texts of any length are hashed whole, and an empty table gives no rows.
     """
     prints = _stored_fingerprints(docs, shingle_words)
     grouped = lookup_join(prints, _leaders(prints, max_distance), ["fingerprint"], "key")

@@ -53,8 +53,6 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def runs_python(result: DataFrame, capsys) -> bool:
-    """Whether a plan hands rows to Python workers."""
-    result.explain()
-    plan = capsys.readouterr().out
-    return any(word in plan for word in ("Python", "Pandas", "Arrow"))
+def runs_python(plans: str) -> bool:
+    """Whether some plans hand rows to Python workers."""
+    return any(word in plans for word in ("Python", "Pandas", "Arrow"))

@@ -56,10 +56,10 @@ def test_odd_texts_null_ids_repeated_rows_and_empty_tables(spark):
     assert scan_licenses(documents(spark, [(1, "a b c")]), templates=[]).first().licenses == []
 
 
-def test_report_on_the_sample_table(spark, medium_data, capsys):
+def test_report_on_the_sample_table(spark, medium_data, plans_behind):
     declaring = "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)license|reserved')"
     report = jobs.license_report(spark, medium_data)
-    assert not runs_python(report, capsys)
+    assert not runs_python(plans_behind(report))
     flagged = [(row["doc_id"],) for row in dicts(report) if row["licenses"]]
     assert flagged
     assert_same_rows(flagged, run_sql(declaring, medium_data))

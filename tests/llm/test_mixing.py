@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbline.llm import jobs
@@ -42,6 +43,7 @@ def test_equals_a_plain_scheduler_and_stays_within_a_block(spark, any_task_size)
     for length, row in enumerate(rows, 1):
         assert row["epoch"] == taken[row["source"]] // sizes[row["source"]]
         assert row["release"] <= row["slot"] < row["deadline"] and row["lane"] == "mine"
+        assert row["share"] == pytest.approx(float(shares[row["source"]]))
         taken[row["source"]] += 1
         assert all(abs(taken[source] - length * share) < 3 for source, share in shares.items())
     assert len({(row["doc_id"], row["epoch"]) for row in rows}) == len(rows)
@@ -72,8 +74,8 @@ def test_tempered_weights_limit_the_epochs_of_a_small_source(spark):
     assert mix_sources(nothing, tempered_weights(nothing)).isEmpty()
 
 
-def test_the_sample_mix_is_gapless_and_runs_no_python(spark, medium_data, capsys):
+def test_the_sample_mix_is_gapless_and_runs_no_python(spark, medium_data, plans_behind):
     mix = jobs.source_mix(spark, medium_data)
-    assert not runs_python(mix, capsys)
+    assert not runs_python(plans_behind(mix))
     positions = sorted(row.position for row in mix.collect())
     assert positions == list(range(spark.read.parquet(f"{medium_data}/documents.parquet").count()))

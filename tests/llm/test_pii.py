@@ -6,10 +6,9 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from curbline.llm import jobs, weak_supervision
-from curbline.llm.pii import SpanClassifier, candidate_spans, find_personal_data, redact
+from curbline.llm.pii import SpanClassifier, find_personal_data, redact
 from tests.comparing import dicts
 from tests.llm.samples import ODD_TEXTS, documents, run_sql, runs_python
 
@@ -106,15 +105,12 @@ def test_empty_tables_null_ids_and_repeated_rows(spark):
     assert [len(row.spans) for row in rows] == [1, 1, 1]
 
 
-def test_no_python_runs_on_the_executors(spark, small_data, capsys):
-    docs = spark.read.parquet(f"{small_data}/documents.parquet")
-    assert not runs_python(docs.select(candidate_spans(F.col("text"))), capsys)
-
-
-def test_report_on_the_sample_tables(spark, medium_data):
+def test_report_on_the_sample_tables(spark, medium_data, plans_behind):
     stored = run_sql("SELECT doc_id, text FROM documents", medium_data).to_pydict()
     texts = dict(zip(stored["doc_id"], stored["text"]))
-    rows = dicts(jobs.personal_data_report(spark, medium_data))
+    report = jobs.personal_data_report(spark, medium_data)
+    assert not runs_python(plans_behind(report))
+    rows = dicts(report)
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row["doc_id"]]
