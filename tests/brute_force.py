@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 def distance_mm(one: dict, other: dict) -> int:
     lat1, lat2 = math.radians(one["lat"]), math.radians(other["lat"])
-    north = math.sin(math.radians(other["lat"] - one["lat"]) / 2) ** 2
-    east = math.sin(math.radians(other["lon"] - one["lon"]) / 2) ** 2
-    haversine = min(1.0, north + math.cos(lat1) * math.cos(lat2) * east)
-    return math.floor(2 * 6_371_008.8 * math.asin(math.sqrt(haversine)) * 1000 + 0.5)
+    east, across = math.radians(other["lon"] - one["lon"]) / 2, math.cos(lat1) * math.cos(lat2)
+    north = math.radians(other["lat"] - one["lat"]) / 2
+    near = math.sin(north) ** 2 + across * math.sin(east) ** 2
+    far = math.sin((lat1 + lat2) / 2) ** 2 + across * math.cos(east) ** 2
+    return math.floor(2 * 6_371_008.8 * math.atan2(math.sqrt(near), math.sqrt(far)) * 1000 + 0.5)
 
 
 def once(rows: Iterable[dict], row_id: str) -> list[dict]:
