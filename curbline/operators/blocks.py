@@ -18,8 +18,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from curbline.operators.arrow import apply_to_groups, as_result, codes, numbers
 from curbline.operators.ordered import numbered
-from curbline.operators.skew import broadcast_if_small
-from curbline.session import materialize
+from curbline.session import TaskLimits, materialize
 
 BLOCK = "_block"
 CLAIM_FIELDS = "cab_id string, priority long, tie long, stake long, step long, spare long"
@@ -121,7 +120,7 @@ def settle_claims(blocks: DataFrame, scope: Sequence[str], rule: Rule) -> DataFr
 
     The best claim on a cab only ever improves, so the passes come to an end.
     """
-    keys = [*scope, BLOCK]
+    keys, most_broadcast = [*scope, BLOCK], TaskLimits.of(blocks.sparkSession).broadcast_rows
     schema = StructType([*blocks.select(*keys).schema, *StructType.fromDDL(CLAIM_FIELDS)])
     schema, blocks = schema.toNullable(), _what_rules_read(blocks, keys)
 
@@ -146,9 +145,10 @@ def settle_claims(blocks: DataFrame, scope: Sequence[str], rule: Rule) -> DataFr
         ledger = materialize(claims.withColumns(ranking).where(F.col("_listers") > 1))
         standing = ledger.select(*keys, "cab_id", "_best.priority", "_best.tie", *outcome)
         outbid = _must_decide_again(standing, scope)
-        if not (n_outbid := outbid.count()):
+        if not (first_few := outbid.limit(most_broadcast).toArrow()):
             return standing
-        outbid = broadcast_if_small(outbid, n_outbid)
+        if len(first_few) < most_broadcast:
+            outbid = F.broadcast(blocks.sparkSession.createDataFrame(first_few))
         again = (rows.join(outbid, keys, "left_semi") for rows in (blocks, standing))
         claims = apply_to_groups(*again, scope, [BLOCK], claim, schema).unionByName(
             ledger.join(outbid, keys, "left_anti").select(*schema.names)

@@ -67,7 +67,7 @@ class TaskLimits:
 
     tile_rows: int = 600_000
     probe_rows: int = 150_000
-    block_requests: int = 16_000
+    block_requests: int = 32_000
     walk_rows: int = 1_000_000
     cell_rows: int = 2_000
     graph_edges: int = 1_000_000
