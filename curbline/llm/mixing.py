@@ -24,6 +24,9 @@ MOST_SOURCES = 1_000
 LONGEST_PERIOD = 20_000
 WEIGHT_PARTS = 10_000
 
+# Buckets go to tasks by hash, so a large source needs several per task to be spread evenly.
+BUCKETS_PER_TASK = 8
+
 Weights = Mapping[str | None, int]
 
 
@@ -127,7 +130,8 @@ def _ranked(rows: DataFrame, largest: int) -> DataFrame:
     within their bucket, and the sizes of the buckets before it are added.
     """
     spark = rows.sparkSession
-    n_buckets = max(shuffle_partitions(spark), largest // TaskLimits.of(spark).key_rows)
+    fewest = BUCKETS_PER_TASK * shuffle_partitions(spark)
+    n_buckets = max(fewest, largest // TaskLimits.of(spark).key_rows)
     rows = rows.withColumn("bucket", F.expr(f"draw div {(2**63 - 1) // n_buckets}"))
     so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket"))
     counts = rows.groupBy("lane", "bucket").count()
