@@ -8,12 +8,20 @@ The 32 axes are shared out among a few grids with cells of side one. Points with
 cannot be two or more apart in every grid, so they meet in the same or in adjacent cells of at
 least one. Pairs that meet are held against the whole Manhattan bound and then verified bit by bit.
 
+More points need finer cells, or unrelated pairs would meet quadratically often. If the axes are
+dealt into ``d + m`` blocks, points within distance ``d`` agree on at least ``m`` whole blocks. So
+each choice of ``m`` *pinned* blocks gets grids of its own, which hold those axes fixed and share
+out the others. Every ``m`` finds the same links, and the cheapest for the input is taken.
+
 A point is packed into a long, each count in unary (00, 01, 11). The Manhattan distance of two
 points is then the number of bits in which the longs differ.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +38,71 @@ SEGMENTS = 32
 LOW_BITS = 0x5555_5555_5555_5555
 PAIRS_AT_ONCE = 2**19
 CELL = ["grid", "cell"]
+# The chances that two random points have the same count on an axis, and counts one apart.
+SAME_COUNT, ADJACENT_COUNT = 3 / 8, 1 / 2
+# Shuffling a fingerprint takes about as long as comparing this many pairs.
+PAIRS_PER_SHUFFLE = 50
+MOST_BLOCK_CHOICES = 500
+
+
+class Grid(NamedTuple):
+    """The ``axes`` that make a cell, and those ``steps`` along which adjacent cells are visited."""
+
+    axes: list[int]
+    steps: list[int]
+
+    def meeting_chance(self) -> float:
+        """How likely two random points are to be compared in this grid."""
+        return SAME_COUNT ** len(self.axes) * (1 + len(self.steps) * ADJACENT_COUNT / SAME_COUNT)
+
+    def cost(self, n_points: int) -> float:
+        """The work for one of so many points, in comparisons."""
+        return (3 + len(self.steps)) * PAIRS_PER_SHUFFLE + n_points * self.meeting_chance() / 2
+
+
+def covering_grids(max_distance: int, pinned: int) -> list[Grid]:
+    """Grids of which at least one brings together any two points within ``max_distance``.
+
+    Take the grids whose pinned blocks a pair agrees on. To be missed by all of them, it would have
+    to be ``radius + 1`` apart in each, and those amounts add up to ``max_distance + 1``.
+    """
+    radii = [1] * (max_distance // 2) + [max_distance % 2]
+    n_blocks, grids = max(1, max_distance + pinned), []
+    for blocks in combinations(range(n_blocks), pinned):
+        fixed = [axis for axis in range(SEGMENTS) if axis % n_blocks in blocks]
+        others = [axis for axis in range(SEGMENTS) if axis not in fixed]
+        for number, radius in enumerate(radii):
+            own = others[number :: len(radii)]
+            grids.append(Grid(fixed + own, own if radius else []))
+    return grids
 
 
-def spanning_links(points: DataFrame, max_distance: int) -> DataFrame:
+def cheapest_pinning(max_distance: int, n_points: int) -> int:
+    """The number of pinned blocks that makes the least work of so many random points."""
+
+    def cost(pinned: int) -> float:
+        return sum(grid.cost(n_points) for grid in covering_grids(max_distance, pinned))
+
+    choices = (m for m in range(SEGMENTS) if math.comb(max_distance + m, m) <= MOST_BLOCK_CHOICES)
+    return min(choices, key=cost)
+
+
+def spanning_links(points: DataFrame, max_distance: int, pinned: int | None = None) -> DataFrame:
     """Edges ``(node, other)`` that connect what the pairs within ``max_distance`` bits connect.
 
     ``points`` holds each ``fingerprint`` once. Crowded cells are cut into chunks, and a task
     reduces the pairs it verifies to one edge per fingerprint, so a large group of near copies
-    neither falls to one task nor yields all its pairs.
+    neither falls to one task nor yields all its pairs. ``pinned`` affects only the cost, and
+    follows from the number of points by default.
     """
     if not 0 <= max_distance < 2 * SEGMENTS:
         raise ValueError(f"max_distance must lie between 0 and 63, got {max_distance}")
     spark = points.sparkSession
-    grids = _grids(max_distance)
-    point = _embedding(F.col("fingerprint"))
-    cells = F.array(*(point.bitwiseAND(_mask(axes)) for axes, _ in grids))
-    placed = points.select("fingerprint", F.posexplode(cells).alias(*CELL))
+    pinned = cheapest_pinning(max_distance, points.count()) if pinned is None else pinned
+    grids = covering_grids(max_distance, pinned)
+    masks = F.posexplode(F.array(*(_mask(grid.axes) for grid in grids))).alias("grid", "mask")
+    cell = _embedding(F.col("fingerprint")).bitwiseAND(F.col("mask")).alias("cell")
+    placed = points.select("fingerprint", masks).select("fingerprint", "grid", cell)
 
     n_chunks = F.ceil(F.count("*") / TaskLimits.of(spark).cell_rows).alias("n_chunks")
     crowded = write_out(placed.groupBy(*CELL).agg(n_chunks).where("n_chunks > 1"))
@@ -57,9 +114,10 @@ def spanning_links(points: DataFrame, max_distance: int) -> DataFrame:
     )
 
     visits = (
-        chunks.select(
+        chunks.withColumn("raised", _raised(grids))
+        .select(
             "grid",
-            F.posexplode(_reach(grids)).alias("step", "cell"),
+            F.posexplode(_reach()).alias("step", "cell"),
             F.col("chunk").alias("own_chunk"),
             F.col("members").alias("visitors"),
         )
@@ -74,17 +132,7 @@ def spanning_links(points: DataFrame, max_distance: int) -> DataFrame:
     return meetings.select("visitors", "members").mapInArrow(verify, EDGE_SCHEMA)
 
 
-def _grids(max_distance: int) -> list[tuple[range, int]]:
-    """The axes and the search radius of each grid.
-
-    A pair that is missed everywhere is at least ``radius + 1`` apart in each grid, and those
-    amounts add up to ``max_distance + 1``.
-    """
-    radii = [1] * (max_distance // 2) + [max_distance % 2]
-    return [(range(grid, SEGMENTS, len(radii)), radius) for grid, radius in enumerate(radii)]
-
-
-def _mask(axes: range) -> Column:
+def _mask(axes: Iterable[int]) -> Column:
     return F.lit(int(np.uint64(sum(3 << 2 * axis for axis in axes)).view(np.int64))).cast("long")
 
 
@@ -99,18 +147,17 @@ def _embed(fingerprints: np.ndarray) -> np.ndarray:
     return low | high | (low & high) << 1
 
 
-def _reach(grids: list[tuple[range, int]]) -> Column:
+def _raised(grids: list[Grid]) -> Column:
+    """A cell's counts along the steps of its grid, each raised by one unless it is full."""
+    steps = F.array(*(_mask(grid.steps) for grid in grids))[F.col("grid")]
+    return F.shiftleft(F.col("cell").bitwiseAND(LOW_BITS), 1).bitwiseOR(LOW_BITS).bitwiseAND(steps)
+
+
+def _reach() -> Column:
     """A row's own cell, then the adjacent cells above it. Those below visit it in their turn."""
-    cell = F.col("cell")
-    by_grid = []
-    for axes, radius in grids:
-        steps = [
-            F.expr(f"cell | shiftleft((shiftright(cell, {2 * axis}) & 1) * 2 + 1, {2 * axis})")
-            for axis in axes
-            if radius
-        ]
-        by_grid.append(F.array(cell, *steps))
-    return F.array_distinct(F.array(*by_grid)[F.col("grid")])
+    cell, raised = F.col("cell"), F.col("raised")
+    above = (cell.bitwiseOR(raised.bitwiseAND(_mask([axis]))) for axis in range(SEGMENTS))
+    return F.array_distinct(F.array(cell, *above))
 
 
 def _verify(meetings: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from curbline.llm import jobs
-from curbline.llm.popcount_grid import spanning_links
+from curbline.llm.popcount_grid import cheapest_pinning, covering_grids, spanning_links
 from curbline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_same_rows, dicts
 from tests.llm.samples import ODD_TEXTS, documents, frame, prose, run_sql, words_of
@@ -37,20 +37,42 @@ def smallest_reachable(size: int, pairs: list) -> list[int]:
     return labels.tolist()
 
 
-@pytest.mark.parametrize("distance", [1, 4, 7])
-def test_the_grid_join_misses_no_link_even_in_crowded_cells(spark, split_tasks, distance):
+@pytest.mark.parametrize(
+    ("distance", "pinned"), [(1, None), (4, None), (7, None), (1, 5), (4, 1), (4, 3)]
+)
+def test_the_grid_join_misses_no_link_even_in_crowded_cells(spark, split_tasks, distance, pinned):
     rng, prints = random.Random(distance), set()
     for base in [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(300))]:
         flips = rng.sample(range(64), rng.choice([distance, distance, distance + 1]))
         prints |= {base, base ^ sum(1 << bit for bit in flips)}
     prints = list(prints | {rng.getrandbits(14) << 50 for _ in range(200)})
     number = {signed(value): at for at, value in enumerate(prints)}
-    edges = spanning_links(frame(spark, zip(number), "fingerprint long"), distance).collect()
-    pairs = [(number[node], number[other]) for node, other in edges]
+    edges = spanning_links(frame(spark, zip(number), "fingerprint long"), distance, pinned)
+    pairs = [(number[node], number[other]) for node, other in edges.collect()]
     expected = smallest_reachable(len(prints), close_pairs(prints, distance))
     assert smallest_reachable(len(prints), pairs) == expected
 
 
+@pytest.mark.parametrize("pinned", [0, 2])
+def test_random_points_meet_as_often_as_the_cost_model_says(pinned):
+    one, other = np.random.default_rng(pinned).binomial(2, 0.5, (2, 32, 3_000_000)).astype(np.int8)
+    gaps, grids = np.abs(one - other), covering_grids(4, pinned)
+    met = 0
+    for grid in grids:
+        apart, along_steps = (gaps[axes].sum(axis=0, dtype=np.int8) for axes in grid)
+        met += np.count_nonzero((apart <= 1) & (apart == along_steps))
+    expected = gaps.shape[1] * sum(grid.meeting_chance() for grid in grids)
+    assert abs(met - expected) < 4 * expected**0.5
+
+
+def test_cells_get_finer_as_the_points_get_more():
+    def comparisons_each(n_points: int) -> float:
+        grids = covering_grids(4, cheapest_pinning(4, n_points))
+        return n_points * sum(grid.meeting_chance() for grid in grids) / 2
+
+    assert comparisons_each(10**10) < 5 * comparisons_each(10**7)
+
+
 def test_groups_of_chains_copies_and_odd_texts(spark):
     rng = random.Random(7)
     words = prose(rng, 900).split()
