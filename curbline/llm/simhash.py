@@ -53,15 +53,19 @@ def drop_near_duplicates(
     """Keep one row of each of the :func:`near_duplicate_groups`, that of the smallest ``doc_id``.
 
     All columns are kept. A null id counts as the largest, different texts under one id are ranked
-    by their hash, and of repeated rows one stays.
+    by their hash, and of repeated rows one stays. Texts are shuffled once, after each task has
+    dropped its own repeated rows, so even a flood of one row is no hot key.
     """
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     leaders = _leaders(_stored_fingerprints(docs, shingle_words), max_distance)
+    kept = write_out(leaders.select(F.col("leader").alias(key)).distinct())
+    # With keys of the very same type the join reuses the window's shuffle. It is an inner join
+    # because the optimizer would move a semi join in front of the window.
     return (
-        docs.withColumn(key, document_key())
-        .join(write_out(leaders.select(F.col("leader").alias(key)).distinct()), key, "left_semi")
+        docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(copy) == 1)
+        .join(kept, key)
         .drop(key, copy)
     )
 

@@ -10,6 +10,7 @@ from curbline.llm import jobs
 from curbline.llm.popcount_grid import cheapest_pinning, covering_grids, spanning_links
 from curbline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_same_rows, dicts
+from tests.conftest import session_settings
 from tests.llm.samples import ODD_TEXTS, documents, frame, prose, run_sql, words_of
 
 
@@ -94,6 +95,14 @@ def test_null_ids_rank_last_and_empty_tables_stay_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_texts_are_shuffled_once_and_without_their_repeats(spark, small_data, capsys):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        drop_near_duplicates(docs).explain()
+    _, of_texts, of_leaders = capsys.readouterr().out.split("Exchange")
+    assert "WindowGroupLimit" in of_texts and "text#" not in of_leaders
+
+
 def test_report_on_the_sample_table(spark, medium_data):
     stored = run_sql("SELECT doc_id, text FROM documents ORDER BY doc_id", medium_data).to_pydict()
     ids, prints = stored["doc_id"], list(map(plain_fingerprint, stored["text"]))
