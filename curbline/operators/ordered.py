@@ -1,8 +1,9 @@
 """Row numbers, running values and as-of joins over keys of any size.
 
 A plain window sends all rows of a key to one task, and one shared cab id or one topic can hold
-most of a table. Here the rows are cut into balanced ranges of the full sort order instead. A
-window runs inside each range, and what a key had gathered in earlier ranges is added on top.
+most of a table. The rows of such busy keys are cut into balanced ranges of the full sort order
+instead. A window runs inside each range, and what a key had gathered in earlier ranges is added on
+top. All other keys cost one shuffle, as in a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.skew import SALTED_KEYS, busy_keys, key_hash
 from curbline.session import materialize, shuffle_partitions
 
 RANGE = "_range"
+LANE = "_lane"
 
 
 class Running(NamedTuple):
@@ -45,9 +48,19 @@ class OrderedScan:
         self.order = list(order)
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Give each row the number of its range. Range bounds are sampled, so they are stored."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
+        """Give each row of a busy key the number of its range, and the others null.
+
+        Range bounds are sampled, so those rows are stored. If more keys are busy than can be
+        listed, every key is cut.
+        """
+        busy = [row[0] for row in busy_keys(rows, self.keys, self.order).collect()]
+        whole = rows.withColumn(RANGE, F.lit(None).cast("int"))
+        if not busy:
+            return whole
+        is_busy = key_hash(self.keys).isin(busy) | F.lit(len(busy) == SALTED_KEYS)
+        ranged = rows.where(is_busy).repartitionByRange(*self.keys, *self.order)
+        stored = materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
+        return whole.where(~is_busy).unionByName(stored)
 
     def add(self, ranged: DataFrame, **columns: Running) -> DataFrame:
         """Add running columns to rows that came from :meth:`cut`."""
@@ -55,7 +68,9 @@ class OrderedScan:
         same_range = [
             F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (RANGE, *self.keys)
         ]
-        earlier_rows = _earlier(Window.partitionBy(RANGE, *self.keys).orderBy(*self.order))
+        width = shuffle_partitions(ranged.sparkSession)
+        lane = F.coalesce(RANGE, F.pmod(key_hash(self.keys), F.lit(width)).cast("int"))
+        earlier_rows = _earlier(Window.partitionBy(LANE, RANGE, *self.keys).orderBy(*self.order))
         totals = {
             name: running.combine(
                 running.aggregate(running.value).over(earlier_rows), F.col(f"_carried.{name}")
@@ -65,14 +80,16 @@ class OrderedScan:
         # Only a range's first key can have earlier rows, so there is at most one carried row for
         # each shuffle partition.
         return (
-            ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
+            ranged.withColumn(LANE, lane)
+            .repartitionById(width, LANE)
             .join(F.broadcast(carried), same_range, "left")
             .withColumns(totals)
-            .drop("_carried")
+            .drop("_carried", LANE)
         )
 
     def _carried_into_ranges(self, ranged: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        per_range = ranged.groupBy(RANGE, *self.keys).agg(
+        of_busy_keys = ranged.where(F.col(RANGE).isNotNull())
+        per_range = of_busy_keys.groupBy(RANGE, *self.keys).agg(
             *(running.aggregate(running.value).alias(name) for name, running in columns.items())
         )
         earlier_ranges = _earlier(Window.partitionBy(*self.keys).orderBy(RANGE))

@@ -142,6 +142,25 @@ def pair_join(
     )
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of any number of key columns, which is never null."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def busy_keys(rows: DataFrame, keys: Sequence[str], row_ids: Sequence[str]) -> DataFrame:
+    """The ``_key_hash`` of the busiest keys that need several ``_slices``, by a sample of ids."""
+    most = TaskLimits.of(rows.sparkSession).key_rows
+    stride = max(1, most // SAMPLES_PER_SLICE)
+    return (
+        rows.where(F.pmod(F.hash(*row_ids), F.lit(stride)) == 0)
+        .groupBy(key_hash(keys).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") * stride / most).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), "_key_hash")
+        .limit(SALTED_KEYS)
+    )
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
 ) -> DataFrame:
@@ -151,20 +170,11 @@ def lookup_join(
     time, so materialize them first if they are costly to compute. ``how`` is ``left``,
     ``inner``, ``left_semi`` or ``left_anti``.
     """
-    most = TaskLimits.of(facts.sparkSession).key_rows
-    stride = max(1, most // SAMPLES_PER_SLICE)
-    busy = F.broadcast(
-        facts.where(F.pmod(F.hash(row_id), F.lit(stride)) == 0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") * stride / most).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_key_hash")
-        .limit(SALTED_KEYS)
-    )
+    busy = F.broadcast(busy_keys(facts, keys, [row_id]))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         # Matching on the hash also spreads rows whose key is null.
-        marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(busy, "_key_hash", "left")
+        marked = rows.withColumn("_key_hash", key_hash(keys)).join(busy, "_key_hash", "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
     slices = F.coalesce("_slices", F.lit(1))

@@ -61,7 +61,7 @@ class TaskLimits:
         walk_rows: requests and pings of a scope that one task matches without candidate lists.
         cell_rows: rows of either side that meet under one key of a pair join.
         graph_edges: edges that one connected-components task contracts at a time.
-        key_rows: rows that share one key of a lookup join.
+        key_rows: rows that share one key of a lookup join or of a running value.
         broadcast_rows: narrow bookkeeping rows that may be broadcast.
     """
 

@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from curbline.operators.ordered import as_of_join, max_before, numbered, sum_before, with_running
+from curbline.operators.ordered import (
+    RANGE,
+    OrderedScan,
+    as_of_join,
+    max_before,
+    numbered,
+    sum_before,
+    with_running,
+)
+from curbline.operators.skew import SALTED_KEYS
 from tests.comparing import assert_same_rows
 from tests.conftest import session_settings
 from tests.samples import table
@@ -23,14 +32,17 @@ def many_ranges(spark, split_tasks):
 def random_rows(count, seed):
     dice = random.Random(seed)
     keys = ["hot"] * 12 + ["a", "b", "z", None, None]
+    values = [None, *range(-9, 9)]
     return [
-        (dice.choice(keys), dice.randrange(40), number, dice.choice([None, *range(-9, 9)]))
-        for number in range(count)
+        (dice.choice([*keys, f"rare {row % 9}"]), dice.randrange(40), row, dice.choice(values))
+        for row in range(count)
     ]
 
 
-def test_running_values_equal_a_plain_window(spark):
-    rows, value = table(spark, random_rows(500, 0), SCHEMA), F.col("value")
+@pytest.mark.parametrize("further_busy_keys", [0, SALTED_KEYS + 1])
+def test_running_values_equal_a_plain_window(spark, further_busy_keys):
+    further = [(f"busy {n // 12}", n % 5, 500 + n, n % 7) for n in range(12 * further_busy_keys)]
+    rows, value = table(spark, random_rows(500, 0) + further, SCHEMA), F.col("value")
     earlier = Window.partitionBy("key").orderBy("time", "id")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     running = {"total": sum_before(value), "peak": max_before(value)}
@@ -40,6 +52,19 @@ def test_running_values_equal_a_plain_window(spark):
     )
 
 
+def test_only_busy_keys_are_cut_into_ranges(spark):
+    ranged = OrderedScan(["key"], ["time", "id"]).cut(table(spark, random_rows(500, 0), SCHEMA))
+    n_ranges = dict(ranged.groupBy("key").agg(F.count_distinct(RANGE)).collect())
+    assert n_ranges["hot"] > 3 and n_ranges[None] > 0
+    assert {n for key, n in n_ranges.items() if str(key).startswith("rare")} == {0}
+
+
+def test_without_busy_keys_there_is_one_shuffle_and_no_join(spark, plans_behind):
+    rows = spark.range(100).withColumn("key", F.col("id") % 20)
+    plan = plans_behind(numbered(rows, ["key"], ["id"], "number"))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("count", [0, 1, 300])
 def test_a_whole_table_is_numbered_without_gaps(spark, count):
     rows = random_rows(count, 1)
