@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbline.functions.geo import ANTIPODE_MM, z_order
 from curbline.operators.arrow import TASK, apply_to_groups, deal, numbers
@@ -90,19 +91,22 @@ def assign_nearest(
     """List each request's ``k`` nearest pings and match them; see :func:`match_lists`."""
     spark, search = requests.sparkSession, Search(k, scope=scope, max_mm=rule.max_mm)
     load = load or measure_load(requests, pings, scope)
+    if load.probes > (block_requests := _block_size(spark, rule)):
+        # Requests are far narrower than their lists, so they are ranked before the search.
+        once = requests.dropDuplicates([*scope, "request_id"])
+        blocks = cut_into_blocks(once, block_requests, scope, z_order())
+        return _match_blocks(materialize(nearest_lists(blocks, pings, search, load)), scope, rule)
+
     worth_slicing = not scope and load.useful_tasks() > 1
-    is_tiled = load.tiling or load.targets > TaskLimits.of(spark).tile_rows
-    if is_tiled or worth_slicing or load.probes > _block_size(spark, rule):
-        lists = nearest_lists(requests, pings, search, load)
-        return match_lists(lists, scope, rule, most_requests=load.probes)
+    if load.tiling or load.targets > TaskLimits.of(spark).tile_rows or worth_slicing:
+        return _match_whole_scopes(nearest_lists(requests, pings, search, load), scope, rule)
 
     # Every scope is one tile and one block, so one task does both and no list is shuffled.
     search_tile = TileSearch(requests, pings, search)
     schema = picks_schema(search_tile.schema)
 
     def search_and_pick(probes: pa.Table, targets: pa.Table) -> pa.Table:
-        block = Block(search_tile.lists(probes, targets))
-        return block.picks(rule.choose(block), schema)
+        return _picks(Block(search_tile.lists(probes, targets)), rule, schema)
 
     return apply_to_groups(requests, pings, scope, [], search_and_pick, schema)
 
@@ -132,31 +136,40 @@ def match_lists(
         The requests with ``hit_index`` (from 0, or -1) and ``hit`` (or null) in place of ``hits``.
     """
     block_requests = _block_size(lists.sparkSession, rule)
-    schema = picks_schema(lists.schema)
-
-    def pick(rows: pa.Table, standing: pa.Table | None) -> pa.Table:
-        block = Block(rows, standing)
-        return block.picks(rule.choose(block), schema)
-
-    def one_block_each(rows: DataFrame) -> DataFrame:
-        """A scope's only block shares no cab, so it has nothing to settle."""
-        scopes = deal(rows, scope, []).groupBy(TASK, *scope)
-        return scopes.applyInArrow(lambda block: pick(block, None), schema)
-
     if most_requests is not None and most_requests <= block_requests:
-        return one_block_each(lists)
+        return _match_whole_scopes(lists, scope, rule)
 
     lists = materialize(lists)
     sizes = lists.groupBy(*scope).agg(F.count("*").alias("n_left"))
     large = LargeScopes(sizes.where(F.col("n_left") > block_requests), scope)
     few, many = large.split(lists)
+    picks = _match_whole_scopes(few, scope, rule)
     if not large.n_scopes:
-        return one_block_each(few)
+        return picks
     locality = z_order() if locality is None else locality
     blocks = cut_into_blocks(many, block_requests, scope, locality)
-    standing = settle_claims(blocks, scope, rule)
-    picks = apply_to_groups(blocks, standing, scope, [BLOCK], pick, schema)
-    return picks.union(one_block_each(few))
+    return picks.unionByName(_match_blocks(blocks, scope, rule))
+
+
+def _match_whole_scopes(lists: DataFrame, scope: Sequence[str], rule: Rule) -> DataFrame:
+    """A scope's only block shares no cab, so it has nothing to settle."""
+    schema = picks_schema(lists.schema)
+    scopes = deal(lists, scope, []).groupBy(TASK, *scope)
+    return scopes.applyInArrow(lambda rows: _picks(Block(rows), rule, schema), schema)
+
+
+def _match_blocks(blocks: DataFrame, scope: Sequence[str], rule: Rule) -> DataFrame:
+    """Let stored blocks of lists settle the cabs that they share, and then pick."""
+    schema = picks_schema(blocks.drop(BLOCK).schema)
+
+    def pick(rows: pa.Table, standing: pa.Table) -> pa.Table:
+        return _picks(Block(rows, standing), rule, schema)
+
+    return apply_to_groups(blocks, settle_claims(blocks, scope, rule), scope, [BLOCK], pick, schema)
+
+
+def _picks(block: Block, rule: Rule, schema: StructType) -> pa.Table:
+    return block.picks(rule.choose(block), schema)
 
 
 def _block_size(spark: SparkSession, rule: Rule) -> int:
