@@ -73,7 +73,8 @@ class CuckooFilters:
         """The rows whose ``key`` is in the set, and about one in 10,000 of the others.
 
         Filters of a size that may be broadcast go to the rows, which saves their shuffle.
-        Otherwise each distinct key goes to its filter. Both give the same rows.
+        Otherwise each distinct key goes to its filter. Both give the same rows. The second way
+        reads ``rows`` several times, so store them first if they are costly to compute.
         """
         most_slots = TaskLimits.of(rows.sparkSession).broadcast_rows * SLOTS_PER_ROW
         if self.n_shards * BUCKETS * SLOTS <= most_slots:
@@ -83,7 +84,6 @@ class CuckooFilters:
             found = _contains(shard["table"][0].as_py(), keys["key"].combine_chunks())
             return keys.select(["key"]).filter(found)
 
-        rows = write_out(rows)
         keys = write_out(rows.select(self._shard_of_key(), "key").distinct())
         copies = keys.count() // (self.n_shards * TaskLimits.of(rows.sparkSession).key_rows) + 1
         tables = self.tables.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))

@@ -79,18 +79,13 @@ class LineIndex:
         A document counts once for a key, however often the line, the row or the insertion is
         repeated. Rows with a null id are not indexed. To replace a text, delete its id first.
         """
-        lines = self._lines(docs.where(F.col("doc_id").isNotNull()))
-        added = write_out(
-            lines.select("key", "doc.doc_id")
-            .distinct()
-            .join(self.references, ["key", "doc_id"], "left_anti")
-        )
-        counts = (
-            self.counts.unionByName(_count_references(added))
-            .groupBy("key")
-            .agg(F.sum("n_docs").alias("n_docs"), F.min("owner").alias("owner"))
-        )
-        return self._moved_to(self.references.unionByName(added), counts)
+        return self._with_lines(self._lines(docs))
+
+    def admit(self, docs: DataFrame) -> tuple["LineIndex", DataFrame]:
+        """:meth:`insert` documents and then :meth:`deduplicate` them, digesting each line once."""
+        lines = write_out(self._lines(docs))
+        index = self._with_lines(lines)
+        return index, index._without_repeats(docs, lines)
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Take out each ``doc_id``, as if it had never been inserted. Unknown ids change nothing.
@@ -113,7 +108,24 @@ class LineIndex:
         of a null text is empty. Texts of any length are treated whole, an empty table stays empty,
         and input columns named like the added ones are replaced.
         """
-        suspects = write_out(self.repeated.screen(self._lines(docs), "doc"))
+        return self._without_repeats(docs, write_out(self._lines(docs)))
+
+    def _with_lines(self, lines: DataFrame) -> "LineIndex":
+        added = write_out(
+            lines.select("key", "doc.doc_id")
+            .dropna()
+            .distinct()
+            .join(self.references, ["key", "doc_id"], "left_anti")
+        )
+        counts = (
+            self.counts.unionByName(_count_references(added))
+            .groupBy("key")
+            .agg(F.sum("n_docs").alias("n_docs"), F.min("owner").alias("owner"))
+        )
+        return self._moved_to(self.references.unionByName(added), counts)
+
+    def _without_repeats(self, docs: DataFrame, stored_lines: DataFrame) -> DataFrame:
+        suspects = write_out(self.repeated.screen(stored_lines, "doc"))
         doc, line_nos = spare_name(docs, "doc"), spare_name(docs, "line_nos")
         losses = (
             lookup_join(suspects, _repeated(self.counts), ["key"], "doc", "inner")
@@ -146,7 +158,8 @@ class LineIndex:
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """Index ``docs`` and deduplicate them against each other; see :meth:`LineIndex.deduplicate`."""
-    return LineIndex.empty(docs.sparkSession, min_chars).insert(docs).deduplicate(docs)
+    _, deduplicated = LineIndex.empty(docs.sparkSession, min_chars).admit(docs)
+    return deduplicated
 
 
 def restored_text() -> Column:

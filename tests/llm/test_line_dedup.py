@@ -66,6 +66,15 @@ def test_insertions_and_deletions_equal_building_anew(spark, tmp_path):
     assert_same_rows(in_filters, shrunk.counts.where("n_docs > 1"))
 
 
+def test_admitted_documents_lose_lines_to_earlier_ones_and_to_each_other(spark, plans_behind):
+    rows = sample_rows(40)
+    index = LineIndex.empty(spark).insert(documents(spark, rows[:20]))
+    _, admitted = index.admit(documents(spark, rows[20:]))
+    assert_same_rows(outcome(admitted), plain_dedup(rows[20:], rows))
+    # Each of the two batches is digested once, and one further pass drops the lines.
+    assert plans_behind(admitted).count("ArrowEvalPython") == 3
+
+
 def test_full_filters_are_laid_out_over_more_shards(spark):
     text = "\n".join(f"the line number {n}" for n in range(SHARD_KEYS + 1))
     docs = documents(spark, [(1, text), (2, text)])
