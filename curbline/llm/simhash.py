@@ -79,7 +79,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct ``fingerprint``, the key of the ``leader`` of its group."""
     precedence = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     points = write_out(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    links = spanning_links(points.select("fingerprint"), max_distance)
+    # Stored, so that no task needs one Python worker to verify and another to contract.
+    links = write_out(spanning_links(points.select("fingerprint"), max_distance))
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = write_out(labels.join(points, "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("best"))
