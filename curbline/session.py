@@ -1,6 +1,7 @@
 """Session set-up, task size limits and the shared folder that holds intermediate results."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ from curbline.sources.store import Folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LIMIT_PREFIX = "spark.curbline."
+# The size at which Parquet writers start a new row group by default.
+ROW_GROUP_BYTES = 128 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -93,9 +96,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan, which may be a single row group, before costly work on its rows."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    """Spread the scan of a few small files before costly work on its rows.
+
+    Spark cannot split a row group, so such a scan would leave most cores idle. Any other input is
+    left where it lies.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) <= cores // 2:
+        return scan
+    folders = Folders(spark, files[0])
+    row_groups = sum(math.ceil(folders.size(file) / ROW_GROUP_BYTES) for file in files)
+    return scan.repartition(cores) if row_groups <= cores // 2 else scan
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,10 @@ class Folders:
         """Whether a folder is there."""
         return self._files.exists(self._path(folder))
 
+    def size(self, uri: str) -> int:
+        """The bytes of a file, named as by ``DataFrame.inputFiles``."""
+        return self._files.getFileStatus(self._path(unquote(uri))).getLen()
+
     def create(self, folder: str) -> None:
         """Make a folder and its parents."""
         if not self._files.mkdirs(self._path(folder)):
