@@ -14,7 +14,7 @@ from curbline.llm.multi_index import MultiIndex
 from curbline.llm.pii import find_personal_data
 from curbline.llm.pii_labelers import BASE_PATTERNS
 from curbline.llm.simhash import near_duplicate_groups
-from curbline.llm.tables import read_table
+from curbline.llm.tables import read_documents, read_table
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
 
     base = F.filter("spans", lambda span: span.base)
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in BASE_PATTERNS),
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -38,7 +38,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and a digest of the items."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
@@ -80,7 +80,7 @@ FROM docs LEFT JOIN hit_words USING (doc_id) GROUP BY doc_id
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with models learned from six sevenths of them."""
-    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+    return score_documents(read_documents(spark, data_dir), held_out=in_fold(7, 2))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +91,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model learned from two thirds of them."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(3, 1))
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(3, 1))
     model = LanguageIdentifier.fit(docs.where("NOT held_out"), read_vocabulary())
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id of its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -110,12 +110,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it loses to earlier documents, and a digest of what stays."""
-    return drop_repeated_lines(read_table(spark, data_dir, "documents")).select(
+    return drop_repeated_lines(read_documents(spark, data_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.session import on_all_cores
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
@@ -13,3 +15,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table with its declared schema; further columns in the files are ignored."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``documents`` for work on their texts, which even a single small file then shares."""
+    return on_all_cores(read_table(spark, data_dir, "documents"))
