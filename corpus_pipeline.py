@@ -12,7 +12,7 @@ from curbline.llm.language_id import UNDETERMINED, LanguageIdentifier, read_voca
 from curbline.llm.line_dedup import drop_repeated_lines
 from curbline.llm.mixing import mix_sources, tempered_weights
 from curbline.llm.simhash import drop_near_duplicates
-from curbline.llm.tables import read_table
+from curbline.llm.tables import read_documents, read_table
 from curbline.session import write_out
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -79,7 +79,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir))
     return docs
