@@ -26,7 +26,8 @@ MOST_CENTROIDS = 1_024
 ROWS_PER_CELL = 8
 LLOYD_STEPS = 15
 CALIBRATION_QUERIES = 256
-# Far more than the rounding of a cosine can depend on the order of its sum.
+WALKS_AT_ONCE = 128
+# Far more than the rounding of a cosine or a distance can depend on the order of its sum.
 ROUNDING = 1e-12
 HIT_FIELDS = {"query_id": "long", "vec_id": "long", "cell": "long", "score": "double"}
 
@@ -138,17 +139,20 @@ class MultiIndex:
 
     def _hits(self, queries: DataFrame, k: int, block_queries: int) -> DataFrame:
         wanted = max(self.candidates, k + 1)
-        walk = partial(_visits, self.quantiser, self.cell_sizes, self.shard_rows, wanted)
-        queries = queries.select("vec_id", F.col("embedding").cast("array<double>"))
-        schema = "query_id long, query array<double>, shard long, cells array<long>"
-        visits = write_out(queries.mapInArrow(walk, schema))
+        walk = partial(_walks, self.quantiser, self.cell_sizes, self.shard_rows, wanted)
+        vector = dict(queries.dtypes)["embedding"]
+        queries = queries.select("vec_id", F.col("embedding").cast(vector))
+        schema = f"query_id long, query {vector}, reach double, shards array<long>"
+        walks = write_out(queries.mapInArrow(walk, schema))
+        visits = walks.withColumn("shard", F.explode("shards")).drop("shards")
 
         loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
         loads, n_blocks = broadcast_if_small(write_out(loads), self.n_shards), F.col("blocks")
         blocks = visits.join(loads, "shard").withColumn("block", own_slice("query_id", n_blocks))
         copies = self.entries.join(loads, "shard").withColumn("block", every_slice(n_blocks))
         schema = ", ".join(map(" ".join, HIT_FIELDS.items()))
-        hits = apply_to_groups(blocks, copies, ["shard"], ["block"], partial(_rerank, k=k), schema)
+        rerank = partial(_rerank, quantiser=self.quantiser, k=k)
+        hits = apply_to_groups(blocks, copies, ["shard"], ["block"], rerank, schema)
         nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return hits.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
 
@@ -223,42 +227,44 @@ def _k_means(points: np.ndarray, n_centroids: int) -> np.ndarray:
     return centroids
 
 
-def _visits(
+def _walks(
     quantiser: Quantiser,
     cell_sizes: np.ndarray,
     shard_rows: int,
     wanted: int,
     queries: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each query and each shard that holds some of its cells."""
+    """Add the ``shards`` that hold each query's cells, and its ``reach``.
+
+    That is the summed distance at which its walk ended. It stands for all the cells on the way, so
+    their list need not be shuffled.
+    """
     sizes, starts = cell_sizes.tolist(), batches.offsets_of(cell_sizes)
+    first_shard = starts[:-1] // shard_rows
+    n_shards = (starts[1:] - 1) // shard_rows - first_shard + 1
 
-    def walk(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def walk(first: np.ndarray, second: np.ndarray) -> tuple[float, np.ndarray]:
         if wanted >= starts[-1]:
-            return np.flatnonzero(cell_sizes)
+            return math.inf, np.arange(math.ceil(starts[-1] / shard_rows))
         cells, gathered, nearest = [], 0, cells_by_distance(first, second)
         while gathered < wanted:
             if sizes[cell := next(nearest)]:
                 cells.append(cell)
                 gathered += sizes[cell]
-        return np.sort(cells)
+        row, column = divmod(cells[-1], len(second))
+        shards = np.unique(batches.ranges(first_shard[cells], n_shards[cells]))
+        return first[row] + second[column], shards
 
-    at_once = max(1, 2**20 // min(wanted, len(sizes)))
     for batch in queries:
-        for part in (batch.slice(start, at_once) for start in range(0, len(batch), at_once)):
-            walks = list(map(walk, *quantiser.distances(part["embedding"])))
-            cells = np.concatenate(walks)
-            first_shard = starts[cells] // shard_rows
-            n_shards = (starts[cells + 1] - 1) // shard_rows - first_shard + 1
-            query = np.repeat(batches.owners([len(each) for each in walks]), n_shards)
-            shard = batches.ranges(first_shard, n_shards)
-            opens = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(shard, prepend=-1))
-            grouped = batches.lists(np.diff(opens, append=len(shard)), np.repeat(cells, n_shards))
-            columns = [*part.take(query[opens]).columns, shard[opens], grouped]
-            yield pa.record_batch(columns, ["query_id", "query", "shard", "cells"])
-
-
-def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
+        for start in range(0, len(batch), WALKS_AT_ONCE):
+            part = batch.slice(start, WALKS_AT_ONCE)
+            reach, shards = zip(*map(walk, *quantiser.distances(part["embedding"])))
+            listed = batches.lists([len(each) for each in shards], np.concatenate(shards))
+            columns = [*part.columns, np.array(reach), listed]
+            yield pa.record_batch(columns, ["query_id", "query", "reach", "shards"])
+
+
+def _rerank(visits: pa.Table, entries: pa.Table, quantiser: Quantiser, k: int) -> pa.Table:
     """Each visiting query's best entries among those of its cells in one shard."""
     hits = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
     if len(visits) and len(entries):
@@ -267,11 +273,8 @@ def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
         vectors = _matrix(entries["embedding"].combine_chunks(), queries.shape[1])
         norms, vectors = _norms(vectors), vectors[:, : queries.shape[1]]
         ids, cells = numbers(entries["vec_id"]), numbers(entries["cell"])
-        for query_id, query, norm, own in zip(
-            numbers(visits["query_id"]), queries, _norms(queries), numbers(visits["cells"])
-        ):
-            first = np.searchsorted(cells, own)
-            rows = batches.ranges(first, np.searchsorted(cells, own, "right") - first)
+        query_ids, reached = numbers(visits["query_id"]), _reached(visits, cells, quantiser)
+        for query_id, query, norm, rows in zip(query_ids, queries, _norms(queries), reached):
             rows = rows[ids[rows] != query_id]
             if len(rows) > k:
                 rough = vectors.take(rows, axis=0) @ query / (norms[rows] * norm)
@@ -282,3 +285,13 @@ def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
             rows = rows[best]
             hits.append((np.full(len(rows), query_id), ids[rows], cells[rows], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*hits)], list(HIT_FIELDS))
+
+
+def _reached(visits: pa.Table, cells: np.ndarray, quantiser: Quantiser) -> Iterator[np.ndarray]:
+    """For each visit, the places in the ascending ``cells`` that lie within its reach."""
+    distinct, starts, sizes = np.unique(cells, return_index=True, return_counts=True)
+    rows, columns = np.divmod(distinct, len(quantiser.second))
+    distances = quantiser.distances(visits["query"].combine_chunks())
+    for reach, first, second in zip(numbers(visits["reach"]), *distances):
+        within = first[rows] + second[columns] <= reach + ROUNDING
+        yield batches.ranges(starts[within], sizes[within])

@@ -1,14 +1,16 @@
 """The multi-index against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from curbline.llm import jobs
 from curbline.llm.multi_index import MultiIndex, cells_by_distance
-from tests.comparing import dicts
+from tests.comparing import assert_same_rows, dicts
 from tests.llm.samples import frame, run_sql
 
 
@@ -51,6 +53,23 @@ def test_clustered_vectors_need_few_candidates_and_a_hot_vector_is_spread(spark)
     assert of_a_copy == [(rank, 1_800 + rank) for rank in range(1, 6)]
 
 
+def test_a_query_ranks_exactly_the_cells_of_its_walk(spark):
+    points = np.random.default_rng(5).normal(size=(600, 8))
+    rows = table(spark, enumerate(points.tolist()))
+    index = replace(MultiIndex.build(rows, shard_rows=50), candidates=20)
+    vectors, unit = pa.array(points.tolist()), points / np.linalg.norm(points, axis=1)[:, None]
+    cell_of, (first, second) = index.quantiser.cells(vectors), index.quantiser.distances(vectors)
+
+    expected = []
+    for query in range(0, len(points), 7):
+        gathered, walk = [], cells_by_distance(first[query], second[query])
+        while len(gathered) < index.candidates:
+            gathered += np.flatnonzero(cell_of == next(walk)).tolist()
+        nearest = sorted(set(gathered) - {query}, key=(-unit @ unit[query]).item)[:5]
+        expected += [(query, rank, vec_id) for rank, vec_id in enumerate(nearest, 1)]
+    assert_same_rows(index.search(rows.where("vec_id % 7 = 0")).drop("score"), expected)
+
+
 def test_unusable_repeated_short_and_extreme_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(7, [1e300, 0.0, 0.0]), (8, [1e-300]), (9, [0.0, 0.0, 2.0]), (9, [0.0, 0.0, 2.0])]
