@@ -42,7 +42,7 @@ class SpanClassifier:
         """Like :meth:`fit`, for rows that already hold their ``candidates``."""
         features = rows.select(F.explode("candidates.features").alias("features"))
         patterns = sorted(features.groupBy("features").count().collect())
-        width = len(_features(F.col("span")))
+        width = len(LABELERS) + len(KINDS) + len(pii_labelers.shape(F.col("span")))
         table = np.array([row[0] for row in patterns], float).reshape(-1, width)
         counts = np.array([row[1] for row in patterns], float)
 
