@@ -26,25 +26,34 @@ def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
     The probability is the one that the tree predicts after seeing each gram ``n_train`` times.
     ``n_all`` is passed through.
     """
-    byte = F.col("key").bitwiseAND(255)
-    decisions = grams.select("*", F.explode(F.lit(list(range(8)))).alias("later_bits")).withColumns(
-        {
-            "node": F.col("key") - byte + F.expr("shiftright(256 + (key & 255), later_bits + 1)"),
-            "bit": F.getbit("key", F.col("later_bits")),
-        }
-    )
-    leaves = decisions.groupBy("node").agg(
+    path = [_decision(later_bits) for later_bits in range(8)]
+    steps = F.array(*(F.struct(node.alias("node"), bit.alias("bit")) for node, bit in path))
+    leaves = grams.select("n_train", F.inline(steps)).groupBy("node").agg(
         F.sum((1 - F.col("bit")) * F.col("n_train")).alias("zeros"),
         F.sum(F.col("bit") * F.col("n_train")).alias("ones"),
     )
-    chance = F.when(F.col("bit") == 1, F.col("p_one")).otherwise(F.col("p_zero"))
+    # A gram meets all the leaves of its context in one row, so it is shuffled once, not per bit.
+    leaf = F.struct("node", F.array(F.log10("p_zero"), F.log10("p_one")))
+    contexts = (
+        _predictions(_weighted_levels(leaves, depth))
+        .groupBy(F.shiftright("node", 8).alias("context"))
+        .agg(F.map_from_entries(F.collect_list(leaf)).alias("leaves"))
+    )
+    score = sum(F.col("leaves")[node][bit] for node, bit in path)
     return (
-        decisions.join(_predictions(_weighted_levels(leaves, depth)), "node")
-        .groupBy("key", "n_all")
-        .agg(F.sum(F.log10(chance)).alias("score"))
+        grams.withColumn("context", F.shiftright("key", 8))
+        .join(contexts.hint("merge"), "context")
+        .select("key", "n_all", score.alias("score"))
     )
 
 
+def _decision(later_bits: int) -> tuple[Column, Column]:
+    """The leaf that predicts one bit of a gram's byte, and that bit."""
+    key = F.col("key")
+    byte = key.bitwiseAND(255)
+    return key - byte + F.shiftright(256 + byte, later_bits + 1), F.getbit(key, F.lit(later_bits))
+
+
 def _weighted_levels(leaves: DataFrame, depth: int) -> list[DataFrame]:
     """The nodes of each depth, root first, with ``stop``: the weight of their own estimate."""
     own, split = F.col("own"), F.col("split")
@@ -57,8 +66,9 @@ def _weighted_levels(leaves: DataFrame, depth: int) -> list[DataFrame]:
         )
         weighted = F.greatest(own, split) + F.log1p(F.exp(-F.abs(own - split))) - math.log(2)
         stop = 1 / (1 + F.exp(split - own))
-        nodes = write_out(nodes).withColumn("own", _log_estimate())
-        levels.insert(0, nodes.withColumns({"weighted": weighted, "stop": stop}))
+        nodes = nodes.withColumn("own", _log_estimate())
+        nodes = nodes.withColumns({"weighted": weighted, "stop": stop}).drop("own", "split")
+        levels.insert(0, write_out(nodes))
     return levels
 
 
