@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curbline.llm import batches
 from curbline.operators.arrow import apply_to_groups, numbers
 from curbline.operators.skew import broadcast_if_small, every_slice, own_slice
-from curbline.session import write_out
+from curbline.session import shuffle_partitions, write_out
 
 # Bounds the table of cell sizes that every task receives.
 MOST_CENTROIDS = 1_024
@@ -143,7 +143,9 @@ class MultiIndex:
         vector = dict(queries.dtypes)["embedding"]
         queries = queries.select("vec_id", F.col("embedding").cast(vector))
         schema = f"query_id long, query {vector}, reach double, shards array<long>"
-        walks = write_out(queries.mapInArrow(walk, schema))
+        # A walk costs far more than its bytes suggest, so adaptive execution must not merge tasks.
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+        walks = write_out(spread.mapInArrow(walk, schema))
         visits = walks.withColumn("shard", F.explode("shards")).drop("shards")
 
         loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
