@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm import batches
-from curbline.operators.arrow import numbers
+from curbline.operators.arrow import codes, numbers
 from curbline.session import TaskLimits, write_out
 
 # A task merges its counts when it holds this many, and hands them on if half of them remain.
@@ -54,6 +54,9 @@ def tally(docs: DataFrame, keys: Keys) -> DataFrame:
                     yield from held.pop().to_batches()
         if held:
             yield from _merged(held).to_batches()
+        # The worker lives on after its task, and would keep the freed memory.
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     schema = f"key {keys.data_type}, n_all long, n_train long"
     per_key = docs.select("held_out", "text").mapInArrow(count, schema).groupBy("key")
@@ -112,11 +115,17 @@ def _split(table: DataFrame) -> tuple[pa.Table, DataFrame]:
 
 def _sum_frequent(keys: Keys, frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
     found, counts = keys.of(texts)
-    place = numbers(pc.index_in(found, frequent["key"]).fill_null(len(frequent)))
-    sums = {
-        name: batches.reduce_pieces(np.add, np.append(frequent[name], 0.0).take(place), counts)
-        for name in frequent.column_names[1:]
-    }
-    rare = np.flatnonzero(place == len(frequent))
+    # A slice has far fewer distinct keys than the table, so those make the hash table.
+    key_of, distinct = codes(found)
+    place = pc.index_in(frequent["key"], distinct)
+    met, place = frequent.filter(place.is_valid()), numbers(place.drop_null())
+    sums, values = {}, np.zeros(len(distinct))
+    for name in frequent.column_names[1:]:
+        values[place] = numbers(met[name])
+        sums[name] = batches.reduce_pieces(np.add, values[key_of], counts)
+
+    is_rare = np.ones(len(distinct), bool)
+    is_rare[place] = False
+    rare = np.flatnonzero(is_rare[key_of])
     n_rare = np.diff(np.searchsorted(rare, batches.offsets_of(counts)))
     return batches.struct(**sums, rare=batches.lists(n_rare, found.take(rare)))
