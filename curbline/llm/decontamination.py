@@ -83,7 +83,7 @@ def find_contamination(
 
 
 class _Matcher:
-    """The automaton of some items, with a mark on each state that ends one of their windows."""
+    """The automaton of some items, with a mark on each state that holds one of their windows."""
 
     def __init__(self, items: pa.Table, window: int):
         words = Words.of(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
@@ -100,8 +100,9 @@ class _Matcher:
         ends_window = lengths >= needed
         self._shortest = int(needed.min(initial=window))
         self._window_words = np.zeros(len(automaton.depth), np.int64)
-        self._window_words[states[ends_window]] = needed[ends_window]
-        marked, item = _distinct_pairs(states[ends_window], item[ends_window])
+        holders = automaton.suffix_states(states[ends_window], needed[ends_window])
+        self._window_words[holders] = needed[ends_window]
+        marked, item = _distinct_pairs(holders, item[ends_window])
         self._item_ids = items["item_id"].combine_chunks().take(item)
         self._item_counts = np.bincount(marked, minlength=len(automaton.depth))
         self._item_starts = batches.offsets_of(self._item_counts)

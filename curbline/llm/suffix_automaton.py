@@ -58,6 +58,19 @@ class SuffixAutomaton:
             state, length = state[going], length[going]
         return states, lengths
 
+    def suffix_states(self, states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The states that hold the last ``lengths`` tokens, one or more, of each state's runs.
+
+        A suffix that also occurs after other tokens lies further along the suffix links. Chains
+        of links can be as long as a sequence, so they are climbed in jumps of halving length.
+        """
+        jumps = [np.maximum(self.link, 0)]
+        while (self.depth[jumps[-1][states]] >= lengths).any():
+            jumps.append(jumps[-1][jumps[-1]])
+        for jump in reversed(jumps):
+            states = np.where(self.depth[jump[states]] >= lengths, jump[states], states)
+        return states
+
 
 def _build(sequences: Iterable[list[int]]) -> tuple[list[dict], list[int], list[int]]:
     """Extend the automaton token by token, starting again at the root for each sequence."""

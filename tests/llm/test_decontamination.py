@@ -48,6 +48,18 @@ def test_equals_a_plain_search_in_one_pass_or_several(spark, pass_bytes):
     )
 
 
+@pytest.mark.parametrize("pass_bytes", [10**6, 150])
+def test_finds_a_passage_that_follows_different_words_in_the_items(spark, pass_bytes):
+    shared, refrain = (" ".join(f"{stem}{i}" for i in range(40)) for stem in "pq")
+    benchmark = [(1, f"a {shared}"), (2, f"b {shared}"), (3, f"c {refrain} d {refrain}")]
+    docs = documents(spark, enumerate([f"z {shared}", f"a {shared}", f"z {refrain}"]))
+    found = find_contamination(docs, items(spark, benchmark), pass_bytes=pass_bytes)
+    assert_same_rows(
+        found.select("doc_id", "n_hit", "item_ids", "contaminated", "clean_text"),
+        [(0, 40, [1, 2], True, "z "), (1, 41, [1, 2], True, ""), (2, 40, [3], True, "z ")],
+    )
+
+
 def test_cuts_spans_and_draws_the_line_at_the_coverage_limit(spark):
     texts = ["é: Two, words! and two words", "two words" + " x" * 38, "two words" + " x" * 39, None]
     found = find_contamination(documents(spark, enumerate(texts)), items(spark, [(1, "two words")]))
