@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbline.llm.decontamination import find_contamination
 from curbline.llm.language_id import UNDETERMINED, LanguageIdentifier, read_vocabulary
 from curbline.llm.line_dedup import drop_repeated_lines
-from curbline.llm.mixing import mix_sources, tempered_weights
+from curbline.llm.mixing import mix_sources, tempered_weight_table
 from curbline.llm.simhash import drop_near_duplicates
 from curbline.llm.tables import read_documents, read_table
 from curbline.session import write_out
@@ -63,9 +63,10 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give documents their ``position`` in a mix that weights sources by the root of their size.
 
-    Large sources are thinned and small ones seen up to twice. Null sources count as one source.
+    Large sources are thinned and small ones seen up to twice, give or take one block of four rows.
+    Null sources count as one source.
     """
-    return mix_sources(docs.select(DOCUMENT_COLUMNS), tempered_weights(docs))
+    return mix_sources(docs.select(DOCUMENT_COLUMNS), tempered_weight_table(docs))
 
 
 STAGES = [

@@ -35,10 +35,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def literal_structs(rows: list[dict], fields: str) -> Column:
+    """A few rows of settings as one constant array."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def literal_rows(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
     """A few rows of settings as a table that needs no Python on the executors."""
-    table = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(table))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, fields)))
 
 
 def in_fold(folds: int, fold: int) -> Column:

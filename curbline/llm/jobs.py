@@ -9,7 +9,7 @@ from curbline.llm.language_id import LanguageIdentifier, read_vocabulary
 from curbline.llm.licenses import scan_licenses
 from curbline.llm.line_dedup import drop_repeated_lines
 from curbline.llm.lm_scoring import score_documents
-from curbline.llm.mixing import mix_sources, tempered_weights
+from curbline.llm.mixing import mix_sources, tempered_weight_table
 from curbline.llm.multi_index import MultiIndex
 from curbline.llm.pii import find_personal_data
 from curbline.llm.pii_labelers import BASE_PATTERNS
@@ -105,7 +105,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order as long as the corpus, with sources weighted by the root of their size."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_weight_table(docs))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,24 +5,27 @@ Each source is shuffled and cut into blocks. With a share ``w`` of the weights,
 goes to the released block with the earliest deadline. After any number of slots, each source is
 then less than one block away from its share.
 
-Weights are integers, so the schedule repeats after as many slots as they add up to. Only that one
-period is worked out slot by slot; every block finds its place in it by arithmetic.
+Weights are integers, so the schedule repeats after as many slots as they add up to. At most that
+one period is worked out slot by slot; every block finds its place in it by arithmetic.
 """
 
 import math
 from collections.abc import Mapping
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.llm.columns import let, literal_rows, spare_name, with_fields
-from curbline.session import TaskLimits, shuffle_partitions
+from curbline.llm.columns import literal_rows, spare_name, with_fields
+from curbline.llm.fair_schedule import Tier, fair_schedule
+from curbline.operators.ordered import numbered
+from curbline.operators.skew import broadcast_if_small
+from curbline.session import TaskLimits, materialize, shuffle_partitions
 
-# These bound the period, which is the only thing that is broadcast.
-MOST_SOURCES = 1_000
-LONGEST_PERIOD = 20_000
+# Weights are rounded to so many parts, or to more if the lightest source would get too few.
 WEIGHT_PARTS = 10_000
+LIGHTEST_PARTS = 100
 
 # Buckets go to tasks by hash, so a large source needs several per task to be spread evenly.
 BUCKETS_PER_TASK = 8
@@ -30,37 +33,49 @@ BUCKETS_PER_TASK = 8
 Weights = Mapping[str | None, int]
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_epochs: float = 2.0) -> Weights:
-    """Weights that follow each source's size raised to ``exponent``, in parts of about 10,000.
+def tempered_weight_table(
+    docs: DataFrame, exponent: float = 0.5, max_epochs: float = 2.0
+) -> DataFrame:
+    """For every ``source``, an integer ``weight`` that follows its size raised to ``exponent``.
 
-    An exponent below 1 holds back large sources. No source gets so much that a mix as long as the
-    input would pass over it more than about ``max_epochs`` times. Null sources, those beyond the
-    1,000 largest and those too small to earn one part share the weight under the key ``None``.
+    An exponent below 1 holds back large sources. No source gets so much that its share of a mix as
+    long as the input is more than about ``max_epochs`` times its size. Null sources count as one.
+    Only the different sizes are collected, and ``n`` rows have fewer than ``sqrt(2 n)`` of those.
     """
     if max_epochs < 1:
         raise ValueError(f"max_epochs must be at least 1, got {max_epochs}")
-    total = docs.count()
-    counts = docs.groupBy("source").count().dropna().where(F.col("count") * WEIGHT_PARTS >= total)
-    sizes = dict(counts.orderBy(F.desc("count"), "source").take(MOST_SOURCES))
-    if rest := total - sum(sizes.values()):
-        sizes[None] = rest
-    if not sizes:
-        return {}
-
-    natural = np.array(list(sizes.values())) / total
+    sources = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
+    by_size = sorted(sources.groupBy("size").count().collect())
+    sizes, counts = np.array(by_size, np.int64).reshape(-1, 2).T
+
+    natural = sizes / (sizes @ counts)
     shares, ceiling = natural**exponent, natural * max_epochs
     free = np.ones(len(sizes), bool)
     while free.any():
-        shares[free] *= (1 - shares[~free].sum()) / shares[free].sum()
+        shares[free] *= (1 - shares[~free] @ counts[~free]) / (shares[free] @ counts[free])
         over = shares > ceiling
         if not over.any():
             break
         shares[over], free[over] = ceiling[over], False
-    return {source: max(1, round(share * WEIGHT_PARTS)) for source, share in zip(sizes, shares)}
+
+    parts = max(WEIGHT_PARTS, LIGHTEST_PARTS / shares.min(initial=1))
+    rows = [dict(size=int(n), weight=round(share * parts)) for n, share in zip(sizes, shares)]
+    weights = literal_rows(docs.sparkSession, rows, "size: long, weight: long")
+    return sources.join(F.broadcast(weights), "size").select("source", "weight")
+
+
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_epochs: float = 2.0) -> Weights:
+    """:func:`tempered_weight_table` as a mapping to read or adjust, heaviest source first."""
+    table = tempered_weight_table(docs, exponent, max_epochs)
+    return dict(table.orderBy(F.desc("weight"), "source").collect())
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_docs: int = 4, length: int | None = None, seed: int = 0
+    docs: DataFrame,
+    weights: Weights | DataFrame,
+    block_docs: int = 4,
+    length: int | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Lay out ``length`` rows, by default as many as ``docs`` has, in the weights' proportions.
 
@@ -70,6 +85,9 @@ def mix_sources(
     of a source without rows goes to the others, and ties between deadlines go to the source that
     is listed first.
 
+    ``weights`` may also be a table with one ``source`` and ``weight`` per row, for any number of
+    sources. It counts as listed by falling weight and then by name, and leaves out unlisted ones.
+
     Rows keep their columns and gain the source's target ``share``, ``epoch``, the ``block`` number
     within the source, that block's ``release``, ``deadline`` and ``slot``, and ``position``, which
     numbers the mix from 0. They are not sorted. The order within a source follows a hash of
@@ -77,41 +95,53 @@ def mix_sources(
     of their own, rows that share an id take consecutive places in any order, and an empty table
     gives an empty mix.
     """
-    if block_docs < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("block_docs must be positive and no weight may be negative")
-    named = [source for source in weights if source is not None]
-    lane = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
+    if block_docs < 1:
+        raise ValueError(f"block_docs must be positive, got {block_docs}")
+    spark = docs.sparkSession
+    key, listing = _listing(spark, weights)
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.coalesce(lane, F.lit(0)).alias("lane"),
+        key.alias("key"),
         F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("draw"),
     )
-    sizes = dict(rows.groupBy("lane").count().collect())
-    lanes = {source: number for number, source in enumerate([None, *named])}
-    quotas = {lanes[source]: n for source, n in weights.items() if n and lanes[source] in sizes}
-    common = math.gcd(*quotas.values())
-    quotas = {lane: quota // common for lane, quota in quotas.items()} or {-1: 1}
-    period = sum(quotas.values())
-    if period > LONGEST_PERIOD:
-        raise ValueError(f"the weights may add up to {LONGEST_PERIOD} at most; round them")
-    length = sum(sizes.values()) if length is None else length
+    same_source = F.col("key").eqNullSafe(F.col("source"))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    sources = materialize(sizes.join(listing, same_source, "left").drop("key").fillna(0, "weight"))
+    totals = F.count("*").alias("members"), F.sum("size").alias("rows"), F.max("size").alias("most")
+    groups = sources.groupBy("tier", "weight").agg(*totals).collect()
+    length = sum(group.rows for group in groups) if length is None else length
+    n_slots = -(-length // block_docs)
+
+    groups = sorted(group for group in groups if group.weight)
+    common = math.gcd(*(group.weight for group in groups))
+    tiers, n_lanes = {}, 0
+    for group in groups:
+        tiers[group.tier] = Tier(n_lanes, group.members, group.weight // common)
+        n_lanes += group.members
+    tiers = tiers or {None: Tier(0, 1, 1)}
+    period = sum(tier.members * tier.quota for tier in tiers.values())
 
     # No source is a whole block ahead of its share, which bounds the places that it fills.
-    places = F.ceil(F.col("quota") * math.ceil(length / block_docs) / period) * block_docs
-    lanes = literal_rows(
-        docs.sparkSession,
-        [dict(lane=lane, quota=quota, size=sizes.get(lane)) for lane, quota in quotas.items()],
-        "lane: long, quota: long, size: long",
-    )
+    quotas = [
+        dict(tier=tier, first=first, quota=quota, places=-(-quota * n_slots // period) * block_docs)
+        for tier, (first, _, quota) in tiers.items()
+    ]
+    quotas = literal_rows(spark, quotas, "tier: long, first: long, quota: long, places: long")
+    lanes = numbered(sources.join(F.broadcast(quotas), "tier"), ["tier"], ["listed"], "member")
+    lanes = materialize(lanes.withColumn("lane", F.col("first") + F.col("member")))
+    lanes = broadcast_if_small(lanes, n_lanes)
+    worked_out = min(period, n_slots)
+    turns = materialize(fair_schedule(spark, list(tiers.values()), worked_out))
+    rows = rows.join(lanes, same_source).select("row", "lane", "draw")
     placed = (
-        _ranked(rows.where(F.col("lane").isin(*quotas)), max(sizes.values(), default=0))
-        .join(F.broadcast(lanes.withColumn("places", places)), "lane")
+        _ranked(rows, max((group.most for group in groups), default=0))
+        .join(lanes.select("lane", "quota", "size", "places"), "lane")
         .where("rank < places")
         .withColumn("epoch", F.expr("explode(sequence(0, (places - rank - 1) div size))"))
         .withColumn("place", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"place div {block_docs}"))
         .withColumn("turn", F.expr("block % quota"))
-        .join(F.broadcast(_one_period(docs.sparkSession, quotas)), ["lane", "turn"])
+        .join(broadcast_if_small(turns, worked_out), ["lane", "turn"])
         .withColumn("start", F.expr(f"block div quota * {period}"))
         .withColumn("position", F.expr(f"(start + slot) * {block_docs} + place % {block_docs}"))
         .where(F.col("position") < length)
@@ -123,6 +153,31 @@ def mix_sources(
     return with_fields(placed.select("row.*", schedule.alias(name)), F.col(name)).drop(name)
 
 
+def _listing(spark: SparkSession, weights: Weights | DataFrame) -> tuple[Column, DataFrame]:
+    """The source that a document counts towards, and the weights in their order of precedence.
+
+    Consecutive sources of one weight share a ``tier``, within which they sort by ``listed``.
+    """
+    source = F.col("source")
+    if isinstance(weights, DataFrame):
+        weight = F.col("weight").cast("long")
+        key, negative = source, not weights.where(weight < 0).isEmpty()
+        order = (-weight).alias("tier"), source.alias("listed")
+        listing = weights.select("source", weight.alias("weight"), *order)
+    else:
+        key = F.when(source.isin([name for name in weights if name is not None]), source)
+        negative = any(weight < 0 for weight in weights.values())
+        rows = [
+            dict(source=name, weight=weight, tier=tier, listed=listed)
+            for tier, (weight, names) in enumerate(groupby(weights, weights.get))
+            for listed, name in enumerate(names)
+        ]
+        listing = literal_rows(spark, rows, "source string, weight long, tier long, listed long")
+    if negative:
+        raise ValueError("no weight may be negative")
+    return key, listing
+
+
 def _ranked(rows: DataFrame, largest: int) -> DataFrame:
     """Number each lane's rows from 0 by their ``draw``, without giving a lane to one task.
 
@@ -137,45 +192,5 @@ def _ranked(rows: DataFrame, largest: int) -> DataFrame:
     counts = rows.groupBy("lane", "bucket").count()
     before = counts.select("lane", "bucket", (so_far - F.col("count")).alias("before"))
     within = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("draw"))
-    numbered = rows.withColumn("within", within).join(before, ["lane", "bucket"])
-    return numbered.select("row", "lane", F.expr("before + within - 1").alias("rank"))
-
-
-def _one_period(spark: SparkSession, quotas: dict[int, int]) -> DataFrame:
-    """The ``release``, ``deadline`` and ``slot`` of each ``turn`` of each ``lane``."""
-    period = sum(quotas.values())
-    lanes, shares = F.lit(list(quotas)), F.lit(list(quotas.values()))
-
-    def next_block(turn: Column, number: Column) -> Column:
-        return F.struct(
-            F.ceil((turn + 1) * period / shares[number]).alias("deadline"),
-            number.alias("number"),
-            F.floor(turn * period / shares[number]).alias("release"),
-        )
-
-    def serve(state: Column, chosen: Column) -> Column:
-        return F.struct(
-            F.transform(state["turns"], lambda n, i: n + (i == chosen).cast("int")).alias("turns"),
-            F.concat(state["order"], F.array(chosen)).alias("order"),
-        )
-
-    def fill(state: Column, slot: Column) -> Column:
-        waiting = F.transform(state["turns"], next_block)
-        earliest = F.array_min(F.filter(waiting, lambda block: block["release"] <= slot))
-        return let(earliest["number"], lambda chosen: serve(state, chosen))
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(quotas)).alias("turns"),
-        F.array().cast("array<int>").alias("order"),
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("slot", "number"))
-    turn = F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1
-    block = next_block(F.col("turn"), F.col("number"))
-    return slots.withColumn("turn", turn).select(
-        lanes[F.col("number")].alias("lane"),
-        "turn",
-        block["release"].alias("release"),
-        block["deadline"].alias("deadline"),
-        "slot",
-    )
+    counted = rows.withColumn("within", within).join(before, ["lane", "bucket"])
+    return counted.select("row", "lane", F.expr("before + within - 1").alias("rank"))

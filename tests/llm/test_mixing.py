@@ -1,6 +1,7 @@
 """The mix against a scheduler that fills one slot after another."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.llm import jobs
-from curbline.llm.mixing import mix_sources, tempered_weights
+from curbline.llm.fair_schedule import Tier, fair_schedule
+from curbline.llm.mixing import mix_sources, tempered_weight_table, tempered_weights
 from tests.comparing import assert_same_rows, dicts
 from tests.llm.samples import frame, runs_python
 
@@ -74,6 +76,47 @@ def test_tempered_weights_limit_the_epochs_of_a_small_source(spark):
     assert mix_sources(nothing, tempered_weights(nothing)).isEmpty()
 
 
+def test_thousands_of_equal_sources_give_every_document_once(spark):
+    docs = corpus(spark, {f"s{i}": 4 for i in range(5_000)})
+    rows = mix_sources(docs, tempered_weights(docs)).select("doc_id", "share").collect()
+    assert sorted(row.doc_id for row in rows) == list(range(20_000))
+    assert {row.share for row in rows} == {1 / 5_000}
+
+
+def test_every_source_of_a_long_tail_stays_within_a_block_of_its_own_share(spark):
+    sizes = {None: 30, "huge": 15_000} | {f"s{i}": 1 + 600 // i for i in range(1, 1_500)}
+    docs = corpus(spark, sizes)
+    table = tempered_weight_table(docs)
+    weights = dict(table.collect())
+    assert weights.keys() == sizes.keys()
+    rows = dicts(mix_sources(docs, table).orderBy("position"))
+    assert [row["position"] for row in rows] == list(range(sum(sizes.values())))
+    total, taken = sum(weights.values()), Counter()
+    assert weights["s1499"] / total == pytest.approx(2 / len(rows), rel=0.01)
+    for row in rows:
+        share, block = Fraction(weights[row["source"]], total), taken[row["source"]] // 4
+        assert math.floor(block / share) == row["release"] <= row["slot"]
+        assert math.ceil((block + 1) / share) == row["deadline"] > row["slot"]
+        assert row["share"] == float(share)
+        taken[row["source"]] += 1
+    assert all(abs(taken[source] - len(rows) * n / total) < 4 for source, n in weights.items())
+
+
+@pytest.mark.parametrize("scale", [1, 7, 10**13])
+def test_stretches_join_up_to_the_plain_schedule(spark, scale):
+    rng, tiers, quotas = random.Random(scale), [], []
+    for _ in range(12):
+        quota = rng.randint(1, scale * rng.choice([2, 20, 900]))
+        tiers.append(Tier(len(quotas), rng.randint(1, 4), quota))
+        quotas += [quota] * tiers[-1].members
+    shares = {lane: Fraction(quota, sum(quotas)) for lane, quota in enumerate(quotas)}
+    found = fair_schedule(spark, tiers, 1_500, stretch_slots=13)
+    assert_same_rows(
+        found.select("slot", "lane", "release", "deadline"),
+        [(slot, *block) for slot, block in enumerate(earliest_deadline_first(shares, 1_500))],
+    )
+
+
 def test_the_sample_mix_is_gapless_and_runs_no_python(spark, medium_data, plans_behind):
     mix = jobs.source_mix(spark, medium_data)
     assert not runs_python(plans_behind(mix))
