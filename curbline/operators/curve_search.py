@@ -1,9 +1,9 @@
 """Approximate nearest neighbours along shifted Z-order curves (Liao et al., 2001).
 
 Points that are close on the map are close on at least one of a few shifted curves, so a probe
-measures only the targets just before and after it on each. Each probe is sent to one tile and
-never looks across its border. That takes one shuffle and no stored waves. Tiles are cut by a rule
-that depends on the targets alone, so the result is the same on any cluster and with any settings.
+measures only the targets just before and after it on each. A probe searches its own tile, and then
+every other that lies within its last hit's distance. Tiles are cut by a rule that depends on the
+targets alone, so the result is the same on any cluster and with any settings.
 """
 
 from collections.abc import Callable
@@ -11,21 +11,12 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from curbline.operators.arrow import apply_to_groups
 from curbline.operators.box_tree import ITEM_BITS, ITEM_MASK
-from curbline.operators.nearest import (
-    CANDIDATES,
-    Search,
-    TileSearch,
-    measure_load,
-    search_untiled,
-    without_surplus,
-)
-from curbline.operators.skew import slice_groups
-from curbline.operators.tiling import LEVEL, TILE, Tiling
+from curbline.operators.nearest import CANDIDATES, Search, WaveSearch, measure_load, search_untiled
+from curbline.operators.tiling import Tiling
 from curbline.session import TaskLimits
 
-# Part of the method and not a setting: with fewer targets, more neighbours lie across a border.
+# Part of the method and not a setting: a tile's targets decide which are adjacent on its curves.
 TILE_ROWS = 200_000
 
 SHIFTS = (0, 1 / 3, 2 / 3)
@@ -54,19 +45,8 @@ def approximate_lists(
     if load.targets <= tile_rows:
         return search_untiled(probes, targets, search, load, CurveIndex)
 
-    tiling = Tiling(targets, tile_rows=tile_rows, min_rows=k)
-    if (crowded := tiling.may_be_crowded()) is not None:
-        targets = without_surplus(targets, crowded, search)
-    search_tile = TileSearch(probes, targets, search, CurveIndex)
-    sliced = slice_groups(
-        tiling.place_at_nearest(probes).drop(LEVEL),
-        tiling.place(targets).drop(LEVEL),
-        [TILE],
-        (search.probe_id, search.target_id),
-        (probe_rows, load.targets),
-    )
-    parts = [TILE, *sliced.extra_keys]
-    return apply_to_groups(*sliced[:2], [], parts, search_tile.lists, search_tile.schema)
+    load = load._replace(tiling=Tiling(targets, tile_rows=tile_rows))
+    return WaveSearch(probes, targets, search, load, CurveIndex).run()
 
 
 class CurveIndex:

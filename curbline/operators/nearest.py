@@ -130,7 +130,7 @@ def nearest_lists(
         # Copies of a probe share a task, so a flood of them has to go before the shuffle.
         probes = probes.distinct()
     if load.tiling or load.targets > limits.tile_rows or (search.scope and many_probes):
-        return _WaveSearch(probes, targets, search, load).run()
+        return WaveSearch(probes, targets, search, load).run()
     return search_untiled(probes, targets, search, load)
 
 
@@ -237,15 +237,27 @@ class TileSearch:
         return pa.chunked_array(lists)
 
 
-class _WaveSearch:
-    """A search of targets that are spread over many tiles."""
+class WaveSearch:
+    """A search of targets that are spread over many tiles.
 
-    def __init__(self, probes: DataFrame, targets: DataFrame, search: Search, load: Load):
+    With an ``index`` as for :class:`TileSearch`, a tile's targets stay together, because the hits
+    of an approximate index would depend on how they are sliced.
+    """
+
+    def __init__(
+        self,
+        probes: DataFrame,
+        targets: DataFrame,
+        search: Search,
+        load: Load,
+        index: Callable | None = None,
+    ):
         self._search, self._limits = search, TaskLimits.of(probes.sparkSession)
+        self._slice_targets = load.targets if index else self._limits.tile_rows
         self._tiling = load.tiling or Tiling(targets, search.scope)
         self._tiles_fit, self._most_probes = self._tiling.tiles_fit, load.probes
         self._probes = self._tiling.place(probes).withColumn("_home", F.col(TILE))
-        self._search_tile = TileSearch(self._probes.drop(TILE), targets, search)
+        self._search_tile = TileSearch(self._probes.drop(TILE), targets, search, index)
 
         if (crowded := self._tiling.may_be_crowded()) is not None:
             targets = without_surplus(targets.drop(TILE, TASK), crowded, search)
@@ -302,7 +314,7 @@ class _WaveSearch:
                 tiles,
                 [*search.scope, TILE],
                 (search.probe_id, search.target_id),
-                (limits.probe_rows, limits.tile_rows),
+                (limits.probe_rows, self._slice_targets),
             )
         found = apply_to_groups(
             sliced.left,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.barrier import computed_once
-from curbline.functions.geo import ANTIPODE_MM, unit_vector
+from curbline.functions.geo import unit_vector
 from curbline.operators.arrow import deal, numbers, ragged
 from curbline.operators.box_tree import BoxTree, halve, unit_vectors
 from curbline.operators.skew import broadcast_if_small
@@ -31,21 +31,14 @@ MIN_SAMPLE = 20_000
 class Tiling:
     """Tiles fitted to a table of valid points. They also serve any subset of that table.
 
-    The same rows and ``tile_rows``, by default the session's, always give the same tiles. A tile
-    with fewer than ``min_rows`` does not count as occupied.
+    The same rows and ``tile_rows``, by default the session's, always give the same tiles.
 
     Attributes:
         n_tiles: the occupied tiles at the finest level; 0 if no scope had to be cut.
         tiles_fit: whether it is known that no tile of any scope is too full for one task.
     """
 
-    def __init__(
-        self,
-        points: DataFrame,
-        scope: Sequence[str] = (),
-        tile_rows: int | None = None,
-        min_rows: int = 1,
-    ):
+    def __init__(self, points: DataFrame, scope: Sequence[str] = (), tile_rows: int | None = None):
         tile_rows = tile_rows or TaskLimits.of(points.sparkSession).tile_rows
         sizes, seen = materialize_with(
             points.groupBy(*scope).count().withColumn(LEVEL, _level_for(F.col("count"), tile_rows)),
@@ -59,7 +52,7 @@ class Tiling:
         self.n_tiles, self.tiles_fit = 0, True
         if self._level:
             self._cut_sample(points, seen.points)
-            self.tiles_fit = self._measure_tiles(points, min_rows) <= tile_rows and not scope
+            self.tiles_fit = self._measure_tiles(points) <= tile_rows and not scope
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the level of each row's scope, and the tile of its point at that level."""
@@ -70,20 +63,6 @@ class Tiling:
         tile = F.expr(f"shiftright({TILE}, {self._level} - {LEVEL})")
         return self._with_finest_tile(rows).withColumn(TILE, computed_once(tile))
 
-    def place_at_nearest(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`place`, but move rows outside their tile's box to the nearest occupied tile.
-
-        The tiling must have no scope and at least one cut.
-        """
-        tiles, *corners = self._boxes
-        bounds = np.full((2, 1 << self._level, 3), 2.0)
-        bounds[:, tiles] = corners
-        inside = F.lit(True)
-        for axis, (low, high) in zip(unit_vector(), bounds.transpose(2, 0, 1)):
-            inside &= axis.between(*(F.expr(f"{_array_sql(end)}[{TILE}]") for end in (low, high)))
-        placed, nearest = self.place(rows), self.nearest_tiles(F.lit(ANTIPODE_MM), 0, 1)[0]
-        return placed.where(inside).union(placed.where(~inside).withColumn(TILE, nearest))
-
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows to the tasks of their tiles. A search can then use them where they are."""
         return deal(self.place(rows).drop(LEVEL), self._scope, [TILE])
@@ -140,12 +119,11 @@ class Tiling:
             rows = rows.withColumn(TILE, half)
         return rows.drop("_xyz")
 
-    def _measure_tiles(self, points: DataFrame, min_rows: int) -> int:
+    def _measure_tiles(self, points: DataFrame) -> int:
         """Find each occupied tile's exact bounding box, and return the rows of the fullest."""
         axes = unit_vector()
         extent = [F.count("*").alias("n"), *map(F.min, axes), *map(F.max, axes)]
         per_tile = self._with_finest_tile(points).groupBy(TILE).agg(*extent)
-        per_tile = per_tile.where(F.col("n") >= min_rows)
         tiles, sizes, *corners = map(numbers, per_tile.toArrow().sort_by(TILE).columns)
         self._boxes = tiles, np.column_stack(corners[:3]), np.column_stack(corners[3:])
         self.n_tiles = len(tiles)

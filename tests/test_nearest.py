@@ -125,6 +125,22 @@ def test_approximate_search_keeps_its_recall(requests, pings, any_task_size):
     assert n_true >= 0.9 * len(found)
 
 
+def test_approximate_search_sees_a_station_across_a_tile_border(spark):
+    lons = [10.0] * 60 + [10 + side * (0.1 + i / 1_000) for side in (-1, 1) for i in range(100)]
+    pings = [{"ping_id": i, "lat": 0.0, "lon": lon} for i, lon in enumerate(lons)]
+    asking = [{"request_id": side, "lat": 0.0, "lon": 10 + side * 0.049} for side in (-1, 1)]
+    # One ping beside each request keeps the station from being in the tile nearest to it.
+    pings += [{**row, "ping_id": 1_000 + row["request_id"]} for row in asking]
+    sides = table(spark, asking, REQUEST_SCHEMA), table(spark, pings, PING_SCHEMA)
+    assert_same_rows(
+        approximate_lists(*sides, tile_rows=100).select("request_id", "hits.dist_mm"),
+        [
+            (row["request_id"], [hit["dist_mm"] for hit in brute_force.nearest(row, pings, 10)])
+            for row in asking
+        ],
+    )
+
+
 def test_nearest_to_one_point_crosses_the_antimeridian(pings):
     hits = brute_force.nearest({"lat": -21.3, "lon": -180.0}, PINGS, 10)
     assert {hit["lon"] > 0 for hit in hits} == {True, False}
