@@ -134,7 +134,7 @@ class Dispatcher:
         areas = None if needed[most > 0].all() else np.flatnonzero(needed).tolist()
 
         rows = self.pool(areas), self._pool.added(round_ids, areas), int(most[needed].sum())
-        with Offers(*rows, self._assignments, self.last_round, self.policy) as offers:
+        with Offers(*rows, self._assignments, self.last_round, round_ids, self.policy) as offers:
             for round_id in round_ids:
                 self._run_round(round_id, events.where(f"round_id = {round_id}"), offers, census)
                 self._progress.adopt(round_id)

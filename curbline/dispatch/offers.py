@@ -1,21 +1,22 @@
 """The cab positions that a stretch of consecutive rounds can choose from."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.dispatch import records
 from curbline.dispatch.policy import Policy
 from curbline.operators.arrow import TASK
-from curbline.operators.nearest import Load
+from curbline.operators.nearest import Load, Search, without_surplus
 from curbline.operators.tiling import TILE, Tiling
 from curbline.session import TaskLimits
 from curbline.sources.store import PartLog
 
 
 class Offers:
-    """The pool ``standing`` after round ``since`` and the next rounds' ``arrivals``, by version.
+    """The pool ``standing`` after round ``since`` and the ``arrivals`` of the next ``round_ids``.
 
     Together they have ``most_rows`` at most. If that is too many for one task, they are shuffled to
     their tiles once and cached there for all the rounds. The cache keeps its lineage, so a lost
@@ -29,6 +30,7 @@ class Offers:
         most_rows: int,
         assignments: PartLog,
         since: float,
+        round_ids: Sequence[int],
         policy: Policy,
     ):
         rows = standing.unionByName(arrivals, allowMissingColumns=True)
@@ -36,7 +38,7 @@ class Offers:
             rows.select("ping_id", "ts", "cab_id", "cab_location.*", "version")
         )
         self._most_rows, self._policy = most_rows, policy
-        self._assignments, self._since = assignments, since
+        self._assignments, self._since, self._round_ids = assignments, since, round_ids
         self._cached = None
 
     def load(self, n_probes: int) -> Load:
@@ -53,16 +55,32 @@ class Offers:
 
     @cached_property
     def _tiling(self) -> Tiling | None:
-        is_large = self._most_rows > TaskLimits.of(self._positions.sparkSession).tile_rows
-        return Tiling(self._positions) if is_large else None
+        if self._most_rows <= TaskLimits.of(self._positions.sparkSession).tile_rows:
+            return None
+        tiling = Tiling(self._positions)
+        crowded = tiling.may_be_crowded()
+        placed = tiling.distribute(self._positions if crowded is None else self._thinned(crowded))
+        self._cached = placed.sortWithinPartitions(TASK, TILE, "ping_id").persist()
+        return tiling.without_crowds(self._cached)
+
+    def _thinned(self, crowded: Column) -> DataFrame:
+        """The positions without the ``crowded`` ones that none of these rounds can list.
+
+        A round lists only the lowest ids on a point, and so takes no more than one list's worth
+        from it. Of the pings that arrive and expire together, one list per round is enough.
+        """
+        moments = sorted({each - back for each in self._round_ids for back in (0, 1)})
+        lifetime = sum(self._policy.is_fresh(each).cast("int") for each in moments)
+        depth = self._policy.candidates * len(self._round_ids)
+        search = Search(depth, scope=["version", "_lifetime"])
+        aged = self._positions.withColumn("_lifetime", lifetime)
+        return without_surplus(aged, crowded, search).drop("_lifetime")
 
     def _as_of(self, arrived_by: int, taken_by: int) -> DataFrame:
         positions, key = self._positions, ["ping_id"]
         log = self._assignments.read_parts(*self._assignments.numbers(self._since, taken_by))
         taken = log.select("ping_id", "cab_location.*")
         if self._tiling:
-            if self._cached is None:
-                self._cached = self._tiling.distribute(positions).persist()
             # A ping's tile follows from its point, so only the taken pings have to move.
             positions, key = self._cached, [TASK, TILE, "ping_id"]
             taken = self._tiling.distribute(taken).hint("shuffle_hash")

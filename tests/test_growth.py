@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from curbline.dispatch.offers import Offers
 from curbline.operators import matching, nearest
 from curbline.operators.blocks import Block
 from curbline.operators.tiling import Tiling
@@ -13,6 +14,7 @@ from tests import samples
 from tests.comparing import assert_same_rows
 from tests.conftest import session_settings
 from tests.samples import ping, request
+from tests.test_dispatch import run_backfill
 from tests.test_matching import tables
 
 LIST_SCHEMA = "request_id long, ts timestamp, hits array<struct<cab_id: string, dist_mm: long>>"
@@ -86,3 +88,26 @@ def test_one_busy_tile_leaves_the_others_where_they_are(spark, monkeypatch):
     expected = [(number, [0 if number else 150]) for number in range(70)]
     assert_same_rows(lists.select("request_id", "hits.ping_id"), expected)
     assert [moved.count() < len(STREET) / 3 for _, moved, *_ in sliced] == [True]
+
+
+@pytest.fixture
+def offered(monkeypatch) -> list[int]:
+    """How many positions each round of a dispatcher searches."""
+    counts, during = [], Offers.during
+
+    def counted(offers, round_id):
+        counts.append(during(offers, round_id).count())
+        return during(offers, round_id)
+
+    monkeypatch.setattr(Offers, "during", counted)
+    return counts
+
+
+def test_a_full_station_is_thinned_once_for_all_rounds(spark, tmp_path, offered):
+    station = [ping(number, f"cab {number}", 0) for number in range(200)]
+    riders = [request(number, 0, seconds=number // 3 * 2) for number in range(6)]
+    with limited(spark, tile_rows=150):
+        dispatcher = run_backfill(spark, tmp_path, station, [], riders, candidates=2)
+    taken = [0, 1, None, 2, 3, None]
+    assert_same_rows(dispatcher.outcomes().select("request_id", "ping_id"), list(enumerate(taken)))
+    assert offered == [4, 2]
