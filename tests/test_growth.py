@@ -111,3 +111,12 @@ def test_a_full_station_is_thinned_once_for_all_rounds(spark, tmp_path, offered)
     taken = [0, 1, None, 2, 3, None]
     assert_same_rows(dispatcher.outcomes().select("request_id", "ping_id"), list(enumerate(taken)))
     assert offered == [4, 2]
+
+
+def test_a_few_tiles_get_a_few_tasks_however_wide_the_session(spark):
+    requests, pings = tables(spark, [request(1, 20)], STREET)
+    wide = session_settings(spark, {"spark.sql.shuffle.partitions": 64})
+    with wide, limited(spark, tile_rows=150):
+        lists = nearest.nearest_lists(requests, pings, nearest.Search(1))
+        assert lists.rdd.getNumPartitions() == 4
+    assert_same_rows(lists.select("request_id", "hits.ping_id"), [(1, [20])])
