@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import NEARBY_MM
+from curbline.operators.blocks import BLOCK
 from curbline.operators.components import linked_components
-from curbline.operators.matching import match_lists
+from curbline.operators.matching import match_lists, with_blocks
 from curbline.operators.nearest import CANDIDATES, Search, measure_load, nearest_lists
 from curbline.operators.patches import PatchJoin
 from curbline.operators.skew import lookup_join
@@ -40,17 +41,15 @@ def depth_sweep(
     One search serves all lengths, and each length and round is matched on its own.
     """
     load = measure_load(requests, pings, ["round_id"])
-    longest = nearest_lists(requests, pings, Search(max(depths), scope=["round_id"]), load)
-    slim_hits = F.arrays_zip(F.col("hits.cab_id"), F.col("hits.dist_mm"))
-    lists = longest.select(
-        "request_id",
-        "ts",
-        "lat",
-        "lon",
-        "round_id",
-        slim_hits.alias("hits"),
-        F.explode(F.lit(sorted(set(depths)))).alias("k"),
-    ).withColumn("hits", F.slice("hits", 1, F.col("k")))
+    asking = requests.select("request_id", "ts", "lat", "lon", "round_id")
+    blocks = with_blocks(asking, ["round_id"], load.probes)
+    search = Search(max(depths), scope=["round_id"], carry=["cab_id"])
+    longest = nearest_lists(blocks, pings, search, load)
+    longest = longest.withColumn("hits", F.arrays_zip(F.col("hits.cab_id"), F.col("hits.dist_mm")))
+    if BLOCK in blocks.columns:
+        longest = materialize(longest)
+    each_depth = longest.withColumn("k", F.explode(F.lit(sorted(set(depths)))))
+    lists = each_depth.withColumn("hits", F.slice("hits", 1, F.col("k")))
     return (
         match_lists(lists, ["k", "round_id"], most_requests=load.probes)
         .groupBy("k", "round_id")

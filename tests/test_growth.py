@@ -9,9 +9,10 @@ from curbline.dispatch.offers import Offers
 from curbline.operators import matching, nearest
 from curbline.operators.blocks import Block
 from curbline.operators.tiling import Tiling
+from curbline.plans import catalog
 from curbline.session import LIMIT_PREFIX
 from tests import samples
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.conftest import session_settings
 from tests.samples import ping, request
 from tests.test_dispatch import run_backfill
@@ -120,3 +121,30 @@ def test_a_few_tiles_get_a_few_tasks_however_wide_the_session(spark):
         lists = nearest.nearest_lists(requests, pings, nearest.Search(1))
         assert lists.rdd.getNumPartitions() == 4
     assert_same_rows(lists.select("request_id", "hits.ping_id"), [(1, [20])])
+
+
+@pytest.fixture
+def street_data(spark, tmp_path) -> str:
+    riders = [request(number, number * 37 % 180 + 0.3) for number in range(90)]
+    pool = samples.in_pool(STREET)
+    return samples.data_folder(tmp_path, ride_requests=riders, cab_pings=STREET, cab_pool=pool)
+
+
+@pytest.fixture
+def stored(spark, monkeypatch) -> list[tuple]:
+    """The tables that a test has checkpointed."""
+    return calls_of(monkeypatch, type(spark.range(0)), "checkpoint")
+
+
+def run_checked(spark, name, data_dir, **limits):
+    job = catalog.jobs()[name]
+    with limited(spark, **limits):
+        result = job(spark, data_dir)
+        assert_matches_sql(result, catalog.statement_of(job), data_dir)
+    return result
+
+
+def test_the_depth_sweep_stores_one_list_for_all_depths(spark, street_data, stored):
+    run_checked(spark, "candidate_depth_sweep", street_data, block_requests=60)
+    lists = [rows for (rows,) in stored if "hits" in rows.columns and "hit" not in rows.columns]
+    assert [rows.count() for rows in lists] == [90]
