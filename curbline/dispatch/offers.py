@@ -11,7 +11,7 @@ from curbline.dispatch.policy import Policy
 from curbline.operators.arrow import TASK
 from curbline.operators.nearest import Load, Search, without_surplus
 from curbline.operators.tiling import TILE, Tiling
-from curbline.session import TaskLimits
+from curbline.session import TaskLimits, cached
 from curbline.sources.store import PartLog
 
 
@@ -37,7 +37,7 @@ class Offers:
         self._positions = records.bookable(
             rows.select("ping_id", "ts", "cab_id", "cab_location.*", "version")
         )
-        self._most_rows, self._policy = most_rows, policy
+        self._standing, self._most_rows, self._policy = standing, most_rows, policy
         self._assignments, self._since, self._round_ids = assignments, since, round_ids
         self._cached = None
 
@@ -57,6 +57,11 @@ class Offers:
     def _tiling(self) -> Tiling | None:
         if self._most_rows <= TaskLimits.of(self._positions.sparkSession).tile_rows:
             return None
+        # Tiling takes several passes, each of which would fetch the ids of all taken pings anew.
+        with cached(self._standing):
+            return self._cache_in_tiles()
+
+    def _cache_in_tiles(self) -> Tiling:
         tiling = Tiling(self._positions)
         crowded = tiling.may_be_crowded()
         placed = tiling.distribute(self._positions if crowded is None else self._thinned(crowded))

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from curbline.dispatch.offers import Offers
+from curbline.dispatch.policy import Policy
 from curbline.operators import matching, nearest
 from curbline.operators.blocks import Block
 from curbline.operators.tiling import Tiling
 from curbline.plans import catalog
 from curbline.session import LIMIT_PREFIX
+from curbline.sources.tables import POOL_SCHEMA
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.conftest import session_settings
@@ -148,3 +150,19 @@ def test_the_depth_sweep_stores_one_list_for_all_depths(spark, street_data, stor
     run_checked(spark, "candidate_depth_sweep", street_data, block_requests=60)
     lists = [rows for (rows,) in stored if "hits" in rows.columns and "hit" not in rows.columns]
     assert [rows.count() for rows in lists] == [90]
+
+
+def test_tiling_the_offers_reads_the_standing_pool_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    pool = samples.table(spark, samples.in_pool(STREET), POOL_SCHEMA)
+    arrivals = samples.table(spark, [], f"{POOL_SCHEMA}, version long")
+    offers = Offers(pool.mapInArrow(counted, POOL_SCHEMA), arrivals, 200, None, 0, [1], Policy())
+    with limited(spark, tile_rows=150), offers:
+        assert offers.load(1).tiling
+    assert n_read.value == len(STREET)
