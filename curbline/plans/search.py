@@ -50,7 +50,7 @@ QUALIFY rank <= 10"""
 
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each request's ten nearest pool rows, exactly and at any distance."""
-    return _search_pool(spark, data_dir, Search())
+    return _search_pool(spark, data_dir, Search(carry=["cab_id"]))
 
 
 KNN_JOIN_SQL = f"""
@@ -65,7 +65,7 @@ def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_distinct_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each request its ten nearest different cabs."""
-    return _search_pool(spark, data_dir, Search(distinct="cab_id"))
+    return _search_pool(spark, data_dir, Search(distinct="cab_id", carry=["cab_id"]))
 
 
 NEAREST_DISTINCT_CABS_SQL = f"""

@@ -166,3 +166,17 @@ def test_tiling_the_offers_reads_the_standing_pool_once(spark):
     with limited(spark, tile_rows=150), offers:
         assert offers.load(1).tiling
     assert n_read.value == len(STREET)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "knn_join",
+    ],
+)
+def test_a_tile_search_needs_one_python_process(spark, street_data, name, stored, capsys):
+    with limited(spark, tile_rows=150):
+        catalog.jobs()[name](spark, street_data)
+    next(rows for (rows,) in stored if "hits" in rows.columns).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
