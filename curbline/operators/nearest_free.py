@@ -7,7 +7,7 @@ choice passes, the matching is the sequential one, by induction over the turns.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -20,7 +20,13 @@ from curbline.functions.geo import ANTIPODE_MM, EARTH_RADIUS_MM, map_cell, z_ord
 from curbline.operators.arrow import apply_to_groups, as_result, codes, numbers, one_per_id
 from curbline.operators.blocks import BLOCK, cut_into_blocks
 from curbline.operators.box_tree import BoxTree, halve, haversine_mm, unit_vectors
-from curbline.operators.nearest import Search, TickWindow, measure_load, nearest_lists
+from curbline.operators.nearest import (
+    PROBES_AT_ONCE,
+    Search,
+    TickWindow,
+    measure_load,
+    nearest_lists,
+)
 from curbline.operators.ordered import numbered
 from curbline.operators.skew import LargeScopes, broadcast_if_small, group_sizes, lookup_join
 from curbline.operators.tiling import Tiling
@@ -192,17 +198,17 @@ def _take_turns(requests: pa.Table, pings: pa.Table) -> np.ndarray:
     def measure(rows, items):
         return haversine_mm(from_lat[rows], from_lon[rows], lat[items], lon[items])
 
-    reach = np.full(len(requests), ANTIPODE_MM)
-    shortlists = list(BoxTree(cabs, cabs).nearest(riders, SHORTLIST, reach, measure)[0])
+    crowd_lists = {}
     for crowd in _largest_crowds(from_lat, from_lon, at_least=math.isqrt(len(cabs))):
         # Everyone on one point goes down the same list, each from where the last one stopped.
         everything = iter(np.argsort(measure(crowd[0], slice(None)), kind="stable"))
-        for row in crowd:
-            shortlists[row] = everything
+        crowd_lists |= dict.fromkeys(crowd.tolist(), everything)
 
     patches, chosen = None, np.full(len(requests), -1)
-    for row, turn in enumerate(numbers(requests["_turn"]).tolist()):
-        ping = next((each for each in shortlists[row] if free_until[cab_of[each]] >= turn), None)
+    turns = zip(numbers(requests["_turn"]).tolist(), _shortlists(riders, cabs, measure))
+    for row, (turn, shortlist) in enumerate(turns):
+        listed = crowd_lists.get(row, shortlist)
+        ping = next((each for each in listed if free_until[cab_of[each]] >= turn), None)
         if ping is None:
             if patches is None or patches.searches == SEARCHES_PER_CUT:
                 free = np.flatnonzero(free_until[cab_of] >= turn)
@@ -215,6 +221,19 @@ def _take_turns(requests: pa.Table, pings: pa.Table) -> np.ndarray:
     return chosen
 
 
+def _shortlists(riders: np.ndarray, cabs: np.ndarray, measure: Callable) -> Iterator[np.ndarray]:
+    """Each rider's nearest pings, searched a batch at a time to bound the working memory."""
+    tree = BoxTree(cabs, cabs)
+
+    def search_from(first: int) -> np.ndarray:
+        batch = riders[first : first + PROBES_AT_ONCE]
+        reach = np.full(len(batch), ANTIPODE_MM)
+        return tree.nearest(batch, SHORTLIST, reach, lambda rows, to: measure(first + rows, to))[0]
+
+    for first in range(0, len(riders), PROBES_AT_ONCE):
+        yield from search_from(first)
+
+
 def _largest_crowds(lat: np.ndarray, lon: np.ndarray, at_least: int) -> list[np.ndarray]:
     _, site, sizes = np.unique(lat + 1j * lon, return_inverse=True, return_counts=True)
     largest = np.argsort(-sizes)[:CROWDS]

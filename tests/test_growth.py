@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from curbline.dispatch.offers import Offers
 from curbline.dispatch.policy import Policy
-from curbline.operators import matching, nearest
+from curbline.operators import matching, nearest, nearest_free
 from curbline.operators.blocks import Block
+from curbline.operators.box_tree import BoxTree
 from curbline.operators.tiling import Tiling
 from curbline.plans import catalog
 from curbline.session import LIMIT_PREFIX
@@ -180,3 +182,13 @@ def test_a_tile_search_needs_one_python_process(spark, street_data, name, stored
     next(rows for (rows,) in stored if "hits" in rows.columns).explain()
     plan = capsys.readouterr().out
     assert "FlatMapCoGroupsInArrow" in plan and "ArrowEvalPython" not in plan
+
+
+def test_free_cabs_are_shortlisted_a_batch_of_riders_at_a_time(monkeypatch):
+    searches = calls_of(monkeypatch, BoxTree, "nearest")
+    turns = np.arange(nearest.PROBES_AT_ONCE + 500)
+    points = {"lat": turns / 1_000, "lon": np.zeros(len(turns))}
+    free = {"cab_id": turns, "_free_until": np.full(len(turns), nearest_free.NEVER_TAKEN)}
+    chosen = nearest_free._take_turns(pa.table(points | {"_turn": turns}), pa.table(points | free))
+    assert chosen.tolist() == turns.tolist()
+    assert [len(riders) for _, riders, *_ in searches] == [nearest.PROBES_AT_ONCE, 500]
