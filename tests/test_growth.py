@@ -192,3 +192,13 @@ def test_free_cabs_are_shortlisted_a_batch_of_riders_at_a_time(monkeypatch):
     chosen = nearest_free._take_turns(pa.table(points | {"_turn": turns}), pa.table(points | free))
     assert chosen.tolist() == turns.tolist()
     assert [len(riders) for _, riders, *_ in searches] == [nearest.PROBES_AT_ONCE, 500]
+
+
+def test_pings_that_expire_do_not_crowd_out_those_that_stay(spark, tmp_path, offered):
+    station = [ping(n, f"cab {n}", 0, seconds=0 if n < 100 else 1) for n in range(200)]
+    riders = [request(number, 0, seconds=number // 3 * 2) for number in range(6)]
+    with limited(spark, tile_rows=150):
+        state = run_backfill(spark, tmp_path, station, [], riders, candidates=2, max_ping_age=3)
+    taken = [0, 1, None, 100, 101, None]
+    assert_same_rows(state.outcomes().select("request_id", "ping_id"), list(enumerate(taken)))
+    assert offered == [8, 4]
