@@ -174,6 +174,7 @@ def test_tiling_the_offers_reads_the_standing_pool_once(spark):
     "name",
     [
         "knn_join",
+        "json_responses",
     ],
 )
 def test_a_tile_search_needs_one_python_process(spark, street_data, name, stored, capsys):
