@@ -203,3 +203,16 @@ def test_pings_that_expire_do_not_crowd_out_those_that_stay(spark, tmp_path, off
     taken = [0, 1, None, 100, 101, None]
     assert_same_rows(state.outcomes().select("request_id", "ping_id"), list(enumerate(taken)))
     assert offered == [8, 4]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "round_scoped_assign",
+    ],
+)
+def test_matching_stores_only_the_hit_fields_it_returns(spark, street_data, name, stored):
+    with limited(spark, block_requests=60):
+        catalog.jobs()[name](spark, street_data)
+    lists = [rows.schema["hits"].dataType for (rows,) in stored if "hits" in rows.columns]
+    assert {tuple(hits.elementType.names) for hits in lists} == {("dist_mm", "ping_id", "cab_id")}
