@@ -216,3 +216,10 @@ def test_matching_stores_only_the_hit_fields_it_returns(spark, street_data, name
         catalog.jobs()[name](spark, street_data)
     lists = [rows.schema["hits"].dataType for (rows,) in stored if "hits" in rows.columns]
     assert {tuple(hits.elementType.names) for hits in lists} == {("dist_mm", "ping_id", "cab_id")}
+
+
+def test_the_cheapest_matching_holds_no_coordinates_of_its_hits(spark, street_data, monkeypatch):
+    searches = calls_of(monkeypatch, matching, "TileSearch")
+    catalog.jobs()["min_distance_assign"](spark, street_data)
+    hits = nearest.TileSearch(*searches[0]).schema["hits"].dataType
+    assert hits.elementType.names == ["dist_mm", "ping_id", "cab_id"]
