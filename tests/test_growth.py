@@ -209,6 +209,7 @@ def test_pings_that_expire_do_not_crowd_out_those_that_stay(spark, tmp_path, off
     "name",
     [
         "round_scoped_assign",
+        "closest_pair_assign",
     ],
 )
 def test_matching_stores_only_the_hit_fields_it_returns(spark, street_data, name, stored):
