@@ -1,5 +1,7 @@
 """How well the cabs cover the requests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,12 +107,17 @@ def coverage_gaps(
 
 
 def nearest_fresh_pings(
-    requests: DataFrame, pings: DataFrame, max_age_seconds: int = 5, k: int = CANDIDATES
+    requests: DataFrame,
+    pings: DataFrame,
+    max_age_seconds: int = 5,
+    k: int = CANDIDATES,
+    carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rank each request's nearest pings among those that arrived shortly before it.
 
     Time is cut into slots of the greatest age. A ping can only be fresh in its own slot and the
-    next, so it is searched in those two and the history may be of any length.
+    next, so it is searched in those two and the history may be of any length. ``carry`` is as for
+    :class:`~curbline.operators.nearest.Search`.
     """
     slot, micros = round_id(seconds=max_age_seconds), F.unix_micros("ts")
     probes = records.located(requests).select(
@@ -127,7 +134,7 @@ def nearest_fresh_pings(
         .select("ping_id", "cab_id", "lat", "lon", "slot", micros.alias("arrived"))
     )
     fresh = TickWindow("arrived", "oldest", "newest")
-    return nearest_join(probes, targets, Search(k, scope=["slot"], window=fresh))
+    return nearest_join(probes, targets, Search(k, scope=["slot"], window=fresh, carry=carry))
 
 
 def distance_matrix(requests: DataFrame, pings: DataFrame) -> DataFrame:

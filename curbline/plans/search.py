@@ -8,7 +8,7 @@ from curbline.operators import radius
 from curbline.operators.curve_search import approximate_lists
 from curbline.operators.nearest import Search, nearest_join, nearest_to_point, ranked_hits
 from curbline.plans import inputs, sql
-from curbline.sources.tables import read_table
+from curbline.sources.tables import read_table, read_tables
 
 _RANKED_HIT = ("request_id", "rank", "ping_id", "cab_id", "dist_mm")
 
@@ -80,9 +80,8 @@ QUALIFY rank <= 10"""
 
 def fresh_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each request's ten nearest pings among those of the five seconds before it."""
-    return supply.nearest_fresh_pings(
-        read_table(spark, data_dir, "ride_requests"), read_table(spark, data_dir, "cab_pings")
-    ).select(*_RANKED_HIT)
+    requests, pings = read_tables(spark, data_dir, "ride_requests", "cab_pings")
+    return supply.nearest_fresh_pings(requests, pings, carry=["cab_id"]).select(*_RANKED_HIT)
 
 
 FRESH_KNN_JOIN_SQL = f"""
