@@ -7,6 +7,7 @@ from curbline.dispatch import records
 from curbline.functions.clock import round_id
 from curbline.functions.geo import distance_mm, map_area, point
 from curbline.operators.ordered import Running, max_before, with_running
+from curbline.session import sorting_width
 from curbline.sources.pool import flatten_location
 
 # 2**13 buckets give a standard error of about 1.1%.
@@ -35,10 +36,15 @@ def cab_tracks(pings: DataFrame, top_speed_m_per_s: int = 50) -> DataFrame:
 
 def newest_free_positions(pool: DataFrame, pings: DataFrame, log: DataFrame) -> DataFrame:
     """A pool of each cab's newest position that no assignment consumed, with ``n_superseded``."""
+    # One shuffle by ping serves to drop the copies, the known pings and the consumed ones.
+    width, consumed = sorting_width(pool, pings, log), log.select("ping_id").distinct()
+    pool, pings, consumed = (rows.repartition(width, "ping_id") for rows in (pool, pings, consumed))
     standing = records.bookable(flatten_location(pool))
-    unconsumed = standing.unionByName(records.new_pings(pings, pool)).join(
-        log.select("ping_id").distinct(), "ping_id", "left_anti"
+    standing, arrived = (
+        rows.join(consumed.hint("shuffle_hash"), "ping_id", "left_anti")
+        for rows in (standing, records.new_pings(pings, pool.hint("shuffle_hash")))
     )
+    unconsumed = standing.unionByName(arrived)
     return (
         unconsumed.groupBy("cab_id")
         .agg(

@@ -1,6 +1,7 @@
 """What large groups cost in passes, tasks, shuffles and memory, shown on small made-up ones."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -225,3 +226,9 @@ def test_the_cheapest_matching_holds_no_coordinates_of_its_hits(spark, street_da
     catalog.jobs()["min_distance_assign"](spark, street_data)
     hits = nearest.TileSearch(*searches[0]).schema["hits"].dataType
     assert hits.elementType.names == ["dist_mm", "ping_id", "cab_id"]
+
+
+def test_compaction_gets_more_tasks_for_more_pings(spark, street_data, plans_behind):
+    plan = plans_behind(run_checked(spark, "pool_compaction", street_data, sort_rows=10))
+    width = max(2 * len(STREET) // 10, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"hashpartitioning\(ping_id#\d+L, {width}\), REPARTITION_BY_NUM", plan)
