@@ -13,7 +13,7 @@ from curbline.dispatch import records
 from curbline.functions.clock import round_id
 from curbline.functions.geo import map_cell
 from curbline.operators.skew import group_sizes, lookup_join
-from curbline.session import materialize
+from curbline.session import materialize, sorting_width
 
 # Neighbourhoods are squares of 1, 2, 4 and 8 cells a side; a cell is about 280 metres high.
 CELLS_PER_DEGREE = 400
@@ -45,6 +45,7 @@ def with_surroundings(requests: DataFrame, pings: DataFrame) -> DataFrame:
     per_cell = (
         group_sizes(riders, cabs, place)
         .withColumns(squares)
+        .repartition(sorting_width(requests, pings), *square[:3])
         .withColumns(features)
         .where(F.col("n_left") > 0)
         .select(*place, *FEATURES)

@@ -9,6 +9,7 @@ import pytest
 
 from curbline.dispatch.offers import Offers
 from curbline.dispatch.policy import Policy
+from curbline.models.risk import with_surroundings
 from curbline.operators import matching, nearest, nearest_free
 from curbline.operators.blocks import Block
 from curbline.operators.box_tree import BoxTree
@@ -232,3 +233,15 @@ def test_compaction_gets_more_tasks_for_more_pings(spark, street_data, plans_beh
     plan = plans_behind(run_checked(spark, "pool_compaction", street_data, sort_rows=10))
     width = max(2 * len(STREET) // 10, spark.sparkContext.defaultParallelism)
     assert re.search(rf"hashpartitioning\(ping_id#\d+L, {width}\), REPARTITION_BY_NUM", plan)
+
+
+def test_risk_features_get_more_tasks_for_more_rows(spark, plans_behind):
+    riders = [request(number, number) for number in range(100)]
+    with limited(spark, sort_rows=10):
+        plan = plans_behind(with_surroundings(*without_rounds(spark, riders, STREET)))
+    width = max(30, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"hashpartitioning\(round_id#.*, {width}\), REPARTITION_BY_NUM", plan)
+
+
+def without_rounds(spark, requests, pings):
+    return [rows.drop("round_id") for rows in tables(spark, requests, pings)]
