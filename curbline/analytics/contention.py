@@ -19,7 +19,7 @@ SWEEP_DEPTHS = (1, 3, 5, 10, 20)
 
 def cab_contention(pickups: DataFrame, positions: DataFrame, k: int = CANDIDATES) -> DataFrame:
     """Per cab: its positions, the requests that list it, and those that want it first."""
-    lists = nearest_lists(pickups, positions, Search(k))
+    lists = nearest_lists(pickups, positions, Search(k, carry=["cab_id"]))
     listings = lists.select(F.posexplode(F.array_distinct("hits.cab_id")).alias("place", "cab_id"))
     return (
         positions.select("cab_id", "ping_id")

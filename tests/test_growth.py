@@ -178,6 +178,7 @@ def test_tiling_the_offers_reads_the_standing_pool_once(spark):
         "knn_join",
         "json_responses",
         "fresh_knn_join",
+        "cab_contention",
     ],
 )
 def test_a_tile_search_needs_one_python_process(spark, street_data, name, stored, capsys):
