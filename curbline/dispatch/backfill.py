@@ -26,7 +26,9 @@ def backfill(
     """
     dispatcher = Dispatcher(pool.sparkSession, folder, policy)
     LoadLedger(dispatcher.spark, folder).admit(0, identity_of(pool, pings, requests, policy=policy))
-    events = records.as_events(records.new_pings(pings, pool), records.located(requests))
+    # The dispatcher counts copies once, so they need no shuffle of their own here.
+    unseen = records.bookable(pings).join(pool, "ping_id", "left_anti")
+    events = records.as_events(unseen, records.located(requests))
     run_together(
         dispatcher.spark,
         lambda: dispatcher.start_from(records.usable_pool(pool)),

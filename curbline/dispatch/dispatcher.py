@@ -26,7 +26,6 @@ from curbline.dispatch.records import LOOKUP, REQUEST_ROLES
 from curbline.dispatch.reservations import latest_reservations
 from curbline.functions.geo import area_number
 from curbline.operators.matching import assign_nearest
-from curbline.session import run_together
 from curbline.sources.pool import PoolTable, nest_location, pool_area
 from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts, write_once
 from curbline.sources.wire import CAB
@@ -123,18 +122,17 @@ class Dispatcher:
         """Run consecutive rounds. What does not depend on their matches is done once for all."""
         events = self._inbox.read(round_ids)
         pings = records.as_pings(events.where(F.col("role") == CAB), "round_id").distinct()
-        arrivals = nest_location(pings, "round_id")
-        (census, standing), _ = run_together(
-            self.spark,
-            lambda: self._take_census(events),
-            lambda: self._pool.write_all_added(round_ids, arrivals, "round_id"),
-        )
+        self._pool.write_all_added(round_ids, nest_location(pings, "round_id"), "round_id")
+        census, standing = self._take_census(events, self._pool.added(round_ids))
         most = standing + census.of(round_ids, CAB)
         needed = self._areas_needed(round_ids, census, standing, most)
         areas = None if needed[most > 0].all() else np.flatnonzero(needed).tolist()
 
         rows = self.pool(areas), self._pool.added(round_ids, areas), int(most[needed].sum())
-        with Offers(*rows, self._assignments, self.last_round, round_ids, self.policy) as offers:
+        fresh = (census.of(self.policy.fresh_rounds(round_ids, each), CAB) for each in round_ids)
+        at_once = int(max((standing + arrived)[needed].sum() for arrived in fresh))
+        offers = Offers(*rows, self._assignments, self.last_round, round_ids, self.policy, at_once)
+        with offers:
             for round_id in round_ids:
                 self._run_round(round_id, events.where(f"round_id = {round_id}"), offers, census)
                 self._progress.adopt(round_id)
@@ -168,9 +166,10 @@ class Dispatcher:
         entries = records.as_assignments(picks, ping_ts, "attempts", fate.alias("fate"))
         append_parts(entries, "fate", {name: (log, round_id) for name, log in fates.items()})
 
-    def _take_census(self, events: DataFrame) -> tuple[Census, np.ndarray]:
+    def _take_census(self, events: DataFrame, arrivals: DataFrame) -> tuple[Census, np.ndarray]:
         """Count a stretch's events and the standing pool by area, in one job.
 
+        Pings are counted from the stored ``arrivals``, which are already free of copies.
         The pool is read only the first time. After that its counts follow from the changes.
         """
 
@@ -178,8 +177,9 @@ class Dispatcher:
             return rows.select(F.lit(round_id).cast("long"), F.lit(role), area)
 
         (counts, since), self._counted = self._counted or (0, None), None
-        located = events.select("round_id", "role", area_number(), "record_id").distinct()
-        parts = [located.drop("record_id")]
+        calls = events.where(F.col("role") != CAB)
+        located = calls.select("round_id", "role", area_number(), "record_id").distinct()
+        parts = [located.drop("record_id"), arrivals.select("version", F.lit(CAB), pool_area())]
         if since is None:
             parts.append(as_role(self.pool(), _STANDING, pool_area()))
         else:

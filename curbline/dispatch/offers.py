@@ -10,7 +10,7 @@ from curbline.dispatch import records
 from curbline.dispatch.policy import Policy
 from curbline.operators.arrow import TASK
 from curbline.operators.nearest import Load, Search, without_surplus
-from curbline.operators.tiling import TILE, Tiling
+from curbline.operators.tiling import HEADROOM, TILE, Tiling
 from curbline.session import TaskLimits, cached
 from curbline.sources.store import PartLog
 
@@ -20,7 +20,8 @@ class Offers:
 
     Together they have ``most_rows`` at most. If that is too many for one task, they are shuffled to
     their tiles once and cached there for all the rounds. The cache keeps its lineage, so a lost
-    executor's share is read again. Leaving the context releases it.
+    executor's share is read again. Leaving the context releases it. Where pings expire, the tiles
+    are sized for the ``most_at_once`` that any one round is offered.
     """
 
     def __init__(
@@ -32,6 +33,7 @@ class Offers:
         since: float,
         round_ids: Sequence[int],
         policy: Policy,
+        most_at_once: int | None = None,
     ):
         rows = standing.unionByName(arrivals, allowMissingColumns=True)
         self._positions = records.bookable(
@@ -39,6 +41,8 @@ class Offers:
         )
         self._standing, self._most_rows, self._policy = standing, most_rows, policy
         self._assignments, self._since, self._round_ids = assignments, since, round_ids
+        self._moments = sorted({each - back for each in round_ids for back in (0, 1)})
+        self._most_at_once = most_at_once or most_rows
         self._cached = None
 
     def load(self, n_probes: int) -> Load:
@@ -62,11 +66,16 @@ class Offers:
             return self._cache_in_tiles()
 
     def _cache_in_tiles(self) -> Tiling:
-        tiling = Tiling(self._positions)
+        spark = self._positions.sparkSession
+        for_all_cores = spark.sparkContext.defaultParallelism * TaskLimits.of(spark).tile_rows
+        share = max(self._most_at_once, for_all_cores // HEADROOM - 1) / self._most_rows
+        tiling = Tiling(self._positions, share=min(share, 1))
         crowded = tiling.may_be_crowded()
         placed = tiling.distribute(self._positions if crowded is None else self._thinned(crowded))
-        self._cached = placed.sortWithinPartitions(TASK, TILE, "ping_id").persist()
-        return tiling.without_crowds(self._cached)
+        # In order of arrival, so that a round skips whole batches of expired and future pings.
+        self._cached = placed.sortWithinPartitions(TASK, TILE, "version", "ping_id").persist()
+        fullest = self._moments[-1:] if self._policy.max_ping_age is None else self._moments
+        return tiling.without_crowds(self._cached, list(map(self._is_current, fullest)))
 
     def _thinned(self, crowded: Column) -> DataFrame:
         """The positions without the ``crowded`` ones that none of these rounds can list.
@@ -74,8 +83,7 @@ class Offers:
         A round lists only the lowest ids on a point, and so takes no more than one list's worth
         from it. Of the pings that arrive and expire together, one list per round is enough.
         """
-        moments = sorted({each - back for each in self._round_ids for back in (0, 1)})
-        lifetime = sum(self._policy.is_fresh(each).cast("int") for each in moments)
+        lifetime = sum(self._policy.is_fresh(each).cast("int") for each in self._moments)
         depth = self._policy.candidates * len(self._round_ids)
         search = Search(depth, scope=["version", "_lifetime"])
         aged = self._positions.withColumn("_lifetime", lifetime)
@@ -84,15 +92,19 @@ class Offers:
     def _as_of(self, arrived_by: int, taken_by: int) -> DataFrame:
         positions, key = self._positions, ["ping_id"]
         log = self._assignments.read_parts(*self._assignments.numbers(self._since, taken_by))
-        taken = log.select("ping_id", "cab_location.*")
+        taken = log.select("ping_id", F.col("ping_ts").alias("ts"), "cab_location.*")
+        taken = taken.where(self._policy.is_fresh(arrived_by)).drop("ts")
         if self._tiling:
             # A ping's tile follows from its point, so only the taken pings have to move.
             positions, key = self._cached, [TASK, TILE, "ping_id"]
             taken = self._tiling.distribute(taken).hint("shuffle_hash")
-        has_arrived = F.col("version").isNull() | (F.col("version") <= arrived_by)
-        on_offer = positions.where(has_arrived & self._policy.is_fresh(arrived_by))
+        on_offer = positions.where(self._is_current(arrived_by))
         return on_offer.drop("version").join(taken, key, "left_anti")
 
+    def _is_current(self, round_id: int) -> Column:
+        has_arrived = F.col("version").isNull() | (F.col("version") <= round_id)
+        return has_arrived & self._policy.is_fresh(round_id)
+
     def __enter__(self) -> "Offers":
         return self
 

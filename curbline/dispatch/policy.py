@@ -1,6 +1,7 @@
 """The choices that a dispatch service makes."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -36,6 +37,11 @@ class Policy:
         """Whether every ping can be booked in the round in which it arrives."""
         return self.max_ping_age is None or self.max_ping_age >= self.round_seconds
 
+    def fresh_rounds(self, round_ids: Iterable[int], now: int) -> list[int]:
+        """Those of some rounds whose pings may be on offer in round ``now``."""
+        age = math.inf if self.max_ping_age is None else self.max_ping_age
+        return [each for each in round_ids if 0 <= (now - each) * self.round_seconds < age]
+
     def is_fresh(self, round_id: float) -> Column:
         """True for pings whose ``ts`` has not expired in a round."""
         if self.max_ping_age is None or round_id == -math.inf:

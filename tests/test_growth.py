@@ -246,3 +246,24 @@ def test_risk_features_get_more_tasks_for_more_rows(spark, plans_behind):
 
 def without_rounds(spark, requests, pings):
     return [rows.drop("round_id") for rows in tables(spark, requests, pings)]
+
+
+def test_tiles_are_sized_for_the_pings_of_one_round(spark, tmp_path, monkeypatch):
+    searches = calls_of(monkeypatch, nearest, "WaveSearch")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    pings = [ping(n, f"cab {n}", n % 50, seconds=n // 50 * 2) for n in range(400)]
+    riders = [request(0, 7, seconds=0), request(1, 7, seconds=14)]
+    with limited(spark, tile_rows=40):
+        state = run_backfill(spark, tmp_path, [], pings, riders, max_ping_age=2)
+    assert_same_rows(state.outcomes().select("request_id", "ping_id"), [(0, 7), (1, 357)])
+    tilings = [(load.tiling.most_tiles, load.tiling.tiles_fit) for *_, load in searches]
+    assert tilings == [(4, True)] * 2
+
+
+def test_copies_of_requests_are_dropped_only_once(spark, stored, capsys):
+    riders = [request(number, number * 2) for number in range(90)]
+    with limited(spark, block_requests=60, probe_rows=60):
+        picks = matching.assign_nearest(*tables(spark, riders * 2, STREET), k=1)
+    assert_same_rows(picks.select("request_id", "hit.ping_id"), [(n, n * 2) for n in range(90)])
+    next(rows for (rows,) in stored if "hits" in rows.columns).explain()
+    assert "Aggregate" not in capsys.readouterr().out
