@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from curbline.functions.geo import area_number, point
+from curbline.operators.skew import broadcast_if_small
 from curbline.sources.store import COMPACT_EVERY, PartLog, append_parts
 from curbline.sources.tables import POOL_SCHEMA
 
@@ -58,8 +59,12 @@ class PoolTable:
             rows = rows.union(self._snapshots.read_parts(since))
         elif self._initial.has(0):
             rows = rows.union(self._initial.read_parts(0))
-        retired = self._retired.read_parts(*self._retired.numbers(since, version))
-        return _within(rows, areas).join(retired, "ping_id", "left_anti")
+        rows = _within(rows, areas)
+        if not (parts := self._retired.numbers(since, version)):
+            return rows
+        # Ids compress so well that, going by file sizes, Spark would broadcast millions of them.
+        retired = self._retired.read_parts(*parts).select("ping_id")
+        return rows.join(broadcast_if_small(retired, retired.count()), "ping_id", "left_anti")
 
     def added(self, versions: Sequence[int], areas: Sequence[int] | None = None) -> DataFrame:
         """What some versions added, in all areas or in some, with its ``version``."""

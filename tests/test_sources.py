@@ -233,3 +233,16 @@ def test_a_stored_search_opens_cells_on_both_sides_of_the_antimeridian(spark, tm
     stored = GeoTable(spark, str(tmp_path), schema)
     stored.append(table(spark, [(1, 0.001, 179.999), (2, -0.001, -180.0), (3, 0.0, 0.0)], schema))
     assert_same_rows(stored.search(0.0, 180.0).select("id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("n_retired, is_broadcast", [(3, True), (4, False)])
+def test_only_a_few_retired_ids_are_broadcast(
+    spark, tmp_path, split_tasks, capsys, n_retired, is_broadcast
+):
+    pool = PoolTable(spark, str(tmp_path))
+    rows = samples.in_pool([samples.ping(number, "cab", number) for number in range(9)])
+    pool.start_from(samples.table(spark, rows, POOL_SCHEMA))
+    pool.retire(spark.range(n_retired).toDF("ping_id"))
+    pool.read().explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+    assert_same_rows(pool.read().select("ping_id"), [(each,) for each in range(n_retired, 9)])
