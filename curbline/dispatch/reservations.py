@@ -39,7 +39,7 @@ def reservations_of(assignments: DataFrame, cust_id: str) -> DataFrame:
 def with_reserved_cab(rows: DataFrame, reservations: DataFrame, row_id: str) -> DataFrame:
     """Add ``reserved_cab_id``: the cab held for the row's rider in its round, or null."""
     reserved = reservations.select(*RESERVATION_KEY, F.col("cab_id").alias("reserved_cab_id"))
-    return lookup_join(rows, reserved, RESERVATION_KEY, row_id)
+    return lookup_join(rows, reserved, RESERVATION_KEY, row_id, may_broadcast=False)
 
 
 def confirm(requests: DataFrame, reservations: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from curbline.dispatch.reservations import confirm
 from curbline.operators.skew import lookup_join, pair_join, slice_groups
 from tests.comparing import assert_same_rows
 from tests.samples import table
@@ -41,3 +42,12 @@ def test_slices_of_a_hot_key_stay_small(spark):
     sliced = slice_groups(left, right, ["key"], ("left_id", "right_id"), (100, 100))
     for side in (sliced.left, sliced.right):
         assert side.groupBy("key", *sliced.extra_keys).count().agg(F.max("count")).first()[0] <= 130
+
+
+def test_reservations_are_never_broadcast(spark, plans_behind):
+    bookings = spark.range(20).selectExpr("id AS request_id", "1L AS round_id", "'r' || id cust_id")
+    reservations = bookings.where("request_id < 10").selectExpr("*", "'c' || request_id AS cab_id")
+    confirmed = confirm(bookings, reservations).select("request_id", "reserved_cab_id")
+    joins = [line for line in plans_behind(confirmed).splitlines() if "Join" in line]
+    assert ["SortMergeJoin" in line for line in joins if "_salt" in line] == [True]
+    assert_same_rows(confirmed, [(n, f"c{n}" if n < 10 else None) for n in range(20)])
