@@ -12,7 +12,12 @@ from curbline.dispatch.dispatcher import Dispatcher
 from curbline.dispatch.offers import Offers
 from curbline.dispatch.policy import Policy
 from curbline.dispatch.records import BOOKING, LOOKUP, REQUEST_ROLES
-from curbline.dispatch.reservations import confirm, reservations_of, with_reserved_cab
+from curbline.dispatch.reservations import (
+    RESERVATION_KEY,
+    confirm,
+    reservations_of,
+    with_reserved_cab,
+)
 from curbline.functions.geo import areas_around
 from curbline.operators.nearest import Search, nearest_lists, nearest_to_point
 from curbline.session import run_together
@@ -74,8 +79,10 @@ class MapDispatcher(Dispatcher):
             "record_id AS call_id", "sender_id AS cust_id", "round_id - 1 AS round_id", "lat", "lon"
         )
         reserved = with_reserved_cab(lookups, self._reservations.read([round_id - 1]), "call_id")
+        # A search task holds every column of both sides, and those of a position once per hit.
+        probes, positions = reserved.drop(*RESERVATION_KEY), offers.before(round_id).drop("ts")
         search = Search(self.policy.candidates, "call_id")
-        lists = nearest_lists(reserved, offers.before(round_id), search, offers.load(count))
+        lists = nearest_lists(probes, positions, search, offers.load(count))
         return lists.select("call_id", *listed_hits(), "reserved_cab_id")
 
     def _confirm(self, round_id: int) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 
 from curbline.cli import main
 from curbline.dispatch.live import LiveView, MapDispatcher
+from curbline.operators import nearest
 from curbline.plans import dispatch, feeds, sql
 from curbline.sources.store import PartLog
 from curbline.sources.tables import SCHEMAS
@@ -12,8 +13,9 @@ from curbline.streaming.dispatch import start_map_dispatch
 from curbline.streaming.ingest import quarantine_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, dicts
-from tests.samples import call, ping, request, table
+from tests.samples import as_messages, call, data_folder, ping, request, table
 from tests.test_dispatch import in_rounds, publish
+from tests.test_growth import STREET, calls_of, limited
 
 
 def usable_calls(kind, data_dir):
@@ -102,3 +104,14 @@ def test_a_reader_follows_a_dispatcher_across_a_restart(spark, tmp_path, capsys)
     assert_same_rows(refused, [("book", 2)])
     main(["lookup", "--state", folder, "--rider", "web-guest"])
     assert "|C " in capsys.readouterr().out
+
+
+def test_a_lookup_searches_only_with_what_its_answer_shows(spark, tmp_path, monkeypatch):
+    searches = calls_of(monkeypatch, nearest, "TileSearch")
+    calls = [call(1, "nearby", "ann", seconds=2)]
+    data_dir = data_folder(tmp_path, cab_messages=as_messages(STREET), map_calls=calls)
+    with limited(spark, tile_rows=150):
+        answers = dispatch.live_lookup_stream(spark, data_dir)
+    assert_same_rows(answers.select("call_id", "ping_ids"), [(1, "0,1,2,3,4,5,6,7,8,9")])
+    [(probes, positions, *_)] = searches
+    assert not {"round_id", "cust_id", "ts"} & {*probes.columns, *positions.columns}
